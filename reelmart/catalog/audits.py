@@ -42,6 +42,7 @@ def merge_audit(
         return f"IF(count(ratings_gaps) = 0, count_if(basics_gaps > {limit - _RATING_FIELDS}), 0)"
 
     def rows_over(join_type: str, limit: int) -> str:
+        """Count an id's joined rows that lack more than ``limit`` fields; -1 counts them all."""
         return pairs_over(limit) + (f" + {unrated_over(limit)}" if join_type == "left" else "")
 
     cases = [(join_type, int(limit)) for join_type in JOIN_TYPES for limit in missing_limits]
@@ -50,13 +51,15 @@ def merge_audit(
         "rows_after_clean_ratings": "count(ratings_gaps)",
         "unmatched_ratings": "IF(count(basics_gaps) = 0, count(ratings_gaps), 0)",
     }
-    counts = dump_counts | {f"joined_{join_type}": rows_over(join_type, -1) for join_type in JOIN_TYPES}
+    counts = dump_counts | {f"joined_{kind}": rows_over(kind, -1) for kind in JOIN_TYPES}
     for index, (join_type, limit) in enumerate(cases):
         counts[f"dropped_{index}"] = rows_over(join_type, limit) if limit > 0 else "0L"
 
-    per_id = _gaps_per_row(basics, ratings).groupBy("tconst")
-    totals = per_id.agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items())).selectExpr(
-        *(f"coalesce(sum({name}), 0) AS {name}" for name in counts)
+    totals = (
+        _gaps_per_row(basics, ratings)
+        .groupBy("tconst")
+        .agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
+        .selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in counts))
     )
     outcomes = ", ".join(
         f"'{join_type}', {limit}L, joined_{join_type}, dropped_{index}"
@@ -76,7 +79,7 @@ def merge_audit(
 
 
 def repeated_catalog_ids(basics: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Return each id that has more than one row in the left-joined catalog, with its ``row_count``."""
+    """Return each id with several rows in the left-joined catalog, and its ``row_count``."""
     ids = stack(
         [
             basics.selectExpr("tconst", "true AS in_basics"),

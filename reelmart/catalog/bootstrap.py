@@ -28,9 +28,9 @@ def genre_rank_bootstrap(
     """Estimate, for each genre with enough titles, its chance of ranking among the ``top`` best.
 
     A resample draws every rated row a Poisson(1) number of times, with all of its tags. The n rows
-    that share genres and rating are drawn together as Poisson(n), so after one pass over the catalog
-    the work depends only on the number of such cells. Each cell seeds its own generator, which makes
-    the result independent of partitioning and of retried tasks.
+    that share genres and rating are drawn together as Poisson(n), so after one pass over the
+    catalog the work depends only on the number of such cells. Each cell seeds its own generator,
+    which makes the result independent of partitioning and of retried tasks.
     """
     cells = checkpoint(tally(rated_with(catalog, "genres"), "genres", "average_rating"))
     genres = min_support(with_means(add_up(explode_genres(cells), "genre")), min_titles)
@@ -71,4 +71,6 @@ def _draw(cells: DataFrame, resamples: int, seed: int) -> DataFrame:
         genre_tags("genres").alias("tags"),
         F.xxhash64("genres", "average_rating", F.lit(seed)).alias("seed"),
     )
-    return seeded.mapInPandas(draw_batches, "genre string, draws array<double>, ratings array<double>")
+    return seeded.mapInPandas(
+        draw_batches, "genre string, draws array<double>, ratings array<double>"
+    )

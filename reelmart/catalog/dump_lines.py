@@ -15,8 +15,9 @@ QUARANTINED_LINE = {**RAW_TABLES["basics_lines"], "reason": "string"}
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Split each distinct line into ``fields`` and give it a ``status``. Works on streams too.
 
-    The status is the first that applies of ``blank``, ``header``, ``field_count`` (not nine fields),
-    ``no_id`` and ``ok``. One final carriage return is ignored; quotes are ordinary characters.
+    The status is the first that applies of ``blank``, ``header``, ``field_count`` (not nine
+    fields), ``no_id`` and ``ok``. One final carriage return is ignored; quotes are ordinary
+    characters.
     """
     status = f"""CASE
         WHEN fields IS NULL OR fields = array('') THEN 'blank'
@@ -32,7 +33,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def typed_lines(classified: DataFrame) -> DataFrame:
     """Turn the fields of ``ok`` lines into typed title columns, which are null on other lines."""
     fields = (
-        f"IF(status = 'ok', get(fields, {place}), NULL) AS {name}" for place, name in enumerate(BASICS)
+        f"IF(status = 'ok', get(fields, {place}), NULL) AS {name}"
+        for place, name in enumerate(BASICS)
     )
     return conform_columns(classified.selectExpr("*", *fields), PARSED_LINE, DUMP_MISSING)
 

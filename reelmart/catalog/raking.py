@@ -13,25 +13,28 @@ from reelmart.operators.tallies import compare_subset, tally
 from reelmart.sources.scratch import checkpoint
 
 _MARGINS = ("title_type", "decade")
-_TOLERANCE = 1e-13
+_TOLERANCE = 1e-12
 _MAX_SWEEPS = 2_000_000
 
 
 def raking_weights(
     catalog: DataFrame, min_votes: int = MIN_VOTES, max_local_cells: int = 100_000
 ) -> DataFrame:
-    """Return each type and decade that has a well-voted rated row, with the ``weight`` of such rows.
+    """Return each type and decade that has well-voted rated rows, with the ``weight`` of those.
 
     A weight is a factor for the type times a factor for the decade, chosen so that the weighted
     subset has as many rows as the catalog in every type and in every decade. The factors come from
-    iterative proportional fitting. Spark reduces the catalog to its cells; up to ``max_local_cells``
-    are then fitted in memory, and any more are fitted by Spark.
+    iterative proportional fitting. Spark reduces the catalog to its cells; up to
+    ``max_local_cells`` are then fitted in memory, and any more are fitted by Spark.
     """
     counted = rated_by_decade(mark_high_confidence(catalog, min_votes)).dropna(subset="title_type")
     compared = compare_subset(tally(counted, *_MARGINS, "in_subset").groupBy(*_MARGINS))
     cells = checkpoint(
         compared.where("title_count_hc > 0").selectExpr(
-            *_MARGINS, "title_count_full AS full_count", "title_count_hc AS hc_count", "mean_rating_hc"
+            *_MARGINS,
+            "title_count_full AS full_count",
+            "title_count_hc AS hc_count",
+            "mean_rating_hc",
         )
     )
     return _fit_in_memory(cells) if cells.count() <= max_local_cells else _fit_on_cluster(cells)
@@ -50,7 +53,8 @@ def _fit_in_memory(cells: DataFrame) -> DataFrame:
             weight *= factor[group]
             gap = max(gap, np.abs(factor - 1).max(initial=0.0))
         if gap <= _TOLERANCE:
-            return cells.sparkSession.createDataFrame(table.append_column("weight", pa.array(weight)))
+            fitted = table.append_column("weight", pa.array(weight))
+            return cells.sparkSession.createDataFrame(fitted)
     raise ReelmartError("the raking weights did not converge")
 
 

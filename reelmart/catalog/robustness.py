@@ -21,6 +21,7 @@ MIN_VOTES = 1000
 MIN_GENRE_TITLES = 30
 
 _COMPARED = ("mean_rating_full", "mean_rating_hc", "abs_diff")
+_AVERAGED = tuple(f"avg({column})" for column in _COMPARED)
 
 
 @dataclass(frozen=True)
@@ -72,13 +73,14 @@ def genre_compare(
 ) -> DataFrame:
     """Compare the mean rating of each genre that has ``min_titles`` rows in both sets."""
     supported = _by_genre(catalog, min_votes).where(F.col("title_count_hc") >= max(min_titles, 1))
-    return with_position(supported.select("genre", *_COMPARED), [F.desc("mean_rating_full"), "genre"])
+    order = [F.desc("mean_rating_full"), "genre"]
+    return with_position(supported.select("genre", *_COMPARED), order)
 
 
 def decade_compare(catalog: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     """Compare the mean rating of each decade that has a well-voted row."""
-    tallies = tally(rated_by_decade(mark_high_confidence(catalog, min_votes)), "decade", "in_subset")
-    compared = compare_subset(tallies.groupBy("decade"))
+    dated = rated_by_decade(mark_high_confidence(catalog, min_votes))
+    compared = compare_subset(tally(dated, "decade", "in_subset").groupBy("decade"))
     return compared.where("title_count_hc > 0").select("decade", *_COMPARED)
 
 
@@ -114,64 +116,67 @@ def runtime_rating_corr(catalog: DataFrame, min_votes: int = MIN_VOTES) -> DataF
 
 
 def genre_rank_shift(
-    catalog: DataFrame, min_votes: int = MIN_VOTES, min_titles: int = MIN_GENRE_TITLES, top: int = 10
+    catalog: DataFrame,
+    min_votes: int = MIN_VOTES,
+    min_titles: int = MIN_GENRE_TITLES,
+    top: int = 10,
 ) -> DataFrame:
     """Show how far each genre that is among the ``top`` best rated in both sets moves in rank."""
     genres = _by_genre(catalog, min_votes)
     for side in ("full", "hc"):
-        enough = f"title_count_{side} >= {int(min_titles)}"
-        genres = genres.withColumn(f"score_{side}", F.expr(f"IF({enough}, mean_rating_{side}, NULL)"))
-        genres = with_position(genres, [F.desc_nulls_last(f"score_{side}"), "genre"], name=f"rank_{side}")
+        score = F.when(F.col(f"title_count_{side}") >= min_titles, F.col(f"mean_rating_{side}"))
+        order = [F.desc_nulls_last(f"score_{side}"), "genre"]
+        genres = with_position(
+            genres.withColumn(f"score_{side}", score), order, name=f"rank_{side}"
+        )
     shared = genres.dropna(subset=["score_full", "score_hc"]).where(
         F.greatest("rank_full", "rank_hc") <= top
     )
-    return shared.selectExpr("genre", "rank_full", "rank_hc", "abs(rank_full - rank_hc) AS rank_shift")
+    return shared.selectExpr(
+        "genre", "rank_full", "rank_hc", "abs(rank_full - rank_hc) AS rank_shift"
+    )
+
+
+def _metric(
+    name: str, comparison: DataFrame, tolerance: float, values: Sequence[str] = _AVERAGED
+) -> DataFrame:
+    full, hc, difference = values
+    return comparison.selectExpr(
+        f"'{name}' AS metric",
+        f"double({full}) AS full_value",
+        f"double({hc}) AS hc_value",
+        f"double({difference}) AS abs_diff",
+        f"double('{tolerance}') AS threshold",
+    )
 
 
-def robustness_summary(catalog: DataFrame, settings: AnalysisSettings = AnalysisSettings()) -> DataFrame:
+def robustness_summary(
+    catalog: DataFrame, settings: AnalysisSettings = AnalysisSettings()
+) -> DataFrame:
     """Reduce all comparisons to seven metrics, each flagged if it moves by more than its tolerance.
 
     A grouped metric averages over its groups without weights, and each of its three values skips
     its own nulls. The catalog is read once per metric, so pass a stored copy.
     """
     min_votes, min_titles = settings.min_votes, settings.min_genre_titles
-    averaged = tuple(f"avg({column})" for column in _COMPARED)
-
-    def metric(name: str, rows: DataFrame, tolerance: float, values: Sequence[str] = averaged) -> DataFrame:
-        full, hc, difference = values
-        return rows.selectExpr(
-            f"'{name}' AS metric",
-            f"double({full}) AS full_value",
-            f"double({hc}) AS hc_value",
-            f"double({difference}) AS abs_diff",
-            f"double({tolerance}) AS threshold",
-        )
-
+    by_genre = genre_compare(catalog, min_votes, min_titles)
+    by_decade = decade_compare(catalog, min_votes)
+    by_runtime = band_compare(catalog, CATALOG_RUNTIME_BANDS, min_votes)
+    by_votes = band_compare(catalog, CATALOG_VOTE_BANDS, min_votes)
+    overall = _overall(catalog, min_votes)
     metrics = [
-        metric("overall_mean_rating_diff", _overall(catalog, min_votes), settings.rating_tolerance),
-        metric(
-            "genre_mean_abs_diff",
-            genre_compare(catalog, min_votes, min_titles),
-            settings.rating_tolerance,
-        ),
-        metric("decade_mean_abs_diff", decade_compare(catalog, min_votes), settings.rating_tolerance),
-        metric(
-            "runtime_bin_mean_abs_diff",
-            band_compare(catalog, CATALOG_RUNTIME_BANDS, min_votes),
-            settings.rating_tolerance,
-        ),
-        metric(
-            "votes_bin_mean_abs_diff",
-            band_compare(catalog, CATALOG_VOTE_BANDS, min_votes),
-            settings.votes_band_tolerance,
-        ),
-        metric(
+        _metric("overall_mean_rating_diff", overall, settings.rating_tolerance),
+        _metric("genre_mean_abs_diff", by_genre, settings.rating_tolerance),
+        _metric("decade_mean_abs_diff", by_decade, settings.rating_tolerance),
+        _metric("runtime_bin_mean_abs_diff", by_runtime, settings.rating_tolerance),
+        _metric("votes_bin_mean_abs_diff", by_votes, settings.votes_band_tolerance),
+        _metric(
             "runtime_rating_corr_diff",
             runtime_rating_corr(catalog, min_votes),
             settings.correlation_tolerance,
             values=("corr_full", "corr_hc", "abs_diff"),
         ),
-        metric(
+        _metric(
             "genre_top10_rank_shift_max",
             genre_rank_shift(catalog, min_votes, min_titles),
             settings.rank_shift_tolerance,
@@ -205,25 +210,28 @@ def threshold_sweep(
         .selectExpr("*", memberships)
         .where("label IS NOT NULL")
     )
-    repeated = add_up(faceted, "facet", "label", "reached").select("*", each_minimum)
     compared = compare_subset(
-        repeated.selectExpr("*", "place < reached AS in_subset").groupBy("min_votes", "facet", "label")
+        add_up(faceted, "facet", "label", "reached")
+        .select("*", each_minimum)
+        .selectExpr("*", "place < reached AS in_subset")
+        .groupBy("min_votes", "facet", "label")
     )
     # These rows keep every threshold in the result when the catalog is empty.
     placeholders = catalog.sparkSession.range(1, numPartitions=1).select(each_minimum)
-    supported = f"rated_count_hc >= {settings.min_genre_titles}"
+    supported_genre = f"facet = 'genre' AND rated_count_hc >= {settings.min_genre_titles}"
     swept = (
         stack([compared, placeholders])
         .groupBy("min_votes")
         .agg(
             F.expr("sum(IF(facet = 'overall', title_count_hc, 0)) AS hc_rows"),
             F.expr("avg(abs_diff) FILTER (WHERE facet = 'overall') AS overall_abs_diff"),
-            F.expr(f"avg(abs_diff) FILTER (WHERE facet = 'genre' AND {supported}) AS genre_abs_diff"),
+            F.expr(f"avg(abs_diff) FILTER (WHERE {supported_genre}) AS genre_abs_diff"),
             F.expr("avg(abs_diff) FILTER (WHERE facet = 'decade') AS decade_abs_diff"),
         )
     )
     largest = F.greatest("overall_abs_diff", "genre_abs_diff", "decade_abs_diff")
-    return swept.withColumn("changed_flag", F.coalesce(largest > settings.rating_tolerance, F.lit(False)))
+    changed = F.coalesce(largest > settings.rating_tolerance, F.lit(False))
+    return swept.withColumn("changed_flag", changed)
 
 
 def catalog_rollup(catalog: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:

@@ -26,7 +26,7 @@ def rated_by_decade(catalog: DataFrame) -> DataFrame:
 
 
 def rated_by_band(titles: DataFrame, bands: Bands) -> DataFrame:
-    """Keep the rows with a rating and the banded measure, and add their band's ``sort_position``."""
+    """Keep rows with a rating and the banded measure, and add their band's ``sort_position``."""
     return rated_with(titles, bands.measure).withColumn("sort_position", bands.position())
 
 

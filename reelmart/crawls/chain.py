@@ -17,7 +17,7 @@ def cursor_links(pages: DataFrame) -> DataFrame:
 
     A page with a valid URL that asks for no cursor ``is_start``. A last page gives no cursor.
     """
-    read = parse_request_urls(parse_pages(pages), "request_url")
+    read = parse_request_urls(parse_pages(pages, detail="ids"), "request_url")
     links = read.withColumn("asks", json_string("variables_json", "$.after")).selectExpr(
         *PAGE_KEY,
         "asks",
@@ -32,10 +32,10 @@ def chain_depths(links: DataFrame) -> DataFrame:
 
     A page is ``in_order`` if that depth equals its number. Chains may fork, merge and loop.
 
-    A search by levels would take one pass per page of the longest crawl. Instead, one giving page is
-    chosen for each cursor, at first the earliest, which makes the pages a forest whose depths are
-    cheap to find. Cursors then switch to a shallower giver, and when none can, the depths are the
-    shortest. Ordinary crawls need no switch.
+    A search by levels would take one pass per page of the longest crawl. Instead, one giving page
+    is chosen for each cursor, at first the earliest, which makes the pages a forest whose depths
+    are cheap to find. Cursors then switch to a shallower giver, and when none can, the depths are
+    the shortest. Ordinary crawls need no switch.
     """
     links = checkpoint(links)
     starts = links.where("is_start").select(*PAGE_KEY)

@@ -10,13 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.crawls.pages import PARSED_PAGE, distinct_pages, page_items, parse_pages
-from reelmart.crawls.requests import (
-    DEFAULT_OPERATION,
-    DEFAULT_QUERY_HASH,
-    DEFAULT_SEARCH,
-    parse_request_urls,
-    with_settings,
-)
+from reelmart.crawls.requests import DEFAULT_SEARCH, with_requests, with_settings
+from reelmart.crawls.responses import Detail
 from reelmart.functions.text import title_url
 from reelmart.operators.ordered import OrderedGroups
 from reelmart.operators.ranking import first_per_key
@@ -27,9 +22,9 @@ from reelmart.sources.scratch import checkpoint
 _ITEM_ORDER = ("page_no", "edge_no")
 
 
-def stored_pages(pages: DataFrame) -> DataFrame:
+def stored_pages(pages: DataFrame, detail: Detail = "fields") -> DataFrame:
     """Parse saved pages once, into the stored copy that the other functions take."""
-    return checkpoint(distinct_pages(parse_pages(pages).selectExpr(*PARSED_PAGE)))
+    return checkpoint(distinct_pages(parse_pages(pages, detail).selectExpr(*PARSED_PAGE)))
 
 
 def _crawl_ends(parsed: DataFrame, runs: DataFrame) -> DataFrame:
@@ -57,11 +52,12 @@ def collect_lists(parsed: DataFrame, runs: DataFrame) -> DataFrame:
     ends = _crawl_ends(parsed, runs).select("crawl_id", "last_page", "row_limit")
 
     def first_sightings(items: DataFrame) -> DataFrame:
-        return first_per_key(items.where("page_no <= last_page"), ["crawl_id", "tconst"], _ITEM_ORDER)
+        used = items.where("page_no <= last_page")
+        return first_per_key(used, ["crawl_id", "tconst"], _ITEM_ORDER)
 
     crawls = split_hot_keys(page_items(parsed), ["crawl_id"]).lookup(ends, "inner")
-    ranked = OrderedGroups.of(crawls.transform(first_sightings), _ITEM_ORDER).row_number("list_rank")
-    kept = ranked.rows().where("list_rank <= row_limit")
+    ordered = OrderedGroups.of(crawls.transform(first_sightings), _ITEM_ORDER)
+    kept = ordered.row_number("list_rank").rows().where("list_rank <= row_limit")
     return kept.withColumn("title_url", title_url("tconst")).selectExpr(*RANKED_LIST, "page_no")
 
 
@@ -92,21 +88,20 @@ def crawl_audit(parsed: DataFrame, runs: DataFrame, lists: DataFrame) -> DataFra
         walked.groupBy("crawl_id", "limit_requested", "pages_saved", "rows_written", "stop_reason")
         .agg(F.expr("count_if(page_no <= last_page) AS pages_fetched"))
         .selectExpr(
-            "crawl_id", "limit_requested", "pages_saved", "pages_fetched", "rows_written", "stop_reason"
+            "crawl_id",
+            "limit_requested",
+            "pages_saved",
+            "pages_fetched",
+            "rows_written",
+            "stop_reason",
         )
     )
 
 
 def fetch_summary(audit: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add to :func:`crawl_audit` what each crawl requested. Only a start URL names an endpoint."""
-    requested = parse_request_urls(with_settings(audit, runs), "start_url")
-    return requested.selectExpr(
-        *audit.columns,
-        "page_size",
-        "uses_start_url",
-        "endpoint",
-        f"IF(uses_start_url, operation_name, '{DEFAULT_OPERATION}') AS operation_name",
-        f"IF(uses_start_url, query_hash, '{DEFAULT_QUERY_HASH}') AS query_hash",
+    """Add to :func:`crawl_audit` what each crawl requested."""
+    return with_requests(with_settings(audit, runs)).selectExpr(
+        *audit.columns, "page_size", "uses_start_url", "endpoint", "operation_name", "query_hash"
     )
 
 

@@ -20,12 +20,13 @@ from pyspark.sql.types import DataType
 # The functions travel with each task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Path = tuple[str | int, ...]
-
+_BIGINT_LENGTH = len(str(-(2**63)))
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
-def map_documents(text: Column | str, search: Callable[[dict | None], Any], result_type: str) -> Column:
+def map_documents(
+    text: Column | str, search: Callable[[dict | None], Any], result_type: str
+) -> Column:
     """Apply ``search`` to each JSON object, and to None for any text that is not strictly one."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
@@ -42,54 +43,75 @@ def parse_object(text: str | None) -> dict | None:
     def refuse(constant: str) -> None:
         raise ValueError(constant)
 
+    def integer(digits: str) -> int | float:
+        # Python refuses to read huge integers, and no integer column could hold them anyway.
+        return int(digits) if len(digits) <= _BIGINT_LENGTH else float(digits)
+
     try:
-        document = json.loads(text or "", parse_constant=refuse)
+        document = json.loads(text or "", parse_constant=refuse, parse_int=integer)
     except (ValueError, RecursionError):
         return None
     return document if isinstance(document, dict) else None
 
 
-def descend(root: Any, last_first: bool = False, max_items: int | None = None) -> Iterator[tuple[Path, Any]]:
-    """Yield every value with its path, depth first and parents before children.
+def descend(root: Any, last_first: bool = False) -> Iterator[tuple[str, str | int | None, Any]]:
+    """Yield the path, key and value of everything in ``root``, parents before their children.
 
-    Siblings come in document order, or in reverse. Only ``max_items`` of each array are entered.
+    Siblings come in document order, or in reverse. Paths look like ``.data.sections[1].list``.
     """
-    pending: list[tuple[Path, Any]] = [((), root)]
+    pending = [("", None, root)]
     while pending:
-        path, value = entry = pending.pop()
+        path, _, value = entry = pending.pop()
         yield entry
-        if isinstance(value, (dict, list)):
-            members = value.items() if isinstance(value, dict) else enumerate(value[:max_items])
-            children = [((*path, step), child) for step, child in members]
-            pending.extend(children if last_first else reversed(children))
+        if type(value) is dict:
+            children = [(f"{path}.{key}", key, child) for key, child in value.items()]
+        elif type(value) is list:
+            children = [(f"{path}[{place}]", place, child) for place, child in enumerate(value)]
+        else:
+            continue
+        pending.extend(children if last_first else reversed(children))
 
 
 def member(value: Any, kinds: tuple[type, ...], *keys: str) -> Any:
     """Follow ``keys`` through nested objects, and return what is there if it has a wanted type."""
-    for key in keys:
-        if not isinstance(value, dict):
-            return None
-        value = value.get(key)
+    try:
+        for key in keys:
+            value = value[key]
+    except (KeyError, TypeError):
+        return None
     return value if type(value) in kinds else None
 
 
 def storable(text: str | None) -> str | None:
     """Replace halves of surrogate pairs, which JSON can escape but UTF-8 cannot hold."""
-    return text if text is None or text.isascii() else _LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", text)
-
-
-def path_text(path: Path) -> str:
-    """Write a path in the form ``data.sections[1].list``."""
-    steps = (f"[{step}]" if isinstance(step, int) else f".{step}" for step in path)
-    return storable("".join(steps).removeprefix("."))
+    if text is None or text.isascii():
+        return text
+    return _LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", text)
 
 
 def matching_strings(root: Any, pattern: re.Pattern) -> Iterator[str]:
     """Yield, in document order, the string values that wholly match ``pattern``."""
-    return (value for _, value in descend(root) if isinstance(value, str) and pattern.fullmatch(value))
-
-
-def key_paths(root: Any, max_items: int) -> set[str]:
-    """Return the path of every object member. An array's elements have no paths of their own."""
-    paths = (path for path, _ in descend(root, max_items=max_items))
-    return {path_text(path) for path in paths if path and isinstance(path[-1], str)}
+    pending = [root]
+    while pending:
+        value = pending.pop()
+        if type(value) is dict:
+            pending.extend(reversed(value.values()))
+        elif type(value) is list:
+            pending.extend(reversed(value))
+        elif type(value) is str and pattern.fullmatch(value):
+            yield value
+
+
+def key_paths(root: dict, max_items: int) -> set[str]:
+    """Return the path of every object member, entering only ``max_items`` of each array."""
+    paths = set()
+    containers = [("", root)]
+    for prefix, container in containers:
+        in_object = type(container) is dict
+        for key, child in container.items() if in_object else enumerate(container[:max_items]):
+            path = f"{prefix}.{key}" if in_object else f"{prefix}[{key}]"
+            if in_object:
+                paths.add(path)
+            if type(child) is dict or type(child) is list:
+                containers.append((path, child))
+    return paths

@@ -4,6 +4,8 @@ Payloads are read where they are scanned, and only what was found in them is shu
 """
 
 from collections.abc import Collection
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from reelmart.crawls import responses
 from reelmart.functions.numbers import seconds_to_minutes
 from reelmart.functions.text import join_genre_names
+from reelmart.operators.ranking import first_per_key
 from reelmart.schemas import TITLE_FIELDS
 
 PAGE_KEY = {"crawl_id": "bigint", "page_no": "bigint"}
@@ -22,8 +25,8 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(list(PAGE_KEY))
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Replace ``payload`` with the columns of :data:`PARSED_PAGE`, row by row. Works on streams too.
+def parse_pages(pages: DataFrame, detail: responses.Detail = "fields") -> DataFrame:
+    """Replace ``payload`` with the columns of :data:`PARSED_PAGE`. Works on streams too.
 
     ``status`` is ``unreadable`` (not one valid JSON object), ``no_data``, ``no_connection`` or
     ``found``. ``end_cursor`` is the stated cursor or else the last item's, and null without items.
@@ -31,12 +34,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     others = [name for name in pages.columns if name != "payload"]
     end_cursor = """IF(size(items) > 0,
         coalesce(stated_cursor, nullif(try_element_at(items, -1).item_cursor, '')), NULL)"""
-    read = pages.withColumn("response", responses.read_response("payload"))
+    read = pages.withColumn("response", responses.read_response("payload", detail))
     return read.selectExpr(*others, "response.*").withColumn("end_cursor", F.expr(end_cursor))
 
 
-def page_connections(parsed: DataFrame) -> DataFrame:
+def page_connections(pages: DataFrame) -> DataFrame:
     """Give each page's status and, if it has a connection, where that is and what it states."""
+    parsed = parse_pages(pages, detail="connection")
     return distinct_pages(parsed.selectExpr(*PAGE_KEY, *responses.RESPONSE).drop("items"))
 
 
@@ -59,7 +63,7 @@ def page_items(parsed: DataFrame) -> DataFrame:
 
 
 def extract_title_fields(nodes: DataFrame, column: str) -> DataFrame:
-    """Replace a column of single title nodes, as JSON text, with the fields of :func:`page_items`."""
+    """Replace a column of title nodes, as JSON text, with the fields of :func:`page_items`."""
     others = [name for name in nodes.columns if name != column]
     read = nodes.withColumn("_title", responses.read_title_node(column)).select(*others, "_title.*")
     return _finish_title_fields(read).select(*others, *TITLE_FIELDS)
@@ -74,11 +78,12 @@ def page_title_ids(pages: DataFrame) -> DataFrame:
 
 def page_first_value(pages: DataFrame, keys: Collection[str] = ("message", "code")) -> DataFrame:
     """Give, for each page that has one, the first value under any of ``keys``, at any depth."""
-    # A key is spelled out in the text unless it is written with escapes, so most pages need no parse.
-    mentions = F.exists(F.lit([*keys, "\\"]), lambda key: F.contains("payload", key))
-    found = pages.where(mentions).select(
-        *PAGE_KEY, responses.find_first_value("payload", keys).alias("found")
-    )
+    if all(key.isascii() and key.isidentifier() for key in keys):
+        # Such a key stands in the text as it is or with an escaped ASCII character. Most pages
+        # have neither, and need not be parsed.
+        signs = [*keys, *(f"\\u00{digit}" for digit in "34567")]
+        pages = pages.where(reduce(or_, (F.contains("payload", F.lit(sign)) for sign in signs)))
+    found = pages.select(*PAGE_KEY, responses.find_first_value("payload", keys).alias("found"))
     return distinct_pages(found).select(*PAGE_KEY, "found.*").where("found_path IS NOT NULL")
 
 
@@ -98,3 +103,14 @@ def page_key_paths(pages: DataFrame, max_items: int = 3) -> DataFrame:
             F.expr("max(fetched_at) AS last_seen"),
         )
     )
+
+
+def first_pages(pages: DataFrame) -> DataFrame:
+    """Keep each crawl's first saved page."""
+    return first_per_key(pages, ["crawl_id"], ["page_no"])
+
+
+def schema_hints(pages: DataFrame) -> DataFrame:
+    """Give the sorted ``key_paths`` of each page's first item; a page without items has none."""
+    paths = responses.node_key_paths("payload", first_only=True)["key_path"]
+    return pages.select(*PAGE_KEY, paths.alias("key_paths"))

@@ -12,6 +12,7 @@ from reelmart.functions.urls import (
 )
 
 # What the crawler uses where a crawl or its URL states nothing.
+DEFAULT_ENDPOINT = "https://api.titles.example/"
 DEFAULT_OPERATION = "AdvancedTitleSearch"
 DEFAULT_QUERY_HASH = "default"
 DEFAULT_PAGING = {"row_limit": 1000, "page_size": 50}
@@ -26,7 +27,9 @@ DEFAULT_SEARCH = {
 REQUEST_PARTS = ("endpoint", "operation_name", "variables_json", "query_hash")
 
 
-def parse_request_urls(rows: DataFrame, column: str, default_hash: str = DEFAULT_QUERY_HASH) -> DataFrame:
+def parse_request_urls(
+    rows: DataFrame, column: str, default_hash: str = DEFAULT_QUERY_HASH
+) -> DataFrame:
     """Replace a column of request URLs with ``is_valid`` and the :data:`REQUEST_PARTS`.
 
     A URL is valid if it is HTTP or HTTPS and its ``variables`` and ``extensions``, which default to
@@ -65,3 +68,48 @@ def with_settings(crawls: DataFrame, runs: DataFrame) -> DataFrame:
         .withColumn("uses_start_url", F.expr("coalesce(start_url != '', false)"))
         .withColumns({name: F.expr(f"IF(uses_start_url, NULL, {name})") for name in DEFAULT_SEARCH})
     )
+
+
+def with_requests(settings: DataFrame, endpoint: str = DEFAULT_ENDPOINT) -> DataFrame:
+    """Add the :data:`REQUEST_PARTS` of each crawl to the result of :func:`with_settings`.
+
+    They come from the start URL if there is one, and are null if that is invalid. Otherwise they
+    are built from the search settings.
+    """
+    search = F.expr(
+        """to_json(named_struct(
+            'locale', locale, 'sortBy', sort_by, 'sortOrder', sort_order,
+            'userRatingsConstraint', named_struct(
+                'aggregateRatingRange', named_struct('min', min_rating, 'max', max_rating))))"""
+    )
+    built = (F.lit(endpoint), F.lit(DEFAULT_OPERATION), search, F.lit(DEFAULT_QUERY_HASH))
+    pasted = F.col("uses_start_url")
+    parts = {
+        name: F.when(pasted, F.col(name)).otherwise(part)
+        for name, part in zip(REQUEST_PARTS, built)
+    }
+    return parse_request_urls(settings, "start_url").withColumns(parts)
+
+
+def next_requests(
+    points: DataFrame, runs: DataFrame, endpoint: str = DEFAULT_ENDPOINT
+) -> DataFrame:
+    """Turn resume points into the URLs that a fetcher should request next.
+
+    A crawl keeps its search, while ``first`` becomes its page size and ``after`` its newest cursor.
+    The ``request_url`` is null for a crawl whose start URL is invalid.
+    """
+    crawls = with_settings(points.select("crawl_id", "next_page_no", "after_cursor"), runs)
+    variables = """to_json(map_concat(
+        map_filter(
+            from_json(variables_json, 'map<string, variant>'),
+            (name, value) -> name NOT IN ('first', 'after')),
+        map('first', page_size::variant, 'after', after_cursor::variant)))"""
+    extensions = """to_json(named_struct(
+        'persistedQuery', named_struct('sha256Hash', query_hash, 'version', 1)))"""
+    url = f"""endpoint
+        || '?operationName=' || url_encode(operation_name)
+        || '&variables=' || url_encode({variables})
+        || '&extensions=' || url_encode({extensions})"""
+    requested = with_requests(crawls, endpoint)
+    return requested.selectExpr("crawl_id", "next_page_no", f"{url} AS request_url")

@@ -8,24 +8,27 @@ import re
 import sys
 from collections import Counter
 from collections.abc import Collection, Iterator
+from typing import Literal
 
 from pyspark import cloudpickle
 from pyspark.sql import Column
 
 from reelmart.crawls.json_search import (
-    Path,
     descend,
     key_paths,
     map_documents,
     matching_strings,
     member,
-    path_text,
     storable,
 )
 from reelmart.functions.text import TITLE_ID
+from reelmart.schemas import ddl
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# How much of a response to read: no items, only their ids and cursors, or their title fields too.
+Detail = Literal["connection", "ids", "fields"]
+
 _TITLE_TYPE = """tconst string, title string, title_type string, release_year bigint,
     runtime_seconds double, genre_names array<string>, average_rating double, num_votes bigint"""
 RESPONSE = {
@@ -38,11 +41,18 @@ RESPONSE = {
 }
 
 _TITLE_ID = re.compile(TITLE_ID)
-_TYPE_NAMES = {str: "string", int: "number", float: "number", bool: "boolean", dict: "object", list: "array"}
+_TYPE_NAMES = {
+    str: "string",
+    int: "number",
+    float: "number",
+    bool: "boolean",
+    dict: "object",
+    list: "array",
+}
 
 
-def read_response(payload: Column | str) -> Column:
-    """Return a struct of :data:`RESPONSE`: where the connection is, its paging state and its items."""
+def read_response(payload: Column | str, detail: Detail = "fields") -> Column:
+    """Return a struct of :data:`RESPONSE`: where the connection is, its paging state and items."""
 
     def read(document: dict | None) -> dict:
         if member(document, (dict,), "data") is None:
@@ -50,30 +60,40 @@ def read_response(payload: Column | str) -> Column:
         path, connection = _find_connection(document)
         if connection is None:
             return {"status": "no_connection", "items": []}
+        items = () if detail == "connection" else _items(connection)
         return {
             "status": "found",
-            "connection_path": path_text(("data", *path)),
+            "connection_path": storable(f"data{path}"),
             "edge_count": len(connection["edges"]),
             "stated_cursor": _text(connection, "pageInfo", "endCursor") or None,
             "has_next_page": member(connection, (bool,), "pageInfo", "hasNextPage"),
-            "items": [item for item, _ in _items(connection)],
+            "items": [
+                item | _title_fields(node) if detail == "fields" else item for item, node in items
+            ],
         }
 
-    return map_documents(payload, read, ", ".join(f"{name} {kind}" for name, kind in RESPONSE.items()))
+    return map_documents(payload, read, ddl(RESPONSE))
 
 
 def read_title_node(node: Column | str) -> Column:
-    """Return the id and fields of a single title node, as :func:`read_response` does for each item."""
-    return map_documents(node, _title_fields, _TITLE_TYPE)
+    """Return the id and fields of one title node, as :func:`read_response` does for each item."""
+
+    def read(document: dict | None) -> dict:
+        return {"tconst": _title_id(document)} | _title_fields(document)
+
+    return map_documents(node, read, _TITLE_TYPE)
 
 
 def node_key_paths(payload: Column | str, max_items: int = 3, first_only: bool = False) -> Column:
-    """Return an array of ``(key_path, item_count)`` over the nodes of all items, or of the first."""
+    """Return an array of ``(key_path, item_count)`` over the nodes of all items or the first."""
 
     def count(document: dict | None) -> list[tuple[str, int]]:
-        nodes = [node for _, node in _items(_find_connection(document)[1])]
-        chosen = nodes[:1] if first_only else nodes
-        return sorted(Counter(path for node in chosen for path in key_paths(node, max_items)).items())
+        counts: Counter[str] = Counter()
+        for _, node in _items(_find_connection(document)[1]):
+            counts.update(key_paths(node, max_items))
+            if first_only:
+                break
+        return sorted((storable(path[1:]), items) for path, items in counts.items())
 
     return map_documents(payload, count, "array<struct<key_path string, item_count bigint>>")
 
@@ -89,42 +109,49 @@ def find_ids(payload: Column | str, pattern: str = TITLE_ID) -> Column:
 
 
 def find_first_value(payload: Column | str, keys: Collection[str]) -> Column:
-    """Describe the first member under one of ``keys`` whose value is neither null nor empty text."""
+    """Describe the first member under one of ``keys`` whose value is neither null nor empty."""
     wanted = frozenset(keys)
 
     def find(document: dict | None) -> tuple[str | None, ...]:
-        for path, value in descend(document):
-            if path and path[-1] in wanted and value is not None and value != "":
-                return path_text(path), _TYPE_NAMES[type(value)], _text(value)
+        for path, key, value in descend(document):
+            if key in wanted and value is not None and value != "":
+                return storable(path[1:]), _TYPE_NAMES[type(value)], _text(value)
         return None, None, None
 
     return map_documents(payload, find, "found_path string, value_type string, text_value string")
 
 
-def _find_connection(document: dict | None) -> tuple[Path, dict | None]:
+def _find_connection(document: dict | None) -> tuple[str, dict | None]:
     """Search ``data`` from its last member backwards, so the later of two connections wins."""
-    candidates = descend(member(document, (dict,), "data"), last_first=True)
-    found = (entry for entry in candidates if member(entry[1], (list,), "edges") is not None)
-    return next(found, ((), None))
+    for path, _, value in descend(member(document, (dict,), "data"), last_first=True):
+        if member(value, (list,), "edges") is not None:
+            return path, value
+    return "", None
 
 
 def _items(connection: dict | None) -> Iterator[tuple[dict, dict]]:
-    """Yield the fields and the node of each edge that is an object and leads to an id."""
+    """Yield the item and the node of each edge that is an object and leads to an id."""
     for edge_no, edge in enumerate(member(connection, (list,), "edges") or ()):
-        if isinstance(edge, dict):
-            node = _unwrap(edge, "node")
-            fields = _title_fields(node)
-            if fields["tconst"]:
-                yield fields | {"edge_no": edge_no, "item_cursor": _text(edge, "cursor") or ""}, node
+        node = _unwrap(edge, "node")
+        if type(edge) is dict and (title_id := _title_id(node)):
+            cursor = _text(edge, "cursor") or ""
+            yield {"edge_no": edge_no, "item_cursor": cursor, "tconst": title_id}, node
+
+
+def _title_id(node: dict | None) -> str | None:
+    """Take the title's own id if it is valid, and otherwise the first valid id inside the title."""
+    title = _unwrap(node, "title")
+    own_id = member(title, (str,), "id")
+    if own_id and _TITLE_ID.fullmatch(own_id):
+        return own_id
+    return next(matching_strings(title, _TITLE_ID), None)
 
 
 def _title_fields(node: dict | None) -> dict:
     """Pick out the values that have the right JSON type; a quoted number, say, gives None."""
     title = _unwrap(node, "title")
-    own_id = member(title, (str,), "id") or ""
     genres = member(title, (list,), "titleGenres", "genres") or ()
     return {
-        "tconst": own_id if _TITLE_ID.fullmatch(own_id) else next(matching_strings(title, _TITLE_ID), None),
         "title": _text(title, "titleText", "text"),
         "title_type": _text(title, "titleType", "text"),
         "release_year": _bigint(title, "releaseYear", "year"),

@@ -13,8 +13,8 @@ class DuplicateKeyError(ReelmartError):
     """A write was refused because it would repeat a unique key."""
 
 
-class TableExistsError(ReelmartError):
-    """A write was refused because its table exists and may not be changed."""
+class OutputExistsError(ReelmartError):
+    """A write was refused because its table or folder exists and may not be changed."""
 
 
 class StepFailedError(ReelmartError):

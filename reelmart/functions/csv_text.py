@@ -22,8 +22,8 @@ def csv_fields(record: Column | str) -> Column:
     """Return a record's fields, unquoted. Quotes inside a quoted field must be doubled."""
 
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, r'\A"|"\z', "")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
     return F.transform(fields, unquote)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from reelmart.schemas import quoted
 
 _BROKEN_ESCAPE = "%(?![0-9A-Fa-f]{2})"
+# Java replaces an encoded surrogate as a whole, where Unicode asks for one replacement per byte.
+_SURROGATE_START = "(?i)%ED(?=%[AB])"
 
 
 def url_endpoint(url: str) -> Column:
@@ -23,7 +25,8 @@ def url_parameters(url: str) -> Column:
     A plus is a space, escapes decode as UTF-8, and broken escapes stay as they are written.
     """
     query = rf"regexp_extract({quoted(url)}, r'\A[^?#]*+\?([^#]*)', 1)"
-    pairs = f"split(regexp_replace({query}, r'{_BROKEN_ESCAPE}', '%25'), '&')"
+    query = f"regexp_replace({query}, r'{_BROKEN_ESCAPE}', '%25')"
+    pairs = f"split(regexp_replace({query}, r'{_SURROGATE_START}', '%FF'), '&')"
     return F.expr(
         f"""transform({pairs}, pair -> named_struct(
             'name', url_decode(substring_index(pair, '=', 1)),

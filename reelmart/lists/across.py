@@ -30,7 +30,7 @@ def rank_changes(lists: DataFrame, runs: DataFrame) -> DataFrame:
     A list takes part in at most two comparisons. Each of its rows is sent to those, and the two
     sides of a comparison then meet by title.
     """
-    placings = lists.select(*_PLACINGS)
+    placings = checkpoint(lists.select(*_PLACINGS))
     both_sides = "explode(array(pair.crawl_id, pair.previous_crawl_id)) AS crawl_id"
     comparisons = (
         successive_crawls(placings, runs)
@@ -66,7 +66,7 @@ def rank_changes(lists: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def title_presence(lists: DataFrame) -> DataFrame:
-    """Rank all listed titles by how many lists hold them, how many they win, and their best rank."""
+    """Rank all titles by how many lists hold them, how many they win, and their best rank."""
     flagged = flag_core_winners(checkpoint(lists.select(*_PLACINGS, "average_rating", "num_votes")))
     titles = flagged.groupBy("tconst").agg(
         F.expr("count(*) AS list_count"),
@@ -91,7 +91,7 @@ def consensus_scores(lists: DataFrame, iterations: int = 10) -> DataFrame:
     """
     if iterations < 1:
         raise ValueError("there must be at least one iteration")
-    placings = lists.select(*_PLACINGS)
+    placings = checkpoint(lists.select(*_PLACINGS))
     sized = lookup_join(placings, placings.groupBy("crawl_id").count(), ["crawl_id"])
     standings = checkpoint(
         sized.selectExpr("crawl_id", "tconst", "(count - list_rank + 1) / count AS standing")

@@ -1,4 +1,4 @@
-"""Turn staged lists into cleaned ones: typed, with valid and unique ids, and ranked without gaps."""
+"""Clean staged lists: type them, keep valid and unique ids, and rank them without gaps."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +68,7 @@ def clean_lists(staged: DataFrame) -> DataFrame:
 
 
 def clean_audit(staged: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Report for each staged list how many rows cleaning dropped and which fields are still null."""
+    """Report per staged list how many rows cleaning dropped and which fields are still null."""
     optional = [name for name in LIST_FIELDS if name not in _ALWAYS_FILLED]
     before = staged.groupBy("crawl_id").agg(F.expr("count(*) AS rows_before"))
     after = cleaned.groupBy("crawl_id").agg(
@@ -89,5 +89,5 @@ def clean_audit(staged: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 
 def repeated_ranks(staged: DataFrame) -> DataFrame:
-    """Return each rank that occurs twice or more in a staged list; ``7`` and ``7.0`` are one rank."""
+    """Return each rank that is repeated in a staged list; ``7`` and ``7.0`` are the same rank."""
     return repeated_keys(coerce_numeric(staged, {"list_rank": "bigint"}), ["crawl_id", "list_rank"])

@@ -20,7 +20,7 @@ def prepare_cohorts(lists: DataFrame) -> DataFrame:
 
 
 def _beside_catalog(lists: DataFrame, titles: DataFrame) -> DataFrame:
-    """Add the fields of each listed title's catalog row, with names that start with ``catalog_``."""
+    """Add the fields of each listed title's catalog row, prefixed with ``catalog_``."""
     fields = ("primary_title", *_CATALOG_WINS, *_LIST_WINS)
     known = titles.selectExpr(
         "tconst", "true AS in_catalog", *(f"{name} AS catalog_{name}" for name in fields)

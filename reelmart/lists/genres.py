@@ -3,6 +3,8 @@
 Here a genre is a tag other than ``Unknown``, and counts are of distinct titles, rated or not.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from reelmart.functions.numbers import safe_ratio
 from reelmart.functions.text import known_genre_tags
 from reelmart.operators.ranking import first_per_key, with_position
 from reelmart.operators.tallies import tally_aggregates, with_means
+from reelmart.schemas import quoted
+from reelmart.sources.scratch import checkpoint
 
 # Sketches of 2^15 buckets count distinct ids with a standard error of about 0.6%.
 _SKETCH_BITS = 15
@@ -62,12 +66,13 @@ def decade_genre_matrix(cohorts: DataFrame) -> DataFrame:
 
     Cohorts have different genres, so each row names its columns in ``genre_names``.
     """
-    by_decade = _decade_cells(cohorts).groupBy("crawl_id", "decade")
-    rows = by_decade.agg(F.expr("map_from_entries(collect_list(struct(genre, title_count))) AS counts"))
-    names = "sort_array(array_distinct(flatten(collect_list(map_keys(counts)))))"
+    names = "sort_array(array_distinct(flatten(collect_list(map_keys(counts))))) AS genre_names"
     return (
-        rows.groupBy("crawl_id")
-        .agg(F.expr(f"{names} AS genre_names"), F.expr("collect_list(struct(decade, counts)) AS rows"))
+        _decade_cells(cohorts)
+        .groupBy("crawl_id", "decade")
+        .agg(F.expr("map_from_entries(collect_list(struct(genre, title_count))) AS counts"))
+        .groupBy("crawl_id")
+        .agg(F.expr(names), F.expr("collect_list(struct(decade, counts)) AS rows"))
         .selectExpr("crawl_id", "genre_names", "inline(rows)")
         .selectExpr(
             "crawl_id",
@@ -78,6 +83,13 @@ def decade_genre_matrix(cohorts: DataFrame) -> DataFrame:
     )
 
 
+def decade_genre_pivot(cohorts: DataFrame, genres: Sequence[str]) -> DataFrame:
+    """Give the counts of :func:`decade_genre_matrix` with one column for each of ``genres``."""
+    by_decade = _decade_cells(cohorts).groupBy("crawl_id", "decade")
+    wide = by_decade.pivot("genre", list(genres)).sum("title_count")
+    return wide.withColumns({genre: F.zeroifnull(quoted(genre)) for genre in genres})
+
+
 def top_genre_trends(cohorts: DataFrame, count: int = 6) -> DataFrame:
     """Trace each cohort's ``count`` largest genres through all of its decades, with zeros."""
     series = (
@@ -95,7 +107,11 @@ def top_genre_trends(cohorts: DataFrame, count: int = 6) -> DataFrame:
         .where(F.col("genre_rank") <= count)
         .withColumn("decade", F.explode("decades"))
         .selectExpr(
-            "crawl_id", "genre", "decade", "genre_rank", "coalesce(counts[decade], 0L) AS title_count"
+            "crawl_id",
+            "genre",
+            "decade",
+            "genre_rank",
+            "coalesce(counts[decade], 0L) AS title_count",
         )
     )
 
@@ -104,10 +120,13 @@ def genre_penetration(cohorts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Measure what share of each genre's catalog titles every cohort lists, highest first.
 
     ``catalog`` needs only ``tconst`` and ``genres``, and may repeat ids. ``cohort_share`` relates a
-    genre to all of the cohort's titles, untagged ones included. A catalog without any genre gives no
-    rows.
+    genre to all of the cohort's titles, untagged ones included. A catalog without any genre gives
+    no rows.
     """
-    full_counts = split_genres(catalog).groupBy("genre").agg(F.countDistinct("tconst").alias("full_count"))
+    # Storing these few rows tells Spark their size, so the join below needs no shuffle.
+    full_counts = checkpoint(
+        split_genres(catalog).groupBy("genre").agg(F.expr("count(DISTINCT tconst) AS full_count"))
+    )
     # Every title also counts under a null genre, which yields the cohort's size in the same pass.
     tags = F.array_distinct(known_genre_tags(F.coalesce("genres", F.lit(""))))
     counts = (
@@ -117,7 +136,7 @@ def genre_penetration(cohorts: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("cohort_size", F.max("cohort_count").over(Window.partitionBy("crawl_id")))
     )
     measured = (
-        counts.where(F.isnotnull("genre") & split_genres(catalog).exists())
+        counts.where(F.isnotnull("genre") & full_counts.exists())
         .join(full_counts, "genre", "left")
         .select(
             "crawl_id",

@@ -53,5 +53,5 @@ def recommendations(
             .groupBy("crawl_id")
             .agg(F.expr("sort_array(collect_list(struct(sort_position, genre))).genre AS names"))
         )
-        advice.insert(0, _advice(leading, "target_genres_by_penetration", F.array_join("names", ", ")))
+        advice.append(_advice(leading, "target_genres_by_penetration", F.array_join("names", ", ")))
     return stack(advice)

@@ -15,8 +15,10 @@ def votes_bins(cohorts: DataFrame, bands: Bands = COHORT_VOTE_BANDS) -> DataFram
 
     Every cohort gets all bands, even if none of its titles has both values.
     """
-    band = F.when(F.isnotnull("average_rating"), bands.position())
-    groups = split_hot_keys(cohorts.withColumn("sort_position", band), ["crawl_id", "sort_position"])
+    banded = cohorts.withColumn(
+        "sort_position", F.when(F.isnotnull("average_rating"), bands.position())
+    )
+    groups = split_hot_keys(banded, ["crawl_id", "sort_position"])
     summary = exact_quantiles(groups, {"median_rating": "average_rating"}, 0.5, tally_aggregates())
     measures = ("title_count", "mean_rating", "median_rating", "mean_votes")
     return every_band(with_means(summary), bands, measures, ["crawl_id"])

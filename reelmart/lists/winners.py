@@ -82,11 +82,9 @@ def core_profile_long(profile: DataFrame) -> DataFrame:
     Null values keep their rows, except that a cohort without any runtime has no runtime rows.
     """
     timed = F.count("mean_runtime").over(Window.partitionBy("crawl_id")) > 0
-    long = (
-        profile.withColumn("timed", timed)
-        .withColumnsRenamed(_CHART_METRICS)
-        .unpivot(["crawl_id", "group_name", "timed"], list(_CHART_METRICS.values()), "metric", "metric_value")
-    )
+    wide = profile.withColumn("timed", timed).withColumnsRenamed(_CHART_METRICS)
+    metrics = list(_CHART_METRICS.values())
+    long = wide.unpivot(["crawl_id", "group_name", "timed"], metrics, "metric", "metric_value")
     return long.where(f"timed OR metric != '{_CHART_METRICS['mean_runtime']}'").drop("timed")
 
 

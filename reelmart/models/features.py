@@ -4,6 +4,8 @@ Features are tokens such as ``type=movie``. A missing value is a token like any
 that training never saw is ignored, so no title is ever dropped.
 """
 
+from collections.abc import Iterable
+
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +24,14 @@ _ATTRIBUTES = {
 
 
 def data_role(labeled: Column) -> Column:
-    """Return ``unlabeled``, else ``test`` for the fifth of ids that end in 0 or 5, else ``train``."""
+    """Return ``unlabeled``, else ``test`` for an id that ends in 0 or 5, else ``train``."""
     held_out = F.expr("right(tconst, 1) IN ('0', '5')")
     return F.when(labeled, F.when(held_out, "test").otherwise("train")).otherwise("unlabeled")
 
 
-def attribute_tokens() -> Column:
-    """Describe a title's type, adult flag, years and runtime."""
-    tokens = (f"concat_ws('=', '{name}', string({value}))" for name, value in _ATTRIBUTES.items())
+def attribute_tokens(names: Iterable[str] = tuple(_ATTRIBUTES)) -> Column:
+    """Describe a title's type, adult flag, years and runtime, or only the named attributes."""
+    tokens = (f"concat_ws('=', '{name}', string({_ATTRIBUTES[name]}))" for name in names)
     return F.expr(f"array({', '.join(tokens)})")
 
 
@@ -50,8 +52,10 @@ def fit_vectorizer(train: DataFrame, size: int, min_weight: int = 1) -> CountVec
 
     Unlike ``CountVectorizer.fit``, this breaks ties by token, so that a rerun gives the same model.
     """
-    totals = train.selectExpr("explode(tokens) AS token", "weight").groupBy("token").agg(
-        F.expr("sum(weight) AS total")
+    totals = (
+        train.selectExpr("explode(tokens) AS token", "weight")
+        .groupBy("token")
+        .agg(F.expr("sum(weight) AS total"))
     )
     heaviest = totals.orderBy(F.desc("total"), "token").take(size)
     if not heaviest:

@@ -9,22 +9,25 @@ from reelmart.lists.genres import split_genres
 from reelmart.models.features import attribute_tokens, data_role, fit_vectorizer, word_tokens
 from reelmart.sources.scratch import checkpoint
 
+# Years and runtime mostly repeat the type, and naive Bayes would count that evidence again.
+_ATTRIBUTES = ("type", "adult")
+
 
 def impute_genres(
-    titles: DataFrame, vocabulary_size: int = 8192, genre_count: int = 100, min_titles: int = 20
+    titles: DataFrame, vocabulary_size: int = 8192, genre_count: int = 100, min_titles: int = 5
 ) -> DataFrame:
-    """Give every title a ``predicted_genre``, by naive Bayes on its names and attributes.
+    """Give every title a ``predicted_genre``, by naive Bayes on its names, type and adult flag.
 
-    ``titles`` has one row per id. The model chooses among the ``genre_count`` commonest genres of the
-    train titles, by the commonest tokens that at least ``min_titles`` of them share. The prediction
-    is null only if there is nothing to train on.
+    ``titles`` has one row per id. The model chooses among the ``genre_count`` commonest genres of
+    the train titles, by the commonest tokens that at least ``min_titles`` of them share. The
+    prediction is null only if there is nothing to train on.
     """
     described = checkpoint(
         titles.select(
             "tconst",
             "genres",
             data_role(F.size(known_genre_tags("genres")) > 0).alias("data_role"),
-            F.concat(attribute_tokens(), word_tokens()).alias("tokens"),
+            F.concat(attribute_tokens(_ATTRIBUTES), word_tokens()).alias("tokens"),
         )
     )
     train = described.where("data_role = 'train'").withColumn("weight", F.lit(1))
@@ -33,7 +36,9 @@ def impute_genres(
         return described.selectExpr("tconst", "data_role", "string(NULL) AS predicted_genre")
 
     examples = split_genres(vectorizer.transform(train))
-    commonest = examples.groupBy("genre").count().orderBy(F.desc("count"), "genre").take(genre_count)
+    commonest = examples.groupBy("genre").count().orderBy(F.desc("count"), "genre").take(
+        genre_count
+    )
     names = F.lit([row.genre for row in commonest])
     labeled = examples.withColumn("label", F.array_position(names, F.col("genre")) - 1)
     model = NaiveBayes().fit(labeled.where("label >= 0"))

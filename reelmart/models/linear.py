@@ -1,13 +1,14 @@
 """Estimate a title's rating, and its chance of being a core winner, from its attributes.
 
-Titles with the same tokens are indistinguishable to a model, so they are trained on as one weighted
-row. That makes the cost of fitting almost independent of the size of the catalog.
+Titles with the same tokens look alike to a model, so they are trained on as one weighted row. That
+makes the cost of fitting almost independent of the size of the catalog.
 """
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.lists.winners import flag_core_winners
@@ -15,44 +16,34 @@ from reelmart.models.features import attribute_tokens, data_role, fit_vectorizer
 from reelmart.sources.scratch import checkpoint
 
 _VOCABULARY_SIZE = 1024
-_RATING_SCALE = "least(greatest({}, 1.0), 10.0)"
 # Rounding hides the last-digit noise that the order of tasks leaves in a fitted model.
 _DECIMALS = 4
 
 
-def _described(titles: DataFrame) -> DataFrame:
-    tokens = F.concat(attribute_tokens(), genre_tokens()).alias("tokens")
-    return checkpoint(titles.select("tconst", "average_rating", "num_votes", tokens))
-
-
 def predict_ratings(titles: DataFrame, ridge: float = 0.001) -> DataFrame:
     """Give every title a ``predicted_rating`` from 1 to 10, by ridge regression on train titles.
 
     ``titles`` has one row per id. The prediction is null only if there is nothing to train on.
     """
-    described = _described(titles).withColumn("data_role", data_role(F.isnotnull("average_rating")))
-    cells = checkpoint(
+    described = _describe(titles).withColumn("data_role", data_role(F.isnotnull("average_rating")))
+    cells = (
         described.where("data_role = 'train'")
         .groupBy("tokens")
-        .agg(F.expr("count(*) AS weight"), F.expr(f"avg({_RATING_SCALE.format('average_rating')}) AS label"))
+        .agg(F.count("*").alias("weight"), F.avg(_on_scale("average_rating")).alias("label"))
     )
-    vectorizer = fit_vectorizer(cells, _VOCABULARY_SIZE)
-    rating = "double(NULL)"
-    if vectorizer is not None:
-        regression = LinearRegression(weightCol="weight", regParam=ridge, solver="normal")
-        described = regression.fit(vectorizer.transform(cells)).transform(vectorizer.transform(described))
-        rating = f"round({_RATING_SCALE.format('prediction')}, {_DECIMALS})"
-    return described.selectExpr("tconst", "data_role", "average_rating", f"{rating} AS predicted_rating")
+    regression = LinearRegression(weightCol="weight", regParam=ridge, solver="normal")
+    scored = _fit_and_score(regression, cells, described, _on_scale("prediction"))
+    return scored.selectExpr("tconst", "data_role", "average_rating", "score AS predicted_rating")
 
 
 def predict_core_winners(titles: DataFrame, ridge: float = 0.005) -> DataFrame:
     """Give every title a ``win_probability``, by logistic regression on train titles.
 
     ``titles`` has one row per id, and all of them form one cohort. ``core_winner`` is null for a
-    title that lacks a rating or votes. The probability is null only if there is nothing to train on.
+    title that lacks a rating or votes. The probability is null only without train titles.
     """
     labeled = F.expr("average_rating IS NOT NULL AND num_votes IS NOT NULL")
-    flagged = flag_core_winners(_described(titles).withColumn("crawl_id", F.lit(0)))
+    flagged = flag_core_winners(_describe(titles, F.lit(0).alias("crawl_id")))
     described = checkpoint(
         flagged.select(
             "tconst",
@@ -61,15 +52,33 @@ def predict_core_winners(titles: DataFrame, ridge: float = 0.005) -> DataFrame:
             F.when(labeled, F.col("core_winner")).alias("core_winner"),
         )
     )
-    cells = checkpoint(
+    cells = (
         described.where("data_role = 'train'")
         .groupBy("tokens", F.expr("double(core_winner) AS label"))
-        .agg(F.expr("count(*) AS weight"))
+        .agg(F.count("*").alias("weight"))
     )
+    regression = LogisticRegression(weightCol="weight", regParam=ridge, family="binomial", tol=1e-5)
+    scored = _fit_and_score(regression, cells, described, vector_to_array(F.col("probability"))[1])
+    return scored.selectExpr("tconst", "data_role", "core_winner", "score AS win_probability")
+
+
+def _describe(titles: DataFrame, *extra: Column) -> DataFrame:
+    tokens = F.concat(attribute_tokens(), genre_tokens()).alias("tokens")
+    return checkpoint(titles.select("tconst", "average_rating", "num_votes", tokens, *extra))
+
+
+def _on_scale(rating: str) -> Column:
+    return F.least(F.greatest(rating, F.lit(1.0)), F.lit(10.0))
+
+
+def _fit_and_score(
+    estimator: Estimator, cells: DataFrame, described: DataFrame, score: Column
+) -> DataFrame:
+    """Fit on the weighted ``cells``, and add ``score``, an expression over the model's output."""
+    cells = checkpoint(cells)
     vectorizer = fit_vectorizer(cells, _VOCABULARY_SIZE)
-    chance = F.expr("double(NULL)")
-    if vectorizer is not None:
-        regression = LogisticRegression(weightCol="weight", regParam=ridge, family="binomial", tol=1e-5)
-        described = regression.fit(vectorizer.transform(cells)).transform(vectorizer.transform(described))
-        chance = F.round(vector_to_array(F.col("probability"))[1], _DECIMALS)
-    return described.select("tconst", "data_role", "core_winner", chance.alias("win_probability"))
+    if vectorizer is None:
+        return described.withColumn("score", F.lit(None).cast("double"))
+    model = estimator.fit(vectorizer.transform(cells))
+    applied = model.transform(vectorizer.transform(described))
+    return applied.withColumn("score", F.round(score, _DECIMALS))

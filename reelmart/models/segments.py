@@ -19,11 +19,13 @@ _COORDINATES = {
 _TITLES_PER_PARTITION = 250_000
 
 
-def winner_segments(titles: DataFrame, lists: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
+def winner_segments(
+    titles: DataFrame, lists: DataFrame, segments: int = 6, seed: int = 0
+) -> DataFrame:
     """Cluster the titles that are in any list by standardised rating, votes, runtime and year.
 
-    ``titles`` has one row per id. Titles that lack one of the four values, or have negative votes or
-    runtime, are left out. ``segment`` counts from 1, largest first.
+    ``titles`` has one row per id. Titles that lack one of the four values, or have negative votes
+    or runtime, are left out. ``segment`` counts from 1, largest first.
     """
     complete = titles.select("tconst", *_COORDINATES).dropna()
     listed = checkpoint(
@@ -32,7 +34,8 @@ def winner_segments(titles: DataFrame, lists: DataFrame, segments: int = 6, seed
         )
     )
     count, *moments = listed.selectExpr(
-        "count(*)", *(f"struct(avg({value}), stddev_pop({value}))" for value in _COORDINATES.values())
+        "count(*)",
+        *(f"struct(avg({value}), stddev_pop({value}))" for value in _COORDINATES.values()),
     ).first()
     if count == 0:
         return listed.selectExpr("*", "bigint(NULL) AS segment")
@@ -42,7 +45,7 @@ def winner_segments(titles: DataFrame, lists: DataFrame, segments: int = 6, seed
         for value, (mean, deviation) in zip(_COORDINATES.values(), moments)
     )
     points = listed.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
-    # K-means draws its seeds by partition and row order, so both are made to depend on the data alone.
+    # K-means seeds itself by partition and row order, so both must depend on the data alone.
     arranged = points.repartition(math.ceil(count / _TITLES_PER_PARTITION), "tconst")
     model = KMeans(k=segments, seed=seed).fit(arranged.sortWithinPartitions("tconst"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.ordered import OrderedGroups
 from reelmart.operators.ranking import stack
 from reelmart.operators.skew import split_hot_keys
+from reelmart.sources.scratch import checkpoint
 
 
 def as_of_join(
@@ -26,7 +27,7 @@ def as_of_join(
     )
     # The hash lets a crowd of events at one instant spread over several slices.
     probes = events.withColumns({"_time": F.col(event_time), "_event": F.xxhash64(*events.columns)})
-    timelines = split_hot_keys(stack([probes, states]), keys)
+    timelines = split_hot_keys(checkpoint(stack([probes, states])), keys)
     order = [F.asc_nulls_first("_time"), F.asc_nulls_first("_event")]
     filled = OrderedGroups.of(timelines, order).previous("_known", F.col("_state")).rows()
     return filled.where("_event IS NOT NULL").select(*events.columns, "_known.*")

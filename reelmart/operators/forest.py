@@ -29,13 +29,14 @@ def forest_depths(nodes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
         .select("scope", "node", "parent", "head")
     )
     heads = runs.where("node = head").drop("head")
-    roots = heads.where("parent IS NULL").selectExpr("scope", "node", "parent AS ancestor", "1L AS steps")
-    ways_up = runs.selectExpr("scope", "node AS parent", "head AS ancestor", "node - head + 1 AS steps")
+    roots = heads.where("parent IS NULL").selectExpr("scope", "node", "1L AS steps")
+    ways_up = runs.selectExpr(
+        "scope", "node AS parent", "head AS ancestor", "node - head + 1 AS steps"
+    )
     branches = lookup_join(heads.where("parent IS NOT NULL"), ways_up, ["scope", "parent"], "inner")
     rooted = _double_pointers(stack([roots, branches.drop("parent")]))
-    return runs.join(rooted.selectExpr("scope", "node AS head", "steps"), ["scope", "head"]).selectExpr(
-        "scope", "node", "steps + node - head AS depth"
-    )
+    placed = runs.join(rooted.selectExpr("scope", "node AS head", "steps"), ["scope", "head"])
+    return placed.selectExpr("scope", "node", "steps + node - head AS depth")
 
 
 def _double_pointers(pointers: DataFrame) -> DataFrame:
@@ -54,8 +55,10 @@ def _double_pointers(pointers: DataFrame) -> DataFrame:
         if open_now == 0 or settled_now == settled_before:
             return settled
         settled_before = settled_now
-        onward = pointers.selectExpr("scope", "node AS ancestor", "ancestor AS next", "steps AS more")
-        jumped = pointers.join(onward, ["scope", "ancestor"])
-        pointers = stack(
-            [settled, jumped.selectExpr("scope", "node", "next AS ancestor", "steps + more AS steps")]
+        onward = pointers.selectExpr(
+            "scope", "node AS ancestor", "ancestor AS next", "steps AS more"
+        )
+        jumped = pointers.join(onward, ["scope", "ancestor"]).selectExpr(
+            "scope", "node", "next AS ancestor", "steps + more AS steps"
         )
+        pointers = settled.unionByName(jumped)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelmart.operators.ranking import Order, stack, top_k
@@ -24,16 +24,14 @@ _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Add ``_slice``, a run of neighbouring rows of one group, and ``_seq``, their order.
+    """Add ``_range``, which cuts each group into slices, and ``_seq``, which counts along a range.
 
     Range borders come from sampling, so the checkpoint is what makes every later reader, and every
     retry after a lost executor, see the same slices.
     """
     ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    stored = checkpoint(
-        ranged.withColumns({"_range": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()})
-    )
-    return stored.withColumn("_slice", F.struct("_range", *keys)).drop("_range")
+    places = {"_range": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()}
+    return checkpoint(ranged.withColumns(places))
 
 
 @dataclass(frozen=True)
@@ -53,12 +51,22 @@ class OrderedGroups:
 
     @classmethod
     def all_large(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> OrderedGroups:
-        """Order groups that are known to be large. Without keys, all rows form one group."""
+        """Order a few groups that are known to be large. Without keys, all rows are one group."""
         return cls(keys, order, None, _cut_into_slices(rows, keys, order))
 
     def row_number(self, name: str) -> OrderedGroups:
         """Number the rows of each group from 1."""
-        return self.running_sum(name, F.lit(1))
+        numbered = replace(self, sliced=None).running_sum(name, F.lit(1))
+        if self.sliced is None:
+            return numbered
+        # ``_seq`` already counts the rows of a slice, so no further shuffle is needed.
+        carried = self._carry(
+            F.expr("struct(count(*) AS size, min(_seq) AS first)"),
+            lambda group: F.zeroifnull(F.sum("_summary.size").over(group.rowsBetween(*_BEFORE)))
+            - F.col("_summary.first"),
+        )
+        sliced = carried.withColumn(name, F.expr("_carried + _seq + 1")).drop("_carried")
+        return replace(numbered, sliced=sliced)
 
     def running_sum(self, name: str, value: Column) -> OrderedGroups:
         """Add up a non-null ``value`` over the group's rows up to and including this one."""
@@ -96,7 +104,7 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         """Return all rows with the columns added so far."""
         parts = (part for part in (self.whole, self.sliced) if part is not None)
-        return stack(part.drop("_slice", "_seq") for part in parts)
+        return stack(part.drop("_range", "_seq") for part in parts)
 
     def _scan(
         self,
@@ -113,22 +121,33 @@ class OrderedGroups:
         a row's own slice with the one carried over from the other slices.
         """
         whole, sliced = self.whole, self.sliced
-        group = Window.partitionBy(*self.keys)
         if whole is not None:
-            window = group.orderBy(*self.order).rowsBetween(*frame)
+            window = Window.partitionBy(*self.keys).orderBy(*self.order).rowsBetween(*frame)
             whole = whole.withColumn(name, aggregate(value).over(window))
         if sliced is not None:
-            across = group.orderBy("_slice").rowsBetween(*(_ALL if frame == _ALL else _BEFORE))
-            inside = Window.partitionBy("_slice").orderBy("_seq").rowsBetween(*frame)
-            carried = (
-                sliced.groupBy("_slice", *self.keys)
-                .agg(per_slice.alias("_summary"))
-                .select("_slice", aggregate("_summary").over(across).alias("_carried"))
+            inside = Window.partitionBy("_range", *self.keys).orderBy("_seq").rowsBetween(*frame)
+            others = _ALL if frame == _ALL else _BEFORE
+            carried = self._carry(
+                per_slice, lambda group: aggregate("_summary").over(group.rowsBetween(*others))
             )
             result = combine(aggregate(value).over(inside), F.col("_carried"))
-            sliced = sliced.join(carried, "_slice").withColumn(name, result).drop("_carried")
+            sliced = carried.withColumn(name, result).drop("_carried")
         return replace(self, whole=whole, sliced=sliced)
 
+    def _carry(self, per_slice: Column, across: Callable[[WindowSpec], Column]) -> DataFrame:
+        """Give sliced rows ``_carried``, worked out ``across`` the ``_summary`` of each slice.
+
+        The broadcast has one row per slice: at most the number of ranges plus that of hot groups.
+        """
+        slice_id = F.struct("_range", *self.keys)
+        carried = (
+            self.sliced.groupBy("_range", *self.keys)
+            .agg(per_slice.alias("_summary"))
+            .select(slice_id, across(Window.partitionBy(*self.keys).orderBy("_range")))
+            .toDF("_slice", "_carried")
+        )
+        return self.sliced.join(F.broadcast(carried), slice_id == F.col("_slice")).drop("_slice")
+
 
 def first_rows(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
     """Keep the first ``count`` rows and number them from 1, however large ``count`` is."""

@@ -22,10 +22,8 @@ def profile_table(
     counted = raw.replace(list(missing), None, list(columns)).selectExpr(
         "count(*) AS row_count", f"array({gaps}) AS gaps"
     )
-    per_column = counted.select(
-        "row_count",
-        F.explode(F.map_from_arrays(F.lit(list(columns)), "gaps")).alias("column_name", "missing_count"),
-    )
+    by_name = F.explode(F.map_from_arrays(F.lit(list(columns)), "gaps"))
+    per_column = counted.select("row_count", by_name.alias("column_name", "missing_count"))
     percent = "bround(try_divide(CAST(100 * missing_count AS decimal(20, 0)), row_count), 2)"
     profile = per_column.select(
         F.lit(table_name).alias("table_name"),

@@ -30,7 +30,9 @@ def exact_quantiles(
     return ordinary.unionByName(answered.drop("_group", "_rows"))
 
 
-def _histogram_quantiles(rows: DataFrame, measures: Mapping[str, str], quantile: float) -> DataFrame:
+def _histogram_quantiles(
+    rows: DataFrame, measures: Mapping[str, str], quantile: float
+) -> DataFrame:
     """Find the two values around the quantile's place from running counts of each value."""
     values = ", ".join(f"double({quoted(column)})" for column in measures.values())
     histogram = (

@@ -66,7 +66,8 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> KeySplit:
     """Count the rows of each key and set the hot keys apart.
 
     Keys are recognised by hash. That treats null and compound keys like any other, and gives a
-    filter that Spark pushes below earlier groupings on the same keys.
+    filter that Spark pushes below earlier groupings on the same keys. The rows are read once for
+    the count and again for each part, so rows that are costly to compute should be stored first.
     """
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     sizes = rows.selectExpr(f"{key_hash} AS key_hash").groupBy("key_hash").count()
@@ -78,7 +79,9 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> KeySplit:
     return KeySplit(list(keys), rows.where(~is_hot), rows.where(is_hot), is_hot)
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join rows with possibly hot keys to a table that has at most one row per key."""
     return split_hot_keys(rows, keys).lookup(table, how).rows()
 

@@ -48,7 +48,7 @@ def tally(titles: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def signed_tally(changes: DataFrame, *keys: Column | str) -> DataFrame:
-    """Reduce rows to storable tallies, adding those with ``sign`` 1 and withdrawing those with -1."""
+    """Reduce rows to storable tallies. A ``sign`` of 1 adds a row, and -1 withdraws it."""
     return changes.groupBy(*keys).agg(
         *(
             F.expr(f"sum(CAST(sign * ({term}) AS {STORED_TALLY[name]})) AS {name}")

@@ -26,8 +26,8 @@ class BatchOutcome(NamedTuple):
 def append_dumps(warehouse: Warehouse, lines: DataFrame) -> list[BatchOutcome]:
     """Offer the typed title lines of each dump, in date order, as one batch of unrated titles.
 
-    An id clashes if it is already in the table or occurs twice in the batch. A batch without clashes
-    is appended whole; any other is refused whole, and its ids do not block later batches.
+    An id clashes if it is already in the table or occurs twice in the batch. A batch without
+    clashes is appended whole; any other is refused whole, and its ids do not block later batches.
 
     The large table is searched only once, for all offered ids. From then on each check needs only
     that result and the batches accepted since.
@@ -39,22 +39,23 @@ def append_dumps(warehouse: Warehouse, lines: DataFrame) -> list[BatchOutcome]:
         table_rows = table.count()
         accepted: list[datetime.date] = []
         outcomes = []
+        clashes = _clashes_by_date(offers, accepted)
         for dump_date, batch_rows in sorted(lines.groupBy("dump_date").count().collect()):
-            in_batch = F.col("dump_date") == dump_date
-            taken = F.arrays_overlap("offered_on", F.lit(accepted).cast("array<date>"))
-            clashing_ids = offers.where(in_batch).where(F.col("blocked") | taken).count()
-            if clashing_ids == 0:
-                batch = conform_columns(lines.where(in_batch), CATALOG, missing=())
+            clashing_ids = clashes.get(dump_date, 0)
+            if appended := clashing_ids == 0:
+                batch = conform_columns(lines.where(F.col("dump_date") == dump_date), CATALOG, ())
                 warehouse.save(batch, TITLES.name, "append", sort_by=TITLES.key)
                 accepted.append(dump_date)
                 table_rows += batch_rows
-            outcomes.append(BatchOutcome(dump_date, batch_rows, clashing_ids, clashing_ids == 0, table_rows))
+                clashes = _clashes_by_date(offers, accepted)
+            outcomes.append(BatchOutcome(dump_date, batch_rows, clashing_ids, appended, table_rows))
     return outcomes
 
 
 def _offers(lines: DataFrame, table: DataFrame) -> DataFrame:
-    """Give each id of each dump all dates that offer it, and whether it clashes whatever happens."""
-    stored = table.join(lines, "tconst", "left_semi").selectExpr("tconst", "true AS stored")
+    """Give each id of each dump all dates that offer it, and whether it clashes in any case."""
+    offered = lines.select("tconst").distinct()
+    stored = table.join(offered, "tconst", "left_semi").selectExpr("tconst", "true AS stored")
     return (
         lines.groupBy("tconst", "dump_date")
         .agg(F.expr("count(*) > 1 AS repeated"))
@@ -64,3 +65,9 @@ def _offers(lines: DataFrame, table: DataFrame) -> DataFrame:
         .selectExpr("stored", "offers.dump_date AS offered_on", "inline(offers)")
         .selectExpr("dump_date", "offered_on", "repeated OR stored IS NOT NULL AS blocked")
     )
+
+
+def _clashes_by_date(offers: DataFrame, accepted: list[datetime.date]) -> dict[datetime.date, int]:
+    """Count each dump's ids that clash now that the ``accepted`` dumps are in the table."""
+    taken = F.arrays_overlap("offered_on", F.lit(accepted).cast("array<date>"))
+    return dict(offers.where(F.col("blocked") | taken).groupBy("dump_date").count().collect())

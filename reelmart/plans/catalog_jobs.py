@@ -35,49 +35,49 @@ def clean_merge(
     The dumps are read from the workspace unless their paths are given. Returns False if the outputs
     exist and were left alone.
     """
-    spark = workspace.spark
     basics_path = basics_path or workspace.path(layout.BASICS_DUMP)
     ratings_path = ratings_path or workspace.path(layout.RATINGS_DUMP)
-
-    def work() -> None:
-        started = time.monotonic()
-        # Gzip cannot be split, so each dump is unpacked once into a copy that can.
-        raw_basics, raw_ratings = workspace.side_by_side(
-            [
-                lambda: checkpoint(read_dump(spark, basics_path, BASICS)),
-                lambda: checkpoint(read_dump(spark, ratings_path, RATINGS)),
-            ]
-        )
-        basics, ratings = clean_basics(raw_basics), clean_ratings(raw_ratings)
-        merged_rows, basics_rows, ratings_rows, basics_profile, ratings_profile = workspace.side_by_side(
-            [
-                lambda: _write_catalog(workspace, build_catalog(basics, ratings, options)),
-                basics.count,
-                ratings.count,
-                lambda: _describe_dump(raw_basics, "title_basics", BASICS),
-                lambda: _describe_dump(raw_ratings, "title_ratings", RATINGS),
-            ]
-        )
-        workspace.write_summary(
-            layout.DUMP_PROFILES, {"title_basics": basics_profile, "title_ratings": ratings_profile}
-        )
-        workspace.write_summary(
-            layout.MERGE_SUMMARY,
-            {
-                "inputs": [basics_path, ratings_path],
-                "output": workspace.path(layout.MERGED_CATALOG.folder),
-                "settings": asdict(options),
-                "rows_after_clean_basics": basics_rows,
-                "rows_after_clean_ratings": ratings_rows,
-                "rows_after_merge": merged_rows,
-                "elapsed_seconds": round(time.monotonic() - started, 2),
-            },
-        )
-
     outputs = [layout.MERGED_CATALOG.folder, layout.CATALOG_PREVIEW.folder]
+    work = partial(_merge_dumps, workspace, basics_path, ratings_path, options)
     return workspace.run_unless_done("clean_merge", outputs, force, work)
 
 
+def _merge_dumps(
+    workspace: Workspace, basics_path: str, ratings_path: str, options: MergeOptions
+) -> None:
+    started = time.monotonic()
+    # Gzip cannot be split, so each dump is unpacked once into a copy that can.
+    raw_basics, raw_ratings = workspace.side_by_side(
+        [
+            lambda: checkpoint(read_dump(workspace.spark, basics_path, BASICS)),
+            lambda: checkpoint(read_dump(workspace.spark, ratings_path, RATINGS)),
+        ]
+    )
+    basics, ratings = clean_basics(raw_basics), clean_ratings(raw_ratings)
+    merged_rows, basics_rows, ratings_rows, *profiles = workspace.side_by_side(
+        [
+            lambda: _write_catalog(workspace, build_catalog(basics, ratings, options)),
+            basics.count,
+            ratings.count,
+            lambda: _describe_dump(raw_basics, "title_basics", BASICS),
+            lambda: _describe_dump(raw_ratings, "title_ratings", RATINGS),
+        ]
+    )
+    workspace.write_summary(layout.DUMP_PROFILES, dict(profiles))
+    workspace.write_summary(
+        layout.MERGE_SUMMARY,
+        {
+            "inputs": [basics_path, ratings_path],
+            "output": workspace.path(layout.MERGED_CATALOG.folder),
+            "settings": asdict(options),
+            "rows_after_clean_basics": basics_rows,
+            "rows_after_clean_ratings": ratings_rows,
+            "rows_after_merge": merged_rows,
+            "elapsed_seconds": round(time.monotonic() - started, 2),
+        },
+    )
+
+
 def _write_catalog(workspace: Workspace, catalog: DataFrame) -> int:
     """Write the catalog and its preview, and return the number of rows stored."""
     workspace.write(layout.MERGED_CATALOG, catalog)
@@ -86,10 +86,11 @@ def _write_catalog(workspace: Workspace, catalog: DataFrame) -> int:
     return stored.count()
 
 
-def _describe_dump(raw: DataFrame, name: str, columns: Iterable[str]) -> dict[str, Any]:
-    by_column = profile_table(raw, name, list(columns), DUMP_MISSING).orderBy("sort_position").collect()
+def _describe_dump(raw: DataFrame, name: str, columns: Iterable[str]) -> tuple[str, dict[str, Any]]:
+    profile = profile_table(raw, name, list(columns), DUMP_MISSING)
+    by_column = profile.orderBy("sort_position").collect()
     samples = head_rows(raw, ["line_no"], _SAMPLE_ROWS).drop("line_no").collect()
-    return {
+    return name, {
         "row_count": by_column[0].row_count,
         "columns": list(columns),
         "missing_percent": {row.column_name: row.missing_percent for row in by_column},

@@ -11,10 +11,12 @@ from reelmart.catalog.summaries import MEASURES, rated_by_decade
 from reelmart.operators.ranking import stack
 from reelmart.operators.tallies import add_up, signed_tally, with_means
 from reelmart.schemas import ddl
-from reelmart.sources.raw_tables import empty_frame
+from reelmart.sources.frames import empty_frame
 from reelmart.sources.scratch import checkpoint, checkpoint_scope
 
-_DECADE_MART = {"decade": "bigint", "title_count": "bigint", "mean_rating": "double", "mean_votes": "double"}
+_DECADE_MART = {
+    "decade": "bigint", "title_count": "bigint", "mean_rating": "double", "mean_votes": "double"
+}
 _VERSIONED_MART = {"dump_date": "date"} | _DECADE_MART
 
 
@@ -24,8 +26,8 @@ def decade_versions(
     """Give the decade mart as a full rebuild would on each of ``dates``.
 
     ``basics`` and ``ratings`` are the starting dumps with one row per id, and ``lines`` the typed
-    title lines of later dumps. A title enters a decade's tally on the date of its line and leaves it
-    on the date of its next one, so all versions come from a single pass over the titles.
+    title lines of later dumps. A title enters a decade's tally on the date of its line and leaves
+    it on the date of its next one, so all versions come from a single pass over the titles.
     """
     years = stack(
         [
@@ -35,9 +37,9 @@ def decade_versions(
     )
     # A title has at most one row per dump here, so the window is small.
     timeline = Window.partitionBy("tconst").orderBy(F.asc_nulls_first("dump_date"))
-    periods = years.withColumn("replaced_on", F.lead("dump_date").over(timeline)).join(ratings, "tconst")
+    periods = years.withColumn("replaced_on", F.lead("dump_date").over(timeline))
     moves = (
-        rated_by_decade(periods)
+        rated_by_decade(periods.join(ratings, "tconst"))
         .selectExpr("*", "stack(2, 1, dump_date, -1, replaced_on) AS (sign, moved_on)")
         .where("sign = 1 OR moved_on IS NOT NULL")
     )

@@ -45,9 +45,13 @@ DECADE_SUMMARY = _catalog_output("decade_summary", _DECADE | _RATED | _VOTED | _
 RUNTIME_BIN_SUMMARY = _catalog_output(
     "runtime_bin_summary", {"runtime_bin": "string"} | _RATED | _VOTED | _POSITION
 )
-VOTES_BIN_SUMMARY = _catalog_output("votes_bin_summary", {"votes_bin": "string"} | _RATED | _POSITION)
+VOTES_BIN_SUMMARY = _catalog_output(
+    "votes_bin_summary", {"votes_bin": "string"} | _RATED | _POSITION
+)
 DECADE_TOP_GENRE_BY_COUNT = _catalog_output("decade_top_genre_by_count", _DECADE | _GENRE | _RATED)
-DECADE_TOP_GENRE_BY_RATING = _catalog_output("decade_top_genre_by_rating", _DECADE | _GENRE | _RATED)
+DECADE_TOP_GENRE_BY_RATING = _catalog_output(
+    "decade_top_genre_by_rating", _DECADE | _GENRE | _RATED
+)
 SUBSET_COMPARISON = _catalog_output(
     "subset_comparison",
     {"subset": "string", "row_count": "bigint", "mean_rating": "double", "mean_votes": "double"},
@@ -66,10 +70,13 @@ ROBUSTNESS_SUMMARY = _catalog_output(
 
 COHORTS = _cohort_output("cohorts", COHORT)
 VOTES_BINS = _cohort_output(
-    "votes_bins", {"votes_bin": "string"} | _RATED | {"median_rating": "double"} | _VOTED | _POSITION
+    "votes_bins",
+    {"votes_bin": "string"} | _RATED | {"median_rating": "double"} | _VOTED | _POSITION,
 )
 DECADE_RATING = _cohort_output("decade_rating", _DECADE | _RATED | _VOTED)
-RUNTIME_BINS = _cohort_output("runtime_bins", {"runtime_bin": "string"} | _RATED | _VOTED | _POSITION)
+RUNTIME_BINS = _cohort_output(
+    "runtime_bins", {"runtime_bin": "string"} | _RATED | _VOTED | _POSITION
+)
 CORE_PROFILE = _cohort_output(
     "core_profile",
     {"group_name": "string", "core_winner": "boolean"}

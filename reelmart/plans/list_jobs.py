@@ -4,25 +4,22 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmart.catalog.merge import first_catalog_rows
 from reelmart.crawls.collect import collect_lists, crawl_audit, fetch_summary, stored_pages
-from reelmart.crawls.responses import node_key_paths
+from reelmart.crawls.pages import first_pages, schema_hints
 from reelmart.lists import cleaning, genres, summaries, winners
 from reelmart.lists.cohorts import enrich_cohorts, prepare_cohorts
 from reelmart.lists.strategy import recommendations
 from reelmart.operators.cleaning import conform_columns
-from reelmart.operators.ranking import first_per_key
 from reelmart.plans import layout
 from reelmart.plans.workspace import Dataset, Workspace
 from reelmart.schemas import LINE_NO, RANKED_LIST, ddl
 from reelmart.sources.filesystem import require_path
-from reelmart.sources.raw_tables import empty_frame
+from reelmart.sources.frames import empty_frame
 from reelmart.sources.saved_pages import read_crawl_settings, read_page_archives, read_page_files
 from reelmart.sources.scratch import checkpoint, checkpoint_scope
 from reelmart.sources.staged_lists import read_list_files, read_staged_lists
-from reelmart.sources.text_files import write_json
 
 _COHORT_AUDIT = {
     "crawl_id": "bigint",
@@ -52,13 +49,12 @@ def collect(
         lists = checkpoint(collect_lists(parsed, runs))
         workspace.write(layout.STAGED_LISTS, lists.selectExpr("*", "list_rank AS line_no"))
         summary = fetch_summary(crawl_audit(parsed, runs, lists), runs)
-        write_json(summary, workspace.path(layout.FETCH_SUMMARIES))
+        workspace.write_records(layout.FETCH_SUMMARIES, summary)
 
     def write_samples(pages: DataFrame) -> None:
-        first_pages = checkpoint(first_per_key(pages, ["crawl_id"], ["page_no"]))
-        write_json(first_pages, workspace.path(layout.SAMPLE_PAGES))
-        paths = node_key_paths("payload", first_only=True)["key_path"].alias("key_paths")
-        write_json(first_pages.select("crawl_id", paths), workspace.path(layout.SCHEMA_HINTS))
+        samples = checkpoint(first_pages(pages))
+        workspace.write_records(layout.SAMPLE_PAGES, samples)
+        workspace.write_records(layout.SCHEMA_HINTS, schema_hints(samples))
 
     def work() -> None:
         read_pages = read_page_files if file_per_page else read_page_archives
@@ -68,12 +64,17 @@ def collect(
         runs = read_crawl_settings(spark, settings_path or workspace.path(layout.CRAWL_SETTINGS))
         workspace.side_by_side([partial(write_lists, pages, runs), partial(write_samples, pages)])
 
-    outputs = [layout.STAGED_LISTS.folder, layout.FETCH_SUMMARIES, layout.SAMPLE_PAGES, layout.SCHEMA_HINTS]
+    outputs = [
+        layout.STAGED_LISTS.folder, layout.FETCH_SUMMARIES, layout.SAMPLE_PAGES, layout.SCHEMA_HINTS
+    ]
     return workspace.run_unless_done("collect", outputs, force, work)
 
 
 def clean_lists(
-    workspace: Workspace, force: bool = False, lists_path: str | None = None, file_per_list: bool = False
+    workspace: Workspace,
+    force: bool = False,
+    lists_path: str | None = None,
+    file_per_list: bool = False,
 ) -> bool:
     """Write the cleaned lists, an audit of each, and a summary of all.
 
@@ -85,8 +86,8 @@ def clean_lists(
 
     def write_audit(staged: DataFrame) -> None:
         audit = checkpoint(cleaning.clean_audit(staged, cleaning.list_members(staged)))
-        write_json(audit, workspace.path(layout.LIST_AUDITS))
-        totals = (f"coalesce(sum({name}), 0) AS {name}" for name in audit.columns if name != "crawl_id")
+        workspace.write_records(layout.LIST_AUDITS, audit)
+        totals = (f"coalesce(sum({name}), 0) AS {name}" for name in audit.drop("crawl_id").columns)
         summary = audit.selectExpr("count(*) AS lists", *totals).first().asDict()
         workspace.write_summary(layout.CLEANING_SUMMARY, {"input": source, **summary})
 
@@ -121,20 +122,22 @@ def analyze_cohorts(workspace: Workspace, enrich: bool = False) -> DataFrame:
         lists = workspace.read(layout.CLEANED_LISTS)
         if enrich:
             merged = workspace.read(layout.MERGED_CATALOG)
-            lists, catalog = workspace.side_by_side(partial(checkpoint, rows) for rows in (lists, merged))
+            lists, catalog = workspace.side_by_side(
+                partial(checkpoint, rows) for rows in (lists, merged)
+            )
             cohorts = checkpoint(enrich_cohorts(lists, first_catalog_rows(catalog)))
         else:
             catalog, cohorts = None, checkpoint(prepare_cohorts(lists))
         audit = _write_cohort_outputs(workspace, cohorts, catalog)
-        totals = audit.agg(F.count("*").alias("cohorts"), F.expr("coalesce(sum(cohort_rows), 0) AS rows"))
-        workspace.write_summary(
-            layout.COHORT_SUMMARY,
-            {"enriched": enrich, **totals.first().asDict(), "audits": workspace.path(layout.COHORT_AUDITS)},
-        )
+        totals = audit.selectExpr("count(*) AS cohorts", "coalesce(sum(cohort_rows), 0) AS rows")
+        summary = {"enriched": enrich, "audits": workspace.path(layout.COHORT_AUDITS)}
+        workspace.write_summary(layout.COHORT_SUMMARY, summary | totals.first().asDict())
     return spark.read.json(workspace.path(layout.COHORT_AUDITS), ddl(_COHORT_AUDIT))
 
 
-def _write_cohort_outputs(workspace: Workspace, cohorts: DataFrame, catalog: DataFrame | None) -> DataFrame:
+def _write_cohort_outputs(
+    workspace: Workspace, cohorts: DataFrame, catalog: DataFrame | None
+) -> DataFrame:
     """Write the marts, then the outputs that build on those just written. Return the audit."""
 
     def write(dataset: Dataset, analysis: Callable[[DataFrame], DataFrame]) -> None:
@@ -167,7 +170,7 @@ def _write_cohort_outputs(workspace: Workspace, cohorts: DataFrame, catalog: Dat
         [
             partial(workspace.write, layout.CORE_PROFILE_LONG, profile),
             partial(workspace.write, layout.RECOMMENDATIONS, advice),
-            partial(write_json, audit, workspace.path(layout.COHORT_AUDITS)),
+            partial(workspace.write_records, layout.COHORT_AUDITS, audit),
         ]
     )
     return audit

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from reelmart.catalog.merge import first_catalog_rows
-from reelmart.errors import DuplicateKeyError, TableExistsError
+from reelmart.errors import DuplicateKeyError, OutputExistsError
 from reelmart.operators.profiling import repeated_keys
 from reelmart.plans import layout
 from reelmart.plans.workspace import Dataset, Workspace
@@ -66,11 +66,15 @@ def load(
     """
     if if_exists not in SAVE_MODES:
         raise ValueError(f"if_exists must be one of {', '.join(SAVE_MODES)}")
-    tables = [table for table in PUBLISHED_TABLES if covers(stage, table.stage) and (with_marts or table.key)]
+    tables = [table for table in PUBLISHED_TABLES if covers(stage, table.stage)]
+    if not with_marts:
+        tables = [table for table in tables if table.key]
     workspace.require(table.source for table in tables)
     warehouse = workspace.warehouse()
-    if if_exists == "fail" and (taken := [table.name for table in tables if warehouse.has(table.name)]):
-        raise TableExistsError(f"these tables already exist: {', '.join(taken)}")
+    if if_exists == "fail":
+        taken = [table.name for table in tables if warehouse.has(table.name)]
+        if taken:
+            raise OutputExistsError(f"these tables already exist: {', '.join(taken)}")
 
     def rows_for(table: PublishedTable) -> DataFrame:
         rows = workspace.read(table.source)
@@ -100,12 +104,14 @@ def load(
     return row_counts
 
 
-def check_unique(warehouse: Warehouse, table: PublishedTable, rows: DataFrame, appending: bool) -> None:
+def check_unique(
+    warehouse: Warehouse, table: PublishedTable, rows: DataFrame, appending: bool
+) -> None:
     """Raise :class:`DuplicateKeyError` if storing the rows would repeat the table's key."""
     keys = rows.select(*table.key)
     if appending and warehouse.has(table.name):
         keys = keys.unionByName(warehouse.table(table.name).select(*table.key))
     clashes = repeated_keys(keys, table.key).orderBy(*table.key).take(_CLASHES_SHOWN)
     if clashes:
-        shown = ", ".join("/".join(str(row[name]) for name in table.key) for row in clashes)
+        shown = ", ".join("/".join(repr(row[name]) for name in table.key) for row in clashes)
         raise DuplicateKeyError(f"{table.name} would repeat {'/'.join(table.key)}, such as {shown}")

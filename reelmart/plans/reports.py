@@ -33,8 +33,8 @@ class Report:
 
     def run(self, warehouse: Warehouse) -> DataFrame:
         """Return the report's rows, ordered by crawl, if it has crawls, and by position."""
-        rows = self.build(*map(warehouse.table, self.marts))
-        return rows.orderBy(*(name for name in ("crawl_id", "sort_position") if name in self.schema))
+        order = [name for name in ("crawl_id", "sort_position") if name in self.schema]
+        return self.build(*map(warehouse.table, self.marts)).orderBy(*order)
 
 
 class ExportedReport(NamedTuple):

@@ -2,9 +2,11 @@
 
 from functools import partial
 
+from reelmart.errors import OutputExistsError
 from reelmart.plans import layout
 from reelmart.plans.workspace import Workspace
 from reelmart.sources.dumps import write_dump
+from reelmart.sources.filesystem import exists
 from reelmart.sources.raw_tables import read_raw_table
 from reelmart.sources.saved_pages import write_page_archives
 from reelmart.sources.text_files import write_csv, write_json
@@ -22,7 +24,14 @@ _WRITERS = {
 
 
 def restore_inputs(workspace: Workspace, data_dir: str, *tables: str) -> Workspace:
-    """Write all rows of the named raw tables, unchanged, as the files that the jobs read."""
+    """Write all rows of the named raw tables, unchanged, as the files that the jobs read.
+
+    Input files that are already there are never replaced.
+    """
+    folders = (workspace.path(_WRITERS[table][1]) for table in tables)
+    taken = [folder for folder in folders if exists(workspace.spark, folder)]
+    if taken:
+        raise OutputExistsError(f"these inputs already exist: {', '.join(taken)}")
 
     def restore(table: str) -> None:
         write, folder = _WRITERS[table]

@@ -25,11 +25,14 @@ from reelmart.sources.keyed_table import KeyedTable
 from reelmart.sources.scratch import checkpoint, checkpoint_scope
 
 
-def ingest_dump_lines(lines: DataFrame, titles_path: str, quarantine_path: str) -> DataFrame:
-    """Store the typed title lines, quarantine the malformed ones, and return every line's outcome."""
+def ingest_dump_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Store the good lines in ``titles`` and the malformed in ``quarantine``, under a new folder.
+
+    Returns every distinct line with its status.
+    """
     classified = checkpoint(classify_lines(lines))
-    title_lines(classified).write.parquet(titles_path, "overwrite")
-    malformed_lines(classified).write.parquet(quarantine_path, "overwrite")
+    title_lines(classified).write.parquet(f"{folder}/titles")
+    malformed_lines(classified).write.parquet(f"{folder}/quarantine")
     return typed_lines(classified)
 
 
@@ -80,14 +83,15 @@ def merge_readings(table: KeyedTable, readings: DataFrame) -> None:
 def changes_since_start(table: KeyedTable, fields: Iterable[str], origin: str) -> DataFrame:
     """Return the table with a ``change_type``: ``inserted``, ``updated`` or ``unchanged``.
 
-    A row is updated if any of ``fields`` differs from its starting row. Rows whose ``origin`` column
-    is still null were never touched, and are not compared.
+    A row is updated if any of ``fields`` differs from its starting row. Rows whose ``origin``
+    column is still null were never touched, and are not compared.
     """
     current, values = table.read(), f"struct({', '.join(fields)})"
     touched = current.where(F.isnotnull(origin))
     starting = table.read_matching(touched.select("tconst"), before=1)
     compared = touched.join(starting.selectExpr("tconst", f"{values} AS was"), "tconst", "left")
-    change = f"CASE WHEN was IS NULL THEN 'inserted' WHEN was = {values} THEN 'unchanged' ELSE 'updated' END"
+    change = f"""CASE
+        WHEN was IS NULL THEN 'inserted' WHEN was = {values} THEN 'unchanged' ELSE 'updated' END"""
     return stack(
         [
             compared.selectExpr(*table.schema, f"{change} AS change_type"),

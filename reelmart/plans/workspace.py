@@ -15,7 +15,7 @@ from reelmart.errors import MissingInputError
 from reelmart.schemas import Schema
 from reelmart.sources.filesystem import absolute, is_complete, read_document, write_document
 from reelmart.sources.scratch import checkpoint_scope, new_folder
-from reelmart.sources.text_files import read_csv, write_csv
+from reelmart.sources.text_files import read_csv, write_csv, write_json
 from reelmart.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -54,7 +54,7 @@ class Workspace:
         return Warehouse(self.spark, self._database or f"reelmart_{digest}", self.path("warehouse"))
 
     def require(self, datasets: Iterable[Dataset]) -> None:
-        """Raise :class:`MissingInputError` for absent or half-written datasets, naming their jobs."""
+        """Fail if any of the datasets is absent or half written, naming the jobs that make them."""
         problems = [
             f"{self.path(dataset.folder)} is missing; run {dataset.made_by} first"
             for dataset in datasets
@@ -70,7 +70,11 @@ class Workspace:
 
     def write(self, dataset: Dataset, rows: DataFrame) -> None:
         """Replace a dataset."""
-        write_csv(rows.selectExpr(*dataset.schema), self.path(dataset.folder))
+        write_csv(rows.selectExpr(*dataset.schema), self.path(dataset.folder), "overwrite")
+
+    def write_records(self, relative: str, rows: DataFrame) -> None:
+        """Replace a folder of JSON Lines, such as one summary for every crawl."""
+        write_json(rows, self.path(relative), "overwrite")
 
     def write_summary(self, relative: str, summary: dict[str, Any]) -> None:
         """Replace a small JSON document."""
@@ -82,11 +86,13 @@ class Workspace:
         """Do a step's ``work``, unless it finished before and is not forced. Return whether it ran.
 
         A step counts as finished only if its last attempt came to an end and all of its output
-        ``folders`` are still complete, so a mix of old, new and half-written files is never trusted.
+        ``folders`` are still complete, so a mix of old, new and half-written files is never
+        trusted.
         """
         marker = f"steps/{step}.json"
         finished = read_document(self.spark, self.path(marker)) == {"finished": True}
-        if not force and finished and all(is_complete(self.spark, self.path(name)) for name in folders):
+        complete = all(is_complete(self.spark, self.path(name)) for name in folders)
+        if finished and complete and not force:
             _log.info("%s: skipped, its outputs exist", step)
             return False
         self.write_summary(marker, {"finished": False})
@@ -100,9 +106,10 @@ class Workspace:
 
         All of them end before this returns their results or raises the first failure.
         """
+        in_this_job_group = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor() as pool:
             futures = [
-                pool.submit(contextvars.copy_context().run, inheritable_thread_target(self.spark)(action))
+                pool.submit(contextvars.copy_context().run, in_this_job_group(action))
                 for action in actions
             ]
         return [future.result() for future in futures]

@@ -18,6 +18,13 @@ def catalog_complete_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_catalog(inputs.basics(), inputs.ratings(), options).drop(*DUMP_ORDER)
 
 
+def catalog_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows of the merged catalog, in the order of the dumps."""
+    inputs = Inputs(spark, data_dir)
+    first = build_catalog(inputs.basics(), inputs.ratings(), MergeOptions(row_limit=5))
+    return first.drop(*DUMP_ORDER)
+
+
 def high_confidence_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog rows with at least 1,000 votes."""
     return robustness.high_confidence(Inputs(spark, data_dir).rated_catalog()).drop(*DUMP_ORDER)

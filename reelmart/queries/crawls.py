@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.crawls import chain, collect, pages
 from reelmart.crawls.pages import PAGE_KEY
-from reelmart.crawls.requests import parse_request_urls
+from reelmart.crawls.requests import next_requests, parse_request_urls
+from reelmart.crawls.responses import Detail
 from reelmart.schemas import TITLE_FIELDS
 from reelmart.sources.raw_tables import read_raw_table
 
@@ -17,24 +18,25 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_table(spark, data_dir, "crawl_runs")
 
 
-def _items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.page_items(pages.distinct_pages(pages.parse_pages(_saved_pages(spark, data_dir))))
+def _items(spark: SparkSession, data_dir: str, detail: Detail) -> DataFrame:
+    parsed = pages.parse_pages(_saved_pages(spark, data_dir), detail)
+    return pages.page_items(pages.distinct_pages(parsed))
 
 
 def page_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each response keeps its result list, or why it has none."""
-    return pages.page_connections(pages.parse_pages(_saved_pages(spark, data_dir)))
+    return pages.page_connections(_saved_pages(spark, data_dir))
 
 
 def page_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable items of every page, with their title id and the page's paging state."""
     columns = ("edge_no", "tconst", "item_cursor", "end_cursor", "has_next_page")
-    return _items(spark, data_dir).selectExpr(*PAGE_KEY, *columns)
+    return _items(spark, data_dir, "ids").selectExpr(*PAGE_KEY, *columns)
 
 
 def page_title_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight typed title fields of every item."""
-    return _items(spark, data_dir).selectExpr(*PAGE_KEY, "edge_no", *TITLE_FIELDS)
+    return _items(spark, data_dir, "fields").selectExpr(*PAGE_KEY, "edge_no", *TITLE_FIELDS)
 
 
 def page_title_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,16 +62,27 @@ def request_url_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pages each crawl used, how many titles it collected, and why it stopped."""
-    parsed, runs = collect.stored_pages(_saved_pages(spark, data_dir)), _runs(spark, data_dir)
+    parsed = collect.stored_pages(_saved_pages(spark, data_dir), "ids")
+    runs = _runs(spark, data_dir)
     return collect.crawl_audit(parsed, runs, collect.collect_lists(parsed, runs))
 
 
 def crawl_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next request of every interrupted crawl."""
-    parsed = collect.stored_pages(_saved_pages(spark, data_dir))
+    parsed = collect.stored_pages(_saved_pages(spark, data_dir), "ids")
     return collect.resume_points(parsed, _runs(spark, data_dir))
 
 
 def crawl_cursor_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's depth along the cursors, which shows retried and cut-off pages."""
     return chain.chain_depths(chain.cursor_links(_saved_pages(spark, data_dir)))
+
+
+def crawl_next_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URL with which a fetcher can carry on each interrupted crawl."""
+    return next_requests(crawl_resume_points(spark, data_dir), _runs(spark, data_dir))
+
+
+def crawl_schema_hints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key paths of the first item that each crawl received."""
+    return pages.schema_hints(pages.first_pages(_saved_pages(spark, data_dir)))

@@ -1,8 +1,8 @@
 """Plain SQL definitions of the queries, in DuckDB's dialect, against which they are tested.
 
 Each file in ``sql/`` defines one result in terms of the raw tables and of other files. A line such
-as ``-- read cohorts as cohort_enrich`` makes everything that a file builds on read one definition in
-place of another. ``$name(column)`` stands for one of the value rules below.
+as ``-- read cohorts as cohort_enrich`` makes everything that a file builds on read one definition
+in place of another. ``$name(column)`` stands for one of the value rules below.
 """
 
 import re
@@ -58,7 +58,8 @@ def with_dependencies(statement: str) -> str:
                 needed[name] = known[name]
 
     gather(statement)
-    parts = ",\n".join(f"{name} AS (\n{text})" for name, text in (needed | {"answer": statement}).items())
+    needed["answer"] = statement
+    parts = ",\n".join(f"{name} AS (\n{text})" for name, text in needed.items())
     return re.sub(
         r"\$(\w+)\(([\w.]+)\)",
         lambda rule: _VALUE_RULES[rule[1]].replace("@", rule[2]),

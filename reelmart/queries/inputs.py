@@ -9,6 +9,7 @@ from reelmart.lists.cleaning import clean_lists, list_members
 from reelmart.lists.cohorts import enrich_cohorts, prepare_cohorts
 from reelmart.ratings.readings import valid_readings
 from reelmart.sources.raw_tables import read_raw_table
+from reelmart.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,11 @@ class Inputs:
         """The list members, ready for analysis."""
         return prepare_cohorts(self.members())
 
+    def stored_cohorts(self, *columns: str) -> DataFrame:
+        """The cohorts' ratings, votes and ``columns``, stored for analyses of several passes."""
+        needed = ("crawl_id", "average_rating", "num_votes", *columns)
+        return checkpoint(self.cohorts().select(*needed))
+
     def enriched_cohorts(self) -> DataFrame:
         """The list members, filled from the catalog and ready for analysis."""
         return enrich_cohorts(self.members(), self.titles())

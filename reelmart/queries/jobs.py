@@ -13,6 +13,7 @@ from reelmart.plans.run import run
 from reelmart.plans.workspace import Workspace
 from reelmart.queries.inputs import Inputs
 from reelmart.schemas import DUMP_ORDER
+from reelmart.sources.frames import small_frame
 
 # The columns that label a row when the reports of a stage are stacked in one table.
 _CATALOG_REPORT_LABELS = {
@@ -99,15 +100,15 @@ def cohort_analysis_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the eleven published tables."""
     row_counts = load(_analyzed(spark, data_dir))
-    return spark.createDataFrame(list(row_counts.items()), "table_name string, row_count bigint")
+    return small_frame(spark, {"table_name": "string", "row_count": "bigint"}, row_counts.items())
 
 
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the eight reports, exported from the published marts."""
     workspace = _analyzed(spark, data_dir)
     load(workspace)
-    columns = "report_name string, row_count bigint, export_path string"
-    return spark.createDataFrame(export(workspace), columns)
+    schema = {"report_name": "string", "row_count": "bigint", "export_path": "string"}
+    return small_frame(spark, schema, export(workspace))
 
 
 def run_catalog_track(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +133,9 @@ def run_cohort_track(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = _store_catalog(restore_inputs(Workspace.fresh(spark), data_dir, *CRAWLS), data_dir)
     run(workspace, "stage2", enrich=True)
     reports = stack(
-        read_export(workspace, name).withColumnsRenamed(renames).selectExpr("*", f"'{name}' AS report_name")
+        read_export(workspace, name)
+        .withColumnsRenamed(renames)
+        .selectExpr("*", f"'{name}' AS report_name")
         for name, renames in _COHORT_REPORT_COLUMNS.items()
     )
     return reports.selectExpr(

@@ -9,6 +9,7 @@ from reelmart.lists.cohorts import enrich_cohorts
 from reelmart.lists.strategy import recommendations
 from reelmart.queries.inputs import Inputs
 from reelmart.ratings.readings import ratings_at_crawl_start
+from reelmart.sources.scratch import checkpoint
 
 
 def list_files_conform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def cohort_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_votes_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every list's ratings by vote band."""
-    return summaries.votes_bins(Inputs(spark, data_dir).cohorts())
+    return summaries.votes_bins(Inputs(spark, data_dir).stored_cohorts())
 
 
 def cohort_decade_rating(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def cohort_top_genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_winner_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact rating and vote thresholds of every list's top quartile."""
-    return winners.winner_thresholds(Inputs(spark, data_dir).members())
+    return winners.winner_thresholds(Inputs(spark, data_dir).stored_cohorts())
 
 
 def approx_winner_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +70,14 @@ def approx_winner_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_core_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed title, flagged if it is in its list's top quartile for rating and votes."""
-    flagged = winners.flag_core_winners(Inputs(spark, data_dir).members())
+    flagged = winners.flag_core_winners(Inputs(spark, data_dir).stored_cohorts("tconst"))
     return flagged.select("crawl_id", "tconst", *winners.THRESHOLDS, "core_winner")
 
 
 def cohort_core_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every list's core winners beside its other titles."""
-    return winners.core_profile(Inputs(spark, data_dir).cohorts())
+    cohorts = Inputs(spark, data_dir).stored_cohorts("runtime_minutes", "start_year")
+    return winners.core_profile(cohorts)
 
 
 def cohort_core_profile_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,7 @@ def cohort_core_profile_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runtime and the vote threshold that every list recommends, without the catalog."""
-    cohorts = Inputs(spark, data_dir).cohorts()
+    cohorts = Inputs(spark, data_dir).stored_cohorts("runtime_minutes", "decade", "genres")
     return recommendations(winners.cohort_audit(cohorts), summaries.runtime_bins(cohorts))
 
 
@@ -105,7 +107,7 @@ def cross_stage_genre_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated each genre is in every list, relative to the rated catalog."""
     inputs = Inputs(spark, data_dir)
     structure = genres.genre_structure(inputs.cohorts())
-    return genres.genre_bias(structure, genre_summary(inputs.rated_catalog()))
+    return genres.genre_bias(structure, checkpoint(genre_summary(inputs.rated_catalog())))
 
 
 def list_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,4 +129,5 @@ def list_consensus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_ratings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating that every listed title had when its crawl started."""
     inputs = Inputs(spark, data_dir)
-    return ratings_at_crawl_start(inputs.members(), inputs.raw("crawl_runs"), inputs.readings())
+    listed = inputs.stored_cohorts("tconst")
+    return ratings_at_crawl_start(listed, inputs.raw("crawl_runs"), inputs.readings())

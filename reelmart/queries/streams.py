@@ -27,7 +27,8 @@ _ARRIVAL_COLUMNS = {
 
 def _backfill(job: StreamJob, data_dir: str) -> DataFrame:
     rows = Inputs(job.spark, data_dir).raw(job.raw_table)
-    return job.backfill(reversed(arrival_batches(rows, _ARRIVAL_COLUMNS[job.raw_table], _DELIVERIES)))
+    deliveries = arrival_batches(rows, _ARRIVAL_COLUMNS[job.raw_table], _DELIVERIES)
+    return job.backfill(reversed(deliveries))
 
 
 def stream_crawl_collect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,18 @@ from reelmart.plans.workspace import Workspace
 from reelmart.queries.inputs import Inputs
 from reelmart.ratings import readings
 from reelmart.schemas import CATALOG, RATINGS
+from reelmart.sources.frames import small_frame
 from reelmart.sources.scratch import new_folder
 from reelmart.sources.warehouse import Warehouse
 
 _READING_BATCHES = 3
+_BATCH_OUTCOME = {
+    "dump_date": "date",
+    "batch_rows": "bigint",
+    "clashing_ids": "bigint",
+    "appended": "boolean",
+    "table_rows": "bigint",
+}
 
 
 def _published_titles(inputs: Inputs) -> Warehouse:
@@ -32,17 +40,15 @@ def title_lookup(spark: SparkSession, data_dir: str, title_id: str = "tt0000001"
 
 def dump_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw dump line with its status; titles are stored and malformed lines quarantined."""
-    lines, folder = Inputs(spark, data_dir).raw("basics_lines"), new_folder(spark, "dump-lines")
-    return updates.ingest_dump_lines(lines, f"{folder}/titles", f"{folder}/quarantine")
+    lines = Inputs(spark, data_dir).raw("basics_lines")
+    return updates.ingest_dump_lines(lines, new_folder(spark, "dump-lines"))
 
 
 def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each later dump could be appended to the published title table."""
     inputs = Inputs(spark, data_dir)
-    return spark.createDataFrame(
-        append_dumps(_published_titles(inputs), inputs.title_lines()),
-        "dump_date date, batch_rows bigint, clashing_ids bigint, appended boolean, table_rows bigint",
-    )
+    outcomes = append_dumps(_published_titles(inputs), inputs.title_lines())
+    return small_frame(spark, _BATCH_OUTCOME, outcomes)
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +57,11 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = updates.title_table(spark, new_folder(spark, "titles"))
     updates.start_from(table, inputs.titles())
     updates.merge_dump_lines(table, inputs.title_lines(), first_ratings(inputs.ratings()))
-    return updates.changes_since_start(table, CATALOG, "line_id").selectExpr(*CATALOG, "change_type")
+    return updates.changes_since_start(table, CATALOG, "line_id").drop("dump_date", "line_id")
 
 
 def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings table after the readings are merged into it as they arrived, with what changed."""
+    """The ratings table after merging in the readings as they arrived, with what changed."""
     inputs = Inputs(spark, data_dir)
     table = updates.ratings_table(spark, new_folder(spark, "ratings"))
     updates.start_from(table, first_ratings(inputs.ratings()))

@@ -7,14 +7,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# These can be chosen only before the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the call site of every Column method makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or the caller has chosen otherwise.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the call site of every Column method makes plans several times slower to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams accept rows however late they are, so their state must be able to live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,7 +27,14 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(app_name: str = "reelmart", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session; ``settings`` add to and override the recommended ones."""
-    merged = RECOMMENDED_SETTINGS | dict(settings or {})
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+def build_session(
+    app_name: str = "reelmart", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or join a session; ``settings`` add to and override this module's."""
+    chosen = STARTUP_SETTINGS | dict(settings or {})
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    cluster = spark.sparkContext.getConf()
+    for name, value in DEFAULT_SETTINGS.items():
+        if name not in chosen and not cluster.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -9,33 +9,38 @@ from reelmart.schemas import DUMP_NULL, FILE_HEADERS, as_text, ddl, quoted
 from reelmart.sources.filesystem import require_path
 from reelmart.sources.text_files import with_line_numbers
 
-# Dumps know no quoting: a quote or backslash in a title is an ordinary character.
+# Dumps know no quoting: a quote or backslash in a title is an ordinary character. Spark always
+# quotes with something, so it is given a code point that Unicode keeps out of all text.
+_NONCHARACTER = "\ufdd0"
 _TSV_DIALECT = {
     "sep": "\t",
     "header": True,
-    "quote": "",
-    "escape": "",
+    "quote": _NONCHARACTER,
+    "escape": _NONCHARACTER,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
 def read_dump(
-    spark: SparkSession, path: str, columns: Iterable[str], null_token: str = DUMP_NULL
+    spark: SparkSession,
+    path: str,
+    columns: Iterable[str],
+    null_token: str = DUMP_NULL,
+    quote: str = _NONCHARACTER,
 ) -> DataFrame:
     """Read the named columns as text, with a ``line_no`` that follows the order of the dump.
 
     Columns are found by their header names, and other columns are ignored. A missing file or column
     is an error, and so is a part whose header differs from the others. One gzip file is read by one
-    task, so a large dump should arrive in parts.
+    task, so a large dump should arrive in parts. Pass a ``quote`` only for files that use one.
     """
     require_path(spark, path, "dump")
-    present = spark.read.csv(path, **_TSV_DIALECT).columns
+    dialect = _TSV_DIALECT | {"quote": quote, "escape": quote, "nullValue": null_token}
+    present = spark.read.csv(path, **dialect).columns
     headers = {name: FILE_HEADERS.get(name, name) for name in columns}
     require_columns(present, headers.values(), path)
-    lines = spark.read.csv(
-        path, ddl(as_text(present)), enforceSchema=False, nullValue=null_token, **_TSV_DIALECT
-    )
+    lines = spark.read.csv(path, ddl(as_text(present)), enforceSchema=False, **dialect)
     renamed = (f"{quoted(source)} AS {name}" for name, source in headers.items())
     return with_line_numbers(lines).selectExpr("line_no", *renamed)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.ranking import first_per_key
 from reelmart.schemas import Schema, ddl
 from reelmart.sources.filesystem import child_names, is_complete
-from reelmart.sources.raw_tables import empty_frame
+from reelmart.sources.frames import empty_frame
 
 _VERSION_FOLDER = re.compile(r"(snapshot|changes)=([0-9]+)")
 
@@ -99,8 +99,8 @@ class KeyedTable:
         def scan(kind: str, versions: list[int], schema: Schema) -> DataFrame:
             if not versions:
                 return empty_frame(self.spark, schema)
-            folders = (self._folder(kind, version) for version in versions)
-            rows = self.spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*folders)
+            reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
+            rows = reader.parquet(*(self._folder(kind, version) for version in versions))
             if wanted is not None:
                 rows = rows.join(wanted, wanted.columns, "left_semi")
             return rows.select(*schema)
@@ -109,7 +109,9 @@ class KeyedTable:
         base = scan("snapshot", [] if snapshot is None else [snapshot], self.schema)
         if not changes:
             return base
-        changed = scan("changes", changes, {**self.schema, "withdrawn": "boolean", "changes": "bigint"})
+        # Spark takes the ``changes`` column, which holds the version, from the folder names.
+        bookkeeping = {"withdrawn": "boolean", "changes": "bigint"}
+        changed = scan("changes", changes, {**self.schema, **bookkeeping})
         newest = first_per_key(changed, self.keys, [F.desc("changes")]).where("NOT withdrawn")
         untouched = base.join(changed.select(*self.keys), list(self.keys), "left_anti")
         return newest.select(*self.schema).unionByName(untouched)
@@ -131,7 +133,8 @@ class KeyedTable:
         return sorted((int(match[2]), match[1]) for match in matches if match)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.sortWithinPartitions(*self.keys).write.parquet(self._folder(kind, version), "overwrite")
+        by_key = rows.sortWithinPartitions(*self.keys)
+        by_key.write.parquet(self._folder(kind, version), "overwrite")
 
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}={version}"

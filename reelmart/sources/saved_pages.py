@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.schemas import RAW_TABLES, ddl
 from reelmart.sources.filesystem import exists, require_path
-from reelmart.sources.raw_tables import empty_frame
+from reelmart.sources.frames import empty_frame
 from reelmart.sources.text_files import write_json
 
 SAVED_PAGE = {"crawl_id": "bigint", "page_no": "bigint", "payload": "string"}
@@ -20,7 +20,7 @@ def read_page_archives(spark: SparkSession, path: str) -> DataFrame:
 
 def write_page_archives(pages: DataFrame, folder: str) -> None:
     """Write pages as the files that :func:`read_page_archives` reads."""
-    write_json(pages.select(*SAVED_PAGE), folder, mode="errorifexists")
+    write_json(pages.select(*SAVED_PAGE), folder)
 
 
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:
@@ -37,7 +37,9 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
         complaint = "raise_error('no crawl and page number in ' || _metadata.file_path)"
         return f"coalesce(try_cast({digits} AS bigint), {complaint})"
 
-    return files.selectExpr(f"{number(1)} AS crawl_id", f"{number(2)} AS page_no", "value AS payload")
+    return files.selectExpr(
+        f"{number(1)} AS crawl_id", f"{number(2)} AS page_no", "value AS payload"
+    )
 
 
 def read_crawl_settings(spark: SparkSession, path: str) -> DataFrame:

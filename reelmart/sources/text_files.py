@@ -19,7 +19,7 @@ _PLACE_BITS = 42
 _TASK_ROW_MASK = 2**33 - 1
 
 
-def write_csv(rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
+def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Write a folder of CSV files with headers. Null and empty text both become an empty field.
 
     The files of a sorted frame hold its rows in the order of their names.
@@ -55,6 +55,6 @@ def with_line_numbers(scan: DataFrame) -> DataFrame:
     return numbered.drop("_file", "_start", "_place")
 
 
-def write_json(rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
+def write_json(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Write a folder of JSON Lines files that keep null fields and non-ASCII text."""
     rows.write.json(folder, mode=mode, ignoreNullFields=False)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.errors import MissingInputError, TableExistsError
+from reelmart.errors import MissingInputError, OutputExistsError
 from reelmart.schemas import quoted
 from reelmart.sources.filesystem import absolute, is_complete
 
@@ -59,7 +59,7 @@ class Warehouse:
         # Whatever an interrupted write left behind counts as no table, and is replaced.
         present = if_exists != "replace" and self.has(name)
         if present and if_exists == "fail":
-            raise TableExistsError(f"the table {name} already exists")
+            raise OutputExistsError(f"the table {name} already exists")
         laid_out = rows.sortWithinPartitions(*sort_by) if sort_by else rows
         mode = SAVE_MODES[if_exists if present else "replace"]
         laid_out.write.saveAsTable(self.full_name(name), "parquet", mode, path=self._folder(name))

@@ -38,16 +38,17 @@ class CrawlCollector(StreamJob):
 
     def commit(self, batch: DataFrame, version: int) -> None:
         self.pages.upsert(distinct_pages(batch), version)
-        touched = batch.select("crawl_id").distinct()
+        touched = checkpoint(batch.select("crawl_id").distinct())
         collected = collect_lists(checkpoint(self.pages.read_matching(touched)), self.runs)
-        self.lists.replace_rows(self.lists.read_matching(touched, before=version), collected, version)
+        stored = self.lists.read_matching(touched, before=version)
+        self.lists.replace_rows(stored, collected, version)
 
     def result(self) -> DataFrame:
         return self.lists.read()
 
 
 class CrawlHealthMonitor(StreamJob):
-    """Counts pages, crawls, failed responses, items and unusable edges for each hour of fetching."""
+    """Counts pages, crawls, failed responses, items and unusable edges by hour of fetching."""
 
     raw_table = "api_pages"
 
@@ -59,7 +60,7 @@ class CrawlHealthMonitor(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         # A stream cannot count distinct values. Instead each page also sends a row without a page
         # number, of which one per crawl and hour survives the removal of repeats.
-        pages_and_crawls = parse_pages(stream).selectExpr(
+        pages_and_crawls = parse_pages(stream, detail="ids").selectExpr(
             "timestampadd(HOUR, hour(fetched_at), date(fetched_at)::timestamp_ntz) AS hour_start",
             "crawl_id",
             "explode(array(page_no, NULL)) AS page_no",

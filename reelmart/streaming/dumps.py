@@ -24,7 +24,8 @@ class DumpIngester(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.titles = self._table("titles", BASICS | LINE_ORDER | {"line_count": "bigint"}, ["tconst"])
+        title = BASICS | LINE_ORDER | {"line_count": "bigint"}
+        self.titles = self._table("titles", title, ["tconst"])
         self.quarantine = self._table("quarantine", QUARANTINED_LINE, ["line_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -35,10 +36,11 @@ class DumpIngester(StreamJob):
         lines = title_lines(batch).selectExpr("*", "1L AS line_count")
         stored = self.titles.read_matching(lines.select("tconst").distinct(), before=version)
         fields = ", ".join(name for name in LINE_ORDER | BASICS if name != "tconst")
+        latest = F.expr(f"max(struct({fields})) AS latest")
         merged = (
             lines.unionByName(stored)
             .groupBy("tconst")
-            .agg(F.expr(f"max(struct({fields})) AS latest"), F.expr("sum(line_count) AS line_count"))
+            .agg(latest, F.expr("sum(line_count) AS line_count"))
         )
         self.titles.upsert(merged.selectExpr("tconst", "latest.*", "line_count"), version)
 

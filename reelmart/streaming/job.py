@@ -56,10 +56,11 @@ class StreamJob(ABC):
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Process the Parquet files in ``inbox`` that the job has not seen yet, then stop."""
-        self.start(stream_raw_table(self.spark, inbox, self.raw_table, files_per_batch)).awaitTermination()
+        stream = stream_raw_table(self.spark, inbox, self.raw_table, files_per_batch)
+        self.start(stream).awaitTermination()
 
     def backfill(self, deliveries: Iterable[DataFrame]) -> DataFrame:
-        """Land archived raw rows one delivery at a time, catch up after each, and return the result."""
+        """Land archived rows one delivery at a time, catch up after each, and return the result."""
         inbox = f"{self.folder}/inbox"
         for delivery in deliveries:
             delivery.write.parquet(inbox, "append")
@@ -70,6 +71,7 @@ class StreamJob(ABC):
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark commits streaming state only if a batch is computed in full, and exactly once is best.
+        # Spark saves streaming state only when a batch is computed in full. The checkpoint does
+        # that once, whether the job then reads the batch several times or finds it already written.
         with checkpoint_scope(self.spark):
             self.commit(checkpoint(batch), batch_id + 1)

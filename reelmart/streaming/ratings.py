@@ -66,7 +66,9 @@ class HighConfidenceEntries(StreamJob):
 
     raw_table = "rating_updates"
 
-    def __init__(self, spark: SparkSession, folder: str, ratings: DataFrame, min_votes: int = MIN_VOTES):
+    def __init__(
+        self, spark: SparkSession, folder: str, ratings: DataFrame, min_votes: int = MIN_VOTES
+    ):
         super().__init__(spark, folder)
         self.min_votes = min_votes
         dump_votes = {"tconst": "string", "dump_votes": "bigint"}
@@ -89,16 +91,18 @@ class HighConfidenceEntries(StreamJob):
 
 
 class GenreMart(StreamJob):
-    """Keeps the genre summary, and its well-voted counterpart, in step with each title's latest reading.
+    """Keeps the genre summary, and its well-voted counterpart, in step with the latest readings.
 
     ``titles`` is the catalog with one row per id; readings for other ids are ignored. A batch
-    withdraws the old values of the titles that it changes from the stored tallies and adds their new
-    ones, so the catalog is summarised only once.
+    withdraws the old values of the titles that it changes from the stored tallies and adds their
+    new ones, so the catalog is summarised only once.
     """
 
     raw_table = "rating_updates"
 
-    def __init__(self, spark: SparkSession, folder: str, titles: DataFrame, min_votes: int = MIN_VOTES):
+    def __init__(
+        self, spark: SparkSession, folder: str, titles: DataFrame, min_votes: int = MIN_VOTES
+    ):
         super().__init__(spark, folder)
         self.min_votes = min_votes
         cell = {"genre": "string", "in_subset": "boolean"}
@@ -112,7 +116,8 @@ class GenreMart(StreamJob):
         return valid_readings(stream)
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        stored = checkpoint(self.titles.read_matching(batch.select("tconst").distinct(), before=version))
+        ids = batch.select("tconst").distinct()
+        stored = checkpoint(self.titles.read_matching(ids, before=version))
         later = later_than_stored(latest_readings(batch), stored, READING_ORDER)
         new = checkpoint(later.join(stored.select("tconst", "genres"), "tconst"))
         old = stored.join(new, "tconst", "left_semi")
