@@ -97,7 +97,9 @@ def _same(left: object, right: object) -> bool:
     return type(left) is type(right) and left == right
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
+def assert_rows(
+    actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]
+) -> None:
     """Compare rows in any order; floats may differ in their last digits."""
     got, wanted = (
         sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
