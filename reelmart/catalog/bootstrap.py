@@ -20,7 +20,7 @@ _MEAN_DECIMALS = 10
 
 def genre_rank_bootstrap(
     catalog: DataFrame,
-    resamples: int = 400,
+    resamples: int = 512,
     top: int = 10,
     min_titles: int = MIN_GENRE_TITLES,
     seed: int = 0,

@@ -14,7 +14,7 @@ from reelmart.catalog.merge import JOIN_TYPES, MergeOptions
 from reelmart.catalog.robustness import AnalysisSettings
 from reelmart.catalog.search import lookup_title
 from reelmart.errors import ReelmartError
-from reelmart.plans import catalog_jobs, list_jobs
+from reelmart.plans import catalog_jobs, cohort_job, list_jobs
 from reelmart.plans.load import STAGES, TITLES, load
 from reelmart.plans.reports import export
 from reelmart.plans.restore import CRAWLS, DUMPS, restore_inputs
@@ -91,7 +91,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--lists", dest="lists_path", help="staged lists, if they are not in the workspace")
     option("--file-per-list", action="store_true", help="each list is a file with its own header")
 
-    option = command("analyze_cohorts", list_jobs.analyze_cohorts, "profile each cleaned list")
+    option = command("analyze_cohorts", cohort_job.analyze_cohorts, "profile each cleaned list")
     option("--enrich", **enrich)
 
     option = command("load", load, "publish the fact tables and marts")

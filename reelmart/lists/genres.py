@@ -39,19 +39,20 @@ def _genre_cells(cohorts: DataFrame, *keys: str) -> DataFrame:
     return counted.select("crawl_id", *keys, "genre", *MEASURES)
 
 
-def _decade_cells(cohorts: DataFrame) -> DataFrame:
-    return _genre_cells(cohorts.where("decade IS NOT NULL"), "decade")
-
-
 def genre_structure(cohorts: DataFrame) -> DataFrame:
     """Summarise each cohort's genres, largest first."""
     return with_position(_genre_cells(cohorts), [F.desc("title_count"), "genre"], ["crawl_id"])
 
 
-def decade_genre_hotspots(cohorts: DataFrame) -> DataFrame:
-    """Name the largest genre of each cohort's decades, the best rated on a tie."""
+def decade_genre_cells(cohorts: DataFrame) -> DataFrame:
+    """Give the title count and mean rating of each cohort, decade and genre that occur together."""
+    return _genre_cells(cohorts.where("decade IS NOT NULL"), "decade").drop("mean_votes")
+
+
+def decade_genre_hotspots(cells: DataFrame) -> DataFrame:
+    """Name each decade's largest genre in :func:`decade_genre_cells`, the best rated on a tie."""
     order = [F.desc("title_count"), F.desc_nulls_last("mean_rating"), "genre"]
-    leaders = first_per_key(_decade_cells(cohorts), ["crawl_id", "decade"], order).selectExpr(
+    leaders = first_per_key(cells, ["crawl_id", "decade"], order).selectExpr(
         "crawl_id",
         "decade",
         "genre AS top_genre_by_count",
@@ -61,15 +62,14 @@ def decade_genre_hotspots(cohorts: DataFrame) -> DataFrame:
     return with_position(leaders, ["decade"], ["crawl_id"])
 
 
-def decade_genre_matrix(cohorts: DataFrame) -> DataFrame:
-    """Give each cohort's decades a row of ``title_counts``, with zeros in the gaps.
+def decade_genre_matrix(cells: DataFrame) -> DataFrame:
+    """Lay out :func:`decade_genre_cells` as ``title_counts`` per decade, with zeros in the gaps.
 
     Cohorts have different genres, so each row names its columns in ``genre_names``.
     """
     names = "sort_array(array_distinct(flatten(collect_list(map_keys(counts))))) AS genre_names"
     return (
-        _decade_cells(cohorts)
-        .groupBy("crawl_id", "decade")
+        cells.groupBy("crawl_id", "decade")
         .agg(F.expr("map_from_entries(collect_list(struct(genre, title_count))) AS counts"))
         .groupBy("crawl_id")
         .agg(F.expr(names), F.expr("collect_list(struct(decade, counts)) AS rows"))
@@ -83,22 +83,17 @@ def decade_genre_matrix(cohorts: DataFrame) -> DataFrame:
     )
 
 
-def decade_genre_pivot(cohorts: DataFrame, genres: Sequence[str]) -> DataFrame:
+def decade_genre_pivot(cells: DataFrame, genres: Sequence[str]) -> DataFrame:
     """Give the counts of :func:`decade_genre_matrix` with one column for each of ``genres``."""
-    by_decade = _decade_cells(cohorts).groupBy("crawl_id", "decade")
-    wide = by_decade.pivot("genre", list(genres)).sum("title_count")
+    wide = cells.groupBy("crawl_id", "decade").pivot("genre", list(genres)).sum("title_count")
     return wide.withColumns({genre: F.zeroifnull(quoted(genre)) for genre in genres})
 
 
-def top_genre_trends(cohorts: DataFrame, count: int = 6) -> DataFrame:
+def top_genre_trends(cells: DataFrame, count: int = 6) -> DataFrame:
     """Trace each cohort's ``count`` largest genres through all of its decades, with zeros."""
-    series = (
-        _decade_cells(cohorts)
-        .groupBy("crawl_id", "genre")
-        .agg(
-            F.expr("sum(title_count) AS total"),
-            F.expr("map_from_entries(collect_list(struct(decade, title_count))) AS counts"),
-        )
+    series = cells.groupBy("crawl_id", "genre").agg(
+        F.expr("sum(title_count) AS total"),
+        F.expr("map_from_entries(collect_list(struct(decade, title_count))) AS counts"),
     )
     seen = F.collect_list(F.map_keys("counts")).over(Window.partitionBy("crawl_id"))
     spanned = series.withColumn("decades", F.array_distinct(F.flatten(seen)))

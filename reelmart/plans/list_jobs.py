@@ -1,34 +1,21 @@
-"""Stage 2: collect ranked lists from saved pages, clean them, and profile their winners."""
+"""Stage 2, ingest: collect ranked lists from saved pages, and clean them."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from reelmart.catalog.merge import first_catalog_rows
 from reelmart.crawls.collect import collect_lists, crawl_audit, fetch_summary, stored_pages
 from reelmart.crawls.pages import first_pages, schema_hints
-from reelmart.lists import cleaning, genres, summaries, winners
-from reelmart.lists.cohorts import enrich_cohorts, prepare_cohorts
-from reelmart.lists.strategy import recommendations
+from reelmart.errors import MissingInputError
+from reelmart.lists import cleaning
 from reelmart.operators.cleaning import conform_columns
 from reelmart.plans import layout
-from reelmart.plans.workspace import Dataset, Workspace
-from reelmart.schemas import LINE_NO, RANKED_LIST, ddl
+from reelmart.plans.workspace import Workspace
 from reelmart.sources.filesystem import require_path
-from reelmart.sources.frames import empty_frame
 from reelmart.sources.saved_pages import read_crawl_settings, read_page_archives, read_page_files
-from reelmart.sources.scratch import checkpoint, checkpoint_scope
+from reelmart.sources.scratch import checkpoint
 from reelmart.sources.staged_lists import read_list_files, read_staged_lists
 
-_COHORT_AUDIT = {
-    "crawl_id": "bigint",
-    "cohort_rows": "bigint",
-    "core_rating_threshold_p75": "double",
-    "core_votes_threshold_p75": "bigint",
-    "skipped": "string",
-}
-
 
 def collect(
     workspace: Workspace,
@@ -44,32 +31,47 @@ def collect(
     """
     spark = workspace.spark
 
-    def write_lists(pages: DataFrame, runs: DataFrame) -> None:
-        parsed = stored_pages(pages)
-        lists = checkpoint(collect_lists(parsed, runs))
-        workspace.write(layout.STAGED_LISTS, lists.selectExpr("*", "list_rank AS line_no"))
-        summary = fetch_summary(crawl_audit(parsed, runs, lists), runs)
-        workspace.write_records(layout.FETCH_SUMMARIES, summary)
-
-    def write_samples(pages: DataFrame) -> None:
-        samples = checkpoint(first_pages(pages))
-        workspace.write_records(layout.SAMPLE_PAGES, samples)
-        workspace.write_records(layout.SCHEMA_HINTS, schema_hints(samples))
-
     def work() -> None:
         read_pages = read_page_files if file_per_page else read_page_archives
         pages = read_pages(spark, pages_path or workspace.path(layout.SAVED_PAGES))
         if settings_path:
             require_path(spark, settings_path, "crawl settings")
         runs = read_crawl_settings(spark, settings_path or workspace.path(layout.CRAWL_SETTINGS))
-        workspace.side_by_side([partial(write_lists, pages, runs), partial(write_samples, pages)])
+        workspace.side_by_side(
+            [
+                partial(_write_staged_lists, workspace, pages, runs),
+                partial(_write_samples, workspace, pages),
+            ]
+        )
 
     outputs = [
-        layout.STAGED_LISTS.folder, layout.FETCH_SUMMARIES, layout.SAMPLE_PAGES, layout.SCHEMA_HINTS
+        layout.STAGED_LISTS.folder,
+        layout.FETCH_SUMMARIES,
+        layout.SAMPLE_PAGES,
+        layout.SCHEMA_HINTS,
     ]
     return workspace.run_unless_done("collect", outputs, force, work)
 
 
+def _write_staged_lists(workspace: Workspace, pages: DataFrame, runs: DataFrame) -> None:
+    parsed = stored_pages(pages)
+    lists = checkpoint(collect_lists(parsed, runs))
+    staged = lists.selectExpr("*", "list_rank AS line_no")
+    summary = fetch_summary(crawl_audit(parsed, runs, lists), runs)
+    workspace.side_by_side(
+        [
+            partial(workspace.write, layout.STAGED_LISTS, staged),
+            partial(workspace.write_records, layout.FETCH_SUMMARIES, summary),
+        ]
+    )
+
+
+def _write_samples(workspace: Workspace, pages: DataFrame) -> None:
+    samples = checkpoint(first_pages(pages))
+    workspace.write_records(layout.SAMPLE_PAGES, samples)
+    workspace.write_records(layout.SCHEMA_HINTS, schema_hints(samples))
+
+
 def clean_lists(
     workspace: Workspace,
     force: bool = False,
@@ -81,96 +83,28 @@ def clean_lists(
     The staged lists are read from the workspace unless their path is given. Returns False if the
     outputs exist and were left alone.
     """
-    spark = workspace.spark
+    if file_per_list and lists_path is None:
+        raise MissingInputError("lists that are one file each need a path")
     source = lists_path or workspace.path(layout.STAGED_LISTS.folder)
 
-    def write_audit(staged: DataFrame) -> None:
-        audit = checkpoint(cleaning.clean_audit(staged, cleaning.list_members(staged)))
-        workspace.write_records(layout.LIST_AUDITS, audit)
-        totals = (f"coalesce(sum({name}), 0) AS {name}" for name in audit.drop("crawl_id").columns)
-        summary = audit.selectExpr("count(*) AS lists", *totals).first().asDict()
-        workspace.write_summary(layout.CLEANING_SUMMARY, {"input": source, **summary})
-
     def work() -> None:
         if lists_path is None:
             workspace.require([layout.STAGED_LISTS])
         if file_per_list:
-            rows = cleaning.list_file_rows(read_list_files(spark, source))
+            rows = cleaning.list_file_rows(read_list_files(workspace.spark, source))
         else:
-            rows = read_staged_lists(spark, source)
-        staged = checkpoint(conform_columns(rows, RANKED_LIST | LINE_NO))
-        workspace.side_by_side(
-            [
-                lambda: workspace.write(layout.CLEANED_LISTS, cleaning.clean_lists(staged)),
-                partial(write_audit, staged),
-            ]
-        )
+            rows = read_staged_lists(workspace.spark, source)
+        staged = checkpoint(conform_columns(rows, layout.STAGED_LISTS.schema))
+        workspace.write(layout.CLEANED_LISTS, cleaning.clean_lists(staged))
+        _write_audit(workspace, staged, source)
 
     outputs = [layout.CLEANED_LISTS.folder, layout.LIST_AUDITS]
     return workspace.run_unless_done("clean_lists", outputs, force, work)
 
 
-def analyze_cohorts(workspace: Workspace, enrich: bool = False) -> DataFrame:
-    """Replace the cohorts, their marts and their recommendations, and return each cohort's audit.
-
-    With ``enrich``, the cleaned lists are first filled from the stored merged catalog, and genre
-    penetration is measured too. Without it, that mart is emptied so that no stale one remains.
-    """
-    spark = workspace.spark
-    workspace.require([layout.CLEANED_LISTS, *([layout.MERGED_CATALOG] if enrich else [])])
-    with checkpoint_scope(spark):
-        lists = workspace.read(layout.CLEANED_LISTS)
-        if enrich:
-            merged = workspace.read(layout.MERGED_CATALOG)
-            lists, catalog = workspace.side_by_side(
-                partial(checkpoint, rows) for rows in (lists, merged)
-            )
-            cohorts = checkpoint(enrich_cohorts(lists, first_catalog_rows(catalog)))
-        else:
-            catalog, cohorts = None, checkpoint(prepare_cohorts(lists))
-        audit = _write_cohort_outputs(workspace, cohorts, catalog)
-        totals = audit.selectExpr("count(*) AS cohorts", "coalesce(sum(cohort_rows), 0) AS rows")
-        summary = {"enriched": enrich, "audits": workspace.path(layout.COHORT_AUDITS)}
-        workspace.write_summary(layout.COHORT_SUMMARY, summary | totals.first().asDict())
-    return spark.read.json(workspace.path(layout.COHORT_AUDITS), ddl(_COHORT_AUDIT))
-
-
-def _write_cohort_outputs(
-    workspace: Workspace, cohorts: DataFrame, catalog: DataFrame | None
-) -> DataFrame:
-    """Write the marts, then the outputs that build on those just written. Return the audit."""
-
-    def write(dataset: Dataset, analysis: Callable[[DataFrame], DataFrame]) -> None:
-        workspace.write(dataset, analysis(cohorts))
-
-    def penetration(rows: DataFrame) -> DataFrame:
-        if catalog is None:
-            return empty_frame(workspace.spark, layout.GENRE_PENETRATION.schema)
-        return genres.genre_penetration(rows, catalog)
-
-    audit, *_ = workspace.side_by_side(
-        [
-            lambda: checkpoint(winners.cohort_audit(cohorts, enriched=catalog is not None)),
-            partial(workspace.write, layout.COHORTS, cohorts),
-            partial(write, layout.CORE_PROFILE, winners.core_profile),
-            partial(write, layout.VOTES_BINS, summaries.votes_bins),
-            partial(write, layout.DECADE_RATING, summaries.decade_rating),
-            partial(write, layout.RUNTIME_BINS, summaries.runtime_bins),
-            partial(write, layout.GENRE_STRUCTURE, genres.genre_structure),
-            partial(write, layout.DECADE_GENRE_HOTSPOTS, genres.decade_genre_hotspots),
-            partial(write, layout.TOP_GENRE_TRENDS, genres.top_genre_trends),
-            partial(write, layout.GENRE_PENETRATION, penetration),
-        ]
-    )
-    profile = winners.core_profile_long(workspace.read(layout.CORE_PROFILE))
-    advice = recommendations(
-        audit, workspace.read(layout.RUNTIME_BINS), workspace.read(layout.GENRE_PENETRATION)
-    )
-    workspace.side_by_side(
-        [
-            partial(workspace.write, layout.CORE_PROFILE_LONG, profile),
-            partial(workspace.write, layout.RECOMMENDATIONS, advice),
-            partial(workspace.write_records, layout.COHORT_AUDITS, audit),
-        ]
-    )
-    return audit
+def _write_audit(workspace: Workspace, staged: DataFrame, source: str) -> None:
+    audit = checkpoint(cleaning.clean_audit(staged, workspace.read(layout.CLEANED_LISTS)))
+    workspace.write_records(layout.LIST_AUDITS, audit)
+    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in audit.drop("crawl_id").columns)
+    totals = audit.selectExpr("count(*) AS lists", *sums).first().asDict()
+    workspace.write_summary(layout.CLEANING_SUMMARY, {"input": source} | totals)

@@ -7,7 +7,8 @@ from functools import partial
 from reelmart.errors import StepFailedError
 from reelmart.plans import layout
 from reelmart.plans.catalog_jobs import analyze_catalog, clean_merge
-from reelmart.plans.list_jobs import analyze_cohorts, clean_lists, collect
+from reelmart.plans.cohort_job import analyze_cohorts
+from reelmart.plans.list_jobs import clean_lists, collect
 from reelmart.plans.load import covers, load
 from reelmart.plans.reports import export
 from reelmart.plans.workspace import Workspace

@@ -106,10 +106,8 @@ class Workspace:
 
         All of them end before this returns their results or raises the first failure.
         """
-        in_this_job_group = inheritable_thread_target(self.spark)
+        # Each thread gets its own copy of the caller's job group and checkpoint scope.
+        targets = [inheritable_thread_target(self.spark)(action) for action in actions]
         with ThreadPoolExecutor() as pool:
-            futures = [
-                pool.submit(contextvars.copy_context().run, in_this_job_group(action))
-                for action in actions
-            ]
+            futures = [pool.submit(contextvars.copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

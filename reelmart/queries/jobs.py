@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.operators.ranking import stack
 from reelmart.plans import layout
 from reelmart.plans.catalog_jobs import analyze_catalog, clean_merge
-from reelmart.plans.list_jobs import analyze_cohorts, clean_lists, collect
+from reelmart.plans.cohort_job import analyze_cohorts
+from reelmart.plans.list_jobs import clean_lists, collect
 from reelmart.plans.load import load
 from reelmart.plans.reports import export, read_export
 from reelmart.plans.restore import CRAWLS, DUMPS, restore_inputs

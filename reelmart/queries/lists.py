@@ -12,6 +12,10 @@ from reelmart.ratings.readings import ratings_at_crawl_start
 from reelmart.sources.scratch import checkpoint
 
 
+def _decade_genre_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return genres.decade_genre_cells(Inputs(spark, data_dir).cohorts())
+
+
 def list_files_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all staged CSV files in the one list schema, whatever their headers."""
     return conform_list_files(Inputs(spark, data_dir).raw("list_files"))
@@ -45,17 +49,17 @@ def cohort_genre_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_decade_genre_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every list's matrix of title counts by decade and genre."""
-    return genres.decade_genre_matrix(Inputs(spark, data_dir).cohorts())
+    return genres.decade_genre_matrix(_decade_genre_cells(spark, data_dir))
 
 
 def cohort_decade_genre_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant genre of each decade within every list."""
-    return genres.decade_genre_hotspots(Inputs(spark, data_dir).cohorts())
+    return genres.decade_genre_hotspots(_decade_genre_cells(spark, data_dir))
 
 
 def cohort_top_genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six leading genres of every list across the decades."""
-    return genres.top_genre_trends(Inputs(spark, data_dir).cohorts())
+    return genres.top_genre_trends(_decade_genre_cells(spark, data_dir))
 
 
 def cohort_winner_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

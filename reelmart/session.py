@@ -12,6 +12,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the call site of every Column method makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run has several hundred generated classes, and Spark would keep only 100 of them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # These apply unless the cluster or the caller has chosen otherwise.

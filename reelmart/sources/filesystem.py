@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from reelmart.errors import MissingInputError
 
+# Writer options that leave the mark that :func:`is_complete` looks for, whatever the cluster sets.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system that serves ``path``, and the path in Hadoop's form."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.ranking import first_per_key
 from reelmart.schemas import Schema, ddl
-from reelmart.sources.filesystem import child_names, is_complete
+from reelmart.sources.filesystem import MARK_COMPLETE, child_names, is_complete
 from reelmart.sources.frames import empty_frame
 
 _VERSION_FOLDER = re.compile(r"(snapshot|changes)=([0-9]+)")
@@ -133,8 +133,8 @@ class KeyedTable:
         return sorted((int(match[2]), match[1]) for match in matches if match)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        by_key = rows.sortWithinPartitions(*self.keys)
-        by_key.write.parquet(self._folder(kind, version), "overwrite")
+        writer = rows.sortWithinPartitions(*self.keys).write.options(**MARK_COMPLETE)
+        writer.parquet(self._folder(kind, version), "overwrite")
 
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}={version}"

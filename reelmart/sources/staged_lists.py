@@ -1,9 +1,10 @@
 """Ranked lists that are staged as CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.operators.cleaning import require_columns
-from reelmart.schemas import CRAWL_ID, FILE_HEADERS
+from reelmart.schemas import CRAWL_ID, FILE_HEADERS, LINE_NO
 from reelmart.sources.filesystem import require_path
 from reelmart.sources.text_files import scan_csv, with_line_numbers
 
@@ -11,17 +12,18 @@ _LAST_NUMBER = r"([0-9]+)[^0-9]*\z"
 
 
 def read_staged_lists(spark: SparkSession, path: str) -> DataFrame:
-    """Read, as text, files that share a header and tell their lists apart by ``crawl_id``.
+    """Read files that share a header and tell their lists apart by ``crawl_id``.
 
-    Columns may have this package's names or those of list files. Files without a ``line_no`` column
-    get one from the order of their records.
+    The list fields stay text, and may have this package's names or those of list files. Files
+    without a ``line_no`` column get one from the order of their records.
     """
     require_path(spark, path, "staged lists")
     rows = scan_csv(spark, path)
     require_columns(rows.columns, CRAWL_ID, path)
     if "line_no" not in rows.columns:
         rows = with_line_numbers(rows)
-    return rows.withColumnsRenamed({header: name for name, header in FILE_HEADERS.items()})
+    keyed = rows.withColumns({name: F.col(name).cast("bigint") for name in CRAWL_ID | LINE_NO})
+    return keyed.withColumnsRenamed({header: name for name, header in FILE_HEADERS.items()})
 
 
 def read_list_files(spark: SparkSession, path: str) -> DataFrame:

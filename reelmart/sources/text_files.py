@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.schemas import Schema, ddl
+from reelmart.sources.filesystem import MARK_COMPLETE
 
 # Quotes are doubled and white space is kept. Spark's defaults use backslashes and trim on writing.
 CSV_DIALECT = {
@@ -24,7 +25,8 @@ def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None
 
     The files of a sorted frame hold its rows in the order of their names.
     """
-    rows.write.csv(folder, mode=mode, emptyValue="", lineSep="\n", **CSV_DIALECT)
+    writer = rows.write.options(**MARK_COMPLETE)
+    writer.csv(folder, mode=mode, emptyValue="", lineSep="\n", **CSV_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -57,4 +59,4 @@ def with_line_numbers(scan: DataFrame) -> DataFrame:
 
 def write_json(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Write a folder of JSON Lines files that keep null fields and non-ASCII text."""
-    rows.write.json(folder, mode=mode, ignoreNullFields=False)
+    rows.write.options(**MARK_COMPLETE).json(folder, mode=mode, ignoreNullFields=False)

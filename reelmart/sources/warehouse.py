@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.errors import MissingInputError, OutputExistsError
 from reelmart.schemas import quoted
-from reelmart.sources.filesystem import absolute, is_complete
+from reelmart.sources.filesystem import MARK_COMPLETE, absolute, is_complete
 
 SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
@@ -62,7 +62,8 @@ class Warehouse:
             raise OutputExistsError(f"the table {name} already exists")
         laid_out = rows.sortWithinPartitions(*sort_by) if sort_by else rows
         mode = SAVE_MODES[if_exists if present else "replace"]
-        laid_out.write.saveAsTable(self.full_name(name), "parquet", mode, path=self._folder(name))
+        writer = laid_out.write.options(path=self._folder(name), **MARK_COMPLETE)
+        writer.saveAsTable(self.full_name(name), "parquet", mode)
 
     def _folder(self, name: str) -> str:
         return f"{self.location}/{name}"

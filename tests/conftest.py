@@ -14,6 +14,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            # The tests are too short for the JVM's optimising compiler to pay for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("default-database")),
             "spark.ui.showConsoleProgress": "false",

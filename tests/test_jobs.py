@@ -13,7 +13,8 @@ from reelmart.catalog.merge import MergeOptions
 from reelmart.errors import DuplicateKeyError, MissingInputError, OutputExistsError, StepFailedError
 from reelmart.plans import layout
 from reelmart.plans.catalog_jobs import analyze_catalog, clean_merge
-from reelmart.plans.list_jobs import analyze_cohorts, clean_lists, collect
+from reelmart.plans.cohort_job import analyze_cohorts
+from reelmart.plans.list_jobs import clean_lists, collect
 from reelmart.plans.load import PUBLISHED_TABLES, load
 from reelmart.plans.reports import REPORTS, export
 from reelmart.plans.run import run

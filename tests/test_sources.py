@@ -88,9 +88,11 @@ def test_page_archives_round_trip(spark, tmp_path):
 
 
 def test_staged_lists_get_line_numbers_and_our_column_names(spark, tmp_path):
-    (tmp_path / "lists.csv").write_bytes(b'crawl_id,rank,title\r\n1,9,"a\nb"\r\n1,8,c\r\n')
+    text = f'crawl_id,rank,title\r\n1,9,"a\nb"\r\n{2**62 + 1},8,c\r\n'
+    (tmp_path / "lists.csv").write_bytes(text.encode())
     staged = staged_lists.read_staged_lists(spark, str(tmp_path)).orderBy("line_no")
-    assert staged.select("list_rank", "title").collect() == [("9", "a\nb"), ("8", "c")]
+    rows = staged.select("crawl_id", "list_rank", "title").collect()
+    assert rows == [(1, "9", "a\nb"), (2**62 + 1, "8", "c")]
 
 
 def test_list_files_take_their_crawl_from_their_name(spark, tmp_path):

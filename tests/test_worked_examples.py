@@ -57,7 +57,9 @@ def test_a_cohort_counts_distinct_titles_rated_or_not(cohort):
 
 
 def test_the_wide_matrix_has_zeros_in_its_gaps(cohort):
-    wide = genres.decade_genre_pivot(cohort, ["Drama", "Comedy", "No. 1"])
+    wide = genres.decade_genre_pivot(
+        genres.decade_genre_cells(cohort), ["Drama", "Comedy", "No. 1"]
+    )
     assert wide.columns == ["crawl_id", "decade", "Drama", "Comedy", "No. 1"]
     assert_rows(wide, [(1, 1990, 2, 0, 0), (1, 2000, 0, 1, 0), (1, 2010, 0, 1, 0)])
 
