@@ -1,4 +1,4 @@
-"""The command line: one command for a whole run, and one for each of its steps."""
+"""The command line: a whole run, each of its steps, and the jobs that keep its results current."""
 
 import argparse
 import dataclasses
@@ -14,7 +14,7 @@ from reelmart.catalog.merge import JOIN_TYPES, MergeOptions
 from reelmart.catalog.robustness import AnalysisSettings
 from reelmart.catalog.search import lookup_title
 from reelmart.errors import ReelmartError
-from reelmart.plans import catalog_jobs, cohort_job, list_jobs
+from reelmart.plans import catalog_jobs, cohort_job, list_jobs, maintenance
 from reelmart.plans.load import STAGES, TITLES, load
 from reelmart.plans.reports import export
 from reelmart.plans.restore import CRAWLS, DUMPS, restore_inputs
@@ -105,6 +105,24 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command("lookup", _lookup, "show one title of the published title table")
     option("title_id")
+
+    lines = {"help": "Parquet rows of later dump lines"}
+    option = command("append", maintenance.append, "append later dumps that hold only new titles")
+    option("lines_path", **lines)
+
+    option = command("upsert_titles", maintenance.upsert_titles, "merge in later dump lines")
+    option("lines_path", **lines)
+
+    option = command("upsert_ratings", maintenance.upsert_ratings, "merge in later readings")
+    option("readings_path", help="Parquet rows of rating readings")
+
+    option = command("refresh_decades", maintenance.refresh_decades, "version the decade mart")
+    option("lines_path", **lines)
+
+    option = command("follow", maintenance.follow, "run a streaming job")
+    option("stream", choices=maintenance.STREAMS)
+    option("inbox", help="folder in which Parquet files of raw rows land")
+    option("--interval", help="such as '5 minutes'; without it the job stops once it is caught up")
     return parser
 
 
@@ -122,6 +140,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
     if isinstance(outcome, DataFrame):
         outcome.show(truncate=False)
-    elif isinstance(outcome, (dict, list)):
+    elif isinstance(outcome, dict):
         print(json.dumps(outcome, indent=2))
+    elif isinstance(outcome, list):
+        for record in outcome:
+            print(json.dumps(record._asdict(), default=str))
     return 0

@@ -36,10 +36,8 @@ def impute_genres(
         return described.selectExpr("tconst", "data_role", "string(NULL) AS predicted_genre")
 
     examples = split_genres(vectorizer.transform(train))
-    commonest = examples.groupBy("genre").count().orderBy(F.desc("count"), "genre").take(
-        genre_count
-    )
-    names = F.lit([row.genre for row in commonest])
+    by_frequency = examples.groupBy("genre").count().orderBy(F.desc("count"), "genre")
+    names = F.lit([row.genre for row in by_frequency.take(genre_count)])
     labeled = examples.withColumn("label", F.array_position(names, F.col("genre")) - 1)
     model = NaiveBayes().fit(labeled.where("label >= 0"))
     genre = F.get(names, F.col("prediction").cast("int")).alias("predicted_genre")

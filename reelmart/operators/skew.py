@@ -69,7 +69,9 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> KeySplit:
     filter that Spark pushes below earlier groupings on the same keys. The rows are read once for
     the count and again for each part, so rows that are costly to compute should be stored first.
     """
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    # A hash depends on the type, which may differ in a table that is later joined to these rows.
+    typed_keys = (f"try_cast({quoted(key)} AS {dict(rows.dtypes)[key]})" for key in keys)
+    key_hash = f"xxhash64({', '.join(typed_keys)})"
     sizes = rows.selectExpr(f"{key_hash} AS key_hash").groupBy("key_hash").count()
     oversized = sizes.where(f"count > {hot_key_rows(rows)}")
     largest = oversized.orderBy(F.desc("count")).take(MAX_HOT_KEYS)

@@ -20,6 +20,11 @@ COHORT_SUMMARY = "summaries/stage2/analyze_cohorts.json"
 LOAD_SUMMARY = "summaries/load_{stage}.json"
 REPORT_MANIFEST = "reports/manifest_{suite}.json"
 
+CURRENT_TITLES = "current/titles"
+CURRENT_RATINGS = "current/ratings"
+DECADE_VERSIONS = "current/decade_versions"
+STREAM_FOLDER = "current/streams/{stream}"
+
 MERGED_CATALOG = Dataset("processed/stage1/catalog", CATALOG | DUMP_ORDER, "clean_merge")
 CATALOG_PREVIEW = Dataset("summaries/stage1/preview", CATALOG, "clean_merge")
 STAGED_LISTS = Dataset("staging/lists", RANKED_LIST | LINE_NO, "collect")

@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.schemas import RAW_TABLES, ddl
+from reelmart.sources.filesystem import require_path
 
 
 def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of :data:`reelmart.schemas.RAW_TABLES` with its declared schema."""
-    return spark.read.schema(ddl(RAW_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    """Read one of :data:`reelmart.schemas.RAW_TABLES` from the folder that holds them all."""
+    return read_raw_rows(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_raw_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files with rows of the raw table ``name``, by its declared schema."""
+    require_path(spark, path, f"{name} rows")
+    return spark.read.schema(ddl(RAW_TABLES[name])).parquet(path)
 
 
 def stream_raw_table(

@@ -11,7 +11,7 @@ import pytest
 from reelmart import cli
 from reelmart.catalog.merge import MergeOptions
 from reelmart.errors import DuplicateKeyError, MissingInputError, OutputExistsError, StepFailedError
-from reelmart.plans import layout
+from reelmart.plans import layout, maintenance
 from reelmart.plans.catalog_jobs import analyze_catalog, clean_merge
 from reelmart.plans.cohort_job import analyze_cohorts
 from reelmart.plans.list_jobs import clean_lists, collect
@@ -19,7 +19,7 @@ from reelmart.plans.load import PUBLISHED_TABLES, load
 from reelmart.plans.reports import REPORTS, export
 from reelmart.plans.run import run
 from reelmart.plans.workspace import Workspace
-from tests.support import assert_rows, search_page
+from tests.support import assert_rows, day, moment, search_page, write_raw_tables
 
 BASICS = [
     "tconst|titleType|primaryTitle|originalTitle|isAdult|startYear|endYear|runtimeMinutes|genres",
@@ -216,3 +216,26 @@ def test_pages_can_be_saved_one_to_a_file(unprocessed, tmp_path):
     paths = str(tmp_path / "pages"), str(tmp_path / "runs.json")
     assert collect(unprocessed, False, *paths, file_per_page=True)
     assert_rows(unprocessed.read(layout.STAGED_LISTS).select("crawl_id", "tconst"), [(8, "tt5")])
+
+
+def test_later_dump_lines_keep_a_workspace_current(copy, tmp_path, capsys):
+    fields = "\tmovie\tName\tName\t0\t2021\t\\N\t90\tDrama"
+    rows = [(1, day(1), "tt1" + fields), (2, day(8), "tt20" + fields)]
+    lines = write_raw_tables(tmp_path / "later", basics_lines=rows) + "/basics_lines.parquet"
+    changes = maintenance.upsert_titles(copy, lines)
+    assert_rows(changes, [("inserted", 1), ("updated", 1), ("unchanged", 4)])
+    decades = maintenance.refresh_decades(copy, lines).select("decade", "mean_rating")
+    assert_rows(decades, [(1990, 9.0), (2020, 7.0)] * 2)
+    assert cli.main(["append", copy.root, lines]) == 0
+    outcomes = map(json.loads, capsys.readouterr().out.splitlines())
+    assert [(line["appended"], line["table_rows"]) for line in outcomes] == [(False, 5), (True, 6)]
+
+
+def test_later_readings_keep_a_workspace_current(copy, tmp_path):
+    rows = [(1, "tt2", "6.0", "1500", moment(0), moment(1))]
+    tables, inbox = write_raw_tables(tmp_path / "later", rating_updates=rows), tmp_path / "inbox"
+    inbox.mkdir()
+    shutil.copy(f"{tables}/rating_updates.parquet", inbox)
+    assert_rows(maintenance.upsert_ratings(copy, str(inbox)), [("updated", 1), ("unchanged", 2)])
+    entries = maintenance.follow(copy, "hc_entries", str(inbox))
+    assert_rows(entries, [("tt2", 10, moment(0), 6.0, 1500)])

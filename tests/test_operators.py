@@ -56,6 +56,12 @@ def test_lookup_join_is_exact_even_with_more_hot_keys_than_are_set_apart(
     assert_rows(skew.lookup_join(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
+def test_hot_keys_find_partners_whose_key_has_another_type(spark, hot_keys):
+    rows = spark.range(9).selectExpr("7L AS key")
+    table = spark.range(1).selectExpr("int(7) AS key", "'found' AS extra")
+    assert_rows(skew.lookup_join(rows, table, ["key"]), [(7, "found")] * 9)
+
+
 def test_many_to_many_left_join(spark, hot_keys, records):
     right = frame(spark, COLUMNS, records)
     left = frame(spark, "key string", [("hot",), ("hot",), ("k3",), ("absent",), (None,)])
