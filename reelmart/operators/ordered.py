@@ -34,6 +34,12 @@ def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> Data
     return checkpoint(ranged.withColumns(places))
 
 
+def _one_task_per_range(sliced: DataFrame) -> DataFrame:
+    """Partition by range, where a window's own shuffle would hash or merge ranges together."""
+    tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(tasks, "_range")
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``. Each method adds one column."""
@@ -42,6 +48,7 @@ class OrderedGroups:
     order: Order
     whole: DataFrame | None
     sliced: DataFrame | None
+    task_per_range: bool = False
 
     @classmethod
     def of(cls, split: KeySplit, order: Order) -> OrderedGroups:
@@ -130,9 +137,11 @@ class OrderedGroups:
             carried = self._carry(
                 per_slice, lambda group: aggregate("_summary").over(group.rowsBetween(*others))
             )
+            if not self.task_per_range:
+                carried = _one_task_per_range(carried)
             result = combine(aggregate(value).over(inside), F.col("_carried"))
             sliced = carried.withColumn(name, result).drop("_carried")
-        return replace(self, whole=whole, sliced=sliced)
+        return replace(self, whole=whole, sliced=sliced, task_per_range=True)
 
     def _carry(self, per_slice: Column, across: Callable[[WindowSpec], Column]) -> DataFrame:
         """Give sliced rows ``_carried``, worked out ``across`` the ``_summary`` of each slice.

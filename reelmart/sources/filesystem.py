@@ -31,8 +31,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def require_path(spark: SparkSession, path: str, content: str) -> None:
-    """Raise :class:`MissingInputError` unless the path, which should hold ``content``, exists."""
-    if not exists(spark, path):
+    """Raise :class:`MissingInputError`, naming the ``content``, unless a path or glob matches."""
+    system, location = locate(spark, path)
+    if not system.globStatus(location):
         raise MissingInputError(f"no {content} at {path}")
 
 

@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -90,6 +90,16 @@ def test_window_calculations_carry_across_slices(spark, hot_keys, records):
     assert_rows(result.rows(), expected)
 
 
+def test_the_slices_of_a_hot_group_stay_in_separate_tasks(spark, hot_keys):
+    groups = OrderedGroups.all_large(
+        spark.range(400).selectExpr("'a' AS key", "id"), ["key"], ["id"]
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    scanned = groups.previous("before", F.col("id")).running_sum("total", F.col("id")).rows()
+    placed = scanned.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in placed).values()) < 150
+
+
 def test_previous_value_crosses_slices_that_have_none(spark, hot_keys):
     rows = frame(spark, COLUMNS, [("a", place, 7 if place == 0 else None) for place in range(40)])
     filled = OrderedGroups.all_large(rows, [], ["place"]).previous("seen", F.col("value")).rows()

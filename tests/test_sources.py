@@ -51,7 +51,7 @@ def test_dump_columns_are_found_by_name_and_parts_keep_their_order(spark, tmp_pa
     header = "numVotes\textra\ttconst\taverageRating\n"
     (tmp_path / "part b.tsv.gz").write_bytes(gzip.compress(f"{header}3\tx\ttt3\t\\N\n".encode()))
     (tmp_path / "part a.tsv").write_text(f"{header}2\tx\ttt2\t7.5\n1\tx\ttt1\n")
-    read = sorted(dumps.read_dump(spark, str(tmp_path), RATINGS).collect())
+    read = sorted(dumps.read_dump(spark, str(tmp_path / "part*"), RATINGS).collect())
     assert [row[1:] for row in read] == [
         ("tt2", "7.5", "2"), ("tt1", None, "1"), ("tt3", None, "3")
     ]
