@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +55,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def checkpoint_result(
+    step: Callable[..., DataFrame], spark: SparkSession, *arguments: object
+) -> DataFrame:
+    """Store the result of ``step(spark, *arguments)``, and remove the checkpoints that it needed."""
+    outside = copy_context()
+    with checkpoint_scope(spark):
+        return outside.run(checkpoint, step(spark, *arguments))
+
+
 @contextmanager
 def checkpoint_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the checkpoints made inside the block, for work that has written all its results."""
