@@ -12,6 +12,8 @@ from typing import Self
 
 import numpy as np
 
+from reelmart.llm.batches import scramble
+
 # The id of every word outside the benchmark, and of the padding after a window's end.
 UNKNOWN = 0
 SAMPLES_PER_WALK = 8
@@ -30,33 +32,34 @@ class Walks:
     def draw(cls, width: int, walks: int, sampled: int, source: np.random.Generator) -> Self:
         """Draw the coins of each step and walk, and ``sampled`` places for each signature.
 
-        A walk moves on at every second step, so it takes twice the width to cross the window.
+        A walk moves on at about every second step. It stops before most walks have left the window,
+        because padding would tell nothing apart. A signature has one place in each stretch of it.
         """
-        steps = 2 * width
+        steps = max(round(1.75 * width), sampled)
         coins = source.integers(1 << 32, size=(steps, walks, 1), dtype=np.uint32) | 1
-        places = np.argsort(source.random((steps, SAMPLES_PER_WALK, walks)), axis=0)[:sampled]
+        stretches = np.arange(sampled + 1)[:, None, None] * steps // sampled
+        places = source.integers(stretches[:-1], stretches[1:], (sampled, SAMPLES_PER_WALK, walks))
         factors = source.integers(1 << 32, size=(*places.shape, 1), dtype=np.uint32) | 1
         return cls(width, coins, places, factors)
 
     def embed(self, windows: np.ndarray) -> np.ndarray:
-        """Return the symbol written at each step, walk and window, for rows of 32-bit symbols."""
+        """Return a hash of the word written at each step, walk and window of word ids."""
         steps, walks, _ = self.coins.shape
-        padded = np.full((len(windows), steps), UNKNOWN, np.uint32)
+        padded = np.full((len(windows), steps), UNKNOWN)
         padded[:, : self.width] = windows[:, : self.width]
+        symbols = scramble(padded + 1).astype(np.uint32)
         pointers = np.tile(np.arange(len(windows)) * steps, (walks, 1))
         written = np.empty((steps, walks, len(windows)), np.uint32)
         for step, coins in enumerate(self.coins):
-            padded.take(pointers, out=written[step], mode="clip")
+            symbols.take(pointers, out=written[step], mode="clip")
             pointers += (written[step] * coins).view(np.int32) < 0
         return written
 
     def signatures(self, windows: np.ndarray) -> np.ndarray:
         """Return a row of signatures for each window of word ids."""
-        spread = windows.astype(np.uint32) * np.uint32(0x9E3779B1)
-        written = self.embed(spread ^ spread >> np.uint32(15))
+        written = self.embed(windows)
         sampled = written[self.places, np.arange(written.shape[1])]
-        signatures = ((sampled + np.uint32(1)) * self.factors).sum(axis=0, dtype=np.uint32)
-        return signatures.reshape(-1, len(windows)).T
+        return (sampled * self.factors).sum(axis=0, dtype=np.uint32).reshape(-1, len(windows)).T
 
 
 def edit_distances(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
