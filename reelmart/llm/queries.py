@@ -47,7 +47,7 @@ def word_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     if not folder:
         raise MissingInputError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
     file = os.path.join(folder, TOKENIZER_FILE)
-    return token_pieces(docs, file, SEQUENCE_LENGTH, end_id=0, drops_whitespace=True)
+    return token_pieces(docs, file, SEQUENCE_LENGTH, end_id=0, word_by_word=True)
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:

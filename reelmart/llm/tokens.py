@@ -3,9 +3,11 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -17,6 +19,8 @@ _TEXT_BYTES = 32 * batches.MEGABYTE
 _WORDS_PER_OUTPUT = 250_000
 _WORDS_PER_CALL = 256
 _ID_TYPE = np.dtype("<u4")
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_IS_STOP = np.isin(np.arange(256), list(b".,;:!?)*#$%&"))
 
 # The rows of a batch that were encoded, their ids end to end, and the offsets of their borders.
 _Encoded = tuple[slice, np.ndarray, np.ndarray]
@@ -27,7 +31,7 @@ def token_pieces(
     tokenizer_file: str,
     max_length: int = 2048,
     end_id: int = 0,
-    drops_whitespace: bool = False,
+    word_by_word: bool = False,
 ) -> DataFrame:
     """Return ``doc_id, piece, start, length, ids`` for the pieces of every document.
 
@@ -36,14 +40,14 @@ def token_pieces(
     rest. ``start`` counts its ids before the piece, and ``ids`` holds little-endian 32-bit numbers.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library. It is read once, where the
-    application starts, and broadcast. Say ``drops_whitespace`` if white space gives that tokenizer
-    no ids and no token reaches across it. Each distinct word of a batch is then encoded only once,
-    which gives the same ids several times faster.
+    application starts, and broadcast. Say ``word_by_word`` if it marks the ends of words, drops white
+    space, and never joins a letter to punctuation. Each distinct word of a batch is then encoded only
+    once, which gives the same ids several times faster.
     """
     if max_length < 1:
         raise ValueError("a piece must hold at least one id")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    encode = _encode_words if drops_whitespace else _encode_texts
+    encode = _encode_words if word_by_word else _encode_texts
 
     def cut(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task owns one core.
@@ -69,27 +73,54 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Encoded]:
 
 
 def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Encoded]:
-    words, borders = batches.split_words(texts)
+    words, borders = batches.split_words(_with_stops_apart(texts))
     words = words.dictionary_encode()
-    known_ids, known_lengths = _encode_each(tokenizer, words.dictionary)
-    known_starts, codes = batches.offsets_of(known_lengths), words.indices.to_numpy()
+    known = _encode_each(tokenizer, words.dictionary)
     for rows in batches.cut_by_size(np.diff(borders) + 1, _WORDS_PER_OUTPUT):
         edges = borders[rows.start : rows.stop + 1]
-        chosen = codes[edges[0] : edges[-1]]
-        lengths = known_lengths[chosen]
-        ids = known_ids[batches.ranges(known_starts[chosen], lengths)]
-        yield rows, ids, batches.offsets_of(lengths)[edges - edges[0]]
-
-
-def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return the ids of the words end to end, and how many each word has."""
-    ids, lengths = [np.empty(0, _ID_TYPE)], [np.empty(0, np.int64)]
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, _ID_TYPE))
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return np.concatenate(ids), np.concatenate(lengths)
+        ids, offsets = batches.text_bytes(known.take(words.indices[edges[0] : edges[-1]]))
+        yield rows, ids.view(_ID_TYPE), offsets[edges - edges[0]] // _ID_TYPE.itemsize
+
+
+def _with_stops_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and common punctuation, so that fewer words are distinct."""
+    data, offsets = batches.text_bytes(texts)
+    stops = np.flatnonzero(_IS_STOP[data[1:]]) + 1
+    stops = stops[_IS_LETTER[data[stops - 1]]]
+    spaced = np.insert(data, stops, ord(" "))
+    return batches.binary_array(spaced, offsets + np.searchsorted(stops, offsets)).view(pa.string())
+
+
+def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """Return the ids of each word as bytes.
+
+    Words of letters alone are encoded many to a call, and told apart by the ids that end a word. Each
+    gives at least one such id, so if their numbers agree then each gave exactly one.
+    """
+    vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def ids_of(texts: list[str]) -> list[list[int]]:
+        return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def one_by_one(some: list[str]) -> pa.Array:
+        return pa.array([np.array(ids, _ID_TYPE).tobytes() for ids in ids_of(some)], pa.binary())
+
+    def together(some: list[str]) -> pa.Array:
+        ids = np.array(ids_of([" ".join(some)])[0], _ID_TYPE)
+        offsets = np.flatnonzero(np.append(True, ends_word[ids])) * _ID_TYPE.itemsize
+        return batches.binary_array(ids, offsets) if len(offsets) == len(some) + 1 else one_by_one(some)
+
+    plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+    groups = {together: np.flatnonzero(plain), one_by_one: np.flatnonzero(~plain)}
+    encoded = [
+        encode(words.take(places[at : at + _WORDS_PER_CALL]).to_numpy(zero_copy_only=False).tolist())
+        for encode, places in groups.items()
+        for at in range(0, len(places), _WORDS_PER_CALL)
+    ]
+    order = np.argsort(np.concatenate(list(groups.values())), kind="stable")
+    return pa.chunked_array(encoded, pa.binary()).combine_chunks().take(order)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_length: int) -> pa.RecordBatch:
