@@ -3,27 +3,19 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
-from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from reelmart.llm import batches
 from reelmart.llm.frames import texts_of
+from reelmart.llm.word_encoder import ID_TYPE, WordEncoder, encode_each
 
-# Distinct words are looked for within this much text, and ids are laid out for this many words.
-_TEXT_BYTES = 32 * batches.MEGABYTE
-_WORDS_PER_OUTPUT = 250_000
-_WORDS_PER_CALL = 256
-_ID_TYPE = np.dtype("<u4")
-_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
-_IS_STOP = np.isin(np.arange(256), list(b".,;:!?)*#$%&"))
-
-# The rows of a batch that were encoded, their ids end to end, and the offsets of their borders.
-_Encoded = tuple[slice, np.ndarray, np.ndarray]
+# Distinct words are looked for within this much text, and ids are laid out for this much at a time.
+_ENCODED_BYTES = 32 * batches.MEGABYTE
+_LAID_OUT_BYTES = batches.MEGABYTE
 
 
 def token_pieces(
@@ -40,14 +32,13 @@ def token_pieces(
     rest. ``start`` counts its ids before the piece, and ``ids`` holds little-endian 32-bit numbers.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library. It is read once, where the
-    application starts, and broadcast. Say ``word_by_word`` if it marks the ends of words, drops white
-    space, and never joins a letter to punctuation. Each distinct word of a batch is then encoded only
-    once, which gives the same ids several times faster.
+    application starts, and broadcast. Say ``word_by_word`` if it is of the kind that
+    :mod:`reelmart.llm.word_encoder` speeds up.
     """
     if max_length < 1:
         raise ValueError("a piece must hold at least one id")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    encode = _encode_words if word_by_word else _encode_texts
+    encoder = WordEncoder(Tokenizer.from_file(tokenizer_file)) if word_by_word else None
 
     def cut(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task owns one core.
@@ -56,73 +47,25 @@ def token_pieces(
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for batch in stream:
-            for part in batches.text_slices(batch["text"], _TEXT_BYTES):
-                for rows, ids, offsets in encode(tokenizer, batch["text"][part]):
-                    ended = np.insert(ids, offsets[1:], end_id)
-                    yield _cut(batch["doc_id"][part][rows], ended, np.diff(offsets) + 1, max_length)
+            for rows in batches.text_slices(batch["text"], _ENCODED_BYTES):
+                yield from cut_batch(tokenizer, batch[rows])
+
+    def cut_batch(tokenizer: Tokenizer, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        if encoder:
+            units, borders = encoder.words_of(tokenizer, batch["text"])
+        else:
+            units, borders = encode_each(tokenizer, batch["text"]), np.arange(len(batch) + 1)
+        for rows in batches.text_slices(batch["text"], _LAID_OUT_BYTES):
+            edges = borders[rows.start : rows.stop + 1]
+            ids, offsets = batches.text_bytes(units[edges[0] : edges[-1]])
+            ends = offsets[edges - edges[0]] // ID_TYPE.itemsize
+            ended = np.insert(ids.view(ID_TYPE), ends[1:], end_id)
+            yield _cut(batch["doc_id"][rows], ended, np.diff(ends) + 1, max_length)
 
     texts = texts_of(docs).selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Encoded]:
-    for rows in batches.text_slices(texts, batches.MEGABYTE):
-        encoded = tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-        ids = [np.array(encoding.ids, _ID_TYPE) for encoding in encoded]
-        yield rows, np.concatenate(ids), batches.offsets_of([len(each) for each in ids])
-
-
-def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Encoded]:
-    words, borders = batches.split_words(_with_stops_apart(texts))
-    words = words.dictionary_encode()
-    known = _encode_each(tokenizer, words.dictionary)
-    for rows in batches.cut_by_size(np.diff(borders) + 1, _WORDS_PER_OUTPUT):
-        edges = borders[rows.start : rows.stop + 1]
-        ids, offsets = batches.text_bytes(known.take(words.indices[edges[0] : edges[-1]]))
-        yield rows, ids.view(_ID_TYPE), offsets[edges - edges[0]] // _ID_TYPE.itemsize
-
-
-def _with_stops_apart(texts: pa.Array) -> pa.Array:
-    """Put a space between a letter and common punctuation, so that fewer words are distinct."""
-    data, offsets = batches.text_bytes(texts)
-    stops = np.flatnonzero(_IS_STOP[data[1:]]) + 1
-    stops = stops[_IS_LETTER[data[stops - 1]]]
-    spaced = np.insert(data, stops, ord(" "))
-    return batches.binary_array(spaced, offsets + np.searchsorted(stops, offsets)).view(pa.string())
-
-
-def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    """Return the ids of each word as bytes.
-
-    Words of letters alone are encoded many to a call, and told apart by the ids that end a word. Each
-    gives at least one such id, so if their numbers agree then each gave exactly one.
-    """
-    vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
-    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-    ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-
-    def ids_of(texts: list[str]) -> list[list[int]]:
-        return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def one_by_one(some: list[str]) -> pa.Array:
-        return pa.array([np.array(ids, _ID_TYPE).tobytes() for ids in ids_of(some)], pa.binary())
-
-    def together(some: list[str]) -> pa.Array:
-        ids = np.array(ids_of([" ".join(some)])[0], _ID_TYPE)
-        offsets = np.flatnonzero(np.append(True, ends_word[ids])) * _ID_TYPE.itemsize
-        return batches.binary_array(ids, offsets) if len(offsets) == len(some) + 1 else one_by_one(some)
-
-    plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
-    groups = {together: np.flatnonzero(plain), one_by_one: np.flatnonzero(~plain)}
-    encoded = [
-        encode(words.take(places[at : at + _WORDS_PER_CALL]).to_numpy(zero_copy_only=False).tolist())
-        for encode, places in groups.items()
-        for at in range(0, len(places), _WORDS_PER_CALL)
-    ]
-    order = np.argsort(np.concatenate(list(groups.values())), kind="stable")
-    return pa.chunked_array(encoded, pa.binary()).combine_chunks().take(order)
-
-
 def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_length: int) -> pa.RecordBatch:
     counts = -(-sizes // max_length)
     owners = np.repeat(np.arange(len(sizes)), counts)
@@ -134,6 +77,6 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_length: int)
             "piece": pieces.astype(np.int32),
             "start": pieces * max_length,
             "length": lengths,
-            "ids": batches.binary_array(ids, batches.offsets_of(lengths) * _ID_TYPE.itemsize),
+            "ids": batches.binary_array(ids, batches.offsets_of(lengths) * ID_TYPE.itemsize),
         }
     )
