@@ -1,26 +1,30 @@
-"""Suggest a genre for the titles that have none, and so drop out of every genre mart."""
+"""Suggest a genre for the titles that have none, and so drop out of every genre mart.
+
+The model is naive Bayes, held as a table with one row per token. It learns from every genre and every
+token, and no part of it is collected.
+"""
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import known_genre_tags
 from reelmart.lists.genres import split_genres
-from reelmart.models.features import attribute_tokens, data_role, fit_vectorizer, word_tokens
+from reelmart.models.features import attribute_tokens, data_role, word_tokens
+from reelmart.operators.skew import lookup_join
 from reelmart.sources.scratch import checkpoint
 
 # Years and runtime mostly repeat the type, and naive Bayes would count that evidence again.
 _ATTRIBUTES = ("type", "adult")
+# Logarithms are kept in whole millionths, which add up to the same sum in any order.
+_SCALE = "1e6"
 
 
-def impute_genres(
-    titles: DataFrame, vocabulary_size: int = 8192, genre_count: int = 100, min_titles: int = 5
-) -> DataFrame:
-    """Give every title a ``predicted_genre``, by naive Bayes on its names, type and adult flag.
+def impute_genres(titles: DataFrame, smoothing: float = 20.0) -> DataFrame:
+    """Give every title a ``predicted_genre``, from its names, type and adult flag.
 
-    ``titles`` has one row per id. The model chooses among the ``genre_count`` commonest genres of
-    the train titles, by the commonest tokens that at least ``min_titles`` of them share. The
-    prediction is null only if there is nothing to train on.
+    ``titles`` has one row per id. Each token is imagined in ``smoothing`` more titles with the
+    overall mix of genres, so a rare token counts for little. A title without any known token gets
+    the commonest genre, and ties go by name. The prediction is null only without train titles.
     """
     described = checkpoint(
         titles.select(
@@ -30,15 +34,32 @@ def impute_genres(
             F.concat(attribute_tokens(_ATTRIBUTES), word_tokens()).alias("tokens"),
         )
     )
-    train = described.where("data_role = 'train'").withColumn("weight", F.lit(1))
-    vectorizer = fit_vectorizer(train, vocabulary_size, min_titles)
-    if vectorizer is None:
+    examples = split_genres(described.where("data_role = 'train'"))
+    genres = checkpoint(examples.groupBy("genre").agg(F.expr("count(*) AS examples")))
+    total, commonest = genres.selectExpr("sum(examples)", "min(struct(-examples, genre))").first()
+    if total is None:
         return described.selectExpr("tconst", "data_role", "string(NULL) AS predicted_genre")
 
-    examples = split_genres(vectorizer.transform(train))
-    by_frequency = examples.groupBy("genre").count().orderBy(F.desc("count"), "genre")
-    names = F.lit([row.genre for row in by_frequency.take(genre_count)])
-    labeled = examples.withColumn("label", F.array_position(names, F.col("genre")) - 1)
-    model = NaiveBayes().fit(labeled.where("label >= 0"))
-    genre = F.get(names, F.col("prediction").cast("int")).alias("predicted_genre")
-    return model.transform(vectorizer.transform(described)).select("tconst", "data_role", genre)
+    pairs = examples.selectExpr("genre", "explode(tokens) AS token").groupBy("genre", "token").count()
+    gain = f"bigint({_SCALE} * ln(1 + count / ({smoothing}D * examples / {total})))"
+    evidence = (
+        lookup_join(checkpoint(pairs), genres, ["genre"])
+        .groupBy("token")
+        .agg(F.expr(f"collect_list(struct(genre, examples, {gain} AS gain)) AS evidence"))
+    )
+    # A genre that none of a title's tokens speaks for can win only by being the commonest.
+    default = F.struct(
+        F.lit(commonest[1]).alias("genre"),
+        F.expr(f"{-commonest[0]}L AS examples"),
+        F.expr("0L AS gain"),
+    )
+    tokens = described.selectExpr("tconst", "data_role", "explode(tokens) AS token")
+    return (
+        lookup_join(tokens, evidence, ["token"])
+        .repartition("tconst")
+        .select("tconst", "data_role", F.inline(F.array_append(F.nvl("evidence", F.array()), default)))
+        .groupBy("tconst", "data_role", "genre")
+        .agg(F.expr(f"sum(gain) + bigint({_SCALE} * ln(max(examples))) AS score"))
+        .groupBy("tconst", "data_role")
+        .agg(F.expr("min(struct(-score, genre)).genre AS predicted_genre"))
+    )

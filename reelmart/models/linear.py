@@ -6,16 +6,18 @@ makes the cost of fitting almost independent of the size of the catalog.
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.lists.winners import flag_core_winners
-from reelmart.models.features import attribute_tokens, data_role, fit_vectorizer, genre_tokens
+from reelmart.models.features import attribute_tokens, data_role, genre_tokens
 from reelmart.sources.scratch import checkpoint
 
-_VOCABULARY_SIZE = 1024
+# Every token is hashed to one of this many features, so none is left out however many there are.
+_FEATURES = 1 << 15
 # Rounding hides the last-digit noise that the order of tasks leaves in a fitted model.
 _DECIMALS = 4
 
@@ -31,7 +33,7 @@ def predict_ratings(titles: DataFrame, ridge: float = 0.001) -> DataFrame:
         .groupBy("tokens")
         .agg(F.count("*").alias("weight"), F.avg(_on_scale("average_rating")).alias("label"))
     )
-    regression = LinearRegression(weightCol="weight", regParam=ridge, solver="normal")
+    regression = LinearRegression(weightCol="weight", regParam=ridge, solver="l-bfgs", tol=1e-5)
     scored = _fit_and_score(regression, cells, described, _on_scale("prediction"))
     return scored.selectExpr("tconst", "data_role", "average_rating", "score AS predicted_rating")
 
@@ -76,9 +78,9 @@ def _fit_and_score(
 ) -> DataFrame:
     """Fit on the weighted ``cells``, and add ``score``, an expression over the model's output."""
     cells = checkpoint(cells)
-    vectorizer = fit_vectorizer(cells, _VOCABULARY_SIZE)
-    if vectorizer is None:
+    if cells.isEmpty():
         return described.withColumn("score", F.lit(None).cast("double"))
+    vectorizer = HashingTF(numFeatures=_FEATURES, inputCol="tokens", outputCol="features")
     model = estimator.fit(vectorizer.transform(cells))
     applied = model.transform(vectorizer.transform(described))
     return applied.withColumn("score", F.round(score, _DECIMALS))

@@ -83,6 +83,19 @@ def test_suggested_genres_beat_the_commonest_genre(spark, folder):
     assert hits >= 0.1 + np.mean([known.most_common(1)[0][0] in tags[row.tconst] for row in test])
 
 
+def test_the_rarest_of_many_genres_is_learned(spark):
+    words = {f"Genre {n}": chr(ord("a") + n // 26) + chr(ord("a") + n % 26) for n in range(120)}
+    rows = [
+        (f"tt{n}0{copy}{last}", genre, f"The {word}")
+        for n, (genre, word) in enumerate(words.items(), 100)
+        for copy in range(9 if n < 200 else 1)
+        for last in (0, 1, 2)
+    ]
+    titles = frame(spark, "tconst string, genres string, primary_title string", rows)
+    predicted = impute_genres(conform_columns(titles, CATALOG)).select("tconst", "predicted_genre")
+    assert_rows(predicted, [row[:2] for row in rows])
+
+
 def test_segments_are_compact_ordered_by_size_and_repeatable(spark, folder):
     rows = models.winner_segments(spark, folder).toPandas()
     sizes = rows.segment.value_counts().sort_index()
