@@ -39,19 +39,39 @@ def map_documents(
 
 def parse_object(text: str | None) -> dict | None:
     """Parse one strictly valid JSON object; anything else, such as ``NaN`` inside, gives None."""
+    try:
+        document = json.loads(text or "", parse_constant=_refuse)
+    except json.JSONDecodeError:
+        return None
+    except (RecursionError, ValueError):
+        document = _parse_without_limits(text)
+    return document if isinstance(document, dict) else None
+
+
+def _refuse(constant: str) -> None:
+    raise json.JSONDecodeError("not a JSON value", constant, 0)
 
-    def refuse(constant: str) -> None:
-        raise ValueError(constant)
+
+def _parse_without_limits(text: str) -> Any:
+    """Parse what is too deep, or has too long an integer, for the standard library's fast parser.
+
+    Its slow parser is plain Python, whose calls use no native stack and so can nest to any depth.
+    """
 
     def integer(digits: str) -> int | float:
         # Python refuses to read huge integers, and no integer column could hold them anyway.
         return int(digits) if len(digits) <= _BIGINT_LENGTH else float(digits)
 
+    decoder = json.JSONDecoder(parse_constant=_refuse, parse_int=integer)
+    decoder.scan_once = json.scanner.py_make_scanner(decoder)
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(limit + 2 * (text.count("[") + text.count("{")))
     try:
-        document = json.loads(text or "", parse_constant=refuse, parse_int=integer)
-    except (ValueError, RecursionError):
+        return decoder.decode(text)
+    except json.JSONDecodeError:
         return None
-    return document if isinstance(document, dict) else None
+    finally:
+        sys.setrecursionlimit(limit)
 
 
 def descend(root: Any, last_first: bool = False) -> Iterator[tuple[str, str | int | None, Any]]:

@@ -27,7 +27,7 @@ def parse_number(column: str, kind: str = "double") -> Column:
     value = f"try_cast(regexp_extract({text}, r'{_PADDED_DECIMAL}', 1) AS double)"
     fits = f"abs({value}) < {_SIZE_LIMIT}"
     if kind == "bigint":
-        fits += f" AND {value} % 1 = 0"
+        fits += f" AND {_is_whole(text)}"
     return F.expr(
         f"""CASE
             WHEN {text} RLIKE r'{_PLAIN_SHAPES[kind]}' THEN try_cast({text} AS {kind})
@@ -36,6 +36,16 @@ def parse_number(column: str, kind: str = "double") -> Column:
     )
 
 
+def _is_whole(text: str) -> str:
+    """Tell from the digits of a readable decimal, not from its rounded value, whether it is whole."""
+    fraction = rf"regexp_extract({text}, r'\.([0-9]*)', 1)"
+    digits = rf"(regexp_extract({text}, r'\A[^0-9.]*([0-9]*)', 1) || {fraction})"
+    significant = f"length(trim(TRAILING '0' FROM {digits}))"
+    exponent = f"zeroifnull(try_cast(regexp_extract({text}, '[eE]([+-]?[0-9]+)', 1) AS double))"
+    point = f"length({digits}) - length({fraction}) + {exponent}"
+    return f"{significant} <= greatest({point}, 0)"
+
+
 def decade_of(year: str) -> Column:
     """Round a year down to a multiple of ten; -5 belongs to the decade -10."""
     return F.expr(f"{quoted(year)} - pmod({quoted(year)}, 10)")

@@ -13,6 +13,13 @@ _BROKEN_ESCAPE = "%(?![0-9A-Fa-f]{2})"
 # Java replaces an encoded surrogate as a whole, where Unicode asks for one replacement per byte.
 _SURROGATE_START = "(?i)%ED(?=%[AB])"
 
+# Spark's JSON parser gives up at a depth of 1,000, which text with fewer brackets cannot reach.
+_MANY_BRACKETS = 990
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+"'
+_SCALAR = r"true|false|null|-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+# A container of nothing but marks: \x01 for a string and \x02 for any other value.
+_FLAT = r"\[(?:V(?:,V)*+)?\]|\{(?:\x01:V(?:,\x01:V)*+)?\}".replace("V", r"[\x01\x02]")
+
 
 def url_endpoint(url: str) -> Column:
     """Return the text before the query and the fragment."""
@@ -47,15 +54,37 @@ def is_json_object(column: str) -> Column:
     an array and inside an object, so the text is parsed once in each.
     """
     text = quoted(column)
-    return F.expr(
-        rf"""{text} RLIKE r'\A\s*\{{'
-            AND try_parse_json('[' || {text} || ']') IS NOT NULL
-            AND try_parse_json('{{"value":' || {text} || '}}') IS NOT NULL"""
-    )
+    parses = f"""try_parse_json('[' || {text} || ']') IS NOT NULL
+        AND try_parse_json('{{"value":' || {text} || '}}') IS NOT NULL"""
+    is_valid = f"IF({_brackets(text)} < {_MANY_BRACKETS}, {parses}, {_folds_to_one_value(text)})"
+    return F.expr(rf"{text} RLIKE r'\A\s*\{{' AND {is_valid}")
 
 
 def json_string(column: str, path: str) -> Column:
-    """Return the value at ``path`` in JSON text if it is a non-empty string, and null otherwise."""
-    member = F.try_variant_get(F.try_parse_json(column), path, "variant")
+    """Return the value at a path of keys in JSON text if it is a non-empty string, else null."""
+    text = quoted(column)
+    shallow = f"IF({_brackets(text)} < {_MANY_BRACKETS}, {text}, {_emptied(text, path.count('.'))})"
+    member = F.try_variant_get(F.try_parse_json(F.expr(shallow)), path, "variant")
     is_string = F.schema_of_variant(member) == "STRING"
     return F.nullif(F.when(is_string, member.cast("string")), F.lit(""))
+
+
+def _brackets(text: str) -> str:
+    return rf"regexp_count({text}, r'[\[{{]')"
+
+
+def _folds_to_one_value(text: str) -> str:
+    """Check JSON of any depth, by replacing its innermost containers with marks until none is left."""
+    marked = f"regexp_replace(regexp_replace({text}, r'{_STRING}', chr(1)), r'{_SCALAR}', chr(2))"
+    folded = rf"""aggregate(sequence(1, {_brackets(text)}), regexp_replace({marked}, r'[ \t\n\r]', ''),
+        (rest, step) -> regexp_replace(rest, r'{_FLAT}', chr(2)))"""
+    return rf"NOT {text} RLIKE r'[\x01\x02]' AND {folded} = chr(2)"
+
+
+def _emptied(text: str, depth: int) -> str:
+    """Empty the containers of valid JSON that lie inside ``depth`` others."""
+    tokens = rf"""regexp_extract_all({text}, r'{_STRING}|[\[\]{{}}]|[^"\[\]{{}}]++', 0)"""
+    after = "so_far.depth + int(token IN ('[', '{')) - int(token IN (']', '}'))"
+    kept = f"so_far.kept || IF(least(so_far.depth, {after}) <= {depth}, token, '')"
+    return f"""aggregate({tokens}, struct(0 AS depth, '' AS kept),
+        (so_far, token) -> struct({after} AS depth, {kept} AS kept)).kept"""

@@ -1,5 +1,7 @@
 """CSV and JSON files, in a dialect that other tools read and that changes no value."""
 
+import re
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,8 @@ CSV_DIALECT = {
 _PLACE_BITS = 42
 # The low bits of monotonically_increasing_id count the rows that a task has read.
 _TASK_ROW_MASK = 2**33 - 1
+# Spark spells the same file with one slash after the scheme or with three.
+_SCHEME = "^[^:/]+:/*"
 
 
 def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
@@ -42,17 +46,18 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_line_numbers(scan: DataFrame) -> DataFrame:
-    """Add a ``line_no`` to a scan of one folder. It rises, with gaps, by file name and then line.
+    """Add a ``line_no`` to a scan of files. It rises, with gaps, by file path and then line.
 
     A task reads the same file ranges when it is retried, so the numbers are stable.
     """
-    names = sorted({uri.rpartition("/")[2] for uri in scan.inputFiles()})
+    names = sorted({re.sub(_SCHEME, "", uri) for uri in scan.inputFiles()})
     starts = [rank << _PLACE_BITS for rank in range(len(names))]
     files = scan.sparkSession.createDataFrame(
         pa.table({"_file": pa.array(names, pa.string()), "_start": pa.array(starts, pa.int64())})
     )
     place = f"_metadata.file_block_start + (monotonically_increasing_id() & {_TASK_ROW_MASK})"
-    placed = scan.selectExpr("*", "_metadata.file_name AS _file", f"{place} AS _place")
+    file = f"regexp_replace(_metadata.file_path, '{_SCHEME}', '')"
+    placed = scan.selectExpr("*", f"{file} AS _file", f"{place} AS _place")
     numbered = placed.join(files, "_file", "left").selectExpr("_start + _place AS line_no", "*")
     return numbered.drop("_file", "_start", "_place")
 

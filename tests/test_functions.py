@@ -41,6 +41,12 @@ def test_whole_numbers_refuse_fractions_and_imprecise_sizes(spark):
     check(spark, numbers.parse_number("value", "bigint"), cases)
 
 
+def test_wholeness_is_decided_from_the_digits(spark):
+    fractions = ["90.00000000000000001", "1e-400", "4503599627370497.5", "101e-1", ".1"]
+    cases = {"100e-2": 1, " -1.250E+2 ": -125, "0e-400": 0, "0.00": 0, ".5e1": 5, "7.": 7}
+    check(spark, numbers.parse_number("value", "bigint"), cases | dict.fromkeys(fractions))
+
+
 def test_decades_round_down(spark):
     cases = {1999: 1990, 2000: 2000, -5: -10, None: None}
     check(spark, numbers.decade_of("value"), cases, "bigint")
