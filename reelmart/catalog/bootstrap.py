@@ -7,8 +7,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.catalog.facets import explode_genres, rated_with
 from reelmart.catalog.robustness import MIN_GENRE_TITLES
-from reelmart.catalog.summaries import explode_genres, min_support, rated_with
+from reelmart.catalog.summaries import min_support
 from reelmart.functions.text import genre_tags
 from reelmart.operators.ranking import with_position
 from reelmart.operators.tallies import add_up, tally, with_means

@@ -1,73 +1,84 @@
 """Weights that give the well-voted subset the catalog's mix of title types and decades."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.catalog.robustness import MIN_VOTES, mark_high_confidence
-from reelmart.catalog.summaries import rated_by_decade
+from reelmart.catalog.facets import MIN_VOTES, mark_high_confidence, rated_by_decade
 from reelmart.errors import ReelmartError
-from reelmart.operators.skew import lookup_join
 from reelmart.operators.tallies import compare_subset, tally
 from reelmart.sources.scratch import checkpoint
 
 _MARGINS = ("title_type", "decade")
-_TOLERANCE = 1e-12
-_MAX_SWEEPS = 2_000_000
+_TOLERANCE = 1e-13
+_MAX_STEPS = 200
 
 
-def raking_weights(
-    catalog: DataFrame, min_votes: int = MIN_VOTES, max_local_cells: int = 100_000
-) -> DataFrame:
+def raking_weights(catalog: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     """Return each type and decade that has well-voted rated rows, with the ``weight`` of those.
 
     A weight is a factor for the type times a factor for the decade, chosen so that the weighted
-    subset has as many rows as the catalog in every type and in every decade. The factors come from
-    iterative proportional fitting. Spark reduces the catalog to its cells; up to
-    ``max_local_cells`` are then fitted in memory, and any more are fitted by Spark.
+    subset has as many rows as the catalog in every type and in every decade.
+
+    Given the decades' factors, each type's own follows directly. Those few are found by Newton's
+    method, with one aggregation of the cells per step. That takes a handful of steps even if types
+    and decades are only weakly linked, where proportional fitting would take millions.
     """
     counted = rated_by_decade(mark_high_confidence(catalog, min_votes)).dropna(subset="title_type")
     compared = compare_subset(tally(counted, *_MARGINS, "in_subset").groupBy(*_MARGINS))
-    cells = checkpoint(
-        compared.where("title_count_hc > 0").selectExpr(
-            *_MARGINS,
-            "title_count_full AS full_count",
-            "title_count_hc AS hc_count",
-            "mean_rating_hc",
-        )
+    cell = "struct(decade, title_count_full AS full_count, title_count_hc AS hc_count, mean_rating_hc)"
+    types = checkpoint(
+        compared.where("title_count_hc > 0")
+        .groupBy("title_type")
+        .agg(F.expr(f"sort_array(collect_list({cell})) AS cells"))
     )
-    return _fit_in_memory(cells) if cells.count() <= max_local_cells else _fit_on_cluster(cells)
+    log_factors: dict[int, float] = {}
+    for _ in range(_MAX_STEPS):
+        fitted = _fit_types(types, log_factors)
+        step = _newton_step(fitted)
+        if not step:
+            return fitted.selectExpr("title_type", "inline(cells)").selectExpr(
+                "title_type", "cell.*", "fitted / cell.hc_count AS weight"
+            )
+        log_factors = {decade: log_factors.get(decade, 0) + step[decade] for decade in step}
+    raise ReelmartError("the raking weights did not converge")
 
 
-def _fit_in_memory(cells: DataFrame) -> DataFrame:
-    table = cells.toArrow().sort_by([(name, "ascending") for name in _MARGINS])
-    full, hc = (table[name].to_numpy().astype(float) for name in ("full_count", "hc_count"))
-    groups = [np.unique(table[name].to_numpy(), return_inverse=True)[1] for name in _MARGINS]
-    targets = [np.bincount(group, full) for group in groups]
-    weight = np.ones(len(table))
-    for _ in range(_MAX_SWEEPS):
-        gap = 0.0
-        for group, target in zip(groups, targets):
-            factor = target / np.bincount(group, weight * hc)
-            weight *= factor[group]
-            gap = max(gap, np.abs(factor - 1).max(initial=0.0))
-        if gap <= _TOLERANCE:
-            fitted = table.append_column("weight", pa.array(weight))
-            return cells.sparkSession.createDataFrame(fitted)
-    raise ReelmartError("the raking weights did not converge")
+def _fit_types(types: DataFrame, log_factors: dict[int, float]) -> DataFrame:
+    """Give each ``cell`` its ``fitted`` count: its type's full count, shared out by the factors."""
+    entries = ", ".join(f"{decade}L, {value!r}D" for decade, value in log_factors.items())
+    share = f"cell.hc_count * exp(map({entries})[cell.decade])" if entries else "cell.hc_count"
+    scaled = types.selectExpr(
+        "*",
+        "aggregate(cells, 0L, (total, cell) -> total + cell.full_count) AS target",
+        f"explode(array(aggregate(cells, 0D, (total, cell) -> total + {share}))) AS shares",
+    )
+    fitted = f"transform(cells, cell -> struct(cell AS cell, {share} / shares * target AS fitted))"
+    return scaled.withColumn("cells", F.expr(fitted))
 
 
-def _fit_on_cluster(cells: DataFrame) -> DataFrame:
-    fitted = cells.withColumn("weight", F.lit(1.0))
-    factor = F.expr("sum(full_count) / sum(weight * hc_count) AS factor")
-    for _ in range(_MAX_SWEEPS):
-        gap = 0.0
-        for margin in _MARGINS:
-            scaled = lookup_join(fitted, fitted.groupBy(margin).agg(factor), [margin])
-            scaled = checkpoint(scaled.withColumn("weight", F.expr("weight * factor")))
-            gap = max(gap, scaled.selectExpr("max(abs(factor - 1))").first()[0])
-            fitted = scaled.select(*cells.columns, "weight")
-        if gap <= _TOLERANCE:
-            return fitted
-    raise ReelmartError("the raking weights did not converge")
+def _newton_step(fitted: DataFrame) -> dict[int, float]:
+    """Return the change to each decade's log factor, or nothing once all margins are met."""
+    # Raising one decade's factor draws rows from the other decades of the same types.
+    pulls = (
+        fitted.selectExpr("target", "cells", "explode(cells) AS own")
+        .selectExpr("target", "own", "explode(cells) AS other")
+        .groupBy(F.col("own.cell.decade").alias("own"), F.col("other.cell.decade").alias("other"))
+        .agg(
+            F.expr("sum(own.fitted * other.fitted / target) AS pull"),
+            F.expr("sum(own.cell.full_count - own.fitted) AS gap"),
+            F.expr("sum(own.cell.full_count) AS wanted"),
+        )
+        .collect()
+    )
+    margins = sorted(row for row in pulls if row.own == row.other)
+    if all(abs(row.gap) <= _TOLERANCE * row.wanted for row in margins):
+        return {}
+    places = {row.own: place for place, row in enumerate(margins)}
+    links = np.zeros((len(places), len(places)))
+    for row in pulls:
+        links[places[row.own], places[row.other]] = row.pull * (row.own != row.other)
+    step = np.linalg.lstsq(np.diag(links.sum(axis=1)) - links, [row.gap for row in margins])[0]
+    # This damping makes every step an improvement, and fades as the steps get small.
+    reach = max(np.ptp(step), _TOLERANCE)
+    return dict(zip(places, (step * np.log1p(reach) / reach).tolist()))

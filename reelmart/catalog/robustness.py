@@ -10,18 +10,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.catalog.summaries import rated_by_band, rated_by_decade, rated_with, tag_tallies
+from reelmart.catalog.facets import (
+    MIN_VOTES,
+    Catalog,
+    TallyCube,
+    compared_by,
+    mark_high_confidence,
+    rated_with,
+)
 from reelmart.functions.bands import CATALOG_RUNTIME_BANDS, CATALOG_VOTE_BANDS, Bands
 from reelmart.functions.numbers import decade_of
 from reelmart.functions.text import genre_tags
 from reelmart.operators.ranking import stack, with_position
-from reelmart.operators.tallies import add_up, compare_subset, every_band, tally
+from reelmart.operators.tallies import add_up, compare_subset, every_band, mean_of, tally
 
-MIN_VOTES = 1000
 MIN_GENRE_TITLES = 30
 
 _COMPARED = ("mean_rating_full", "mean_rating_hc", "abs_diff")
-_AVERAGED = tuple(f"avg({column})" for column in _COMPARED)
+_AVERAGED = tuple(map(mean_of, _COMPARED))
 
 
 @dataclass(frozen=True)
@@ -37,57 +43,42 @@ class AnalysisSettings:
     rank_shift_tolerance: int = 3
 
 
-def mark_high_confidence(catalog: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
-    """Add ``in_subset``, true for rows with enough votes. Missing votes count as none."""
-    return catalog.withColumn("in_subset", F.zeroifnull("num_votes") >= min_votes)
-
-
 def high_confidence(catalog: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     """Keep the rows with enough votes."""
     return mark_high_confidence(catalog, min_votes).where("in_subset").drop("in_subset")
 
 
-def _overall(catalog: DataFrame, min_votes: int) -> DataFrame:
-    return compare_subset(tally(mark_high_confidence(catalog, min_votes), "in_subset").groupBy())
-
-
-def _by_genre(catalog: DataFrame, min_votes: int) -> DataFrame:
-    tallies = tag_tallies(mark_high_confidence(catalog, min_votes), "in_subset")
-    return compare_subset(tallies.groupBy("genre"))
-
-
-def subset_comparison(catalog: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
+def subset_comparison(catalog: Catalog, min_votes: int = MIN_VOTES) -> DataFrame:
     """Give the size and means of both sets, in two rows. Unrated rows count towards the size."""
     names = {"_full": "full", "_hc": f"numVotes>={min_votes}"}
     sides = ", ".join(
         f"'{name}', title_count{side}, mean_rating{side}, mean_votes{side}"
         for side, name in names.items()
     )
-    return _overall(catalog, min_votes).selectExpr(
+    return compared_by(catalog, "overall", min_votes).selectExpr(
         f"stack(2, {sides}) AS (subset, row_count, mean_rating, mean_votes)"
     )
 
 
 def genre_compare(
-    catalog: DataFrame, min_votes: int = MIN_VOTES, min_titles: int = MIN_GENRE_TITLES
+    catalog: Catalog, min_votes: int = MIN_VOTES, min_titles: int = MIN_GENRE_TITLES
 ) -> DataFrame:
     """Compare the mean rating of each genre that has ``min_titles`` rows in both sets."""
-    supported = _by_genre(catalog, min_votes).where(F.col("title_count_hc") >= max(min_titles, 1))
+    genres = compared_by(catalog, "genre", min_votes)
+    supported = genres.where(F.col("title_count_hc") >= max(min_titles, 1))
     order = [F.desc("mean_rating_full"), "genre"]
     return with_position(supported.select("genre", *_COMPARED), order)
 
 
-def decade_compare(catalog: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
+def decade_compare(catalog: Catalog, min_votes: int = MIN_VOTES) -> DataFrame:
     """Compare the mean rating of each decade that has a well-voted row."""
-    dated = rated_by_decade(mark_high_confidence(catalog, min_votes))
-    compared = compare_subset(tally(dated, "decade", "in_subset").groupBy("decade"))
+    compared = compared_by(catalog, "decade", min_votes)
     return compared.where("title_count_hc > 0").select("decade", *_COMPARED)
 
 
-def band_compare(catalog: DataFrame, bands: Bands, min_votes: int = MIN_VOTES) -> DataFrame:
+def band_compare(catalog: Catalog, bands: Bands, min_votes: int = MIN_VOTES) -> DataFrame:
     """Compare the mean rating of every band; there are no rows if no well-voted row qualifies."""
-    banded = rated_by_band(mark_high_confidence(catalog, min_votes), bands)
-    compared = compare_subset(tally(banded, "sort_position", "in_subset").groupBy("sort_position"))
+    compared = compared_by(catalog, bands, min_votes)
     return every_band(compared, bands, _COMPARED, having="sum(title_count_hc) > 0")
 
 
@@ -116,13 +107,13 @@ def runtime_rating_corr(catalog: DataFrame, min_votes: int = MIN_VOTES) -> DataF
 
 
 def genre_rank_shift(
-    catalog: DataFrame,
+    catalog: Catalog,
     min_votes: int = MIN_VOTES,
     min_titles: int = MIN_GENRE_TITLES,
     top: int = 10,
 ) -> DataFrame:
     """Show how far each genre that is among the ``top`` best rated in both sets moves in rank."""
-    genres = _by_genre(catalog, min_votes)
+    genres = compared_by(catalog, "genre", min_votes)
     for side in ("full", "hc"):
         score = F.when(F.col(f"title_count_{side}") >= min_titles, F.col(f"mean_rating_{side}"))
         order = [F.desc_nulls_last(f"score_{side}"), "genre"]
@@ -151,19 +142,22 @@ def _metric(
 
 
 def robustness_summary(
-    catalog: DataFrame, settings: AnalysisSettings = AnalysisSettings()
+    catalog: DataFrame,
+    settings: AnalysisSettings = AnalysisSettings(),
+    cube: TallyCube | None = None,
 ) -> DataFrame:
     """Reduce all comparisons to seven metrics, each flagged if it moves by more than its tolerance.
 
     A grouped metric averages over its groups without weights, and each of its three values skips
-    its own nulls. The catalog is read once per metric, so pass a stored copy.
+    its own nulls. The catalog is read for the correlation, and once more unless its ``cube`` is given.
     """
     min_votes, min_titles = settings.min_votes, settings.min_genre_titles
-    by_genre = genre_compare(catalog, min_votes, min_titles)
-    by_decade = decade_compare(catalog, min_votes)
-    by_runtime = band_compare(catalog, CATALOG_RUNTIME_BANDS, min_votes)
-    by_votes = band_compare(catalog, CATALOG_VOTE_BANDS, min_votes)
-    overall = _overall(catalog, min_votes)
+    cube = cube or TallyCube.of(catalog, min_votes)
+    by_genre = genre_compare(cube, min_votes, min_titles)
+    by_decade = decade_compare(cube, min_votes)
+    by_runtime = band_compare(cube, CATALOG_RUNTIME_BANDS, min_votes)
+    by_votes = band_compare(cube, CATALOG_VOTE_BANDS, min_votes)
+    overall = compared_by(cube, "overall", min_votes)
     metrics = [
         _metric("overall_mean_rating_diff", overall, settings.rating_tolerance),
         _metric("genre_mean_abs_diff", by_genre, settings.rating_tolerance),
@@ -178,7 +172,7 @@ def robustness_summary(
         ),
         _metric(
             "genre_top10_rank_shift_max",
-            genre_rank_shift(catalog, min_votes, min_titles),
+            genre_rank_shift(cube, min_votes, min_titles),
             settings.rank_shift_tolerance,
             values=("0", "0", "max(rank_shift)"),
         ),
@@ -218,17 +212,14 @@ def threshold_sweep(
     )
     # These rows keep every threshold in the result when the catalog is empty.
     placeholders = catalog.sparkSession.range(1, numPartitions=1).select(each_minimum)
-    supported_genre = f"facet = 'genre' AND rated_count_hc >= {settings.min_genre_titles}"
-    swept = (
-        stack([compared, placeholders])
-        .groupBy("min_votes")
-        .agg(
-            F.expr("sum(IF(facet = 'overall', title_count_hc, 0)) AS hc_rows"),
-            F.expr("avg(abs_diff) FILTER (WHERE facet = 'overall') AS overall_abs_diff"),
-            F.expr(f"avg(abs_diff) FILTER (WHERE {supported_genre}) AS genre_abs_diff"),
-            F.expr("avg(abs_diff) FILTER (WHERE facet = 'decade') AS decade_abs_diff"),
-        )
+    counted = {facet: f"facet = '{facet}'" for facet in ("overall", "genre", "decade")}
+    counted["genre"] += f" AND rated_count_hc >= {settings.min_genre_titles}"
+    differences = (
+        F.expr(mean_of(f"IF({condition}, abs_diff, NULL)")).alias(f"{facet}_abs_diff")
+        for facet, condition in counted.items()
     )
+    hc_rows = F.expr("sum(IF(facet = 'overall', title_count_hc, 0)) AS hc_rows")
+    swept = stack([compared, placeholders]).groupBy("min_votes").agg(hc_rows, *differences)
     largest = F.greatest("overall_abs_diff", "genre_abs_diff", "decade_abs_diff")
     changed = F.coalesce(largest > settings.rating_tolerance, F.lit(False))
     return swept.withColumn("changed_flag", changed)

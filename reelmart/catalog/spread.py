@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.catalog.summaries import explode_genres
+from reelmart.catalog.facets import explode_genres
 
 _MEASURES = ["average_rating", "num_votes", "runtime_minutes"]
 

@@ -6,51 +6,22 @@ Only rated rows count, and each counts as often as it occurs. Means are unweight
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.catalog.facets import Catalog, tallies_by
 from reelmart.functions.bands import CATALOG_RUNTIME_BANDS, CATALOG_VOTE_BANDS, Bands
-from reelmart.functions.numbers import decade_of
-from reelmart.functions.text import genre_tags
 from reelmart.operators.ranking import first_per_key, top_k, with_position
-from reelmart.operators.tallies import add_up, every_band, tally, with_means
+from reelmart.operators.tallies import every_band, with_means
 
 MEASURES = ("title_count", "mean_rating", "mean_votes")
 
 
-def rated_with(catalog: DataFrame, column: str) -> DataFrame:
-    """Keep the rows that have both a rating and a value in ``column``."""
-    return catalog.where(f"average_rating IS NOT NULL AND {column} IS NOT NULL")
-
-
-def rated_by_decade(catalog: DataFrame) -> DataFrame:
-    """Keep the rows with a rating and a start year, and add their ``decade``."""
-    return rated_with(catalog, "start_year").withColumn("decade", decade_of("start_year"))
-
-
-def rated_by_band(titles: DataFrame, bands: Bands) -> DataFrame:
-    """Keep rows with a rating and the banded measure, and add their band's ``sort_position``."""
-    return rated_with(titles, bands.measure).withColumn("sort_position", bands.position())
-
-
-def explode_genres(rows: DataFrame) -> DataFrame:
-    """Give one row per tag of ``genres``, as ``genre``. Repeats and ``Unknown`` stay."""
-    return rows.withColumn("genre", F.explode(genre_tags("genres"))).drop("genres")
-
-
-def tag_tallies(catalog: DataFrame, *keys: str) -> DataFrame:
-    """Return tallies of the rated rows by ``genre`` and ``keys``, still to be added up.
-
-    Titles share few distinct ``genres`` texts, so they are tallied by text before it is split.
-    """
-    return explode_genres(tally(rated_with(catalog, "genres"), "genres", *keys))
-
-
 def min_support(summary: DataFrame, min_titles: int) -> DataFrame:
     """Keep the groups that are large enough to draw conclusions from."""
     return summary.where(F.col("title_count") >= min_titles)
 
 
-def genre_summary(catalog: DataFrame) -> DataFrame:
+def genre_summary(catalog: Catalog) -> DataFrame:
     """Summarise each genre, best rated first. A tag that is repeated in a row counts twice."""
-    summary = with_means(add_up(tag_tallies(catalog), "genre")).select("genre", *MEASURES)
+    summary = with_means(tallies_by(catalog, "genre")).select("genre", *MEASURES)
     return with_position(summary, [F.desc("mean_rating"), F.desc("title_count"), "genre"])
 
 
@@ -59,31 +30,30 @@ def top_rated_genres(genres: DataFrame, count: int = 10) -> DataFrame:
     return top_k(genres.select("genre", *MEASURES), [F.desc("mean_rating"), "genre"], count)
 
 
-def decade_summary(catalog: DataFrame) -> DataFrame:
+def decade_summary(catalog: Catalog) -> DataFrame:
     """Summarise each decade, earliest first."""
-    summary = with_means(tally(rated_by_decade(catalog), "decade")).select("decade", *MEASURES)
+    summary = with_means(tallies_by(catalog, "decade")).select("decade", *MEASURES)
     return with_position(summary, ["decade"])
 
 
-def band_summary(catalog: DataFrame, bands: Bands) -> DataFrame:
+def band_summary(catalog: Catalog, bands: Bands) -> DataFrame:
     """Summarise every band, including empty ones; there are no rows if no title qualifies."""
-    summary = with_means(tally(rated_by_band(catalog, bands), "sort_position"))
-    return every_band(summary, bands, MEASURES)
+    return every_band(with_means(tallies_by(catalog, bands)), bands, MEASURES)
 
 
-def runtime_bin_summary(catalog: DataFrame) -> DataFrame:
+def runtime_bin_summary(catalog: Catalog) -> DataFrame:
     """Summarise ratings and votes by runtime band."""
     return band_summary(catalog, CATALOG_RUNTIME_BANDS)
 
 
-def votes_bin_summary(catalog: DataFrame) -> DataFrame:
+def votes_bin_summary(catalog: Catalog) -> DataFrame:
     """Relate audience size to rating, by vote band."""
     return band_summary(catalog, CATALOG_VOTE_BANDS).drop("mean_votes")
 
 
-def decade_genre_summary(catalog: DataFrame) -> DataFrame:
+def decade_genre_summary(catalog: Catalog) -> DataFrame:
     """Summarise each decade and genre that occur together."""
-    cells = add_up(tag_tallies(rated_by_decade(catalog), "decade"), "decade", "genre")
+    cells = tallies_by(catalog, "decade_genre")
     return with_means(cells).select("decade", "genre", "title_count", "mean_rating")
 
 

@@ -16,6 +16,8 @@ from reelmart.catalog.search import lookup_title
 from reelmart.errors import ReelmartError
 from reelmart.plans import catalog_jobs, cohort_job, list_jobs, maintenance
 from reelmart.plans.load import STAGES, TITLES, load
+from reelmart.plans.manifest import trace_run
+from reelmart.plans.marts import reconcile_marts
 from reelmart.plans.reports import export
 from reelmart.plans.restore import CRAWLS, DUMPS, restore_inputs
 from reelmart.plans.run import run
@@ -23,6 +25,8 @@ from reelmart.plans.workspace import Workspace
 from reelmart.session import build_session
 from reelmart.sources.warehouse import SAVE_MODES
 
+_ROWS_SHOWN = 200
+
 
 def _restore(workspace: Workspace, data_dir: str) -> None:
     restore_inputs(workspace, data_dir, *DUMPS, *CRAWLS)
@@ -43,6 +47,10 @@ def _lookup(workspace: Workspace, title_id: str) -> DataFrame:
     return lookup_title(workspace.warehouse().table(TITLES.name), title_id)
 
 
+def _reconcile(workspace: Workspace) -> DataFrame:
+    return reconcile_marts(workspace.warehouse()).orderBy("table_name", "sort_position")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """Describe the commands. Each option's destination is a parameter of the command's job."""
     parser = argparse.ArgumentParser(prog="reelmart", description="Build the ratings warehouse.")
@@ -74,6 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--join-type", choices=JOIN_TYPES, default="left")
     option("--max-missing-fields", type=int, default=0, help="drop rows that lack more; 0 is off")
     option("--row-limit", type=int, default=0, help="keep only the first rows; 0 is off")
+    option("--preview-rows", type=int, default=catalog_jobs.MIN_PREVIEW_ROWS, help="at least 5")
 
     option = command("analyze_catalog", _analyze_catalog, "summarise and test the catalog")
     for field in dataclasses.fields(AnalysisSettings):
@@ -106,6 +115,10 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("lookup", _lookup, "show one title of the published title table")
     option("title_id")
 
+    command("manifest", trace_run, "list and verify the files that the step summaries name")
+    command("reconcile", _reconcile, "check the published catalog marts against the titles")
+
+    readings = {"help": "Parquet rows of rating readings"}
     lines = {"help": "Parquet rows of later dump lines"}
     option = command("append", maintenance.append, "append later dumps that hold only new titles")
     option("lines_path", **lines)
@@ -114,7 +127,13 @@ def build_parser() -> argparse.ArgumentParser:
     option("lines_path", **lines)
 
     option = command("upsert_ratings", maintenance.upsert_ratings, "merge in later readings")
-    option("readings_path", help="Parquet rows of rating readings")
+    option("readings_path", **readings)
+
+    option = command("refresh", maintenance.refresh, "publish later dump lines and readings")
+    option("lines_path", **lines)
+    option("readings_path", **readings)
+
+    command("superseded", maintenance.superseded, "list old table versions that may be removed")
 
     option = command("refresh_decades", maintenance.refresh_decades, "version the decade mart")
     option("lines_path", **lines)
@@ -139,7 +158,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(f"reelmart: {failure}", file=sys.stderr)
         return 1
     if isinstance(outcome, DataFrame):
-        outcome.show(truncate=False)
+        outcome.show(_ROWS_SHOWN, truncate=False)
     elif isinstance(outcome, dict):
         print(json.dumps(outcome, indent=2))
     elif isinstance(outcome, list):

@@ -3,7 +3,8 @@
 A crawl uses its pages in order, up to and including the first that has no items, has no cursor or
 says that it is the last. It keeps the first sighting of each title, until it has ``row_limit``.
 
-The functions take distinct parsed pages and read them more than once, so pass a stored copy.
+The functions take distinct parsed pages and their :func:`crawl_ends`, and read them more than once,
+so pass stored copies.
 """
 
 from pyspark.sql import DataFrame
@@ -27,8 +28,8 @@ def stored_pages(pages: DataFrame, detail: Detail = "fields") -> DataFrame:
     return checkpoint(distinct_pages(parse_pages(pages, detail).selectExpr(*PARSED_PAGE)))
 
 
-def _crawl_ends(parsed: DataFrame, runs: DataFrame) -> DataFrame:
-    """Give each crawl's settings and the ``last_page`` that it could use, its row limit aside."""
+def crawl_ends(parsed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Give each crawl's settings and ``first_page``, and the ``last_page`` that it could use."""
     page_stop = """CASE
         WHEN size(items.edge_no) = 0 THEN 'no_rows'
         WHEN end_cursor IS NULL THEN 'no_cursor'
@@ -39,6 +40,7 @@ def _crawl_ends(parsed: DataFrame, runs: DataFrame) -> DataFrame:
         .groupBy("crawl_id")
         .agg(
             F.expr("count(*) AS pages_saved"),
+            F.expr("min(page_no) AS first_page"),
             F.expr(f"coalesce(min(page_no) {stopping}, max(page_no)) AS last_page"),
             F.expr(f"coalesce(min_by(page_stop, page_no) {stopping}, 'unfinished') AS stop_reason"),
             F.expr("max_by(end_cursor, page_no) AS newest_cursor"),
@@ -47,22 +49,22 @@ def _crawl_ends(parsed: DataFrame, runs: DataFrame) -> DataFrame:
     return with_settings(ends, runs)
 
 
-def collect_lists(parsed: DataFrame, runs: DataFrame) -> DataFrame:
+def collect_lists(parsed: DataFrame, ends: DataFrame) -> DataFrame:
     """Build each crawl's ranked list, with the ``page_no`` on which each title was first seen."""
-    ends = _crawl_ends(parsed, runs).select("crawl_id", "last_page", "row_limit")
+    bounds = ends.select("crawl_id", "last_page", "row_limit")
 
     def first_sightings(items: DataFrame) -> DataFrame:
         used = items.where("page_no <= last_page")
         return first_per_key(used, ["crawl_id", "tconst"], _ITEM_ORDER)
 
-    crawls = split_hot_keys(page_items(parsed), ["crawl_id"]).lookup(ends, "inner")
+    crawls = split_hot_keys(page_items(parsed), ["crawl_id"]).lookup(bounds, "inner")
     ordered = OrderedGroups.of(crawls.transform(first_sightings), _ITEM_ORDER)
     kept = ordered.row_number("list_rank").rows().where("list_rank <= row_limit")
     return kept.withColumn("title_url", title_url("tconst")).selectExpr(*RANKED_LIST, "page_no")
 
 
-def crawl_audit(parsed: DataFrame, runs: DataFrame, lists: DataFrame) -> DataFrame:
-    """Report how many pages each crawl used, how many titles it kept, and why it stopped.
+def crawl_outcomes(ends: DataFrame, lists: DataFrame) -> DataFrame:
+    """Report how many titles each crawl kept, why it stopped, and the ``last_page`` that it used.
 
     ``lists`` is the result of :func:`collect_lists`. ``stop_reason`` is ``no_rows``, ``limit``,
     ``no_cursor``, ``last_page``, or ``unfinished`` if the saved pages run out first.
@@ -70,9 +72,8 @@ def crawl_audit(parsed: DataFrame, runs: DataFrame, lists: DataFrame) -> DataFra
     written = lists.groupBy("crawl_id").agg(
         F.expr("count(*) AS rows_written"), F.expr("max(page_no) AS last_listed_page")
     )
-    outcomes = (
-        _crawl_ends(parsed, runs)
-        .join(written, "crawl_id", "left")
+    return (
+        ends.join(written, "crawl_id", "left")
         .fillna(0, "rows_written")
         .selectExpr(
             "crawl_id",
@@ -83,6 +84,11 @@ def crawl_audit(parsed: DataFrame, runs: DataFrame, lists: DataFrame) -> DataFra
             "IF(rows_written >= row_limit, last_listed_page, last_page) AS last_page",
         )
     )
+
+
+def crawl_audit(parsed: DataFrame, ends: DataFrame, lists: DataFrame) -> DataFrame:
+    """Give :func:`crawl_outcomes` with the number of pages used in place of the last."""
+    outcomes = crawl_outcomes(ends, lists)
     walked = lookup_join(parsed.select("crawl_id", "page_no"), outcomes, ["crawl_id"], "inner")
     return (
         walked.groupBy("crawl_id", "limit_requested", "pages_saved", "rows_written", "stop_reason")
@@ -98,18 +104,30 @@ def crawl_audit(parsed: DataFrame, runs: DataFrame, lists: DataFrame) -> DataFra
     )
 
 
-def fetch_summary(audit: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add to :func:`crawl_audit` what each crawl requested."""
-    return with_requests(with_settings(audit, runs)).selectExpr(
-        *audit.columns, "page_size", "uses_start_url", "endpoint", "operation_name", "query_hash"
+def fetch_summary(audit: DataFrame, ends: DataFrame) -> DataFrame:
+    """Put what each crawl requested before its :func:`crawl_audit`."""
+    requested = with_requests(ends).select(
+        "crawl_id", "endpoint", "operation_name", "query_hash", "uses_start_url", "page_size"
     )
+    return requested.join(audit, "crawl_id")
+
+
+def sample_pages(pages: DataFrame, ends: DataFrame) -> DataFrame:
+    """Keep each crawl's first saved page, without sorting or shuffling all payloads.
+
+    Crawls start at very few different page numbers, so the first join discards nearly every page
+    where it is scanned.
+    """
+    firsts = ends.selectExpr("crawl_id", "first_page AS page_no")
+    numbers = checkpoint(firsts.select("page_no").distinct())
+    return distinct_pages(pages.join(numbers, "page_no", "semi").join(firsts, firsts.columns, "semi"))
 
 
 def resume_points(parsed: DataFrame, runs: DataFrame) -> DataFrame:
     """Work out the next request of every crawl whose pages ran out before anything stopped it."""
     ids = parsed.selectExpr("crawl_id", "explode(items.tconst) AS tconst")
     collected = ids.groupBy("crawl_id").agg(F.expr("count(DISTINCT tconst) AS rows_written"))
-    unfinished = _crawl_ends(parsed, runs).where("stop_reason = 'unfinished'")
+    unfinished = crawl_ends(parsed, runs).where("stop_reason = 'unfinished'")
     return (
         unfinished.join(collected, "crawl_id")
         .where("rows_written < row_limit")

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import decade_of
 from reelmart.functions.text import known_genre_tags
-from reelmart.operators.skew import lookup_join
+from reelmart.lists.cleaning import list_members
+from reelmart.operators.cleaning import filter_valid_ids
+from reelmart.operators.skew import lookup_join, split_hot_keys
 from reelmart.schemas import COHORT
 
 # The catalog is the authority on what a title is. The list saw its rating more recently.
@@ -41,6 +43,16 @@ def enrich_cohorts(lists: DataFrame, titles: DataFrame) -> DataFrame:
     return prepare_cohorts(matched.withColumns({name: F.expr(sql) for name, sql in merged.items()}))
 
 
+def enriched_genres(staged: DataFrame, basics: DataFrame) -> DataFrame:
+    """Return only ``crawl_id, tconst, genres`` of the enriched cohorts, from the staged lists.
+
+    That needs no ratings, and hot ids are counted before the lists' repeats are removed.
+    """
+    members = split_hot_keys(filter_valid_ids(staged), ["tconst"]).transform(list_members)
+    matched = members.lookup(basics.selectExpr("tconst", "genres AS catalog_genres")).rows()
+    return matched.selectExpr("crawl_id", "tconst", "coalesce(catalog_genres, genres) AS genres")
+
+
 def reconcile_with_catalog(lists: DataFrame, titles: DataFrame) -> DataFrame:
     """Count per list where it disagrees with the catalog, which is what enrichment would overwrite.
 

@@ -12,7 +12,7 @@ from reelmart.catalog.summaries import MEASURES
 from reelmart.functions.numbers import safe_ratio
 from reelmart.functions.text import known_genre_tags
 from reelmart.operators.ranking import first_per_key, with_position
-from reelmart.operators.tallies import tally_aggregates, with_means
+from reelmart.operators.tallies import add_up, tally_aggregates, with_means
 from reelmart.schemas import quoted
 from reelmart.sources.scratch import checkpoint
 
@@ -25,28 +25,36 @@ def split_genres(titles: DataFrame) -> DataFrame:
     return titles.withColumn("genre", F.explode(F.array_distinct(known_genre_tags("genres"))))
 
 
-def _genre_cells(cohorts: DataFrame, *keys: str) -> DataFrame:
-    """Summarise by cohort, genre and ``keys``. A repeated tag counts once but weighs twice."""
+def genre_tallies(cohorts: DataFrame, *keys: str) -> DataFrame:
+    """Tally by cohort, genre and ``keys``. A repeated tag counts once but weighs twice in means."""
     tagged = cohorts.withColumn("tags", known_genre_tags("genres"))
     occurrences = tagged.selectExpr("*", "posexplode_outer(tags) AS (place, genre)")
     distinct_titles = F.expr("count_if(array_position(tags, genre) = place + 1) AS distinct_titles")
-    cells = (
+    return (
         occurrences.where("genre IS NOT NULL")
         .groupBy("crawl_id", *keys, "genre")
         .agg(distinct_titles, *tally_aggregates())
+        .drop("title_count")
+        .withColumnRenamed("distinct_titles", "title_count")
     )
-    counted = with_means(cells).withColumn("title_count", F.col("distinct_titles"))
-    return counted.select("crawl_id", *keys, "genre", *MEASURES)
 
 
-def genre_structure(cohorts: DataFrame) -> DataFrame:
-    """Summarise each cohort's genres, largest first."""
-    return with_position(_genre_cells(cohorts), [F.desc("title_count"), "genre"], ["crawl_id"])
+def genre_structure(tallies: DataFrame) -> DataFrame:
+    """Summarise each cohort's genres from its :func:`genre_tallies`, largest first."""
+    summary = with_means(add_up(tallies.repartition("crawl_id"), "crawl_id", "genre"))
+    order = [F.desc("title_count"), "genre"]
+    return with_position(summary.select("crawl_id", "genre", *MEASURES), order, ["crawl_id"])
+
 
+def decade_genre_cells(tallies: DataFrame) -> DataFrame:
+    """Give the title count and mean rating of :func:`genre_tallies` by decade.
 
-def decade_genre_cells(cohorts: DataFrame) -> DataFrame:
-    """Give the title count and mean rating of each cohort, decade and genre that occur together."""
-    return _genre_cells(cohorts.where("decade IS NOT NULL"), "decade").drop("mean_votes")
+    A cohort's few cells are brought together, so that nothing below needs another shuffle.
+    """
+    cells = with_means(tallies.where("decade IS NOT NULL"))
+    return cells.select("crawl_id", "decade", "genre", "title_count", "mean_rating").repartition(
+        "crawl_id"
+    )
 
 
 def decade_genre_hotspots(cells: DataFrame) -> DataFrame:

@@ -1,36 +1,45 @@
 """Summaries of each cohort by votes, decade and runtime."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.catalog.summaries import MEASURES, rated_by_band, rated_with
+from reelmart.catalog.summaries import MEASURES
 from reelmart.functions.bands import COHORT_RUNTIME_BANDS, COHORT_VOTE_BANDS, Bands
 from reelmart.operators.quantiles import exact_quantiles
-from reelmart.operators.skew import split_hot_keys
-from reelmart.operators.tallies import every_band, tally, tally_aggregates, with_means
+from reelmart.operators.skew import KeySplit
+from reelmart.operators.tallies import add_up, every_band, tally, tally_aggregates, with_means
 
 
-def votes_bins(cohorts: DataFrame, bands: Bands = COHORT_VOTE_BANDS) -> DataFrame:
-    """Summarise each cohort's rated titles by vote band, with the exact median rating.
+def votes_bins(lists: KeySplit, bands: Bands = COHORT_VOTE_BANDS) -> DataFrame:
+    """Summarise the rated titles of cohorts, split by crawl, by vote band, with the exact median.
 
     Every cohort gets all bands, even if none of its titles has both values.
     """
-    banded = cohorts.withColumn(
-        "sort_position", F.when(F.isnotnull("average_rating"), bands.position())
-    )
-    groups = split_hot_keys(banded, ["crawl_id", "sort_position"])
+    position = F.when(F.isnotnull("average_rating"), bands.position())
+    banded = lists.transform(lambda cohorts: cohorts.withColumn("sort_position", position))
+    groups = replace(banded, keys=["crawl_id", "sort_position"])
     summary = exact_quantiles(groups, {"median_rating": "average_rating"}, 0.5, tally_aggregates())
     measures = ("title_count", "mean_rating", "median_rating", "mean_votes")
     return every_band(with_means(summary), bands, measures, ["crawl_id"])
 
 
-def runtime_bins(cohorts: DataFrame, bands: Bands = COHORT_RUNTIME_BANDS) -> DataFrame:
+def period_tallies(cohorts: DataFrame, bands: Bands = COHORT_RUNTIME_BANDS) -> DataFrame:
+    """Tally each cohort's rated titles by decade and runtime band, for the two summaries below."""
+    rated = cohorts.where("average_rating IS NOT NULL")
+    timed = F.isnotnull(bands.measure).alias("timed")
+    return tally(rated, "crawl_id", "decade", timed, bands.position().alias("sort_position"))
+
+
+def runtime_bins(tallies: DataFrame, bands: Bands = COHORT_RUNTIME_BANDS) -> DataFrame:
     """Summarise by runtime band each cohort that has a title with both a runtime and a rating."""
-    summary = with_means(tally(rated_by_band(cohorts, bands), "crawl_id", "sort_position"))
+    timed = tallies.where("timed").repartition("crawl_id")
+    summary = with_means(add_up(timed, "crawl_id", "sort_position"))
     return every_band(summary, bands, MEASURES, ["crawl_id"])
 
 
-def decade_rating(cohorts: DataFrame) -> DataFrame:
+def decade_rating(tallies: DataFrame) -> DataFrame:
     """Summarise each cohort's rated titles by decade."""
-    summary = with_means(tally(rated_with(cohorts, "decade"), "crawl_id", "decade"))
+    summary = with_means(add_up(tallies.where("decade IS NOT NULL"), "crawl_id", "decade"))
     return summary.select("crawl_id", "decade", *MEASURES)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import known_genre_tags
 from reelmart.operators.quantiles import exact_quantiles
 from reelmart.operators.ranking import with_position
-from reelmart.operators.skew import split_hot_keys
+from reelmart.operators.skew import KeySplit, split_hot_keys
 from reelmart.operators.tallies import tally_aggregates, with_means
 
 WINNER_QUANTILE = 0.75
@@ -48,20 +48,21 @@ def approx_winner_thresholds(
 def flag_core_winners(cohorts: DataFrame, quantile: float = WINNER_QUANTILE) -> DataFrame:
     """Add both thresholds and ``core_winner``, which is false if anything compared is null."""
     lists = split_hot_keys(cohorts, ["crawl_id"])
-    measured = lists.lookup(exact_quantiles(lists, THRESHOLDS, quantile)).rows()
+    return flag_by_thresholds(lists, exact_quantiles(lists, THRESHOLDS, quantile))
+
+
+def flag_by_thresholds(lists: KeySplit, thresholds: DataFrame) -> DataFrame:
+    """Do what :func:`flag_core_winners` does, with each cohort's thresholds already known."""
+    measured = lists.lookup(thresholds.select("crawl_id", *THRESHOLDS)).rows()
     return measured.withColumn("core_winner", F.coalesce(reaches_thresholds(), F.lit(False)))
 
 
-def core_profile(cohorts: DataFrame) -> DataFrame:
-    """Compare each cohort's core winners with its other titles, winners first."""
-    groups = (
-        flag_core_winners(cohorts)
-        .groupBy("crawl_id", "core_winner")
-        .agg(
-            *tally_aggregates(),
-            F.expr("avg(runtime_minutes) AS mean_runtime"),
-            F.expr("avg(start_year) AS mean_year"),
-        )
+def core_profile(flagged: DataFrame) -> DataFrame:
+    """Compare each flagged cohort's core winners with its other titles, winners first."""
+    groups = flagged.groupBy("crawl_id", "core_winner").agg(
+        *tally_aggregates(),
+        F.expr("avg(runtime_minutes) AS mean_runtime"),
+        F.expr("avg(start_year) AS mean_year"),
     )
     profile = with_means(groups).selectExpr(
         "crawl_id",
@@ -88,7 +89,7 @@ def core_profile_long(profile: DataFrame) -> DataFrame:
     return long.where(f"timed OR metric != '{_CHART_METRICS['mean_runtime']}'").drop("timed")
 
 
-def cohort_audit(cohorts: DataFrame, enriched: bool = False) -> DataFrame:
+def cohort_facts(lists: KeySplit, enriched: bool = False) -> DataFrame:
     """Give each cohort's size and thresholds, and the analyses ``skipped`` for lack of data."""
     needs = {
         "decade_rating": "any(decade IS NOT NULL AND average_rating IS NOT NULL)",
@@ -99,8 +100,13 @@ def cohort_audit(cohorts: DataFrame, enriched: bool = False) -> DataFrame:
     }
     skipped = ", ".join(f"IF({met}, NULL, '{analysis}')" for analysis, met in needs.items())
     facts = [F.expr("count(*) AS cohort_rows"), F.expr(f"concat_ws(',', {skipped}) AS skipped")]
-    lists = split_hot_keys(cohorts.withColumn("tags", known_genre_tags("genres")), ["crawl_id"])
-    return exact_quantiles(lists, THRESHOLDS, WINNER_QUANTILE, facts).selectExpr(
+    tagged = lists.transform(lambda cohorts: cohorts.withColumn("tags", known_genre_tags("genres")))
+    return exact_quantiles(tagged, THRESHOLDS, WINNER_QUANTILE, facts)
+
+
+def cohort_audit(facts: DataFrame) -> DataFrame:
+    """Give :func:`cohort_facts` as they are reported, with rounded thresholds."""
+    return facts.selectExpr(
         "crawl_id",
         "cohort_rows",
         "bround(rating_threshold, 4) AS core_rating_threshold_p75",

@@ -3,9 +3,9 @@
 Totals add up, so a table can be reduced to a few tallies before its genres are split, and stored
 tallies can absorb a change without a rebuild.
 
-Ratings are summed as whole ticks of 0.0001 plus a remainder, which is zero for any rating with up
-to four decimals. Whole numbers add without rounding, so a mean does not depend on row order, and
-means that are equal as decimals tie exactly when they are ranked.
+Ratings are summed as whole ticks of 0.0001 plus a decimal remainder, which only a rating with more
+than four decimals has. Both add without rounding, and means are divided as decimals. So a mean does
+not depend on row order, and means that are equal as decimals tie exactly when they are ranked.
 """
 
 from collections.abc import Sequence
@@ -17,11 +17,12 @@ from reelmart.functions.bands import Bands
 
 _TICKS_PER_POINT = "1e4"
 _TICKS = f"rint(average_rating * {_TICKS_PER_POINT})"
+_REST = f"average_rating::decimal(37, 20) - ({_TICKS}::decimal(21, 0) * 0.0001)::decimal(21, 4)"
 _TERMS = {
     "title_count": "1",
     "rated_count": "int(average_rating IS NOT NULL)",
     "rating_ticks": _TICKS,
-    "rating_rest": f"average_rating - {_TICKS} / {_TICKS_PER_POINT}",
+    "rating_rest": f"IF(average_rating = {_TICKS} / {_TICKS_PER_POINT}, NULL, {_REST})",
     "voted_count": "int(num_votes IS NOT NULL)",
     "votes_sum": "double(num_votes)",
 }
@@ -39,7 +40,9 @@ STORED_TALLY = {
 
 def tally_aggregates() -> list[Column]:
     """Return the totals as aggregates over ``average_rating`` and ``num_votes``."""
-    return [F.expr(f"sum({term}) AS {name}") for name, term in _TERMS.items()]
+    # Wide decimals are slow, and the filter spares nearly all rows from touching one.
+    filters = {"rating_rest": f"FILTER (WHERE average_rating != {_TICKS} / {_TICKS_PER_POINT})"}
+    return [F.expr(f"sum({term}) {filters.get(name, '')} AS {name}") for name, term in _TERMS.items()]
 
 
 def tally(titles: DataFrame, *keys: Column | str) -> DataFrame:
@@ -51,7 +54,7 @@ def signed_tally(changes: DataFrame, *keys: Column | str) -> DataFrame:
     """Reduce rows to storable tallies. A ``sign`` of 1 adds a row, and -1 withdraws it."""
     return changes.groupBy(*keys).agg(
         *(
-            F.expr(f"sum(CAST(sign * ({term}) AS {STORED_TALLY[name]})) AS {name}")
+            F.expr(f"sum(CAST(IF(sign > 0, {term}, -{term}) AS {STORED_TALLY[name]})) AS {name}")
             for name, term in _TERMS.items()
         )
     )
@@ -62,11 +65,22 @@ def add_up(tallies: DataFrame, *keys: Column | str) -> DataFrame:
     return tallies.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in _TERMS))
 
 
+def _exact_mean(suffix: str) -> str:
+    """Return the mean rating to 20 decimals; null if the ratings add up to 10^17 or more."""
+    whole = f"try_cast(rating_ticks{suffix} AS decimal(21, 0)) * 0.0001"
+    total = f"({whole})::decimal(21, 4) + zeroifnull(rating_rest{suffix}::decimal(36, 20))"
+    return f"try_divide({total}, rated_count{suffix})"
+
+
+def mean_of(column: str) -> str:
+    """Return an aggregate for the mean of a few doubles, which is exact if they are short decimals."""
+    return f"double(round(avg(({column})::decimal(36, 18)), 15))"
+
+
 def with_means(tallies: DataFrame, suffix: str = "") -> DataFrame:
     """Add ``mean_rating`` and ``mean_votes``: unweighted, and null without values."""
-    rated = f"rated_count{suffix}"
-    rating = f"""try_divide(double(rating_ticks{suffix}), {_TICKS_PER_POINT} * {rated})
-        + try_divide(double(rating_rest{suffix}), {rated})"""
+    rough = f"try_divide(double(rating_ticks{suffix}), {_TICKS_PER_POINT} * rated_count{suffix})"
+    rating = f"coalesce(double({_exact_mean(suffix)}), {rough})"
     votes = f"try_divide(double(votes_sum{suffix}), voted_count{suffix})"
     return tallies.withColumns(
         {f"mean_rating{suffix}": F.expr(rating), f"mean_votes{suffix}": F.expr(votes)}
@@ -86,7 +100,8 @@ def compare_subset(grouped_tallies: GroupedData, *extra: Column) -> DataFrame:
         for name in _TERMS
     ]
     compared = with_means(with_means(grouped_tallies.agg(*totals, *extra), "_full"), "_hc")
-    return compared.withColumn("abs_diff", F.expr("abs(mean_rating_full - mean_rating_hc)"))
+    exact = f"double({_exact_mean('_full')} - {_exact_mean('_hc')})"
+    return compared.selectExpr("*", f"abs(nvl({exact}, mean_rating_full - mean_rating_hc)) AS abs_diff")
 
 
 def every_band(

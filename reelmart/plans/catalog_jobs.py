@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from reelmart.catalog import robustness, summaries
+from reelmart.catalog.facets import TallyCube
 from reelmart.catalog.merge import MergeOptions, build_catalog, clean_basics, clean_ratings
 from reelmart.catalog.robustness import AnalysisSettings
 from reelmart.operators.profiling import profile_table
@@ -19,8 +20,14 @@ from reelmart.schemas import BASICS, DUMP_MISSING, DUMP_ORDER, RATINGS
 from reelmart.sources.dumps import read_dump
 from reelmart.sources.scratch import checkpoint, checkpoint_scope
 
+MIN_PREVIEW_ROWS = 5
+
 _SAMPLE_ROWS = 3
-_PREVIEW_ROWS = 5
+_MERGE_OUTPUTS = {
+    "catalog": layout.MERGED_CATALOG.folder,
+    "preview": layout.CATALOG_PREVIEW.folder,
+    "profile": layout.DUMP_PROFILES,
+}
 
 
 def clean_merge(
@@ -29,21 +36,27 @@ def clean_merge(
     force: bool = False,
     basics_path: str | None = None,
     ratings_path: str | None = None,
+    preview_rows: int = MIN_PREVIEW_ROWS,
 ) -> bool:
     """Write the merged catalog, a profile of each dump, a preview and a run summary.
 
-    The dumps are read from the workspace unless their paths are given. Returns False if the outputs
-    exist and were left alone.
+    The dumps are read from the workspace unless their paths are given. A preview size below
+    five counts as five. Returns False if the outputs exist and were left alone.
     """
     basics_path = basics_path or workspace.path(layout.BASICS_DUMP)
     ratings_path = ratings_path or workspace.path(layout.RATINGS_DUMP)
     outputs = [layout.MERGED_CATALOG.folder, layout.CATALOG_PREVIEW.folder]
-    work = partial(_merge_dumps, workspace, basics_path, ratings_path, options)
+    preview_rows = max(preview_rows, MIN_PREVIEW_ROWS)
+    work = partial(_merge_dumps, workspace, basics_path, ratings_path, options, preview_rows)
     return workspace.run_unless_done("clean_merge", outputs, force, work)
 
 
 def _merge_dumps(
-    workspace: Workspace, basics_path: str, ratings_path: str, options: MergeOptions
+    workspace: Workspace,
+    basics_path: str,
+    ratings_path: str,
+    options: MergeOptions,
+    preview_rows: int,
 ) -> None:
     started = time.monotonic()
     # Gzip cannot be split, so each dump is unpacked once into a copy that can.
@@ -56,7 +69,7 @@ def _merge_dumps(
     basics, ratings = clean_basics(raw_basics), clean_ratings(raw_ratings)
     merged_rows, basics_rows, ratings_rows, *profiles = workspace.side_by_side(
         [
-            lambda: _write_catalog(workspace, build_catalog(basics, ratings, options)),
+            lambda: _write_catalog(workspace, build_catalog(basics, ratings, options), preview_rows),
             basics.count,
             ratings.count,
             lambda: _describe_dump(raw_basics, "title_basics", BASICS),
@@ -66,9 +79,9 @@ def _merge_dumps(
     workspace.write_summary(layout.DUMP_PROFILES, dict(profiles))
     workspace.write_summary(
         layout.MERGE_SUMMARY,
-        {
-            "inputs": [basics_path, ratings_path],
-            "output": workspace.path(layout.MERGED_CATALOG.folder),
+        workspace.files_used({}, _MERGE_OUTPUTS)
+        | {
+            "read": {"title_basics": basics_path, "title_ratings": ratings_path},
             "settings": asdict(options),
             "rows_after_clean_basics": basics_rows,
             "rows_after_clean_ratings": ratings_rows,
@@ -78,12 +91,12 @@ def _merge_dumps(
     )
 
 
-def _write_catalog(workspace: Workspace, catalog: DataFrame) -> int:
+def _write_catalog(workspace: Workspace, catalog: DataFrame, preview_rows: int) -> int:
     """Write the catalog and its preview, and return the number of rows stored."""
-    workspace.write(layout.MERGED_CATALOG, catalog)
-    stored = workspace.read(layout.MERGED_CATALOG)
-    workspace.write(layout.CATALOG_PREVIEW, head_rows(stored, list(DUMP_ORDER), _PREVIEW_ROWS))
-    return stored.count()
+    row_count = workspace.store(layout.MERGED_CATALOG, catalog)
+    stored = workspace.scan(layout.MERGED_CATALOG)
+    workspace.write(layout.CATALOG_PREVIEW, head_rows(stored, list(DUMP_ORDER), preview_rows))
+    return row_count
 
 
 def _describe_dump(raw: DataFrame, name: str, columns: Iterable[str]) -> tuple[str, dict[str, Any]]:
@@ -99,22 +112,19 @@ def _describe_dump(raw: DataFrame, name: str, columns: Iterable[str]) -> tuple[s
 
 
 def analyze_catalog(workspace: Workspace, settings: AnalysisSettings = AnalysisSettings()) -> None:
-    """Replace the eight catalog summaries, from the stored merged catalog."""
-    merged = workspace.read(layout.MERGED_CATALOG)
+    """Replace the eight catalog summaries, from two passes over the stored merged catalog."""
     with checkpoint_scope(workspace.spark):
-        # The CSV is parsed once. Each summary then scans a few columns of this copy.
-        catalog = checkpoint(
-            merged.select("start_year", "runtime_minutes", "genres", "average_rating", "num_votes")
-        )
-        cells = summaries.decade_genre_summary(catalog)
+        catalog = workspace.scan(layout.MERGED_CATALOG)
+        cube = TallyCube.of(catalog, settings.min_votes)
+        cells = summaries.decade_genre_summary(cube)
         best_rated = summaries.decade_top_genre_by_rating(cells, settings.min_decade_genre_titles)
         outputs = [
-            (layout.ROBUSTNESS_SUMMARY, robustness.robustness_summary(catalog, settings)),
-            (layout.SUBSET_COMPARISON, robustness.subset_comparison(catalog, settings.min_votes)),
-            (layout.GENRE_SUMMARY, summaries.genre_summary(catalog)),
-            (layout.DECADE_SUMMARY, summaries.decade_summary(catalog)),
-            (layout.RUNTIME_BIN_SUMMARY, summaries.runtime_bin_summary(catalog)),
-            (layout.VOTES_BIN_SUMMARY, summaries.votes_bin_summary(catalog)),
+            (layout.ROBUSTNESS_SUMMARY, robustness.robustness_summary(catalog, settings, cube)),
+            (layout.SUBSET_COMPARISON, robustness.subset_comparison(cube, settings.min_votes)),
+            (layout.GENRE_SUMMARY, summaries.genre_summary(cube)),
+            (layout.DECADE_SUMMARY, summaries.decade_summary(cube)),
+            (layout.RUNTIME_BIN_SUMMARY, summaries.runtime_bin_summary(cube)),
+            (layout.VOTES_BIN_SUMMARY, summaries.votes_bin_summary(cube)),
             (layout.DECADE_TOP_GENRE_BY_COUNT, summaries.decade_top_genre_by_count(cells)),
             (layout.DECADE_TOP_GENRE_BY_RATING, best_rated),
         ]

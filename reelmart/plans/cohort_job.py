@@ -1,6 +1,6 @@
 """Stage 2, analysis: profile the winners of every cleaned list."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,11 +9,28 @@ from reelmart.catalog.merge import first_catalog_rows
 from reelmart.lists import genres, summaries, winners
 from reelmart.lists.cohorts import enrich_cohorts, prepare_cohorts
 from reelmart.lists.strategy import recommendations
+from reelmart.operators.skew import split_hot_keys
 from reelmart.plans import layout
 from reelmart.plans.workspace import Dataset, Workspace
-from reelmart.sources.frames import empty_frame
+from reelmart.sources.frames import empty_frame, observed
 from reelmart.sources.scratch import checkpoint, checkpoint_scope
 
+# The names under which the summary lists what the job writes.
+_OUTPUTS = {
+    "cohort_enrich": layout.COHORTS.folder,
+    "cohort_votes_bins": layout.VOTES_BINS.folder,
+    "cohort_decade_rating": layout.DECADE_RATING.folder,
+    "cohort_runtime_bins": layout.RUNTIME_BINS.folder,
+    "cohort_core_profile": layout.CORE_PROFILE.folder,
+    "cohort_core_profile_long": layout.CORE_PROFILE_LONG.folder,
+    "cohort_genre_structure": layout.GENRE_STRUCTURE.folder,
+    "cohort_decade_genre_hotspots": layout.DECADE_GENRE_HOTSPOTS.folder,
+    "cohort_top_genre_trends": layout.TOP_GENRE_TRENDS.folder,
+    "genre_penetration": layout.GENRE_PENETRATION.folder,
+    "recommendations": layout.RECOMMENDATIONS.folder,
+    "cohort_audits": layout.COHORT_AUDITS,
+}
+
 
 def analyze_cohorts(workspace: Workspace, enrich: bool = False) -> DataFrame:
     """Replace the cohorts, their marts and their recommendations, and return each cohort's audit.
@@ -21,58 +38,70 @@ def analyze_cohorts(workspace: Workspace, enrich: bool = False) -> DataFrame:
     With ``enrich``, the cleaned lists are first filled from the stored merged catalog, and genre
     penetration is measured too. Without it, that mart is emptied so that no stale one remains.
     """
-    sources = [layout.CLEANED_LISTS, layout.MERGED_CATALOG] if enrich else [layout.CLEANED_LISTS]
-    workspace.require(sources)
+    sources = {"cleaned_lists": layout.CLEANED_LISTS}
+    if enrich:
+        sources["catalog"] = layout.MERGED_CATALOG
+    workspace.require(sources.values())
     with checkpoint_scope(workspace.spark):
         if enrich:
-            lists, catalog = workspace.side_by_side(
-                partial(checkpoint, workspace.read(source)) for source in sources
-            )
+            lists, catalog = map(workspace.scan, sources.values())
             cohorts = checkpoint(enrich_cohorts(lists, first_catalog_rows(catalog)))
             penetration = genres.genre_penetration(cohorts, catalog)
         else:
-            cohorts = checkpoint(prepare_cohorts(workspace.read(layout.CLEANED_LISTS)))
+            cohorts = prepare_cohorts(workspace.scan(layout.CLEANED_LISTS))
             penetration = empty_frame(workspace.spark, layout.GENRE_PENETRATION.schema)
-        audit = _write_outputs(workspace, cohorts, penetration, enrich)
-        totals = audit.selectExpr("count(*) AS cohorts", "coalesce(sum(cohort_rows), 0) AS rows")
-        summary = {"enriched": enrich, "audits": workspace.path(layout.COHORT_AUDITS)}
-        workspace.write_summary(layout.COHORT_SUMMARY, summary | totals.first().asDict())
+        audit = _write_marts(workspace, cohorts, penetration, enrich)
+        totals = observed(
+            partial(workspace.write_records, layout.COHORT_AUDITS),
+            audit,
+            cohorts="count(*)",
+            rows="coalesce(sum(cohort_rows), 0)",
+        )
+    files = workspace.files_used({name: each.folder for name, each in sources.items()}, _OUTPUTS)
+    summary = {"enriched": enrich, "output_folder": workspace.path(layout.COHORT_OUTPUTS)}
+    workspace.write_summary(layout.COHORT_SUMMARY, summary | files | totals)
     return workspace.spark.read.json(workspace.path(layout.COHORT_AUDITS), audit.schema)
 
 
-def _write_outputs(
+def _write_marts(
     workspace: Workspace, cohorts: DataFrame, penetration: DataFrame, enriched: bool
 ) -> DataFrame:
-    """Do all that reads the cohorts, then all that builds on those results. Return the audit."""
+    """Write every CSV output and return the audit.
+
+    Hot lists and thresholds are found once. Two stored tallies, one by period and one by genre, stand
+    in for the cohorts in five of the marts.
+    """
+
+    def write_all(outputs: Sequence[tuple[Dataset, DataFrame]]) -> None:
+        workspace.side_by_side(partial(workspace.write, *output) for output in outputs)
+
+    def by_winners() -> DataFrame:
+        lists = split_hot_keys(cohorts, ["crawl_id"])
+        facts = checkpoint(winners.cohort_facts(lists, enriched))
+        profile = winners.core_profile(winners.flag_by_thresholds(lists, facts))
+        write_all([(layout.CORE_PROFILE, profile), (layout.VOTES_BINS, summaries.votes_bins(lists))])
+        return winners.cohort_audit(facts)
+
+    def by_period() -> None:
+        tallies = checkpoint(summaries.period_tallies(cohorts))
+        decades, runtimes = summaries.decade_rating(tallies), summaries.runtime_bins(tallies)
+        write_all([(layout.DECADE_RATING, decades), (layout.RUNTIME_BINS, runtimes)])
 
-    def analyze(dataset: Dataset, analysis: Callable[[DataFrame], DataFrame]) -> None:
-        workspace.write(dataset, analysis(cohorts))
+    def by_genre() -> None:
+        tallies = checkpoint(genres.genre_tallies(cohorts, "decade"))
+        cells = genres.decade_genre_cells(tallies)
+        write_all(
+            [
+                (layout.GENRE_STRUCTURE, genres.genre_structure(tallies)),
+                (layout.DECADE_GENRE_HOTSPOTS, genres.decade_genre_hotspots(cells)),
+                (layout.TOP_GENRE_TRENDS, genres.top_genre_trends(cells)),
+            ]
+        )
 
-    audit, cells, *_ = workspace.side_by_side(
-        [
-            lambda: checkpoint(winners.cohort_audit(cohorts, enriched)),
-            lambda: checkpoint(genres.decade_genre_cells(cohorts)),
-            partial(analyze, layout.CORE_PROFILE, winners.core_profile),
-            partial(analyze, layout.VOTES_BINS, summaries.votes_bins),
-            partial(analyze, layout.DECADE_RATING, summaries.decade_rating),
-            partial(analyze, layout.RUNTIME_BINS, summaries.runtime_bins),
-            partial(analyze, layout.GENRE_STRUCTURE, genres.genre_structure),
-            partial(workspace.write, layout.GENRE_PENETRATION, penetration),
-            partial(workspace.write, layout.COHORTS, cohorts),
-        ]
-    )
+    others = [(layout.GENRE_PENETRATION, penetration), (layout.COHORTS, cohorts)]
+    audit, *_ = workspace.side_by_side([by_winners, by_period, by_genre, partial(write_all, others)])
     profile = winners.core_profile_long(workspace.read(layout.CORE_PROFILE))
-    advice = recommendations(
-        audit, workspace.read(layout.RUNTIME_BINS), workspace.read(layout.GENRE_PENETRATION)
-    )
-    hotspots = genres.decade_genre_hotspots(cells)
-    workspace.side_by_side(
-        [
-            partial(workspace.write, layout.DECADE_GENRE_HOTSPOTS, hotspots),
-            partial(workspace.write, layout.TOP_GENRE_TRENDS, genres.top_genre_trends(cells)),
-            partial(workspace.write, layout.CORE_PROFILE_LONG, profile),
-            partial(workspace.write, layout.RECOMMENDATIONS, advice),
-            partial(workspace.write_records, layout.COHORT_AUDITS, audit),
-        ]
-    )
+    stored_penetration = workspace.read(layout.GENRE_PENETRATION) if enriched else None
+    advice = recommendations(audit, workspace.read(layout.RUNTIME_BINS), stored_penetration)
+    write_all([(layout.CORE_PROFILE_LONG, profile), (layout.RECOMMENDATIONS, advice)])
     return audit

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.catalog.dump_lines import latest_lines
-from reelmart.catalog.summaries import MEASURES, rated_by_decade
+from reelmart.catalog.facets import rated_by_decade
+from reelmart.catalog.summaries import MEASURES
 from reelmart.operators.ranking import stack
 from reelmart.operators.tallies import add_up, signed_tally, with_means
 from reelmart.schemas import ddl

@@ -10,6 +10,7 @@ CRAWL_SETTINGS = "raw/crawl_runs"
 
 DUMP_PROFILES = "summaries/stage1/dump_profiles.json"
 MERGE_SUMMARY = "summaries/stage1/clean_merge.json"
+COLLECT_SUMMARY = "summaries/stage2/collect.json"
 FETCH_SUMMARIES = "summaries/stage2/crawls"
 SAMPLE_PAGES = "summaries/stage2/sample_pages"
 SCHEMA_HINTS = "summaries/stage2/schema_hints"
@@ -17,6 +18,7 @@ LIST_AUDITS = "summaries/stage2/lists"
 CLEANING_SUMMARY = "summaries/stage2/clean_lists.json"
 COHORT_AUDITS = "summaries/stage2/cohorts"
 COHORT_SUMMARY = "summaries/stage2/analyze_cohorts.json"
+COHORT_OUTPUTS = "analysis/stage2"
 LOAD_SUMMARY = "summaries/load_{stage}.json"
 REPORT_MANIFEST = "reports/manifest_{suite}.json"
 
@@ -42,7 +44,7 @@ def _catalog_output(name: str, schema: Schema) -> Dataset:
 
 
 def _cohort_output(name: str, schema: Schema) -> Dataset:
-    return Dataset(f"analysis/stage2/{name}", {**CRAWL_ID, **schema}, "analyze_cohorts")
+    return Dataset(f"{COHORT_OUTPUTS}/{name}", {**CRAWL_ID, **schema}, "analyze_cohorts")
 
 
 GENRE_SUMMARY = _catalog_output("genre_summary", _GENRE | _RATED | _VOTED | _POSITION)

@@ -3,19 +3,28 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reelmart.crawls.collect import collect_lists, crawl_audit, fetch_summary, stored_pages
-from reelmart.crawls.pages import first_pages, schema_hints
+from reelmart.crawls import collect as crawls
+from reelmart.crawls.pages import schema_hints
 from reelmart.errors import MissingInputError
 from reelmart.lists import cleaning
 from reelmart.operators.cleaning import conform_columns
 from reelmart.plans import layout
 from reelmart.plans.workspace import Workspace
 from reelmart.sources.filesystem import require_path
+from reelmart.sources.frames import observed
 from reelmart.sources.saved_pages import read_crawl_settings, read_page_archives, read_page_files
 from reelmart.sources.scratch import checkpoint
 from reelmart.sources.staged_lists import read_list_files, read_staged_lists
 
+_COLLECTED = {
+    "staged_lists": layout.STAGED_LISTS.folder,
+    "sample_pages": layout.SAMPLE_PAGES,
+    "schema_hints": layout.SCHEMA_HINTS,
+}
+_CLEANED = {"cleaned_lists": layout.CLEANED_LISTS.folder, "list_audits": layout.LIST_AUDITS}
+
 
 def collect(
     workspace: Workspace,
@@ -30,46 +39,47 @@ def collect(
     if the outputs exist and were left alone.
     """
     spark = workspace.spark
+    source = pages_path or workspace.path(layout.SAVED_PAGES)
+    outputs = _COLLECTED | {"fetch_summaries": layout.FETCH_SUMMARIES}
 
     def work() -> None:
-        read_pages = read_page_files if file_per_page else read_page_archives
-        pages = read_pages(spark, pages_path or workspace.path(layout.SAVED_PAGES))
+        pages = (read_page_files if file_per_page else read_page_archives)(spark, source)
         if settings_path:
             require_path(spark, settings_path, "crawl settings")
         runs = read_crawl_settings(spark, settings_path or workspace.path(layout.CRAWL_SETTINGS))
-        workspace.side_by_side(
+        parsed = crawls.stored_pages(pages)
+        ends = checkpoint(crawls.crawl_ends(parsed, runs))
+        row_count, _ = workspace.side_by_side(
             [
-                partial(_write_staged_lists, workspace, pages, runs),
-                partial(_write_samples, workspace, pages),
+                partial(_write_staged_lists, workspace, parsed, ends),
+                partial(_write_samples, workspace, pages, ends),
             ]
         )
+        facts = {"read": {"saved_pages": source}, "rows_written": row_count}
+        workspace.write_summary(layout.COLLECT_SUMMARY, workspace.files_used({}, outputs) | facts)
 
-    outputs = [
-        layout.STAGED_LISTS.folder,
-        layout.FETCH_SUMMARIES,
-        layout.SAMPLE_PAGES,
-        layout.SCHEMA_HINTS,
-    ]
-    return workspace.run_unless_done("collect", outputs, force, work)
+    return workspace.run_unless_done("collect", list(outputs.values()), force, work)
 
 
-def _write_staged_lists(workspace: Workspace, pages: DataFrame, runs: DataFrame) -> None:
-    parsed = stored_pages(pages)
-    lists = checkpoint(collect_lists(parsed, runs))
+def _write_staged_lists(workspace: Workspace, parsed: DataFrame, ends: DataFrame) -> int:
+    lists = checkpoint(crawls.collect_lists(parsed, ends))
     staged = lists.selectExpr("*", "list_rank AS line_no")
-    summary = fetch_summary(crawl_audit(parsed, runs, lists), runs)
-    workspace.side_by_side(
+    paths = {name: F.lit(workspace.path(folder)) for name, folder in _COLLECTED.items()}
+    summary = crawls.fetch_summary(crawls.crawl_audit(parsed, ends, lists), ends)
+    row_count, _ = workspace.side_by_side(
         [
             partial(workspace.write, layout.STAGED_LISTS, staged),
-            partial(workspace.write_records, layout.FETCH_SUMMARIES, summary),
+            partial(workspace.write_records, layout.FETCH_SUMMARIES, summary.withColumns(paths)),
         ]
     )
+    return row_count
 
 
-def _write_samples(workspace: Workspace, pages: DataFrame) -> None:
-    samples = checkpoint(first_pages(pages))
+def _write_samples(workspace: Workspace, pages: DataFrame, ends: DataFrame) -> None:
+    samples = crawls.sample_pages(pages, ends)
     workspace.write_records(layout.SAMPLE_PAGES, samples)
-    workspace.write_records(layout.SCHEMA_HINTS, schema_hints(samples))
+    stored = read_page_archives(workspace.spark, workspace.path(layout.SAMPLE_PAGES))
+    workspace.write_records(layout.SCHEMA_HINTS, schema_hints(stored))
 
 
 def clean_lists(
@@ -81,7 +91,7 @@ def clean_lists(
     """Write the cleaned lists, an audit of each, and a summary of all.
 
     The staged lists are read from the workspace unless their path is given. Returns False if the
-    outputs exist and were left alone.
+    outputs exist, no lists have been collected since, and they were left alone.
     """
     if file_per_list and lists_path is None:
         raise MissingInputError("lists that are one file each need a path")
@@ -95,16 +105,17 @@ def clean_lists(
         else:
             rows = read_staged_lists(workspace.spark, source)
         staged = checkpoint(conform_columns(rows, layout.STAGED_LISTS.schema))
-        workspace.write(layout.CLEANED_LISTS, cleaning.clean_lists(staged))
+        workspace.store(layout.CLEANED_LISTS, cleaning.clean_lists(staged))
         _write_audit(workspace, staged, source)
 
-    outputs = [layout.CLEANED_LISTS.folder, layout.LIST_AUDITS]
-    return workspace.run_unless_done("clean_lists", outputs, force, work)
+    outputs = list(_CLEANED.values())
+    return workspace.run_unless_done("clean_lists", outputs, force, work, after=["collect"])
 
 
 def _write_audit(workspace: Workspace, staged: DataFrame, source: str) -> None:
-    audit = checkpoint(cleaning.clean_audit(staged, workspace.read(layout.CLEANED_LISTS)))
-    workspace.write_records(layout.LIST_AUDITS, audit)
-    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in audit.drop("crawl_id").columns)
-    totals = audit.selectExpr("count(*) AS lists", *sums).first().asDict()
-    workspace.write_summary(layout.CLEANING_SUMMARY, {"input": source} | totals)
+    audit = cleaning.clean_audit(staged, workspace.scan(layout.CLEANED_LISTS))
+    sums = {name: f"coalesce(sum({name}), 0)" for name in audit.drop("crawl_id").columns}
+    write = partial(workspace.write_records, layout.LIST_AUDITS)
+    totals = observed(write, audit, lists="count(*)", **sums)
+    files = workspace.files_used({}, _CLEANED) | {"read": {"staged_lists": source}}
+    workspace.write_summary(layout.CLEANING_SUMMARY, files | totals)

@@ -12,6 +12,7 @@ from reelmart.operators.profiling import repeated_keys
 from reelmart.plans import layout
 from reelmart.plans.workspace import Dataset, Workspace
 from reelmart.schemas import DUMP_ORDER
+from reelmart.sources.scratch import checkpoint, checkpoint_scope
 from reelmart.sources.warehouse import SAVE_MODES, Warehouse
 
 STAGES = ("all", "stage1", "stage2")
@@ -76,22 +77,25 @@ def load(
         if taken:
             raise OutputExistsError(f"these tables already exist: {', '.join(taken)}")
 
-    def rows_for(table: PublishedTable) -> DataFrame:
+    appending = if_exists == "append"
+
+    def checked(table: PublishedTable) -> DataFrame:
+        """Return a table's rows so that checking and storing them parses its CSV only once."""
         rows = workspace.read(table.source)
-        if table is TITLES:
-            return rows.drop(*DUMP_ORDER) if strict_ids else first_catalog_rows(rows)
+        made_unique = table is TITLES and not strict_ids
+        rows = first_catalog_rows(rows) if made_unique else rows.drop(*DUMP_ORDER)
+        if table.key and (appending or not made_unique):
+            rows = checkpoint(rows)
+            check_unique(warehouse, table, rows, appending)
         return rows
 
-    def store(table: PublishedTable) -> int:
-        warehouse.save(rows_for(table), table.name, if_exists, sort_by=table.key)
-        return warehouse.table(table.name).count()
+    def store(table: PublishedTable, rows: DataFrame) -> int:
+        added = warehouse.save(rows, table.name, if_exists, sort_by=table.key)
+        return warehouse.table(table.name).count() if appending else added
 
-    workspace.side_by_side(
-        partial(check_unique, warehouse, table, rows_for(table), appending=if_exists == "append")
-        for table in tables
-        if table.key
-    )
-    stored = workspace.side_by_side(partial(store, table) for table in tables)
+    with checkpoint_scope(workspace.spark):
+        contents = workspace.side_by_side(partial(checked, table) for table in tables)
+        stored = workspace.side_by_side(partial(store, *pair) for pair in zip(tables, contents))
     row_counts = {table.name: count for table, count in zip(tables, stored)}
     workspace.write_summary(
         layout.LOAD_SUMMARY.format(stage=stage),

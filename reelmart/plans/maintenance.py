@@ -1,7 +1,7 @@
 """Keep a workspace current between full runs, from later dump lines, readings, pages and lists.
 
 The later rows are Parquet files in the shape of their raw table. What these jobs keep lives under
-``current/`` in the workspace, except that :func:`append` adds to the published title table itself.
+``current/`` in the workspace, but :func:`append` and :func:`refresh` change the published tables.
 """
 
 from collections.abc import Callable
@@ -14,6 +14,7 @@ from reelmart.plans import layout, updates
 from reelmart.plans.append import BatchOutcome, append_dumps
 from reelmart.plans.decade_versions import refresh_decade_mart
 from reelmart.plans.load import TITLES
+from reelmart.plans.refresh import refresh_and_compare
 from reelmart.plans.workspace import Workspace
 from reelmart.ratings.readings import valid_readings
 from reelmart.schemas import BASICS, CATALOG, RATINGS
@@ -50,6 +51,10 @@ def _later_lines(workspace: Workspace, path: str) -> DataFrame:
     return title_lines(classify_lines(read_raw_rows(workspace.spark, path, "basics_lines")))
 
 
+def _later_readings(workspace: Workspace, path: str) -> DataFrame:
+    return valid_readings(read_raw_rows(workspace.spark, path, "rating_updates"))
+
+
 # Each streaming job, with the static inputs that it takes from the workspace.
 STREAMS: dict[str, tuple[type[StreamJob], list[Callable[[Workspace], DataFrame]]]] = {
     "crawl_lists": (CrawlCollector, [_crawl_settings]),
@@ -84,13 +89,34 @@ def upsert_ratings(workspace: Workspace, readings_path: str) -> DataFrame:
 
     Returns the number of titles of each ``change_type`` since that start.
     """
-    readings = valid_readings(read_raw_rows(workspace.spark, readings_path, "rating_updates"))
+    readings = _later_readings(workspace, readings_path)
     table = updates.ratings_table(workspace.spark, workspace.path(layout.CURRENT_RATINGS))
     updates.start_from(table, _dump_ratings(workspace))
     updates.merge_readings(table, readings)
     return updates.changes_since_start(table, RATINGS, "update_id").groupBy("change_type").count()
 
 
+def refresh(workspace: Workspace, lines_path: str, readings_path: str) -> DataFrame:
+    """Publish later dump lines and readings, and return how each catalog mart row moved."""
+    lines, readings = _later_lines(workspace, lines_path), _later_readings(workspace, readings_path)
+    return refresh_and_compare(workspace, _dump_ratings(workspace), lines, readings)
+
+
+def superseded(workspace: Workspace) -> dict[str, list[str]]:
+    """List the folders of the current titles and ratings that a retention job may remove.
+
+    The starting snapshots are not among them, because changes are reported against those.
+    """
+    tables = (
+        updates.title_table(workspace.spark, workspace.path(layout.CURRENT_TITLES)),
+        updates.ratings_table(workspace.spark, workspace.path(layout.CURRENT_RATINGS)),
+    )
+    return {
+        table.path: [name for name in table.superseded_folders() if "/snapshot=0/" not in name]
+        for table in tables
+    }
+
+
 def refresh_decades(workspace: Workspace, lines_path: str) -> DataFrame:
     """Store and return the decade mart after each later dump. The lines must cover all of them."""
     return refresh_decade_mart(

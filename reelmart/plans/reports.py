@@ -8,7 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from reelmart.catalog.summaries import top_rated_genres
+from reelmart.functions.bands import CATALOG_RUNTIME_BANDS, COHORT_VOTE_BANDS, Bands
 from reelmart.lists.genres import genre_bias
+from reelmart.operators.ranking import label_order, with_position
 from reelmart.plans import layout
 from reelmart.plans.load import covers
 from reelmart.plans.workspace import Dataset, Workspace
@@ -33,8 +35,11 @@ class Report:
 
     def run(self, warehouse: Warehouse) -> DataFrame:
         """Return the report's rows, ordered by crawl, if it has crawls, and by position."""
-        order = [name for name in ("crawl_id", "sort_position") if name in self.schema]
-        return self.build(*map(warehouse.table, self.marts)).orderBy(*order)
+        marts = map(warehouse.table, self.marts)
+        if "crawl_id" in self.schema:
+            return self.build(*marts).orderBy("crawl_id", "sort_position")
+        # A catalog mart has one row per genre, decade or band.
+        return self.build(*(mart.coalesce(1) for mart in marts)).orderBy("sort_position")
 
 
 class ExportedReport(NamedTuple):
@@ -45,6 +50,12 @@ class ExportedReport(NamedTuple):
     export_path: str
 
 
+def in_band_order(bands: Bands, mart: DataFrame) -> DataFrame:
+    """Number a mart's rows by their labels, within each crawl. Unknown labels come last."""
+    within = [name for name in mart.columns if name == "crawl_id"]
+    return with_position(mart, [label_order(bands.name, bands.labels), bands.name], within)
+
+
 _GENRE_BIAS = {
     "crawl_id": "bigint",
     "genre": "string",
@@ -75,6 +86,7 @@ REPORTS = {
             suite="stage1",
             marts=["mart_stage1_runtime_bins"],
             schema=layout.RUNTIME_BIN_SUMMARY.schema,
+            build=partial(in_band_order, CATALOG_RUNTIME_BANDS),
         ),
         Report(
             name="stage2_genre_structure",
@@ -87,6 +99,7 @@ REPORTS = {
             suite="stage2",
             marts=["mart_stage2_votes_bins"],
             schema=layout.VOTES_BINS.schema,
+            build=partial(in_band_order, COHORT_VOTE_BANDS),
         ),
         Report(
             name="stage2_core_profile",
@@ -121,8 +134,7 @@ def export(workspace: Workspace, suite: str = "all") -> list[ExportedReport]:
     warehouse.require(sorted({mart for report in reports for mart in report.marts}))
 
     def write(report: Report) -> ExportedReport:
-        workspace.write(report.export, report.run(warehouse))
-        row_count = workspace.read(report.export).count()
+        row_count = workspace.write(report.export, report.run(warehouse))
         return ExportedReport(report.name, row_count, workspace.path(report.export.folder))
 
     manifest = workspace.side_by_side(partial(write, report) for report in reports)

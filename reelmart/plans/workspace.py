@@ -3,18 +3,28 @@
 import contextvars
 import hashlib
 import logging
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.errors import MissingInputError
-from reelmart.schemas import Schema
-from reelmart.sources.filesystem import absolute, is_complete, read_document, write_document
-from reelmart.sources.scratch import checkpoint_scope, new_folder
+from reelmart.schemas import Schema, ddl
+from reelmart.sources.filesystem import (
+    MARK_COMPLETE,
+    absolute,
+    folder_stamp,
+    is_complete,
+    read_document,
+    write_document,
+)
+from reelmart.sources.frames import observed
+from reelmart.sources.scratch import checkpoint, checkpoint_scope, new_folder
 from reelmart.sources.text_files import read_csv, write_csv, write_json
 from reelmart.sources.warehouse import Warehouse
 
@@ -68,9 +78,38 @@ class Workspace:
         self.require([dataset])
         return read_csv(self.spark, self.path(dataset.folder), dataset.schema)
 
-    def write(self, dataset: Dataset, rows: DataFrame) -> None:
-        """Replace a dataset."""
-        write_csv(rows.selectExpr(*dataset.schema), self.path(dataset.folder), "overwrite")
+    def write(self, dataset: Dataset, rows: DataFrame) -> int:
+        """Replace a dataset, and return its number of rows."""
+        write = partial(write_csv, folder=self.path(dataset.folder), mode="overwrite")
+        return observed(write, rows.selectExpr(*dataset.schema), written="count(*)")["written"]
+
+    def store(self, dataset: Dataset, rows: DataFrame) -> int:
+        """Like :meth:`write`, but export the CSV from a Parquet copy that :meth:`scan` then reads."""
+        copy, stamp = self._columnar_paths(dataset)
+        write_document(self.spark, stamp, {})
+        typed = rows.selectExpr(*(f"{name}::{kind}" for name, kind in dataset.schema.items()))
+        typed.write.options(**MARK_COMPLETE).parquet(copy, "overwrite")
+        row_count = self.write(dataset, self.spark.read.schema(typed.schema).parquet(copy))
+        write_document(self.spark, stamp, self._stamp(dataset))
+        return row_count
+
+    def scan(self, dataset: Dataset) -> DataFrame:
+        """Read a dataset as Parquet, which unlike quoted CSV can be split and pruned.
+
+        The CSV stays the authority. If it has no copy, or has changed since, it is parsed once.
+        """
+        self.require([dataset])
+        copy, stamp = self._columnar_paths(dataset)
+        if is_complete(self.spark, copy) and read_document(self.spark, stamp) == self._stamp(dataset):
+            return self.spark.read.schema(ddl(dataset.schema)).parquet(copy)
+        return checkpoint(self.read(dataset))
+
+    def files_used(self, read: Mapping[str, str], write: Mapping[str, str]) -> dict[str, dict]:
+        """Return the part of a step's summary that names its inputs and outputs by full path."""
+        return {
+            direction: {name: self.path(relative) for name, relative in paths.items()}
+            for direction, paths in (("read", read), ("write", write))
+        }
 
     def write_records(self, relative: str, rows: DataFrame) -> None:
         """Replace a folder of JSON Lines, such as one summary for every crawl."""
@@ -81,24 +120,34 @@ class Workspace:
         write_document(self.spark, self.path(relative), summary)
 
     def run_unless_done(
-        self, step: str, folders: Sequence[str], force: bool, work: Callable[[], None]
+        self,
+        step: str,
+        folders: Sequence[str],
+        force: bool,
+        work: Callable[[], None],
+        after: Sequence[str] = (),
     ) -> bool:
         """Do a step's ``work``, unless it finished before and is not forced. Return whether it ran.
 
-        A step counts as finished only if its last attempt came to an end and all of its output
-        ``folders`` are still complete, so a mix of old, new and half-written files is never
-        trusted.
+        A step counts as finished only if its last attempt came to an end, none of the steps that it
+        comes ``after`` has started again since, and all of its output ``folders`` are still complete.
+        So a mix of old, new and half-written files is never trusted.
         """
-        marker = f"steps/{step}.json"
-        finished = read_document(self.spark, self.path(marker)) == {"finished": True}
+
+        def marker(name: str) -> dict[str, Any]:
+            return read_document(self.spark, self.path(f"steps/{name}.json")) or {}
+
+        last, upstream = marker(step), {name: marker(name).get("run_id") for name in after}
+        finished = last.get("finished") and last.get("after") == upstream
         complete = all(is_complete(self.spark, self.path(name)) for name in folders)
         if finished and complete and not force:
             _log.info("%s: skipped, its outputs exist", step)
             return False
-        self.write_summary(marker, {"finished": False})
+        attempt = {"run_id": uuid.uuid4().hex, "after": upstream}
+        self.write_summary(f"steps/{step}.json", attempt | {"finished": False})
         with checkpoint_scope(self.spark):
             work()
-        self.write_summary(marker, {"finished": True})
+        self.write_summary(f"steps/{step}.json", attempt | {"finished": True})
         return True
 
     def side_by_side(self, actions: Iterable[Callable[[], _Result]]) -> list[_Result]:
@@ -111,3 +160,10 @@ class Workspace:
         with ThreadPoolExecutor() as pool:
             futures = [pool.submit(contextvars.copy_context().run, target) for target in targets]
         return [future.result() for future in futures]
+
+    def _columnar_paths(self, dataset: Dataset) -> tuple[str, str]:
+        copy = self.path(f"columnar/{dataset.folder}")
+        return copy, f"{copy}.json"
+
+    def _stamp(self, dataset: Dataset) -> dict[str, str]:
+        return {"csv": folder_stamp(self.spark, self.path(dataset.folder))}

@@ -8,6 +8,8 @@ from reelmart.crawls.requests import next_requests, parse_request_urls
 from reelmart.crawls.responses import Detail
 from reelmart.schemas import TITLE_FIELDS
 from reelmart.sources.raw_tables import read_raw_table
+from reelmart.sources.scratch import checkpoint, new_folder
+from reelmart.sources.text_files import write_json
 
 
 def _saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +25,12 @@ def _items(spark: SparkSession, data_dir: str, detail: Detail) -> DataFrame:
     return pages.page_items(pages.distinct_pages(parsed))
 
 
+def _audit_and_ends(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    parsed = collect.stored_pages(_saved_pages(spark, data_dir), "ids")
+    ends = checkpoint(collect.crawl_ends(parsed, _runs(spark, data_dir)))
+    return collect.crawl_audit(parsed, ends, collect.collect_lists(parsed, ends)), ends
+
+
 def page_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each response keeps its result list, or why it has none."""
     return pages.page_connections(_saved_pages(spark, data_dir))
@@ -62,9 +70,15 @@ def request_url_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pages each crawl used, how many titles it collected, and why it stopped."""
-    parsed = collect.stored_pages(_saved_pages(spark, data_dir), "ids")
-    runs = _runs(spark, data_dir)
-    return collect.crawl_audit(parsed, runs, collect.collect_lists(parsed, runs))
+    return _audit_and_ends(spark, data_dir)[0]
+
+
+def crawl_fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each crawl asked for and what it got, as written to its JSON summary."""
+    summary = collect.fetch_summary(*_audit_and_ends(spark, data_dir))
+    folder = new_folder(spark, "fetch-summaries")
+    write_json(summary, folder)
+    return spark.read.json(folder, summary.schema)
 
 
 def crawl_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.catalog import dump_lines, merge
 from reelmart.lists.cleaning import clean_lists, list_members
-from reelmart.lists.cohorts import enrich_cohorts, prepare_cohorts
+from reelmart.lists.cohorts import enriched_genres, prepare_cohorts
 from reelmart.ratings.readings import valid_readings
 from reelmart.sources.raw_tables import read_raw_table
 from reelmart.sources.scratch import checkpoint
@@ -68,6 +68,6 @@ class Inputs:
         needed = ("crawl_id", "average_rating", "num_votes", *columns)
         return checkpoint(self.cohorts().select(*needed))
 
-    def enriched_cohorts(self) -> DataFrame:
-        """The list members, filled from the catalog and ready for analysis."""
-        return enrich_cohorts(self.members(), self.titles())
+    def listed_genres(self) -> DataFrame:
+        """The genres of each list member, from the catalog where it has any."""
+        return enriched_genres(self.raw("list_rows"), merge.first_basics(self.basics()))

@@ -2,18 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.catalog.merge import first_ratings
 from reelmart.operators.ranking import stack
 from reelmart.plans import layout
 from reelmart.plans.catalog_jobs import analyze_catalog, clean_merge
 from reelmart.plans.cohort_job import analyze_cohorts
 from reelmart.plans.list_jobs import clean_lists, collect
 from reelmart.plans.load import load
+from reelmart.plans.manifest import FileUse, trace_run
+from reelmart.plans.marts import reconcile_marts
+from reelmart.plans.refresh import refresh_and_compare
 from reelmart.plans.reports import export, read_export
 from reelmart.plans.restore import CRAWLS, DUMPS, restore_inputs
 from reelmart.plans.run import run
 from reelmart.plans.workspace import Workspace
 from reelmart.queries.inputs import Inputs
-from reelmart.schemas import DUMP_ORDER
+from reelmart.schemas import DUMP_ORDER, as_text
 from reelmart.sources.frames import small_frame
 
 # The columns that label a row when the reports of a stage are stacked in one table.
@@ -32,15 +36,25 @@ _COHORT_REPORT_COLUMNS = {
         "top_genre_mean_rating": "mean_rating",
     },
 }
+# Raw inputs, audits and chart data, which a run's manifest leaves out.
+_UNLISTED_DATASETS = {
+    "title_basics",
+    "title_ratings",
+    "saved_pages",
+    "fetch_summaries",
+    "list_audits",
+    "cohort_audits",
+    "cohort_top_genre_trends",
+}
 
 
 def _store_catalog(workspace: Workspace, data_dir: str) -> Workspace:
-    workspace.write(layout.MERGED_CATALOG, Inputs(workspace.spark, data_dir).catalog())
+    workspace.store(layout.MERGED_CATALOG, Inputs(workspace.spark, data_dir).catalog())
     return workspace
 
 
 def _store_lists(workspace: Workspace, data_dir: str) -> Workspace:
-    workspace.write(layout.CLEANED_LISTS, Inputs(workspace.spark, data_dir).lists())
+    workspace.store(layout.CLEANED_LISTS, Inputs(workspace.spark, data_dir).lists())
     return workspace
 
 
@@ -55,6 +69,13 @@ def _analyzed(spark: SparkSession, data_dir: str) -> Workspace:
     return workspace
 
 
+def _published_catalog(spark: SparkSession, data_dir: str) -> Workspace:
+    workspace = _store_catalog(Workspace.fresh(spark), data_dir)
+    analyze_catalog(workspace)
+    load(workspace, "stage1")
+    return workspace
+
+
 def catalog_clean_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, merged catalog that the merge job writes from the gzipped dumps."""
     workspace = restore_inputs(Workspace.fresh(spark), data_dir, *DUMPS)
@@ -149,3 +170,23 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = restore_inputs(Workspace.fresh(spark), data_dir, *DUMPS, *CRAWLS)
     run(workspace)
     return read_export(workspace, "cross_stage_genre_bias")
+
+
+def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that the steps of an enriched run say they read and wrote, verified and counted."""
+    workspace = restore_inputs(Workspace.fresh(spark), data_dir, *DUMPS, *CRAWLS)
+    run(workspace, enrich=True, publish=False)
+    listed = (use for use in trace_run(workspace) if use.dataset not in _UNLISTED_DATASETS)
+    return small_frame(spark, as_text(FileUse._fields) | {"row_count": "bigint"}, listed)
+
+
+def mart_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What repeated ids add to each published catalog mart, and the titles that it leaves out."""
+    return reconcile_marts(_published_catalog(spark, data_dir).warehouse())
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each catalog mart row moves when the later dumps and readings are published."""
+    inputs, workspace = Inputs(spark, data_dir), _published_catalog(spark, data_dir)
+    ratings = first_ratings(inputs.ratings())
+    return refresh_and_compare(workspace, ratings, inputs.title_lines(), inputs.readings())

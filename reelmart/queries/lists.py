@@ -6,14 +6,21 @@ from reelmart.catalog.summaries import genre_summary
 from reelmart.lists import across, genres, summaries, winners
 from reelmart.lists.cleaning import conform_list_files
 from reelmart.lists.cohorts import enrich_cohorts
+from reelmart.lists.coverage import search_coverage
 from reelmart.lists.strategy import recommendations
+from reelmart.operators.skew import split_hot_keys
 from reelmart.queries.inputs import Inputs
 from reelmart.ratings.readings import ratings_at_crawl_start
 from reelmart.sources.scratch import checkpoint
 
 
 def _decade_genre_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return genres.decade_genre_cells(Inputs(spark, data_dir).cohorts())
+    cohorts = Inputs(spark, data_dir).cohorts()
+    return genres.decade_genre_cells(genres.genre_tallies(cohorts, "decade"))
+
+
+def _period_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.period_tallies(Inputs(spark, data_dir).cohorts())
 
 
 def list_files_conform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,22 +36,23 @@ def cohort_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_votes_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every list's ratings by vote band."""
-    return summaries.votes_bins(Inputs(spark, data_dir).stored_cohorts())
+    cohorts = Inputs(spark, data_dir).stored_cohorts()
+    return summaries.votes_bins(split_hot_keys(cohorts, ["crawl_id"]))
 
 
 def cohort_decade_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every list's ratings and votes by release decade."""
-    return summaries.decade_rating(Inputs(spark, data_dir).cohorts())
+    return summaries.decade_rating(_period_tallies(spark, data_dir))
 
 
 def cohort_runtime_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every list's ratings and votes by runtime band."""
-    return summaries.runtime_bins(Inputs(spark, data_dir).cohorts())
+    return summaries.runtime_bins(_period_tallies(spark, data_dir))
 
 
 def cohort_genre_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres that make up every list."""
-    return genres.genre_structure(Inputs(spark, data_dir).cohorts())
+    return genres.genre_structure(genres.genre_tallies(Inputs(spark, data_dir).cohorts()))
 
 
 def cohort_decade_genre_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +89,7 @@ def cohort_core_winners(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_core_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every list's core winners beside its other titles."""
     cohorts = Inputs(spark, data_dir).stored_cohorts("runtime_minutes", "start_year")
-    return winners.core_profile(cohorts)
+    return winners.core_profile(winners.flag_core_winners(cohorts))
 
 
 def cohort_core_profile_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,26 +100,26 @@ def cohort_core_profile_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runtime and the vote threshold that every list recommends, without the catalog."""
     cohorts = Inputs(spark, data_dir).stored_cohorts("runtime_minutes", "decade", "genres")
-    return recommendations(winners.cohort_audit(cohorts), summaries.runtime_bins(cohorts))
+    audit = winners.cohort_audit(winners.cohort_facts(split_hot_keys(cohorts, ["crawl_id"])))
+    return recommendations(audit, summaries.runtime_bins(summaries.period_tallies(cohorts)))
 
 
 def genre_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each genre's catalog titles that every list holds."""
     inputs = Inputs(spark, data_dir)
-    return genres.genre_penetration(inputs.enriched_cohorts(), inputs.basics())
+    return genres.genre_penetration(inputs.listed_genres(), inputs.basics())
 
 
 def approx_genre_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated share of each genre's catalog titles that has reached any list."""
     inputs = Inputs(spark, data_dir)
-    return genres.approx_genre_penetration(inputs.enriched_cohorts(), inputs.basics())
+    return genres.approx_genre_penetration(inputs.listed_genres(), inputs.basics())
 
 
 def cross_stage_genre_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated each genre is in every list, relative to the rated catalog."""
-    inputs = Inputs(spark, data_dir)
-    structure = genres.genre_structure(inputs.cohorts())
-    return genres.genre_bias(structure, checkpoint(genre_summary(inputs.rated_catalog())))
+    catalog_genres = checkpoint(genre_summary(Inputs(spark, data_dir).rated_catalog()))
+    return genres.genre_bias(cohort_genre_structure(spark, data_dir), catalog_genres)
 
 
 def list_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +143,10 @@ def list_ratings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     listed = inputs.stored_cohorts("tconst")
     return ratings_at_crawl_start(listed, inputs.raw("crawl_runs"), inputs.readings())
+
+
+def list_search_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every list covers the catalog titles in its search's rating range."""
+    inputs = Inputs(spark, data_dir)
+    listed = inputs.stored_cohorts("tconst")
+    return search_coverage(listed, inputs.raw("crawl_runs"), inputs.titles())

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import hashlib
 import json
 from typing import Any
 
@@ -30,10 +31,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Tell whether a path or glob matches a file or folder."""
+    system, location = locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def require_path(spark: SparkSession, path: str, content: str) -> None:
     """Raise :class:`MissingInputError`, naming the ``content``, unless a path or glob matches."""
-    system, location = locate(spark, path)
-    if not system.globStatus(location):
+    if not matches_any(spark, path):
         raise MissingInputError(f"no {content} at {path}")
 
 
@@ -42,6 +48,16 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def folder_stamp(spark: SparkSession, folder: str) -> str:
+    """Return a hash that changes when a file directly inside a folder is added, removed or edited."""
+    system, location = locate(spark, folder)
+    facts = (
+        (status.getPath().getName(), status.getLen(), status.getModificationTime())
+        for status in system.listStatus(location)
+    )
+    return hashlib.sha256(repr(sorted(facts)).encode()).hexdigest()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the names directly inside a folder, or none if it does not exist."""
     system, location = locate(spark, folder)

@@ -1,9 +1,11 @@
-"""Frames that come from no file."""
+"""Frames that come from no file, and totals that take no pass of their own."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
@@ -21,3 +23,10 @@ def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """Return a frame without rows, which Spark removes from any plan that uses it."""
     columns = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in schema.items())
     return spark.range(0).selectExpr(*columns).where("false")
+
+
+def observed(write: Callable[[DataFrame], Any], rows: DataFrame, /, **totals: str) -> dict[str, Any]:
+    """Let ``write`` store the rows, and return the named SQL aggregates of what it wrote."""
+    observation = Observation()
+    write(rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in totals.items())))
+    return observation.get

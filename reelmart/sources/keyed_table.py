@@ -1,22 +1,27 @@
 """Upserts on plain Parquet, for the tables that incremental and streaming jobs keep current.
 
 Parquet has no ``MERGE``, and rewriting a large table for every batch costs far more than the batch.
-So each batch is written beside the last full snapshot as a numbered set of changes, and reading
-lets the newest row of each key win.
+So each batch is written beside the last snapshot as a numbered set of changes, and reading lets the
+newest row of each key win. Both are partitioned by a hash bucket of the leading key, so that a batch
+reads, and compaction rewrites, only the buckets that were touched.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.ranking import first_per_key
 from reelmart.schemas import Schema, ddl
-from reelmart.sources.filesystem import MARK_COMPLETE, child_names, is_complete
+from reelmart.sources import filesystem
 from reelmart.sources.frames import empty_frame
 
+# How many buckets a new table gets. It keeps that number for life.
+BUCKETS_SETTING = "spark.reelmart.tableBuckets"
+DEFAULT_BUCKETS = 8
+
 _VERSION_FOLDER = re.compile(r"(snapshot|changes)=([0-9]+)")
 
 
@@ -26,7 +31,7 @@ class KeyedTable:
 
     A version exists only once its folder is completely written, and writing a version that exists
     does nothing. A job that stops at any point can therefore repeat its last batch. Every
-    ``compact_after`` change sets are folded into a new snapshot.
+    ``compact_after`` change sets are folded into a new snapshot of their buckets.
     """
 
     spark: SparkSession
@@ -35,9 +40,13 @@ class KeyedTable:
     keys: Sequence[str]
     compact_after: int = 32
 
+    def exists(self) -> bool:
+        """Tell whether the table has any version."""
+        return self._live_versions() != (None, [])
+
     def create(self, rows: DataFrame) -> None:
-        """Store the starting rows as version 0, unless the table has any version already."""
-        if self._live_versions() == (None, []):
+        """Store the starting rows as version 0, unless the table exists."""
+        if not self.exists():
             self._write(rows.select(*self.schema), "snapshot", 0)
 
     def next_version(self) -> int:
@@ -47,14 +56,15 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the current rows, or the rows as they were just before a version."""
-        return self._merged(before, wanted=None)
+        return self._merged(before)
 
     def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """Return only the rows that match a row of ``wanted``, which has some of the key columns.
+        """Return the rows that match a row of ``wanted``, which has the leading key or more keys.
 
-        When Spark finds ``wanted`` small enough to broadcast, the table is never shuffled.
+        Only their buckets are scanned. When Spark can broadcast ``wanted``, none is shuffled.
         """
-        return self._merged(before, wanted)
+        buckets = wanted.select(self._bucket()).distinct().collect()
+        return self._merged(before, {f"bucket={number}" for (number,) in buckets}, wanted)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Add or replace rows, of which there must be one per key."""
@@ -72,10 +82,13 @@ class KeyedTable:
         self._commit(changes.selectExpr(*self.keys, "new.*", "new IS NULL AS withdrawn"), version)
 
     def compact(self) -> None:
-        """Fold the change sets into a snapshot, which any Parquet reader can use as it is."""
-        _, changes = self._live_versions()
+        """Fold the change sets into a snapshot, which refers to older ones for untouched buckets."""
+        snapshot, changes = self._live_versions()
         if changes:
-            self._write(self.read(), "snapshot", max(changes))
+            touched = {_bucket_of(part) for part in self._parts("changes", changes)}
+            kept = [part for part in self._base(snapshot) if _bucket_of(part) not in touched]
+            filesystem.write_document(self.spark, self._kept_list(max(changes)), {"parts": kept})
+            self._write(self._merged(None, touched), "snapshot", max(changes))
 
     def superseded_folders(self) -> list[str]:
         """Return the folders that neither readers nor a repeat of the last batch need.
@@ -83,10 +96,13 @@ class KeyedTable:
         The table never deletes files itself; a retention job may remove these.
         """
         base, _ = self._live_versions(before=self.next_version() - 1)
+        needed = set(self._base(base))
         return [
-            self._folder(kind, version)
+            f"{self.path}/{part}"
             for version, kind in self._folders()
             if base is not None and (version, kind) < (base, "snapshot")
+            for part in self._parts(kind, [version])
+            if part not in needed
         ]
 
     def _commit(self, changes: DataFrame, version: int) -> None:
@@ -95,23 +111,29 @@ class KeyedTable:
         if len(self._live_versions()[1]) >= self.compact_after:
             self.compact()
 
-    def _merged(self, before: int | None, wanted: DataFrame | None) -> DataFrame:
-        def scan(kind: str, versions: list[int], schema: Schema) -> DataFrame:
-            if not versions:
+    def _merged(
+        self,
+        before: int | None,
+        buckets: Collection[str] | None = None,
+        wanted: DataFrame | None = None,
+    ) -> DataFrame:
+        def scan(parts: list[str], schema: Schema) -> DataFrame:
+            parts = [part for part in parts if buckets is None or _bucket_of(part) in buckets]
+            if not parts:
                 return empty_frame(self.spark, schema)
             reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
-            rows = reader.parquet(*(self._folder(kind, version) for version in versions))
+            rows = reader.parquet(*(f"{self.path}/{part}" for part in parts))
             if wanted is not None:
                 rows = rows.join(wanted, wanted.columns, "left_semi")
             return rows.select(*schema)
 
         snapshot, changes = self._live_versions(before)
-        base = scan("snapshot", [] if snapshot is None else [snapshot], self.schema)
+        base = scan(self._base(snapshot), self.schema)
         if not changes:
             return base
         # Spark takes the ``changes`` column, which holds the version, from the folder names.
         bookkeeping = {"withdrawn": "boolean", "changes": "bigint"}
-        changed = scan("changes", changes, {**self.schema, **bookkeeping})
+        changed = scan(self._parts("changes", changes), {**self.schema, **bookkeeping})
         newest = first_per_key(changed, self.keys, [F.desc("changes")]).where("NOT withdrawn")
         untouched = base.join(changed.select(*self.keys), list(self.keys), "left_anti")
         return newest.select(*self.schema).unionByName(untouched)
@@ -121,7 +143,7 @@ class KeyedTable:
         changes: list[int] = []
         for version, kind in reversed(self._folders()):
             visible = before is None or version < before
-            if visible and is_complete(self.spark, self._folder(kind, version)):
+            if visible and filesystem.is_complete(self.spark, f"{self.path}/{kind}={version}"):
                 if kind == "snapshot":
                     return version, changes
                 changes.append(version)
@@ -129,12 +151,43 @@ class KeyedTable:
 
     def _folders(self) -> list[tuple[int, str]]:
         """List version and kind, oldest first; a snapshot sorts after the changes that it folds."""
-        matches = map(_VERSION_FOLDER.fullmatch, child_names(self.spark, self.path))
+        matches = map(_VERSION_FOLDER.fullmatch, filesystem.child_names(self.spark, self.path))
         return sorted((int(match[2]), match[1]) for match in matches if match)
 
+    def _parts(self, kind: str, versions: list[int]) -> list[str]:
+        """List the bucket folders of some versions, relative to the table."""
+        return [
+            f"{kind}={version}/{name}"
+            for version in versions
+            for name in sorted(filesystem.child_names(self.spark, f"{self.path}/{kind}={version}"))
+            if name.startswith("bucket=")
+        ]
+
+    def _base(self, snapshot: int | None) -> list[str]:
+        if snapshot is None:
+            return []
+        kept = filesystem.read_document(self.spark, self._kept_list(snapshot)) or {"parts": []}
+        return kept["parts"] + self._parts("snapshot", [snapshot])
+
+    def _kept_list(self, snapshot: int) -> str:
+        return f"{self.path}/_kept_by_{snapshot}.json"
+
+    def _bucket(self) -> Column:
+        settings = filesystem.read_document(self.spark, f"{self.path}/_table.json")
+        if settings is None:
+            settings = {"buckets": int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))}
+            filesystem.write_document(self.spark, f"{self.path}/_table.json", settings)
+        leading = F.col(self.keys[0]).cast(self.schema[self.keys[0]])
+        return F.pmod(F.xxhash64(leading), settings["buckets"]).alias("bucket")
+
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        writer = rows.sortWithinPartitions(*self.keys).write.options(**MARK_COMPLETE)
-        writer.parquet(self._folder(kind, version), "overwrite")
+        # Rebalancing gives a small bucket one file, and lets several tasks share a large one.
+        dealt = rows.select("*", self._bucket()).hint("rebalance", "bucket")
+        writer = dealt.sortWithinPartitions("bucket", *self.keys).write
+        writer.options(**filesystem.MARK_COMPLETE).parquet(
+            f"{self.path}/{kind}={version}", "overwrite", partitionBy="bucket"
+        )
+
 
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}={version}"
+def _bucket_of(part: str) -> str:
+    return part.rpartition("/")[2]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.errors import MissingInputError, OutputExistsError
 from reelmart.schemas import quoted
 from reelmart.sources.filesystem import MARK_COMPLETE, absolute, is_complete
+from reelmart.sources.frames import observed
 
 SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
@@ -49,8 +50,8 @@ class Warehouse:
 
     def save(
         self, rows: DataFrame, name: str, if_exists: str = "replace", sort_by: Sequence[str] = ()
-    ) -> None:
-        """Store rows as a table; ``if_exists`` is ``replace``, ``append`` or ``fail``.
+    ) -> int:
+        """Store and count rows; ``if_exists`` is ``replace``, ``append`` or ``fail``.
 
         Files sorted by a key let a lookup skip almost all of their pages.
         """
@@ -62,8 +63,12 @@ class Warehouse:
             raise OutputExistsError(f"the table {name} already exists")
         laid_out = rows.sortWithinPartitions(*sort_by) if sort_by else rows
         mode = SAVE_MODES[if_exists if present else "replace"]
-        writer = laid_out.write.options(path=self._folder(name), **MARK_COMPLETE)
-        writer.saveAsTable(self.full_name(name), "parquet", mode)
+
+        def write(counted: DataFrame) -> None:
+            writer = counted.write.options(path=self._folder(name), **MARK_COMPLETE)
+            writer.saveAsTable(self.full_name(name), "parquet", mode)
+
+        return observed(write, laid_out, stored="count(*)")["stored"]
 
     def _folder(self, name: str) -> str:
         return f"{self.location}/{name}"

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.crawls.collect import collect_lists
+from reelmart.crawls.collect import collect_lists, crawl_ends, crawl_outcomes
 from reelmart.crawls.pages import PAGE_KEY, PARSED_PAGE, distinct_pages, parse_pages
+from reelmart.operators.skew import lookup_join
 from reelmart.schemas import RANKED_LIST
 from reelmart.sources.scratch import checkpoint
 from reelmart.streaming.job import StreamJob
@@ -23,6 +24,9 @@ class CrawlCollector(StreamJob):
 
     A late page can move every rank after it or withdraw whole pages. So the parsed pages are kept,
     the crawls that a batch touches are collected anew, and only the rows that changed are written.
+
+    A late page can only bring a crawl's stop or limit forward. A page past that point will never
+    count, so it is not kept and causes no work.
     """
 
     raw_table = "api_pages"
@@ -32,16 +36,26 @@ class CrawlCollector(StreamJob):
         self.runs = runs
         self.pages = self._table("pages", PARSED_PAGE, list(PAGE_KEY))
         self.lists = self._table("lists", RANKED_LIST | PAGE_KEY, ["crawl_id", "list_rank"])
+        self.stops = self._table("stops", {"crawl_id": "bigint", "last_page": "bigint"}, ["crawl_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_pages(stream).selectExpr(*PARSED_PAGE)
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        self.pages.upsert(distinct_pages(batch), version)
-        touched = checkpoint(batch.select("crawl_id").distinct())
-        collected = collect_lists(checkpoint(self.pages.read_matching(touched)), self.runs)
+        stops = self.stops.read_matching(batch.select("crawl_id").distinct(), before=version)
+        in_reach = lookup_join(batch, stops, ["crawl_id"]).where("nvl(page_no < last_page, true)")
+        relevant = checkpoint(distinct_pages(in_reach))
+        if relevant.isEmpty():
+            return
+        self.pages.upsert(relevant, version)
+        touched = checkpoint(relevant.select("crawl_id").distinct())
+        parsed = checkpoint(self.pages.read_matching(touched))
+        ends = checkpoint(crawl_ends(parsed, self.runs))
+        collected = checkpoint(collect_lists(parsed, ends))
         stored = self.lists.read_matching(touched, before=version)
         self.lists.replace_rows(stored, collected, version)
+        outcomes = crawl_outcomes(ends, collected)
+        self.stops.upsert(outcomes.where("stop_reason != 'unfinished'"), version)
 
     def result(self) -> DataFrame:
         return self.lists.read()

@@ -12,6 +12,14 @@ from reelmart.sources.keyed_table import KeyedTable
 from reelmart.sources.raw_tables import stream_raw_table
 from reelmart.sources.scratch import checkpoint, checkpoint_scope
 
+# The streams accept rows however late they are, so their state must be able to live on disk.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """Follows one raw table and keeps its stored tables, and its progress, under ``folder``.
@@ -21,7 +29,7 @@ class StreamJob(ABC):
 
     No job sets a watermark: a row counts however late it is, and the result never depends on the
     order or the batches in which rows arrive. Streaming state therefore grows with the number of
-    keys, and belongs in the RocksDB state store that :mod:`reelmart.session` selects.
+    keys, and is kept in RocksDB unless the session names another state store.
     """
 
     raw_table: ClassVar[str]
@@ -45,14 +53,23 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process a stream of raw rows every ``interval``, or without one until it is caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
-            .start()
         )
+        # A query copies the session's settings when it starts, so they can be put back at once.
+        settings = stream.sparkSession.conf
+        unset = _STATE_SETTINGS.keys() - settings.getAll.keys()
+        try:
+            for name in unset:
+                settings.set(name, _STATE_SETTINGS[name])
+            return writer.start()
+        finally:
+            for name in unset:
+                settings.unset(name)
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Process the Parquet files in ``inbox`` that the job has not seen yet, then stop."""

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.catalog.robustness import MIN_VOTES, high_confidence, mark_high_confidence
-from reelmart.catalog.summaries import explode_genres, rated_with
+from reelmart.catalog.facets import MIN_VOTES, explode_genres, mark_high_confidence, rated_with
+from reelmart.catalog.robustness import high_confidence
 from reelmart.operators.ranking import stack
 from reelmart.operators.tallies import STORED_TALLY, add_up, compare_subset, signed_tally
 from reelmart.plans.updates import later_than_stored, start_from

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 
 from reelmart.operators.skew import HOT_KEY_ROWS_SETTING
 from reelmart.session import build_session
+from reelmart.sources.keyed_table import BUCKETS_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("default-database")),
+            BUCKETS_SETTING: "3",
             "spark.ui.showConsoleProgress": "false",
         },
     )

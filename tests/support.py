@@ -11,6 +11,7 @@ from urllib.parse import urlencode
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.schemas import RAW_TABLES
@@ -26,6 +27,8 @@ _ARROW_TYPES = {
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 

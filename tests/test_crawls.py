@@ -168,8 +168,9 @@ def test_every_stop_rule(spark):
     settings = [{"crawl_id": key, "row_limit": limit} for key, (limit, _) in crawls.items()]
     runs = raw_frame(spark, "crawl_runs", settings[1:])
     parsed = collect.stored_pages(raw_frame(spark, "api_pages", rows + rows))
+    ends = collect.crawl_ends(parsed, runs)
     assert_rows(
-        collect.crawl_audit(parsed, runs, collect.collect_lists(parsed, runs)),
+        collect.crawl_audit(parsed, ends, collect.collect_lists(parsed, ends)),
         [
             (1, 1000, 3, 2, 2, "no_rows"),
             (2, 1000, 3, 2, 3, "no_cursor"),

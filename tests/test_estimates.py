@@ -126,11 +126,18 @@ def test_raking_weights_are_products_that_meet_both_margins(spark, folder):
     assert design @ np.linalg.lstsq(design, logs)[0] == pytest.approx(logs, abs=1e-9)
 
 
-def test_raking_on_the_cluster_gives_the_same_weights(spark):
-    sizes = {("a", 1990): 2, ("a", 2000): 5, ("b", 1990): 9, ("b", 2000): 1}
-    rows = [(*cell, 7.0, 5 if n else 1000) for cell, size in sizes.items() for n in range(size)]
-    columns = "title_type string, start_year bigint, average_rating double, num_votes bigint"
-    titles = frame(spark, columns, rows)
-    on_cluster = raking_weights(titles, max_local_cells=0).collect()
-    assert_margins_are_met(on_cluster)
-    assert_rows(on_cluster, raking_weights(titles))
+@pytest.mark.parametrize(
+    "cells",
+    [
+        [("a", 1990, 2, 1), ("a", 2000, 5, 1), ("b", 1990, 9, 1), ("b", 2000, 1, 1), ("c", 0, 3, 2)],
+        # A single well-voted row links two large cells.
+        [("a", 1990, 90_000, 50_000), ("a", 2000, 40, 1), ("b", 2000, 300_000, 50_000)],
+    ],
+)
+def test_raking_converges_on_loosely_linked_cells(spark, cells):
+    sizes = frame(spark, "title_type string, start_year bigint, titles bigint, hc bigint", cells)
+    titles = sizes.selectExpr("*", "explode(sequence(1, titles)) AS n").selectExpr(
+        "*", "7D AS average_rating", "IF(n <= hc, 1000L, 5L) AS num_votes"
+    )
+    assert_margins_are_met(raking_weights(titles).collect())
+    assert raking_weights(titles.where("num_votes < 10")).collect() == []

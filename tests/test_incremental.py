@@ -51,7 +51,7 @@ def test_readings_that_are_applied_again_write_nothing(spark, inputs, tmp_path):
     updates.start_from(table, first_ratings(inputs.ratings()))
     updates.merge_readings(table, inputs.readings())
     updates.merge_readings(table, inputs.readings().where("update_id < 150"))
-    assert spark.read.parquet(f"{table.path}/changes=2").isEmpty()
+    assert table.next_version() == 3 and not list(tmp_path.glob("changes=2/**/*.parquet"))
     changes = updates.changes_since_start(table, RATINGS, "update_id").drop("update_id")
     assert_matches_sql(changes, inputs.data_dir, sql_for("ratings_upsert"))
 
@@ -132,6 +132,26 @@ def test_late_pages_move_ranks_and_withdraw_titles(spark, tmp_path):
     assert deliver(2, search_page(["tt3"], more=False)) == ["tt1", "tt2", "tt3"]
 
 
+def test_a_page_past_a_crawl_s_stop_or_limit_causes_no_work(spark, tmp_path):
+    def deliver(page_no, more):
+        pages = [(key, page_no, moment(0), None, search_page(["tt1"], more=more[key])) for key in more]
+        return job.backfill([raw_frame(spark, "api_pages", pages)]).select("crawl_id", "page_no")
+
+    runs = raw_frame(spark, "crawl_runs", [{"crawl_id": 1, "row_limit": 1}])
+    job = CrawlCollector(spark, str(tmp_path), runs)
+    assert_rows(deliver(2, {1: True, 2: False}), [(1, 2), (2, 2)])
+    assert_rows(deliver(3, {1: True, 2: True}), [(1, 2), (2, 2)])
+    assert job.pages.next_version() == job.lists.next_version() == 2
+
+
+def test_state_is_kept_in_rocksdb_in_any_session(spark, inputs, tmp_path):
+    setting, inbox = "spark.sql.streaming.stateStore.providerClass", str(tmp_path / "inbox")
+    inputs.raw("basics_lines").write.parquet(inbox)
+    DumpIngester(spark, str(tmp_path)).catch_up(inbox)
+    assert "RocksDB" in (tmp_path / "progress" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get(setting)
+
+
 def test_streamed_lists_equal_lists_cleaned_in_one_batch(spark):
     files = Inputs(spark, data_dir("sf0.01")).raw("list_files")
     assert_rows(stream_list_clean(spark, data_dir("sf0.01")), clean_lists(list_file_rows(files)))

@@ -4,9 +4,11 @@ import csv
 import gzip
 import json
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reelmart import cli
 from reelmart.catalog.merge import MergeOptions
@@ -16,6 +18,8 @@ from reelmart.plans.catalog_jobs import analyze_catalog, clean_merge
 from reelmart.plans.cohort_job import analyze_cohorts
 from reelmart.plans.list_jobs import clean_lists, collect
 from reelmart.plans.load import PUBLISHED_TABLES, load
+from reelmart.plans.manifest import trace_run
+from reelmart.plans.marts import reconcile_marts
 from reelmart.plans.reports import REPORTS, export
 from reelmart.plans.run import run
 from reelmart.plans.workspace import Workspace
@@ -132,6 +136,12 @@ def test_merge_options_and_skipping(copy):
     assert_rows(copy.read(layout.MERGED_CATALOG).select("primary_title"), [('"Lone',), ("One",)])
 
 
+@pytest.mark.parametrize("size, stored", [(2, 5), (6, 6)])
+def test_the_preview_size_can_be_chosen(unprocessed, size, stored):
+    assert cli.main(["clean_merge", unprocessed.root, "--preview-rows", str(size)]) == 0
+    assert len(csv_rows(unprocessed, layout.CATALOG_PREVIEW.folder)) == stored
+
+
 @pytest.mark.parametrize(
     "job, needed",
     [
@@ -180,6 +190,98 @@ def test_a_stopped_run_resumes_without_trusting_half_written_output(copy, finish
         assert csv_rows(copy, f"reports/{name}") == csv_rows(finished, f"reports/{name}")
 
 
+def test_a_resumed_run_cleans_the_lists_that_it_has_collected_anew(copy):
+    pages = Path(copy.path(layout.SAVED_PAGES), "pages.jsonl")
+    # A deliberately broken archive.
+    pages.write_text("{")
+    with pytest.raises(StepFailedError, match="step collect failed"):
+        run(copy, "stage2", enrich=True)
+    pages.write_text(json.dumps({"crawl_id": 4, "page_no": 1, "payload": search_page(["tt9", "tt8"])}))
+    assert set(run(copy, "stage2", enrich=True, force=False).values()) == {"ran"}
+    assert [row["tconst"] for row in csv_rows(copy, layout.CLEANED_LISTS.folder)] == ["tt9", "tt8"]
+    [genre] = csv_rows(copy, "reports/stage2_genre_structure")
+    assert (genre["genre"], genre["title_count"]) == ("War", "2")
+    assert not clean_lists(copy)
+
+
+def test_the_catalog_analysis_scans_the_catalog_twice_and_parses_no_csv(copy, monkeypatch):
+    def counting(write):
+        def count_and_write(writer, *arguments, **options):
+            leaves = writer._df._jdf.queryExecution().optimizedPlan().collectLeaves()
+            for leaf in map(leaves.apply, range(leaves.size())):
+                if leaf.nodeName() == "LogicalRelation":
+                    scans.append(Path(leaf.relation().inputFiles()[0].partition(copy.root)[2]).parent)
+            write(writer, *arguments, **options)
+
+        return count_and_write
+
+    scans = []
+    for name in ("csv", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, counting(getattr(DataFrameWriter, name)))
+    analyze_catalog(copy)
+    in_workspace = Counter(str(folder) for folder in scans if folder.name)
+    assert in_workspace == {f"/columnar/{layout.MERGED_CATALOG.folder}": 2}
+
+
+def test_a_csv_that_was_edited_wins_over_its_parquet_copy(copy):
+    header = ",".join(layout.CLEANED_LISTS.schema)
+    Path(copy.path(layout.CLEANED_LISTS.folder), "added.csv").write_text(f"{header}\n5,1,tt1,,,,,,,,\n")
+    assert copy.scan(layout.CLEANED_LISTS).count() == 4
+
+
+def test_the_summaries_name_every_file_and_a_missing_one_is_noticed(unprocessed, finished):
+    uses = {use[:3]: use for use in trace_run(finished)}
+    assert uses["clean_merge", "preview", "write"].row_count == 5
+    assert uses["clean_merge", "profile", "write"].row_count is None
+    assert uses["analyze_cohorts", "catalog", "read"][3:] == uses["clean_merge", "catalog", "write"][3:]
+    assert uses["clean_lists", "staged_lists", "read"].row_count == 3
+    written = {Path(use.path) for use in uses.values() if use.step_name == "analyze_cohorts"}
+    assert written >= set(Path(finished.path(layout.COHORT_OUTPUTS)).iterdir())
+    [fetched] = json_rows(finished, layout.FETCH_SUMMARIES)
+    assert fetched["schema_hints"] == uses["collect", "schema_hints", "write"].path
+
+    files_used = unprocessed.files_used({"a": "gone"}, {"b": layout.SAVED_PAGES})
+    unprocessed.write_summary(layout.MERGE_SUMMARY, files_used)
+    with pytest.raises(MissingInputError, match="gone, .*api_pages"):
+        trace_run(unprocessed)
+
+
+def test_a_bin_of_an_unknown_label_comes_after_the_known_ones(spark, copy):
+    name = "mart_stage1_runtime_bins"
+    odd = spark.sql("SELECT '0 or less', 3L, 5D, 5D, 0L").toDF(*layout.RUNTIME_BIN_SUMMARY.schema)
+    copy.warehouse().save(odd, name, "append")
+    export(copy, "stage1")
+    assert csv_rows(copy, "reports/stage1_runtime_bins")[-1]["runtime_bin"] == "0 or less"
+    reconciled = reconcile_marts(copy.warehouse()).where(f"table_name = '{name}' AND sort_position > 6")
+    assert_rows(
+        reconciled.drop("table_name"),
+        [
+            ("241+", 0, None, 0, None, 7),
+            ("0 or less", 3, 5.0, 0, None, 8),
+            ("left out, rated", 0, None, 1, 5.0, 9),
+            ("left out, unrated", 0, None, 2, None, 10),
+        ],
+    )
+
+
+def test_a_reading_counts_when_its_title_arrives_in_a_later_refresh(copy, tmp_path):
+    def refresh(folder, **tables):
+        later = write_raw_tables(tmp_path / folder, **tables)
+        paths = (f"{later}/{name}.parquet" for name in ("basics_lines", "rating_updates"))
+        moves = maintenance.refresh(copy, *paths).where("label IN ('Western', 'War')")
+        return moves.drop("table_name").collect()
+
+    stage2 = files(copy, "*/*stage2*/**/*")
+    reading = (1, "tt20", "6.0", "15", moment(0), moment(1))
+    line = (1, day(1), "tt20\tmovie\tName\tName\t0\t2021\t\\N\t90\tWestern")
+    # Only the second row of a repeated id was a rated war film.
+    assert refresh("first", rating_updates=[reading]) == [("War", 0, None, None, 1, 7.0)]
+    assert refresh("second", basics_lines=[line]) == [("Western", 1, 6.0, 15.0, 0, None)]
+    assert "Western" in [row["genre"] for row in csv_rows(copy, "reports/stage1_genre_top10")]
+    assert files(copy, "*/*stage2*/**/*") == stage2
+    assert not any(maintenance.superseded(copy).values())
+
+
 def test_a_plain_analysis_uses_nothing_of_an_earlier_enriched_one(copy):
     [audit] = analyze_cohorts(copy).collect()
     assert audit.skipped.endswith("genre_structure,genre_penetration")

@@ -26,6 +26,11 @@ def test_a_summary_reads_only_its_columns_and_stays_in_the_jvm(plan_of):
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("query", [lists.genre_penetration, lists.approx_genre_penetration])
+def test_penetration_reads_no_ratings(plan_of, query):
+    assert "title_ratings" not in plan_of(query)
+
+
 def test_a_lookup_reaches_the_scan(plan_of):
     assert "EqualTo(tconst,tt0000001)" in plan_of(updates.title_lookup)
 

@@ -57,6 +57,14 @@ def test_dump_columns_are_found_by_name_and_parts_keep_their_order(spark, tmp_pa
     ]
 
 
+def test_parts_of_the_same_name_in_different_folders_keep_their_order(spark, tmp_path):
+    for folder in ("b é", "a%20"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "part.tsv").write_text(f"tconst\n{folder}1\n{folder}2\n", "utf-8")
+    read = sorted(dumps.read_dump(spark, str(tmp_path / "*" / "part.tsv"), ["tconst"]).collect())
+    assert [row.tconst for row in read] == ["a%201", "a%202", "b é1", "b é2"]
+
+
 def test_line_numbers_follow_a_file_that_is_read_in_splits(spark, tmp_path):
     ids = [f"tt{number}" for number in range(3000)]
     (tmp_path / "dump.tsv").write_text("\n".join(["tconst", *ids]))
@@ -168,9 +176,29 @@ def test_keyed_table_withdraws_rows_and_compacts(spark, table):
     table.replace_rows(table.read(), frame(spark, PAIRS, [(2, "b"), (3, None)]), 1)
     assert spark.read.parquet(f"{table.path}/changes=1").count() == 2
     table.upsert(frame(spark, PAIRS, [(3, "c")]), 2)
-    assert_rows(spark.read.parquet(f"{table.path}/snapshot=2"), [(2, "b"), (3, "c")])
+    assert_rows(table.read(), [(2, "b"), (3, "c")])
+    assert not any("changes=" in file for file in table.read().inputFiles())
     assert table.superseded_folders() == []
     table.upsert(frame(spark, PAIRS, [(1, "back")]), 3)
     assert_rows(table.read(), [(1, "back"), (2, "b"), (3, "c")])
-    superseded = [Path(folder).name for folder in table.superseded_folders()]
-    assert superseded == ["snapshot=0", "changes=1", "changes=2"]
+    superseded = table.superseded_folders()
+    assert {Path(part).parent.name for part in superseded} == {"snapshot=0", "changes=1", "changes=2"}
+    needed = table.read().inputFiles() + table.read(before=3).inputFiles()
+    assert not any(part in file for part in superseded for file in needed)
+
+
+def test_a_batch_of_one_key_reads_and_compacts_one_bucket(spark, tmp_path):
+    def buckets(files):
+        return {Path(file).parent.name for file in files}
+
+    table = KeyedTable(spark, str(tmp_path), {"key": "bigint", "value": "string"}, ["key"], 2)
+    rows = dict.fromkeys(range(100), "old")
+    table.create(frame(spark, PAIRS, rows.items()))
+    for version in range(1, 5):
+        matching = table.read_matching(spark.sql("SELECT 7 AS key"))
+        assert len(buckets(matching.inputFiles())) == 1 < len(buckets(table.read().inputFiles()))
+        assert_rows(matching, [(7, rows[7])])
+        rows[7] = f"new {version}"
+        table.upsert(frame(spark, PAIRS, [(7, rows[7])]), version)
+    assert len(buckets(tmp_path.glob("snapshot=[24]/*/*.parquet"))) == 1
+    assert_rows(table.read(), rows.items())

@@ -5,9 +5,9 @@ import inspect
 import pytest
 
 from reelmart.queries import catalog, crawls, jobs, lists, quality, streams, updates
-from reelmart.queries.definitions import has_sql, sql_for
+from reelmart.queries.definitions import has_sql, sql_for, with_dependencies
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_matches_sql, data_dir, write_raw_tables
+from tests.support import assert_matches_sql, data_dir, run_sql, write_raw_tables
 
 
 def defined_in(*modules):
@@ -55,7 +55,9 @@ def test_on_odd_tables_with_hot_keys(spark, hot_keys, odd_tables, query):
         quality.coercion_audit,
         quality.merge_audit,
         crawls.crawl_cursor_chain,
+        lists.list_search_coverage,
         jobs.catalog_analysis,
+        jobs.mart_reconcile,
         jobs.run_all_stages,
         updates.decade_mart_refresh,
         streams.stream_daily_ratings,
@@ -65,6 +67,29 @@ def test_on_empty_tables(spark, empty_tables, query):
     check(spark, query, empty_tables)
 
 
-@pytest.mark.parametrize("query", [jobs.catalog_clean_merge, jobs.crawl_collect, jobs.list_clean])
+@pytest.mark.parametrize(
+    "query", [jobs.catalog_clean_merge, jobs.crawl_collect, jobs.list_clean, jobs.mart_reconcile]
+)
 def test_odd_values_survive_the_passage_through_files(spark, odd_tables, query):
     check(spark, query, odd_tables)
+
+
+def test_the_manifest_counts_what_the_definitions_give(spark):
+    folder = data_dir("sf0.001")
+    rows = jobs.run_manifest(spark, folder).collect()
+    assert len(rows) == 20
+    assert len({(row.dataset, row.path) for row in rows}) == len({row.path for row in rows}) == 17
+    fixed = {"preview": 5, "profile": None, "sample_pages": None, "schema_hints": None}
+    defined_as = {
+        "catalog": "catalog_clean_merge",
+        "staged_lists": "crawl_collect",
+        "cleaned_lists": "list_clean",
+        "recommendations": "cohort_analysis_enriched",
+    }
+    counts = (
+        f"(SELECT count(*) FROM {defined_as.get(name, name)}) AS \"{name}\""
+        for name in {row.dataset for row in rows} - set(fixed)
+    )
+    swaps = "-- read staged_rows as collected_rows\n-- read cohorts as cohort_enrich\n"
+    names, [values] = run_sql(folder, with_dependencies(f"{swaps}SELECT {', '.join(counts)}"))
+    assert {(row.dataset, row.row_count) for row in rows} == {*fixed.items(), *zip(names, values)}

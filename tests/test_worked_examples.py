@@ -11,6 +11,7 @@ from reelmart.lists import cleaning, genres, winners
 from reelmart.lists import summaries as list_summaries
 from reelmart.lists.cohorts import enrich_cohorts, prepare_cohorts
 from reelmart.operators.cleaning import conform_columns
+from reelmart.operators.skew import split_hot_keys
 from reelmart.queries.lists import list_files_conform
 from reelmart.schemas import CATALOG, FILE_HEADERS, LINE_NO, LIST_FIELDS, RANKED_LIST
 from tests.support import assert_rows, data_dir, frame, raw_frame, raw_rows
@@ -51,15 +52,14 @@ def test_the_catalog_counts_rated_tag_occurrences(titles):
 
 def test_a_cohort_counts_distinct_titles_rated_or_not(cohort):
     assert_rows(
-        genres.genre_structure(cohort).drop("crawl_id"),
+        genres.genre_structure(genres.genre_tallies(cohort, "decade")).drop("crawl_id"),
         [("Comedy", 2, 5.0, 10.0, 1), ("Drama", 2, 23 / 3, 4000 / 3, 2), ("Crime", 1, 9.0, 2e3, 3)],
     )
 
 
 def test_the_wide_matrix_has_zeros_in_its_gaps(cohort):
-    wide = genres.decade_genre_pivot(
-        genres.decade_genre_cells(cohort), ["Drama", "Comedy", "No. 1"]
-    )
+    cells = genres.decade_genre_cells(genres.genre_tallies(cohort, "decade"))
+    wide = genres.decade_genre_pivot(cells, ["Drama", "Comedy", "No. 1"])
     assert wide.columns == ["crawl_id", "decade", "Drama", "Comedy", "No. 1"]
     assert_rows(wide, [(1, 1990, 2, 0, 0), (1, 2000, 0, 1, 0), (1, 2010, 0, 1, 0)])
 
@@ -67,7 +67,8 @@ def test_the_wide_matrix_has_zeros_in_its_gaps(cohort):
 def test_penetration_and_bias_have_different_bases(titles, cohort):
     penetration = genres.genre_penetration(cohort, titles).select("penetration_ratio")
     assert_rows(penetration, [(1.0,)] * 3)
-    bias = genres.genre_bias(genres.genre_structure(cohort), summaries.genre_summary(titles))
+    structure = genres.genre_structure(genres.genre_tallies(cohort))
+    bias = genres.genre_bias(structure, summaries.genre_summary(titles))
     ratios = [("Comedy", 2.0), ("Crime", 1.0), ("Drama", 2 / 3)]
     assert_rows(bias.select("genre", "cohort_to_full_ratio"), ratios)
 
@@ -80,11 +81,15 @@ def test_only_a_cohort_counts_a_runtime_above_9999(titles, cohort):
     def counts(summary):
         return [row.title_count for row in summary.orderBy("sort_position").collect()]
 
+    def runtime_bins(rows):
+        return list_summaries.runtime_bins(list_summaries.period_tallies(rows))
+
     assert counts(summaries.runtime_bin_summary(titles)) == [2, 1, 0, 0, 0, 0, 0]
-    assert counts(list_summaries.runtime_bins(cohort)) == [2, 1, 0, 0, 0, 0, 1]
+    assert counts(runtime_bins(cohort)) == [2, 1, 0, 0, 0, 0, 1]
     assert counts(summaries.runtime_bin_summary(titles.where("tconst = 'tt4'"))) == [0] * 7
-    assert counts(list_summaries.runtime_bins(cohort.where("tconst = 'tt6'"))) == []
-    assert counts(list_summaries.votes_bins(cohort.where("tconst = 'tt6'"))) == [0] * 6
+    assert counts(runtime_bins(cohort.where("tconst = 'tt6'"))) == []
+    unrated = split_hot_keys(cohort.where("tconst = 'tt6'"), ["crawl_id"])
+    assert counts(list_summaries.votes_bins(unrated)) == [0] * 6
 
 
 def test_each_value_of_a_robustness_metric_skips_its_own_nulls(titles):
@@ -103,7 +108,7 @@ def test_a_constant_rating_has_no_correlation(titles):
 def test_winners_reach_both_interpolated_thresholds(cohort):
     assert_rows(winners.winner_thresholds(cohort), [(1, 8.0, 1250.0)])
     assert_rows(
-        winners.core_profile(cohort).drop("crawl_id"),
+        winners.core_profile(winners.flag_core_winners(cohort)).drop("crawl_id"),
         [
             ("core_winners", True, 1, 9.0, 2000.0, 60.0, 1994.0, 1),
             ("others", False, 5, 6.5, 2009 / 3, 2537.75, 2003.5, 2),
