@@ -58,7 +58,7 @@ class _Sieve:
 
 @dataclass(frozen=True)
 class _SizeClass:
-    """The items that are a little longer than one window width, filed by their sorted signatures."""
+    """The items that are a little longer than one window width, filed by their signatures."""
 
     walks: Walks
     longest: int
@@ -112,7 +112,8 @@ class BenchmarkIndex:
                 )
                 items = size.items[batches.ranges(low, high - low)]
                 proposed = np.repeat(starts[window], high - low) * len(self.budgets) + items
-                found += self._verify(ids, offsets, *np.divmod(np.unique(proposed), len(self.budgets)))
+                distinct = np.divmod(np.unique(proposed), len(self.budgets))
+                found += self._verify(ids, offsets, *distinct)
         copies = np.unique(np.concatenate(found), axis=0)
         return copies[np.unique(copies[:, :2], axis=0, return_index=True)[1]]
 

@@ -77,7 +77,8 @@ def predict(events: np.ndarray, counts: np.ndarray, leave_out: bool = False) ->
     bits = bits_of(events)
     pairs = counts.take(slots_of(events, len(counts)), axis=0)
     zeros, ones = pairs[..., 0] - leave_out * (1 - bits), pairs[..., 1] - leave_out * bits
-    longer, longest = np.minimum(np.frexp(zeros[-2:] + ones[-2:])[1] + 1 >> 1, _CONFIDENCE_LEVELS - 1)
+    _, magnitudes = np.frexp(zeros[-2:] + ones[-2:])
+    longer, longest = np.minimum((magnitudes + 1) // 2, _CONFIDENCE_LEVELS - 1)
     gates = (longer * _CONFIDENCE_LEVELS + longest) * 8 + _PLACES
     log_odds = np.log((ones + _PRIOR) / (zeros + _PRIOR))
     return Inputs(log_odds, gates, _PARTIAL_BYTES[events >> 8 * _REACH], bits)
@@ -92,7 +93,8 @@ def mix(inputs: Inputs, weights: np.ndarray) -> np.ndarray:
 def knots_around(inputs: Inputs, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the refinement knot below each mixed prediction, and how far it is to the next."""
     whole = np.floor(mixed)
-    return inputs.partial_bytes * (KNOTS // 256) + whole.astype(np.int64) + MAX_LOG_ODDS, mixed - whole
+    knots = inputs.partial_bytes * (KNOTS // 256) + whole.astype(np.int64) + MAX_LOG_ODDS
+    return knots, mixed - whole
 
 
 def refinement(inputs: Inputs, mixed: np.ndarray, corrections: np.ndarray) -> np.ndarray:

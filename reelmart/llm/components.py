@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame, edges_per_merge: int = ROWS_PER_TASK)
 
 
 def lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-    """Return for each of the nodes ``0 .. size - 1`` the lowest that edges ``a, b`` connect it to."""
+    """Return for each node below ``size`` the lowest that edges ``a, b`` connect it to."""
     roots = np.arange(size)
     while len(a):
         np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))

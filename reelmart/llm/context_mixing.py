@@ -1,12 +1,12 @@
 """Score texts by online logistic context mixing, as the PAQ family of compressors would code them.
 
-Each bit is predicted from counts in several hashed contexts. A gate picks the weights that mix these
-predictions, and an adaptive probability map refines the result. A last mixer goes on learning while
-it reads a text, and starts afresh with the next, so a score depends on no other scored text.
+Each bit is predicted from counts in several hashed contexts. A gate picks the weights that mix
+these predictions, and an adaptive probability map refines the result. A last mixer goes on learning
+while it reads a text, and starts afresh with the next, so a score depends on no other scored text.
 
-A compressor reads one stream. Here the counts, which add up in any order, are gathered by Spark from
-all training text. The gated weights are learned online, in parallel streams that together hold every
-distinct event of that text with its frequency, and are then merged.
+A compressor reads one stream. Here the counts, which add up in any order, are gathered by Spark
+from all training text. The gated weights are learned online, in parallel streams that together hold
+every distinct event of that text with its frequency, and are then merged.
 """
 
 import math
@@ -50,8 +50,8 @@ class MixingModel:
     def score(self, text: Column | str) -> Column:
         """Return a struct of ``n_bytes, log10_probability, bits_per_byte`` for a whole text.
 
-        The bytes are those of its words, with A to Z lower-cased and single spaces between them, and
-        one end mark. A null or empty text is that mark alone.
+        The bytes are those of its words, with A to Z lower-cased and single spaces between them,
+        and one end mark. A null or empty text is that mark alone.
         """
         return batches.map_texts(self._score_texts, text, _SCORE, _TEXT_BYTES)
 
@@ -75,14 +75,17 @@ class MixingModel:
         said, codes = self.opinions(events.dictionary.to_numpy()), events.indices.to_numpy()
         bits = np.array([_code_length(said, codes[a:b]) for a, b in pairwise(offsets.tolist())])
         columns = [np.diff(offsets), -bits * math.log10(2), bits / np.diff(offsets)]
-        return pa.StructArray.from_arrays(columns, ["n_bytes", "log10_probability", "bits_per_byte"])
+        return pa.StructArray.from_arrays(
+            columns, ["n_bytes", "log10_probability", "bits_per_byte"]
+        )
 
 
 def fit_mixing_model(docs: DataFrame, max_table_bits: int = 22) -> MixingModel:
     """Learn from every byte of the documents. Without any, each bit is a coin toss.
 
     The table of counts grows with the number of distinct events, up to ``2**max_table_bits`` slots
-    of 8 bytes; contexts that hash alike share their slots. Nothing larger is collected or broadcast.
+    of 8 bytes; contexts that hash alike share their slots. Nothing larger is collected or
+    broadcast.
     """
     spark = docs.sparkSession
     with checkpoint_scope(spark):
@@ -110,7 +113,7 @@ def fit_mixing_model(docs: DataFrame, max_table_bits: int = 22) -> MixingModel:
 
 
 def _code_length(said: np.ndarray, codes: np.ndarray) -> float:
-    """Return the bits that one text costs. Each run of bytes is charged before it is learned from."""
+    """Return the bits that one text costs. Bytes are charged before they are learned from."""
     weights, total = np.array([1, 0], np.float32), 0.0
     for start in range(0, len(codes), _ADAPT_BYTES):
         inputs = said.take(codes[start : start + _ADAPT_BYTES], axis=1).reshape(2, -1)

@@ -71,7 +71,9 @@ def drop_contaminated(
     return filter_by_keys(docs, checkpoint(_leaks(docs, benchmark, matching, BLOCK_BYTES)), "anti")
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, block_bytes: int) -> DataFrame:
+def _leaks(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, block_bytes: int
+) -> DataFrame:
     if not 0 <= matching.max_edit_share < 0.5:
         raise ValueError("a copy must keep more than half of an item's words")
     texts = texts_of(docs).select(row_key().alias("key"), F.make_valid_utf8("text").alias("text"))

@@ -43,7 +43,8 @@ _FILTER_PAIRS_AT_ONCE = 1 << 14
 def entropy_ranks(docs: DataFrame) -> np.ndarray:
     """Rank the entropy classes by their number of windows in all texts, from 0 for the rarest.
 
-    Ties go to the higher entropy. Digests can be compared only if they were made with the same ranks.
+    Ties go to the higher entropy. Digests can be compared only if they were made with the same
+    ranks.
     """
 
     def count(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -84,7 +84,7 @@ def attach(
 
 
 def filter_by_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Keep (``semi``) or drop (``anti``) the documents whose :func:`row_key` is a stored ``key``."""
+    """Keep (``semi``) or drop (``anti``) the rows whose :func:`row_key` is a stored ``key``."""
     listed = broadcast_if_small(keys.select("key")).alias("listed")
     matches = row_key("doc.doc_id", "doc.text") == F.col("listed.key")
     return docs.alias("doc").join(listed, matches, how)

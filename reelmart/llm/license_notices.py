@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a notice. Licences of one ``family`` are worded alike and exclude each other."""
+    """One wording of a notice. Licences of one ``family`` read alike and exclude each other."""
 
     label: str
     family: str

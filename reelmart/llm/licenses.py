@@ -39,7 +39,7 @@ _POSTING = {
 def match_blocks(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
-    """Return ``doc_id, block, template, label, containment`` for every block and template that meet.
+    """Return ``doc_id, block, template, label, containment`` for every pair that meets.
 
     Blocks and templates are numbered from 0. ``containment`` is the share of the template's tokens
     that the block holds, at least ``threshold``. Repeated rows are reported once.

@@ -39,8 +39,8 @@ def ngram_indicators(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray
     shape_hashes = ~_hashes(shapes.dictionary)[shapes.indices.to_numpy()][codes]
     shape_hashes[1:] += (codes[1:] == codes[:-1]) & (owners[1:] == owners[:-1])
 
-    pairs = []
-    for stream, longest in (_hashes(words.dictionary)[codes], WORD_GRAMS), (shape_hashes, SHAPE_GRAMS):
+    word_hashes, pairs = _hashes(words.dictionary)[codes], []
+    for stream, longest in (word_hashes, WORD_GRAMS), (shape_hashes, SHAPE_GRAMS):
         grams = np.zeros(len(stream) + 1, np.uint64)
         for skip in range(longest):
             grams = (grams[:-1] + stream[skip:]) * _SPREAD

@@ -48,7 +48,8 @@ def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Placement
     """Run best-fit decreasing on the number of pieces of each length.
 
     The tightest sequence that fits a piece stays the tightest until it is too full for another, so
-    a whole run of sequences is filled in one step. A length adds only a few runs, whatever its count.
+    a whole run of sequences is filled in one step. A length adds only a few runs, whatever its
+    count.
     """
     runs: list[_Run] = []
     plan: list[Placement] = []

@@ -151,7 +151,7 @@ def _with_patterns(mentions: DataFrame) -> DataFrame:
 
 
 def _per_document(spans: DataFrame, extra: str) -> DataFrame:
-    """Gather the ``spans`` of each key in order, as ``kind, start, end`` and one ``extra`` field."""
+    """Gather the ``spans`` of each key in order, as ``kind, start, end`` and an ``extra``."""
     names = constant([kind.name for kind in KINDS], "array<string>")
 
     def named(span: Column) -> Column:
@@ -166,7 +166,8 @@ def _masked_text() -> Column:
     """Join the stretches of ``chunks`` that no span covers, with a mark for each gap."""
 
     def stretch(start: str, end: str) -> str:
-        first, count = f"{start} div {_CHUNK_CHARS} + 1", f"({end} - {start}) div {_CHUNK_CHARS} + 2"
+        first = f"{start} div {_CHUNK_CHARS} + 1"
+        count = f"({end} - {start}) div {_CHUNK_CHARS} + 2"
         around = f"array_join(slice(chunks, int({first}), int({count})), '')"
         return f"substr({around}, int({start} % {_CHUNK_CHARS} + 1), int({end} - {start}))"
 

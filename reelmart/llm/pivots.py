@@ -1,8 +1,9 @@
 """Link 64-bit fingerprints within a Hamming distance, by tables of distances to pivots.
 
-A fingerprint's distances to a set of reference fingerprints, the pivots, are its coordinates. By the
-triangle inequality, two fingerprints within distance k differ by at most k in every coordinate. A
-pair whose largest difference exceeds k is discarded, and only the others have their bits compared.
+A fingerprint's distances to a set of reference fingerprints, the pivots, are its coordinates. By
+the triangle inequality, two fingerprints within distance k differ by at most k in every coordinate.
+A pair whose largest difference exceeds k is discarded, and only the others have their bits
+compared.
 
 The pivots are chosen so that the table also says which pairs to look at. They form k + 1 families,
 and those of a family differ from a common anchor only within the family's own region of bits. Two
@@ -38,8 +39,8 @@ def near_links(
     """Return edges ``a, b`` that connect exactly the fingerprints that chains of links connect.
 
     ``fingerprints`` should be stored, with one row per ``fingerprint``. The links found together
-    are reduced to a spanning forest, so a dense cluster gives about as many edges as it has members.
-    No task gathers more than ``max_cell`` members of a cell.
+    are reduced to a spanning forest, so a dense cluster gives about as many edges as it has
+    members. No task gathers more than ``max_cell`` members of a cell.
     """
     if not 0 <= max_distance <= MAX_DISTANCE or max_cell < 16:
         raise ValueError(f"the distance must be 0 to {MAX_DISTANCE}, and a cell hold 16 or more")
@@ -110,7 +111,7 @@ def _spanning_links(
 
 
 def _surviving_pairs(table: np.ndarray, offsets: np.ndarray, max_distance: int) -> np.ndarray:
-    """Return the pairs of rows within a cell whose largest coordinate difference is small enough."""
+    """Return the pairs within a cell whose largest coordinate difference is small enough."""
     rows = np.arange(len(table))
     cell_ends = offsets[1:][owners_of(offsets)]
     survivors = [np.empty((2, 0), np.int64)]

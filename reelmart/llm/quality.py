@@ -58,10 +58,11 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the documents that ``labels`` (``doc_id, label``) marks 1 or 0.
 
-    Other labels, null ids and ids with both labels are ignored. Copies of a text with one label count
-    once. The hinge-loss model sees a hashed sample of at most ``max_sample_rows`` documents with at
-    most ``max_sample_features`` indicators in all; that and one pair of counts per feature is all
-    that is collected. Without examples of both classes, every text scores the smoothed share of 1s.
+    Other labels, null ids and ids with both labels are ignored. Copies of a text with one label
+    count once. The hinge-loss model sees a hashed sample of at most ``max_sample_rows`` documents
+    with at most ``max_sample_features`` indicators in all; that and one pair of counts per feature
+    is all that is collected. Without examples of both classes, every text scores the smoothed share
+    of 1s.
     """
     with checkpoint_scope(docs.sparkSession):
         examples = checkpoint(_examples(docs, labels, feature_bits))
@@ -70,9 +71,12 @@ def fit_quality_model(
     signs = sample["label"].to_numpy() * 2 - 1
     positives, negatives = int(np.sum(signs > 0)), int(np.sum(signs < 0))
     if not positives or not negatives:
-        return QualityModel(ratios, np.zeros_like(ratios), np.log((positives + 1) / (negatives + 1)))
+        return QualityModel(
+            ratios, np.zeros_like(ratios), np.log((positives + 1) / (negatives + 1))
+        )
 
-    rows = [_scaled(np.frombuffer(each, np.int32), ratios) for each in sample["features"].to_pylist()]
+    indicators = (np.frombuffer(each.as_py(), np.int32) for each in sample["features"])
+    rows = [_scaled(features, ratios) for features in indicators]
     fit = partial(fit_hinge, width=len(ratios), cost=cost)
     weights, bias = fit(rows, signs)
     # Probabilities are calibrated on the margins of rows that a model has not seen, unless a class
@@ -96,7 +100,7 @@ def keep_quality(
 
 
 def _examples(docs: DataFrame, labels: DataFrame, bits: int) -> DataFrame:
-    """Return ``draw, label, size, features`` for each distinct labelled text; ``draw`` is a hash."""
+    """Return ``draw, label, size, features`` per distinct labelled text; ``draw`` is a hash."""
     agreed = checkpoint(
         labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
         .groupBy("doc_id")

@@ -1,4 +1,4 @@
-"""Ready-made reports of the corpus operators. Each takes a session and a folder of corpus tables."""
+"""Ready-made reports of the corpus operators. Each takes a session and a folder of tables."""
 
 import os
 
@@ -42,7 +42,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Cut documents into pieces with the word tokenizer in a folder, by default ``TOKENIZER_DIR``."""
+    """Cut documents into pieces with a folder's word tokenizer, by default ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise MissingInputError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
@@ -103,7 +103,13 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in one of 16 shards of nearly equal bytes."""
     docs = texts_of(read_table(spark, data_dir, "documents"))
     return assign_shards(docs.withColumn("text_crc32", F.crc32("text")), shards=16).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

@@ -67,7 +67,7 @@ def drop_near_duplicates(
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Return each row's ``key`` and ``fingerprint``, and its component's ``leader`` and ``members``."""
+    """Return each row's ``key, fingerprint``, and its component's ``leader, members``."""
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     rows = checkpoint(docs.select(row_key().alias("key"), fingerprint))
     classes = checkpoint(
@@ -76,7 +76,8 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
             F.count("*").alias("members"),
         )
     )
-    labels = connected_components(near_links(classes, max_distance)).toDF("fingerprint", "component")
+    links = near_links(classes, max_distance)
+    labels = connected_components(links).toDF("fingerprint", "component")
     label_count = labels.count()
     labelled = attach(classes, labels, "fingerprint", label_count, "left")
     totals = (

@@ -30,10 +30,10 @@ def fit_hinge(
         for row in source.permutation(len(rows)).tolist():
             features, values = rows[row]
             gradient = labels[row] * (float(weights.take(features) @ values) + bias) - 1
-            step = min(max(multipliers[row] - gradient / curvatures[row], 0), cost) - multipliers[row]
-            if step:
+            best = min(max(multipliers[row] - gradient / curvatures[row], 0), cost)
+            if step := best - multipliers[row]:
                 violation = max(violation, abs(gradient))
-                multipliers[row] += step
+                multipliers[row] = best
                 weights[features] += step * labels[row] * values
                 bias += step * labels[row]
         if violation < tolerance:
@@ -44,8 +44,9 @@ def fit_hinge(
 def fit_sigmoid(margins: np.ndarray, signs: np.ndarray, steps: int = 200) -> tuple[float, float]:
     """Return the slope and intercept that turn margins into log odds (Platt scaling).
 
-    Targets are drawn in from 0 and 1 by one imagined row of each class, so a clean split still gives
-    a finite slope. Each step minimises a quadratic upper bound of the loss, and cannot overshoot.
+    Targets are drawn in from 0 and 1 by one imagined row of each class, so a clean split still
+    gives a finite slope. Each step minimises a quadratic upper bound of the loss, and cannot
+    overshoot.
     """
     positives, negatives = np.sum(signs > 0), np.sum(signs < 0)
     targets = np.where(signs > 0, (positives + 1) / (positives + 2), 1 / (negatives + 2))

@@ -1,8 +1,8 @@
 """An exact unigram language model, as a yardstick for stronger ones.
 
-Tokens are a text's words, split at ASCII white space with A to Z lower-cased, and then one end token.
-The vocabulary is a table of any size. Its most frequent tokens, the head, are looked up inside the
-scan; they would be the hot keys of a join. All other tokens are joined to the table.
+Tokens are a text's words, split at ASCII white space with A to Z lower-cased, and then one end
+token. The vocabulary is a table of any size. Its most frequent tokens, the head, are looked up
+inside the scan; they would be the hot keys of a join. All other tokens are joined to the table.
 """
 
 from collections.abc import Iterator
@@ -57,7 +57,8 @@ def score_unigrams(docs: DataFrame, model: UnigramModel, *carried: Column | str)
     """Return the ``carried`` columns and ``n_tokens, n_known, log10_probability`` for every row.
 
     A token seen c times among N, of which V are distinct, has the probability
-    (c + 0.5) / (N + 0.5 (V + 1)). It is known if c > 0. A null or empty text is the end token alone.
+    (c + 0.5) / (N + 0.5 (V + 1)). It is known if c > 0. A null or empty text is the end token
+    alone.
     """
     in_head = f"count >= {model.head_count} AND octet_length(token) <= {_MAX_HEAD_TOKEN_BYTES}"
     head = model.vocabulary.where(in_head).toArrow().combine_chunks()
@@ -100,7 +101,8 @@ def _look_up(texts: pa.Array, head: Broadcast) -> pa.Array:
     words, offsets = batches.split_words(pc.ascii_lower(texts))
     tokens = pa.concat_arrays([words, pa.array([_END_TOKEN], words.type)]).dictionary_encode()
     codes = tokens.indices.to_numpy()
-    codes, offsets = np.insert(codes[:-1], offsets[1:], codes[-1]), offsets + np.arange(len(offsets))
+    codes = np.insert(codes[:-1], offsets[1:], codes[-1])
+    offsets = offsets + np.arange(len(offsets))
 
     # The head probes the batch's distinct tokens, so no table of the whole head is ever built.
     places = pc.index_in(head.value["token"], tokens.dictionary)

@@ -49,7 +49,7 @@ class WordEncoder:
             self.byte_ids[:, byte] = ids[symbol], ids[symbol + model["end_of_word_suffix"]]
 
     def words_of(self, tokenizer: Tokenizer, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Return the ids of every word, dictionary-encoded, and the offsets of the texts' borders."""
+        """Return every word's ids, dictionary-encoded, and the offsets of the texts' borders."""
         words, borders = batches.split_words(_with_stops_apart(texts))
         words = words.dictionary_encode()
         is_plain = pc.match_substring_regex(words.dictionary, _PLAIN_WORD)

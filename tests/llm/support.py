@@ -25,7 +25,9 @@ _SYLLABLES = [first + second for first in "bdfgklmnprstv" for second in "aeiou"]
 
 def prose(seed: int, words: int = 60) -> str:
     source = random.Random(seed)
-    return " ".join("".join(source.choices(_SYLLABLES, k=source.randint(1, 3))) for _ in range(words))
+    return " ".join(
+        "".join(source.choices(_SYLLABLES, k=source.randint(1, 3))) for _ in range(words)
+    )
 
 
 def odd_documents() -> list[tuple[int | None, str | None]]:

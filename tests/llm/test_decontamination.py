@@ -39,7 +39,9 @@ def benchmark(spark, rows):
     return frame(spark, "item_id bigint, text string", rows)
 
 
-@given(st.lists(st.integers(1, 3), min_size=1, max_size=8), st.lists(st.integers(0, 3), max_size=12))
+@given(
+    st.lists(st.integers(1, 3), min_size=1, max_size=8), st.lists(st.integers(0, 3), max_size=12)
+)
 def test_verification_is_exact(item, passage):
     assert edit_distances(np.array([item]), np.array([passage])) == [fewest_edits(item, passage)]
 
@@ -51,7 +53,9 @@ def test_edited_copies_are_found_at_the_target_recall_and_nothing_else():
     for n in range(400):
         item = items[n % len(items)]
         copy = corrupted(item, len(item) // 5 + 3 * (n % 7 == 0), source)
-        texts.append([*prose(n + 100, n % 3 * 8).split(), *copy, *prose(n + 900, n % 2 * 8).split()])
+        texts.append(
+            [*prose(n + 100, n % 3 * 8).split(), *copy, *prose(n + 900, n % 2 * 8).split()]
+        )
     truth = {
         (row, number): edits
         for row, text in enumerate(texts)
@@ -88,11 +92,8 @@ def test_blocks_of_a_large_benchmark_find_the_same(spark):
 def test_odd_rows_on_both_sides(spark):
     item = "Où est la très grande bibliothèque de la ville aujourd hui"
     items = [(1, item), (1, item), (None, prose(99)), (2, None), (3, ""), (4, "one two")]
-    leaky = [
-        (100, f"{prose(8, 20_000)}\n“OÙ est—la TRÈS grande, bibliothèque de la ville aujourd’hui?”"),
-        (None, prose(99)),
-        (40, item),
-    ]
+    quoted = "“OÙ est—la TRÈS grande, bibliothèque de la ville aujourd’hui?”"
+    leaky = [(100, f"{prose(8, 20_000)}\n{quoted}"), (None, prose(99)), (40, item)]
     # The halves of an item in neighbouring rows are no copy.
     clean = odd_documents() + [(101, item[:21]), (102, item[21:])]
     docs = documents(spark, clean + leaky + leaky, 1)

@@ -55,7 +55,9 @@ def test_equal_texts_and_only_those_have_equal_digests(spark):
 def test_likeness_follows_the_share_of_text_in_common(spark):
     text, other = prose(1, 3_000), prose(2, 3_000)
     shares = [1, 0.9, 0.5, 0.2, 0]
-    edits = [text[: int(len(text) * share)] + other[: int(len(text) * (1 - share))] for share in shares]
+    edits = [
+        text[: int(len(text) * share)] + other[: int(len(text) * (1 - share))] for share in shares
+    ]
     pairs = [(text, edited) for edited in [*edits, "A new start. " + text, ""]] + [(None, "")]
     rows = frame(spark, "a string, b string", pairs)
     ranks = digests.entropy_ranks(documents(spark, [(1, text), (2, other)]))

@@ -15,7 +15,9 @@ def digits(value):
 
 
 def passes_luhn(value):
-    doubled = [sum(divmod(digit * (1 + at % 2), 10)) for at, digit in enumerate(digits(value)[::-1])]
+    doubled = [
+        sum(divmod(digit * (1 + at % 2), 10)) for at, digit in enumerate(digits(value)[::-1])
+    ]
     return 12 <= len(doubled) <= 19 and sum(doubled) % 10 == 0
 
 
@@ -26,9 +28,9 @@ RULES = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
 }
 FRAGMENTS = [
-    "a@b.co", "x.y+z@mail-1.example.org", "@", ".", "-", "_", "+", " ", " ", "\n", "(", ")", "é", "😀",
+    "a@b.co", "x.y+z@mail-1.example.org", "@", ".", "-", "_", "+", " ", " ", "\n", "(", ")",
     "1.2.3.4", "255.0.00255.0", "256.1.1.1", "4111 1111 1111 1111", "4111111111111112", "0", "12",
-    "+1 (555) 010-0199", "+4111111111111111", "+378282246310005", "word", "a@b",
+    "+1 (555) 010-0199", "+4111111111111111", "+378282246310005", "word", "a@b", "é", "😀",
 ]
 
 

@@ -43,7 +43,8 @@ def test_a_text_s_features_do_not_depend_on_its_neighbours():
     texts = [text or "" for _, text in odd_documents()]
     owners, features = ngram_indicators(pa.array(texts), 20)
     for row, text in enumerate(texts):
-        assert features[owners == row].tolist() == ngram_indicators(pa.array([text]), 20)[1].tolist()
+        _, alone = ngram_indicators(pa.array([text]), 20)
+        assert features[owners == row].tolist() == alone.tolist()
 
 
 def test_coordinate_descent_finds_the_widest_margin():

@@ -13,7 +13,9 @@ from reelmart.llm import queries
 from tests.llm.support import TABLES, rows_of, write_corpus
 from tests.support import assert_rows
 
-NATIVE = [queries.personal_data, queries.url_verdicts, queries.balanced_shards, queries.license_labels]
+NATIVE = [
+    queries.personal_data, queries.url_verdicts, queries.balanced_shards, queries.license_labels
+]
 OTHERS = [
     queries.best_fit_packing,
     queries.quality_scores,
@@ -29,7 +31,9 @@ def assert_agrees_with_sql(result, folder, name):
         for table in TABLES:
             connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         # DuckDB has no CRC-32 of its own.
-        connection.register("sums", pa.table({"id": ids, "crc": [zlib.crc32(x.encode()) for x in ids]}))
+        connection.register(
+            "sums", pa.table({"id": ids, "crc": [zlib.crc32(x.encode()) for x in ids]})
+        )
         connection.sql("CREATE MACRO crc32(value) AS (SELECT crc FROM sums WHERE id = value)")
         answer = connection.sql((files("reelmart.llm") / "sql" / f"{name}.sql").read_text("utf-8"))
         assert_rows(result.select(*answer.columns), answer.fetchall())
@@ -55,7 +59,9 @@ def test_site_rules(spark, sample, tmp_path):
 
 def test_license_phrases(spark, mixed_rows, tmp_path):
     # Made-up notices.
-    texts = ["CC BY-NC, cc_by.\n\nnc", "under the MIT licenseé", "x Apache License, Version 2", "cc by"]
+    texts = [
+        "CC BY-NC, cc_by.\n\nnc", "under the MIT licenseé", "x Apache License, Version 2", "cc by"
+    ]
     folder = write_corpus(tmp_path, documents=mixed_rows + [*enumerate(texts), *enumerate(texts)])
     assert_agrees_with_sql(queries.license_labels(spark, folder), folder, "license_phrases")
 
@@ -70,7 +76,9 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
 
 
 @pytest.mark.parametrize("query", NATIVE)
-def test_native_operators_stay_in_the_jvm_and_join_on_keys(spark, sample, monkeypatch, capsys, query):
+def test_native_operators_stay_in_the_jvm_and_join_on_keys(
+    spark, sample, monkeypatch, capsys, query
+):
     def explain_and_write(writer, *arguments):
         writer._df.explain()
         write(writer, *arguments)

@@ -20,7 +20,9 @@ def patterns(spark, rules):
 def test_the_notation_and_the_order_of_rules(spark):
     blocked = ["||ads.example^", "/banner/*/click^", ".gif|", "track", "a+b(c)", "", None]
     listed = [("block", pattern) for pattern in blocked] + [("allow", "||ads.example/ok/")]
-    sites = [("allow", "Shop.example", ""), ("block", "shop.example", "/Cart"), ("block", None, "/")]
+    sites = [
+        ("allow", "Shop.example", ""), ("block", "shop.example", "/Cart"), ("block", None, "/")
+    ]
     sites += [("allow", "tie.example", "/"), ("block", "tie.example", "/")] * 2
     rules = url_rules.site_rules(frame(spark, "verdict string, host string, path string", sites))
     expected = {
@@ -44,7 +46,9 @@ def test_the_notation_and_the_order_of_rules(spark):
         "ads.example/track": (None, "allow"),
         None: (None, "allow"),
     }
-    judged = url_rules.judge_urls(pages(spark, expected), rules.unionByName(patterns(spark, listed)))
+    judged = url_rules.judge_urls(
+        pages(spark, expected), rules.unionByName(patterns(spark, listed))
+    )
     assert_rows(
         judged.select("page_id", "rule", "verdict"),
         [(number, *outcome) for number, outcome in enumerate(expected.values())],
@@ -59,8 +63,9 @@ def test_the_index_loses_no_match(spark, hot_keys, monkeypatch, max_broadcast_ro
     bodies = ("".join(source.choices([*pieces, "*", "^"], k=4)) for _ in range(150))
     listed = [("block", source.choice(["", "||"]) + body + source.choice("|a")) for body in bodies]
     rules = patterns(spark, listed)
-    tried = pages(spark, urls).select("page_id", "url").join(rules).where("substr(url, 5) RLIKE regex")
-    expected = tried.groupBy("page_id").agg({"rule": "min"}).collect()
+    tried = pages(spark, urls).select("page_id", "url").join(rules)
+    matching = tried.where("substr(url, 5) RLIKE regex")
+    expected = matching.groupBy("page_id").agg({"rule": "min"}).collect()
     judged = url_rules.judge_urls(pages(spark, urls), rules).where("verdict = 'block'")
     assert len(expected) > 20
     assert_rows(judged.select("page_id", "rule"), expected)
