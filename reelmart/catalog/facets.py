@@ -20,7 +20,12 @@ MIN_VOTES = 1000
 
 # A facet is a set of bands, or one of these names with the columns that it groups by.
 Facet = str | Bands
-_KEYS = {"overall": [], "genre": ["genre"], "decade": ["decade"], "decade_genre": ["decade", "genre"]}
+_KEYS = {
+    "overall": [],
+    "genre": ["genre"],
+    "decade": ["decade"],
+    "decade_genre": ["decade", "genre"],
+}
 _CUBE_BANDS = (CATALOG_RUNTIME_BANDS, CATALOG_VOTE_BANDS)
 
 
@@ -89,12 +94,16 @@ class TallyCube:
             .withColumn("tags", genre_tags("genres"))
             .selectExpr("* EXCEPT (decade)", memberships)
         )
-        cells = add_up(faceted, "facet", "counts", "genre", "decade", "sort_position", "rated", "in_subset")
+        cells = add_up(
+            faceted, "facet", "counts", "genre", "decade", "sort_position", "rated", "in_subset"
+        )
         return cls(checkpoint(cells).coalesce(1), min_votes)
 
     def left_out(self, facet: Facet) -> DataFrame:
         """Return tallies, with ``rated``, of the rows that fall under no label of a plain facet."""
-        labelled = F.expr("counts AND coalesce(genre, string(decade), string(sort_position)) IS NOT NULL")
+        labelled = F.expr(
+            "counts AND coalesce(genre, string(decade), string(sort_position)) IS NOT NULL"
+        )
         return self._cells_of(facet).where(~labelled)
 
     def counted(self, facet: Facet) -> DataFrame:

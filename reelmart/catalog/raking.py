@@ -26,7 +26,8 @@ def raking_weights(catalog: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     """
     counted = rated_by_decade(mark_high_confidence(catalog, min_votes)).dropna(subset="title_type")
     compared = compare_subset(tally(counted, *_MARGINS, "in_subset").groupBy(*_MARGINS))
-    cell = "struct(decade, title_count_full AS full_count, title_count_hc AS hc_count, mean_rating_hc)"
+    cell = """struct(
+        decade, title_count_full AS full_count, title_count_hc AS hc_count, mean_rating_hc)"""
     types = checkpoint(
         compared.where("title_count_hc > 0")
         .groupBy("title_type")

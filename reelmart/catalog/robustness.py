@@ -149,7 +149,8 @@ def robustness_summary(
     """Reduce all comparisons to seven metrics, each flagged if it moves by more than its tolerance.
 
     A grouped metric averages over its groups without weights, and each of its three values skips
-    its own nulls. The catalog is read for the correlation, and once more unless its ``cube`` is given.
+    its own nulls. The catalog is read for the correlation, and once more unless its ``cube`` is
+    given.
     """
     min_votes, min_titles = settings.min_votes, settings.min_genre_titles
     cube = cube or TallyCube.of(catalog, min_votes)

@@ -120,7 +120,8 @@ def sample_pages(pages: DataFrame, ends: DataFrame) -> DataFrame:
     """
     firsts = ends.selectExpr("crawl_id", "first_page AS page_no")
     numbers = checkpoint(firsts.select("page_no").distinct())
-    return distinct_pages(pages.join(numbers, "page_no", "semi").join(firsts, firsts.columns, "semi"))
+    early = pages.join(numbers, "page_no", "semi")
+    return distinct_pages(early.join(firsts, firsts.columns, "semi"))
 
 
 def resume_points(parsed: DataFrame, runs: DataFrame) -> DataFrame:

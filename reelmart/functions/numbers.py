@@ -37,7 +37,7 @@ def parse_number(column: str, kind: str = "double") -> Column:
 
 
 def _is_whole(text: str) -> str:
-    """Tell from the digits of a readable decimal, not from its rounded value, whether it is whole."""
+    """Tell from a readable decimal's digits, not from its rounded value, whether it is whole."""
     fraction = rf"regexp_extract({text}, r'\.([0-9]*)', 1)"
     digits = rf"(regexp_extract({text}, r'\A[^0-9.]*([0-9]*)', 1) || {fraction})"
     significant = f"length(trim(TRAILING '0' FROM {digits}))"

@@ -74,9 +74,10 @@ def _brackets(text: str) -> str:
 
 
 def _folds_to_one_value(text: str) -> str:
-    """Check JSON of any depth, by replacing its innermost containers with marks until none is left."""
+    """Check JSON of any depth, by replacing its innermost containers with marks in turn."""
     marked = f"regexp_replace(regexp_replace({text}, r'{_STRING}', chr(1)), r'{_SCALAR}', chr(2))"
-    folded = rf"""aggregate(sequence(1, {_brackets(text)}), regexp_replace({marked}, r'[ \t\n\r]', ''),
+    compact = rf"regexp_replace({marked}, r'[ \t\n\r]', '')"
+    folded = f"""aggregate(sequence(1, {_brackets(text)}), {compact},
         (rest, step) -> regexp_replace(rest, r'{_FLAT}', chr(2)))"""
     return rf"NOT {text} RLIKE r'[\x01\x02]' AND {folded} = chr(2)"
 

@@ -1,8 +1,8 @@
 """Check every list against the rating range of the search that made it.
 
-Joining each range to all of its titles would cost lists times titles. Instead the ends of all ranges
-cut the rating scale into segments, and a segment tree is laid over those. A range is the union of a
-few tree nodes and a title lies in a few, so all joins are on equal keys.
+Joining each range to all of its titles would cost lists times titles. Instead the ends of all
+ranges cut the rating scale into segments, and a segment tree is laid over those. A range is the
+union of a few tree nodes and a title lies in a few, so all joins are on equal keys.
 """
 
 from pyspark.sql import DataFrame
@@ -32,12 +32,16 @@ def search_coverage(lists: DataFrame, runs: DataFrame, titles: DataFrame) -> Dat
         .join(runs.select("crawl_id", *_ENDS), "crawl_id", "left")
         .fillna({end: DEFAULT_SEARCH[end] for end in _ENDS})
     )
-    rated = checkpoint(titles.select("tconst", "average_rating", "num_votes").dropna(subset="average_rating"))
+    rated = checkpoint(
+        titles.select("tconst", "average_rating", "num_votes").dropna(subset="average_rating")
+    )
     crawls, ratings = _tree_nodes(ranges, rated)
     in_nodes = lookup_join(rated, ratings, ["average_rating"], "inner").selectExpr(
         "explode(nodes) AS node", "tconst", "num_votes"
     )
-    by_votes = OrderedGroups.all_large(in_nodes, ["node"], [F.desc_nulls_last("num_votes"), "tconst"])
+    by_votes = OrderedGroups.all_large(
+        in_nodes, ["node"], [F.desc_nulls_last("num_votes"), "tconst"]
+    )
     ranked = checkpoint(by_votes.row_number("place").rows())
 
     places = ranked.groupBy("tconst").agg(F.expr("collect_list(struct(node, place)) AS places"))
@@ -90,7 +94,9 @@ def _tree_nodes(ranges: DataFrame, rated: DataFrame) -> tuple[DataFrame, DataFra
     first, beyond = "(shiftright(min_rating_leaf - 1, up) + 1)", "shiftright(max_rating_leaf, up)"
     outer = f"array(IF({first} % 2 = 1, {first}, NULL), IF({beyond} % 2 = 1, {beyond} - 1, NULL))"
     cover = f"transform(sequence(0, {height}), up -> IF({first} < {beyond}, {outer}, array()))"
-    crawls = checkpoint(ranges.selectExpr("crawl_id", *_ENDS, f"array_compact(flatten({cover})) AS nodes"))
+    crawls = checkpoint(
+        ranges.selectExpr("crawl_id", *_ENDS, f"array_compact(flatten({cover})) AS nodes")
+    )
     above = f"explode(transform(sequence(0, {height}), up -> shiftright(average_rating_leaf, up)))"
     used = crawls.selectExpr("explode(nodes) AS node").distinct()
     holding = leaves("average_rating").selectExpr("average_rating", f"{above} AS node")
@@ -103,7 +109,9 @@ def _qualifying(crawls: DataFrame, members: DataFrame, ranked: DataFrame) -> Dat
     # The first free place of a node is 1, or follows a place that is held.
     seats = stack(
         [
-            crawls.selectExpr("crawl_id", "explode(nodes) AS node", "1L AS place", "false AS taken"),
+            crawls.selectExpr(
+                "crawl_id", "explode(nodes) AS node", "1L AS place", "false AS taken"
+            ),
             members.where("held IS NOT NULL").selectExpr(
                 "crawl_id",
                 "held.node",

@@ -1,7 +1,7 @@
 """Suggest a genre for the titles that have none, and so drop out of every genre mart.
 
-The model is naive Bayes, held as a table with one row per token. It learns from every genre and every
-token, and no part of it is collected.
+The model is naive Bayes, held as a table with one row per token. It learns from every genre and
+every token, and no part of it is collected.
 """
 
 from pyspark.sql import DataFrame
@@ -40,10 +40,10 @@ def impute_genres(titles: DataFrame, smoothing: float = 20.0) -> DataFrame:
     if total is None:
         return described.selectExpr("tconst", "data_role", "string(NULL) AS predicted_genre")
 
-    pairs = examples.selectExpr("genre", "explode(tokens) AS token").groupBy("genre", "token").count()
+    pairs = examples.selectExpr("genre", "explode(tokens) AS token").groupBy("genre", "token")
     gain = f"bigint({_SCALE} * ln(1 + count / ({smoothing}D * examples / {total})))"
     evidence = (
-        lookup_join(checkpoint(pairs), genres, ["genre"])
+        lookup_join(checkpoint(pairs.count()), genres, ["genre"])
         .groupBy("token")
         .agg(F.expr(f"collect_list(struct(genre, examples, {gain} AS gain)) AS evidence"))
     )
@@ -57,7 +57,9 @@ def impute_genres(titles: DataFrame, smoothing: float = 20.0) -> DataFrame:
     return (
         lookup_join(tokens, evidence, ["token"])
         .repartition("tconst")
-        .select("tconst", "data_role", F.inline(F.array_append(F.nvl("evidence", F.array()), default)))
+        .select(
+            "tconst", "data_role", F.inline(F.array_append(F.nvl("evidence", F.array()), default))
+        )
         .groupBy("tconst", "data_role", "genre")
         .agg(F.expr(f"sum(gain) + bigint({_SCALE} * ln(max(examples))) AS score"))
         .groupBy("tconst", "data_role")

@@ -42,7 +42,9 @@ def tally_aggregates() -> list[Column]:
     """Return the totals as aggregates over ``average_rating`` and ``num_votes``."""
     # Wide decimals are slow, and the filter spares nearly all rows from touching one.
     filters = {"rating_rest": f"FILTER (WHERE average_rating != {_TICKS} / {_TICKS_PER_POINT})"}
-    return [F.expr(f"sum({term}) {filters.get(name, '')} AS {name}") for name, term in _TERMS.items()]
+    return [
+        F.expr(f"sum({term}) {filters.get(name, '')} AS {name}") for name, term in _TERMS.items()
+    ]
 
 
 def tally(titles: DataFrame, *keys: Column | str) -> DataFrame:
@@ -73,7 +75,7 @@ def _exact_mean(suffix: str) -> str:
 
 
 def mean_of(column: str) -> str:
-    """Return an aggregate for the mean of a few doubles, which is exact if they are short decimals."""
+    """Return an aggregate for the mean of a few doubles that is exact for short decimals."""
     return f"double(round(avg(({column})::decimal(36, 18)), 15))"
 
 
@@ -101,7 +103,9 @@ def compare_subset(grouped_tallies: GroupedData, *extra: Column) -> DataFrame:
     ]
     compared = with_means(with_means(grouped_tallies.agg(*totals, *extra), "_full"), "_hc")
     exact = f"double({_exact_mean('_full')} - {_exact_mean('_hc')})"
-    return compared.selectExpr("*", f"abs(nvl({exact}, mean_rating_full - mean_rating_hc)) AS abs_diff")
+    return compared.selectExpr(
+        "*", f"abs(nvl({exact}, mean_rating_full - mean_rating_hc)) AS abs_diff"
+    )
 
 
 def every_band(

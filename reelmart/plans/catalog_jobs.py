@@ -69,7 +69,9 @@ def _merge_dumps(
     basics, ratings = clean_basics(raw_basics), clean_ratings(raw_ratings)
     merged_rows, basics_rows, ratings_rows, *profiles = workspace.side_by_side(
         [
-            lambda: _write_catalog(workspace, build_catalog(basics, ratings, options), preview_rows),
+            lambda: _write_catalog(
+                workspace, build_catalog(basics, ratings, options), preview_rows
+            ),
             basics.count,
             ratings.count,
             lambda: _describe_dump(raw_basics, "title_basics", BASICS),

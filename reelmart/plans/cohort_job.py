@@ -68,8 +68,8 @@ def _write_marts(
 ) -> DataFrame:
     """Write every CSV output and return the audit.
 
-    Hot lists and thresholds are found once. Two stored tallies, one by period and one by genre, stand
-    in for the cohorts in five of the marts.
+    Hot lists and thresholds are found once. Two stored tallies, one by period and one by genre,
+    stand in for the cohorts in five of the marts.
     """
 
     def write_all(outputs: Sequence[tuple[Dataset, DataFrame]]) -> None:
@@ -79,7 +79,9 @@ def _write_marts(
         lists = split_hot_keys(cohorts, ["crawl_id"])
         facts = checkpoint(winners.cohort_facts(lists, enriched))
         profile = winners.core_profile(winners.flag_by_thresholds(lists, facts))
-        write_all([(layout.CORE_PROFILE, profile), (layout.VOTES_BINS, summaries.votes_bins(lists))])
+        write_all(
+            [(layout.CORE_PROFILE, profile), (layout.VOTES_BINS, summaries.votes_bins(lists))]
+        )
         return winners.cohort_audit(facts)
 
     def by_period() -> None:
@@ -99,7 +101,9 @@ def _write_marts(
         )
 
     others = [(layout.GENRE_PENETRATION, penetration), (layout.COHORTS, cohorts)]
-    audit, *_ = workspace.side_by_side([by_winners, by_period, by_genre, partial(write_all, others)])
+    audit, *_ = workspace.side_by_side(
+        [by_winners, by_period, by_genre, partial(write_all, others)]
+    )
     profile = winners.core_profile_long(workspace.read(layout.CORE_PROFILE))
     stored_penetration = workspace.read(layout.GENRE_PENETRATION) if enriched else None
     advice = recommendations(audit, workspace.read(layout.RUNTIME_BINS), stored_penetration)

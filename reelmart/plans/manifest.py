@@ -55,5 +55,7 @@ def trace_run(workspace: Workspace) -> list[FileUse]:
         return scan_csv(spark, path).count()
 
     tables = [path for path in {use.path for use in uses} if matches_any(spark, f"{path}/*.csv")]
-    counts = dict(zip(tables, workspace.side_by_side(partial(count_records, path) for path in tables)))
+    counts = dict(
+        zip(tables, workspace.side_by_side(partial(count_records, path) for path in tables))
+    )
     return [use._replace(row_count=counts.get(use.path)) for use in uses]

@@ -57,13 +57,15 @@ def stored_rows(warehouse: Warehouse) -> DataFrame:
 
 
 def beside(rows: DataFrame, others: DataFrame, count: str, mean: str) -> DataFrame:
-    """Add the ``count`` and ``mean`` rating of other labelled rows. An absent side has 0 and null."""
-    renamed = others.selectExpr("table_name", "label", f"title_count {count}", f"mean_rating {mean}")
+    """Add the ``count`` and ``mean`` rating of other rows. An absent side has 0 and null."""
+    renamed = others.selectExpr(
+        "table_name", "label", f"title_count {count}", f"mean_rating {mean}"
+    )
     return rows.join(renamed, ["table_name", "label"], "full").fillna(0, ["title_count", count])
 
 
 def reconcile_marts(warehouse: Warehouse) -> DataFrame:
-    """Set each stored mart row beside the same summary of the title table, which has no repeated id.
+    """Set each stored mart row beside the same summary of the titles, whose ids are unique.
 
     Two more rows for each mart count the rated and unrated titles that fall under none of its
     labels. Those, and any stored bin of an unknown label, come last. No table is changed.

@@ -20,9 +20,9 @@ def refresh_warehouse(
     """Merge typed ``lines`` and ``readings`` into the titles, then renew the marts and reports.
 
     ``ratings`` is the ratings dump with one row per id. The changes accumulate in the workspace's
-    current titles and ratings, so a reading counts even if its title arrives in a later refresh, and
-    a refresh that is repeated, after a stop or not, ends in the same tables. The first step that
-    fails ends the refresh and is named. Stage 2 is left alone.
+    current titles and ratings, so a reading counts even if its title arrives in a later refresh,
+    and a refresh that is repeated, after a stop or not, ends in the same tables. The first step
+    that fails ends the refresh and is named. Stage 2 is left alone.
     """
     spark, warehouse = workspace.spark, workspace.warehouse()
     current_titles = updates.title_table(spark, workspace.path(layout.CURRENT_TITLES))
@@ -35,7 +35,9 @@ def refresh_warehouse(
     def merge_lines() -> None:
         if not current_titles.exists():
             updates.start_from(current_titles, warehouse.table(TITLES.name))
-        updates.merge_dump_lines(current_titles, lines, current_ratings.read(before=1).select(*RATINGS))
+        updates.merge_dump_lines(
+            current_titles, lines, current_ratings.read(before=1).select(*RATINGS)
+        )
 
     def publish_titles() -> None:
         latest = current_ratings.read().select(*RATINGS)
@@ -50,7 +52,9 @@ def refresh_warehouse(
                 for name, mart in marts.CATALOG_MARTS.items()
             )
 
-    steps = {step.__name__: step for step in (merge_readings, merge_lines, publish_titles, publish_marts)}
+    steps = {
+        step.__name__: step for step in (merge_readings, merge_lines, publish_titles, publish_marts)
+    }
     run_steps(steps | {"export": partial(export, workspace, "stage1")})
 
 

@@ -84,7 +84,7 @@ class Workspace:
         return observed(write, rows.selectExpr(*dataset.schema), written="count(*)")["written"]
 
     def store(self, dataset: Dataset, rows: DataFrame) -> int:
-        """Like :meth:`write`, but export the CSV from a Parquet copy that :meth:`scan` then reads."""
+        """Like :meth:`write`, but export the CSV from a Parquet copy that :meth:`scan` reads."""
         copy, stamp = self._columnar_paths(dataset)
         write_document(self.spark, stamp, {})
         typed = rows.selectExpr(*(f"{name}::{kind}" for name, kind in dataset.schema.items()))
@@ -100,7 +100,9 @@ class Workspace:
         """
         self.require([dataset])
         copy, stamp = self._columnar_paths(dataset)
-        if is_complete(self.spark, copy) and read_document(self.spark, stamp) == self._stamp(dataset):
+        if is_complete(self.spark, copy) and read_document(self.spark, stamp) == self._stamp(
+            dataset
+        ):
             return self.spark.read.schema(ddl(dataset.schema)).parquet(copy)
         return checkpoint(self.read(dataset))
 
@@ -130,8 +132,8 @@ class Workspace:
         """Do a step's ``work``, unless it finished before and is not forced. Return whether it ran.
 
         A step counts as finished only if its last attempt came to an end, none of the steps that it
-        comes ``after`` has started again since, and all of its output ``folders`` are still complete.
-        So a mix of old, new and half-written files is never trusted.
+        comes ``after`` has started again since, and all of its output ``folders`` are still
+        complete. So a mix of old, new and half-written files is never trusted.
         """
 
         def marker(name: str) -> dict[str, Any]:

@@ -49,7 +49,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def folder_stamp(spark: SparkSession, folder: str) -> str:
-    """Return a hash that changes when a file directly inside a folder is added, removed or edited."""
+    """Return a hash that changes when a file in a folder is added, removed or edited."""
     system, location = locate(spark, folder)
     facts = (
         (status.getPath().getName(), status.getLen(), status.getModificationTime())

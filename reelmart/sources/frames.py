@@ -25,7 +25,9 @@ def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(0).selectExpr(*columns).where("false")
 
 
-def observed(write: Callable[[DataFrame], Any], rows: DataFrame, /, **totals: str) -> dict[str, Any]:
+def observed(
+    write: Callable[[DataFrame], Any], rows: DataFrame, /, **totals: str
+) -> dict[str, Any]:
     """Let ``write`` store the rows, and return the named SQL aggregates of what it wrote."""
     observation = Observation()
     write(rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in totals.items())))

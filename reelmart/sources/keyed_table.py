@@ -2,8 +2,8 @@
 
 Parquet has no ``MERGE``, and rewriting a large table for every batch costs far more than the batch.
 So each batch is written beside the last snapshot as a numbered set of changes, and reading lets the
-newest row of each key win. Both are partitioned by a hash bucket of the leading key, so that a batch
-reads, and compaction rewrites, only the buckets that were touched.
+newest row of each key win. Both are partitioned by a hash bucket of the leading key, so that a
+batch reads, and compaction rewrites, only the buckets that were touched.
 """
 
 import re
@@ -82,7 +82,7 @@ class KeyedTable:
         self._commit(changes.selectExpr(*self.keys, "new.*", "new IS NULL AS withdrawn"), version)
 
     def compact(self) -> None:
-        """Fold the change sets into a snapshot, which refers to older ones for untouched buckets."""
+        """Fold the change sets into a snapshot that refers to older ones for other buckets."""
         snapshot, changes = self._live_versions()
         if changes:
             touched = {_bucket_of(part) for part in self._parts("changes", changes)}

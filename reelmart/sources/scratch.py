@@ -58,7 +58,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def checkpoint_result(
     step: Callable[..., DataFrame], spark: SparkSession, *arguments: object
 ) -> DataFrame:
-    """Store the result of ``step(spark, *arguments)``, and remove the checkpoints that it needed."""
+    """Store the result of ``step(spark, *arguments)``, and remove its other checkpoints."""
     outside = copy_context()
     with checkpoint_scope(spark):
         return outside.run(checkpoint, step(spark, *arguments))

@@ -36,7 +36,9 @@ class CrawlCollector(StreamJob):
         self.runs = runs
         self.pages = self._table("pages", PARSED_PAGE, list(PAGE_KEY))
         self.lists = self._table("lists", RANKED_LIST | PAGE_KEY, ["crawl_id", "list_rank"])
-        self.stops = self._table("stops", {"crawl_id": "bigint", "last_page": "bigint"}, ["crawl_id"])
+        self.stops = self._table(
+            "stops", {"crawl_id": "bigint", "last_page": "bigint"}, ["crawl_id"]
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_pages(stream).selectExpr(*PARSED_PAGE)

@@ -129,7 +129,7 @@ def test_raking_weights_are_products_that_meet_both_margins(spark, folder):
 @pytest.mark.parametrize(
     "cells",
     [
-        [("a", 1990, 2, 1), ("a", 2000, 5, 1), ("b", 1990, 9, 1), ("b", 2000, 1, 1), ("c", 0, 3, 2)],
+        [("a", 10, 2, 1), ("a", 20, 5, 1), ("b", 10, 9, 1), ("b", 20, 1, 1), ("c", 0, 3, 2)],
         # A single well-voted row links two large cells.
         [("a", 1990, 90_000, 50_000), ("a", 2000, 40, 1), ("b", 2000, 300_000, 50_000)],
     ],

@@ -134,7 +134,9 @@ def test_late_pages_move_ranks_and_withdraw_titles(spark, tmp_path):
 
 def test_a_page_past_a_crawl_s_stop_or_limit_causes_no_work(spark, tmp_path):
     def deliver(page_no, more):
-        pages = [(key, page_no, moment(0), None, search_page(["tt1"], more=more[key])) for key in more]
+        pages = [
+            (key, page_no, moment(0), None, search_page(["tt1"], more=more[key])) for key in more
+        ]
         return job.backfill([raw_frame(spark, "api_pages", pages)]).select("crawl_id", "page_no")
 
     runs = raw_frame(spark, "crawl_runs", [{"crawl_id": 1, "row_limit": 1}])

@@ -196,7 +196,9 @@ def test_a_resumed_run_cleans_the_lists_that_it_has_collected_anew(copy):
     pages.write_text("{")
     with pytest.raises(StepFailedError, match="step collect failed"):
         run(copy, "stage2", enrich=True)
-    pages.write_text(json.dumps({"crawl_id": 4, "page_no": 1, "payload": search_page(["tt9", "tt8"])}))
+    pages.write_text(
+        json.dumps({"crawl_id": 4, "page_no": 1, "payload": search_page(["tt9", "tt8"])})
+    )
     assert set(run(copy, "stage2", enrich=True, force=False).values()) == {"ran"}
     assert [row["tconst"] for row in csv_rows(copy, layout.CLEANED_LISTS.folder)] == ["tt9", "tt8"]
     [genre] = csv_rows(copy, "reports/stage2_genre_structure")
@@ -210,7 +212,9 @@ def test_the_catalog_analysis_scans_the_catalog_twice_and_parses_no_csv(copy, mo
             leaves = writer._df._jdf.queryExecution().optimizedPlan().collectLeaves()
             for leaf in map(leaves.apply, range(leaves.size())):
                 if leaf.nodeName() == "LogicalRelation":
-                    scans.append(Path(leaf.relation().inputFiles()[0].partition(copy.root)[2]).parent)
+                    scans.append(
+                        Path(leaf.relation().inputFiles()[0].partition(copy.root)[2]).parent
+                    )
             write(writer, *arguments, **options)
 
         return count_and_write
@@ -225,7 +229,9 @@ def test_the_catalog_analysis_scans_the_catalog_twice_and_parses_no_csv(copy, mo
 
 def test_a_csv_that_was_edited_wins_over_its_parquet_copy(copy):
     header = ",".join(layout.CLEANED_LISTS.schema)
-    Path(copy.path(layout.CLEANED_LISTS.folder), "added.csv").write_text(f"{header}\n5,1,tt1,,,,,,,,\n")
+    Path(copy.path(layout.CLEANED_LISTS.folder), "added.csv").write_text(
+        f"{header}\n5,1,tt1,,,,,,,,\n"
+    )
     assert copy.scan(layout.CLEANED_LISTS).count() == 4
 
 
@@ -233,7 +239,8 @@ def test_the_summaries_name_every_file_and_a_missing_one_is_noticed(unprocessed,
     uses = {use[:3]: use for use in trace_run(finished)}
     assert uses["clean_merge", "preview", "write"].row_count == 5
     assert uses["clean_merge", "profile", "write"].row_count is None
-    assert uses["analyze_cohorts", "catalog", "read"][3:] == uses["clean_merge", "catalog", "write"][3:]
+    catalog = uses["clean_merge", "catalog", "write"]
+    assert uses["analyze_cohorts", "catalog", "read"][3:] == (catalog.path, 6)
     assert uses["clean_lists", "staged_lists", "read"].row_count == 3
     written = {Path(use.path) for use in uses.values() if use.step_name == "analyze_cohorts"}
     assert written >= set(Path(finished.path(layout.COHORT_OUTPUTS)).iterdir())
@@ -252,7 +259,9 @@ def test_a_bin_of_an_unknown_label_comes_after_the_known_ones(spark, copy):
     copy.warehouse().save(odd, name, "append")
     export(copy, "stage1")
     assert csv_rows(copy, "reports/stage1_runtime_bins")[-1]["runtime_bin"] == "0 or less"
-    reconciled = reconcile_marts(copy.warehouse()).where(f"table_name = '{name}' AND sort_position > 6")
+    reconciled = reconcile_marts(copy.warehouse()).where(
+        f"table_name = '{name}' AND sort_position > 6"
+    )
     assert_rows(
         reconciled.drop("table_name"),
         [

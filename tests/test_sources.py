@@ -182,7 +182,9 @@ def test_keyed_table_withdraws_rows_and_compacts(spark, table):
     table.upsert(frame(spark, PAIRS, [(1, "back")]), 3)
     assert_rows(table.read(), [(1, "back"), (2, "b"), (3, "c")])
     superseded = table.superseded_folders()
-    assert {Path(part).parent.name for part in superseded} == {"snapshot=0", "changes=1", "changes=2"}
+    assert {Path(part).parent.name for part in superseded} == {
+        "snapshot=0", "changes=1", "changes=2"
+    }
     needed = table.read().inputFiles() + table.read(before=3).inputFiles()
     assert not any(part in file for part in superseded for file in needed)
 

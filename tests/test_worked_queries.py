@@ -15,7 +15,9 @@ def ask(spark, tmp_path):
 
     def run(query, **tables):
         numbered = {
-            name: [{"line_no": n} | row if isinstance(row, dict) else row for n, row in enumerate(rows)]
+            name: [
+                {"line_no": n} | row if isinstance(row, dict) else row for n, row in enumerate(rows)
+            ]
             for name, rows in tables.items()
         }
         return query(spark, write_raw_tables(tmp_path, **numbered))
@@ -24,7 +26,7 @@ def ask(spark, tmp_path):
 
 
 def dumps(*titles):
-    """Make both dumps from ``genres, rating, votes, year, type``, where the last ones may be left out."""
+    """Make both dumps from ``genres, rating, votes, year, type``; the last may be left out."""
     names = ("genres", "average_rating", "num_votes", "start_year", "title_type")
     rows = [{"tconst": f"tt{n}"} | dict(zip(names, title)) for n, title in enumerate(titles, 1)]
     return {"title_basics": rows, "title_ratings": rows}
@@ -56,7 +58,9 @@ def test_means_that_are_equal_as_decimals_tie(ask):
 @pytest.mark.parametrize("low, high", [("6.8", "7.2"), ("7.8", "8.2")])
 def test_a_gap_of_exactly_the_tolerance_is_no_change(ask, low, high):
     years = ("1980", "1990", "2000")
-    tables = dumps(*(("A", *side, year) for side in ((low, "10"), (high, "1000")) for year in years))
+    tables = dumps(
+        *(("A", *side, year) for side in ((low, "10"), (high, "1000")) for year in years)
+    )
     sweep = {row[0]: row[1:] for row in ask(catalog.robustness_threshold_sweep, **tables).collect()}
     assert sweep[10] == (6, 0, None, 0, False)
     assert sweep[50] == sweep[1000] == (3, 0.2, None, 0.2, False)
@@ -87,7 +91,9 @@ def test_each_decade_s_top_genres_break_ties_in_order(ask):
 
 def test_the_rollup_tells_unknown_groups_from_subtotals(ask):
     tables = dumps(
-        (None, "8", "1000", "1999", "movie"), (None, "6", "999", None, "movie"), (None, None, "2000")
+        (None, "8", "1000", "1999", "movie"), (None, "6", "999", None, "movie"), (
+            None, None, "2000"
+        )
     )
     assert_rows(
         ask(catalog.catalog_rollup, **tables),
@@ -111,7 +117,9 @@ def test_repeated_ids_multiply_in_the_audit_and_break_keys(ask):
     basics.append(full | {"tconst": "tt1", "genres": "", "end_year": "1.5"})
     rating = {"average_rating": "7", "num_votes": "7"}
     ratings = [rating | {"tconst": name} for name in ("tt1", "tt1", "tt1", "tt1 ", "", "")]
-    ranks = [{"crawl_id": 12, "list_rank": rank} for rank in ("7", "7.0", "8", "x", "x", None, None)]
+    ranks = [
+        {"crawl_id": 12, "list_rank": rank} for rank in ("7", "7.0", "8", "x", "x", None, None)
+    ]
     tables = {"title_basics": basics, "title_ratings": ratings, "list_rows": ranks}
     dropped = {"left": (7, [0, 4, 0, 0]), "inner": (6, [0, 3, 0, 0])}
     assert_rows(
@@ -122,7 +130,9 @@ def test_repeated_ids_multiply_in_the_audit_and_break_keys(ask):
             for limit, lost in enumerate(losses)
         ],
     )
-    assert_rows(ask(quality.key_violations, **tables), [("catalog", "tt1", 6), ("list_rows", "12/7", 2)])
+    assert_rows(
+        ask(quality.key_violations, **tables), [("catalog", "tt1", 6), ("list_rows", "12/7", 2)]
+    )
 
 
 def test_the_coercion_audit_sorts_values_into_three_kinds(ask):
@@ -138,7 +148,8 @@ def test_the_coercion_audit_sorts_values_into_three_kinds(ask):
 
 def test_ranks_are_compared_with_the_last_crawl_that_listed_anything(ask):
     starts = {3: 0, 9: 1, 1: 2, 2: 2}
-    runs = [(crawl_id, 5, moment(hour)) for crawl_id, hour in starts.items()] + [(4, None, moment(3))]
+    runs = [(crawl_id, 5, moment(hour)) for crawl_id, hour in starts.items()]
+    runs.append((4, None, moment(3)))
     rows = ranked(3, "tt1", "tt2", "tt3", "tt4") + ranked(1, "tt2", "tt1", "tt3", "tt5")
     rows += ranked(2, "tt5") + ranked(4, "tt1") + ranked(9, "no id")
     assert_rows(
@@ -172,12 +183,16 @@ def test_the_leaderboard_goes_by_lists_then_wins_then_rank_then_id(ask):
 def test_consensus_lifts_the_title_that_beats_another_list_s_winner(ask):
     # Each round halves the distance of the two strengths from 1/4 and -1/4.
     strength = (1 - 2**-9) / 4
-    scores = ask(lists.list_consensus_scores, list_rows=ranked(1, "tt1", "tt2") + ranked(2, "tt2", "tt3"))
+    scores = ask(
+        lists.list_consensus_scores, list_rows=ranked(1, "tt1", "tt2") + ranked(2, "tt2", "tt3")
+    )
     assert_rows(scores, [("tt1", 1, 1 + strength), ("tt2", 2, 0.75), ("tt3", 1, 0.5 - strength)])
 
 
 def test_only_values_that_both_sides_have_conflict(ask):
-    tables = dumps(("A,B", "7", None, "1990"), ("A", "8", None, "1990"), ("Unknown", None, None, None))
+    tables = dumps(
+        ("A,B", "7", None, "1990"), ("A", "8", None, "1990"), ("Unknown", None, None, None)
+    )
     rows = ranked(1, "tt1|B, A,A|1991|7.5||90", "tt2|a|1990|6.5", "tt3|A|1990|5", "tt4|A")
     reconciled = ask(quality.list_catalog_reconcile, list_rows=rows + ranked(2, "tt1"), **tables)
     assert_rows(reconciled, [(1, 4, 1, 1, 0, 1, 1.0), (2, 1, 0, 0, 0, 0, None)])
@@ -224,7 +239,10 @@ def test_the_long_profile_has_runtime_rows_only_where_a_group_has_a_runtime(ask)
 def test_coverage_takes_its_range_from_the_search(ask):
     tables = dumps((None, "8", "5"), (None, "10", "9"), (None, "9", None), (None, "7.9", "9"), ())
     ranges = {2: (7.9, float("nan")), 3: (9.0, 8.0), 4: (9.0, 9.0), 5: (9.0, None)}
-    runs = [{"crawl_id": key, "min_rating": low, "max_rating": high} for key, (low, high) in ranges.items()]
+    runs = [
+        {"crawl_id": key, "min_rating": low, "max_rating": high}
+        for key, (low, high) in ranges.items()
+    ]
     rows = ranked(1, "tt2|||7", "tt4|||8", "tt5") + ranked(2, "tt1") + ranked(3, "tt1|||8.5")
     rows += ranked(4, "tt3") + ranked(5, "tt2")
     assert_rows(
@@ -241,7 +259,9 @@ def test_coverage_takes_its_range_from_the_search(ask):
 
 def test_a_history_starts_a_version_at_each_change(ask):
     readings = [(1, "7.0", 0), (2, "7", 1), (3, "9", 2), (4, "8", 2), (5, "x", 3), (6, "7", 4)]
-    rows = [(key, "tt1", rating, "10", moment(hour), moment(9 - hour)) for key, rating, hour in readings]
+    rows = [
+        (key, "tt1", rating, "10", moment(hour), moment(9 - hour)) for key, rating, hour in readings
+    ]
     assert_rows(
         ask(updates.rating_history, rating_updates=rows * 2),
         [
@@ -290,15 +310,20 @@ def test_valid_json_is_read_at_any_depth(ask):
 
     deep = '{"data":' + nested(search_page(["tt1"]), 6_000) + "}"
     pages = [(1, n, moment(0), None, text) for n, text in enumerate([deep, deep[:-1], deep + "]"])]
-    connections = ask(crawls.page_connections, api_pages=pages).select("page_no", "status", "edge_count")
+    connections = ask(crawls.page_connections, api_pages=pages).select(
+        "page_no", "status", "edge_count"
+    )
     assert_rows(connections, [(0, "found", 1), (1, "unreadable", None), (2, "unreadable", None)])
 
     valid = ['"]\\"{"', "-1.5e3, true, {}, [ ]"]
     invalid = ["01", "1,", "{1:2}", "NaN", '"\\x"', "1 2", "\x02"]
     extensions = '{"x":' + nested("1", 750) + ',"persistedQuery":{"y":[[1]],"sha256Hash":"h]"}}'
+    url = f"http://a/?extensions={extensions}&variables="
     runs = [
-        {"crawl_id": n, "start_url": f"http://a/?variables={nested(inner, 750)}&extensions={extensions}"}
+        {"crawl_id": n, "start_url": url + nested(inner, 750)}
         for n, inner in enumerate(valid + invalid)
     ]
-    parsed = ask(crawls.request_url_parse, crawl_runs=runs).select("crawl_id", "is_valid", "query_hash")
+    parsed = ask(crawls.request_url_parse, crawl_runs=runs).select(
+        "crawl_id", "is_valid", "query_hash"
+    )
     assert_rows(parsed, [(n, n < 2, "h]" if n < 2 else None) for n in range(len(runs))])
