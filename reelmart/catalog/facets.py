@@ -87,8 +87,10 @@ class TallyCube:
             cell("genre", "rated AND tag IS NOT NULL", "tag"),
             cell("decade_genre", f"{dated} AND tag IS NOT NULL", "tag", "decade"),
         ]
-        memberships = f"""inline(array({", ".join(once)}) || flatten(transform(
-            IF(size(tags) > 0, tags, array(NULL)), tag -> array({", ".join(per_tag)}))))"""
+        # A row that no genre counts is left out once, however many tags it has.
+        tags = "IF(rated AND size(tags) > 0, tags, array(NULL))"
+        memberships = f"""inline(array({", ".join(once)})
+            || flatten(transform({tags}, tag -> array({", ".join(per_tag)}))))"""
         faceted = (
             tally(keyed, "genres", "in_subset", *keys)
             .withColumn("tags", genre_tags("genres"))
