@@ -25,6 +25,8 @@ MIN_VOTES = 4
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 BITS_PER_FEATURE = 5
+# One edit can take all the features of a text below this size.
+SHORT_TEXT_BYTES = 128
 
 # A window's entropy is a constant minus the sum of c log c over its byte counts c. That sum, in
 # eighths, is its entropy class.
@@ -67,7 +69,8 @@ def entropy_ranks(docs: DataFrame) -> np.ndarray:
 def digest(text: Column | str, ranks: np.ndarray) -> Column:
     """Return the binary digest of a whole text: 256 bytes for every 160 distinct features.
 
-    A text too short or too uniform to have a feature is itself its only one. Null counts as empty.
+    In a short text, every run of four bytes is a feature as well. A text that has no other feature,
+    being tiny or uniform, is itself its only one. Null counts as empty.
     """
     return batches.map_texts(partial(_digests, ranks=ranks), text, "binary", batches.MEGABYTE)
 
@@ -130,19 +133,23 @@ def _within_one_text(offsets: np.ndarray, start: int, count: int, width: int) ->
 
 def _digests(texts: pa.Array, ranks: np.ndarray) -> pa.Array:
     data, offsets = batches.text_bytes(texts)
-    places = feature_places(data, offsets, ranks)
-    owners = np.searchsorted(offsets, places, "right") - 1
-    eights = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=1)
-    hashes = np.zeros(len(places), np.uint64)
-    for skip in range(0, WINDOW_BYTES, 8):
-        hashes = batches.scramble(hashes + eights[places + skip])
-
-    bare = np.setdiff1d(np.arange(len(texts)), owners)
+
+    def features_at(places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        step = min(width, 8)
+        numbers = np.ndarray(max(len(data) - step + 1, 0), f"<u{step}", data, strides=1)
+        hashes = np.full(len(places), width, np.uint64)
+        for skip in range(0, width, step):
+            hashes = batches.scramble(hashes + numbers[places + skip])
+        return np.searchsorted(offsets, places, "right") - 1, hashes
+
+    sizes = np.diff(offsets)
+    runs = batches.ranges(offsets[:-1], np.maximum(sizes - 3, 0) * (sizes < SHORT_TEXT_BYTES))
+    found = [features_at(feature_places(data, offsets, ranks), WINDOW_BYTES), features_at(runs, 4)]
+    bare = np.setdiff1d(np.arange(len(texts)), np.concatenate([owners for owners, _ in found]))
     whole = (xxh3_64_intdigest(data[offsets[row] : offsets[row + 1]]) for row in bare)
-    at = np.searchsorted(owners, bare)
-    owners = np.insert(owners, at, bare)
-    hashes = np.insert(hashes, at, np.fromiter(whole, np.uint64))
+    owners, hashes = map(np.concatenate, zip(*found, (bare, np.fromiter(whole, np.uint64))))
     firsts = np.sort(np.unique(hashes + owners.astype(np.uint64), return_index=True)[1])
+    firsts = firsts[np.argsort(owners[firsts], kind="stable")]
     return _chained_filters(owners[firsts], hashes[firsts])
 
 

@@ -65,3 +65,11 @@ def test_likeness_follows_the_share_of_text_in_common(spark):
     forth, back = zip(*rows.select(digests.likeness(a, b), digests.likeness(b, a)).collect())
     assert np.allclose(forth, back) and forth[0] == forth[-1] == 1
     assert np.allclose(forth, [*shares, 1, 0, 1], atol=0.1)
+
+
+def test_a_short_text_resembles_its_edit(spark):
+    rows = frame(spark, "a string, b string", [("A short line.", "A short lane"), ("One", "Two")])
+    ranks = digests.entropy_ranks(documents(spark, []))
+    alike = digests.likeness(digests.digest("a", ranks), digests.digest("b", ranks))
+    (edited,), (unrelated,) = rows.select(alike).collect()
+    assert edited > 0.5 and unrelated == 0
