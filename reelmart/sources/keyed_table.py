@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.errors import MissingInputError
 from reelmart.operators.ranking import first_per_key
 from reelmart.schemas import Schema, ddl
 from reelmart.sources import filesystem
@@ -22,6 +23,7 @@ from reelmart.sources.frames import empty_frame
 BUCKETS_SETTING = "spark.reelmart.tableBuckets"
 DEFAULT_BUCKETS = 8
 
+_SETTINGS_FILE = "_table.json"
 _VERSION_FOLDER = re.compile(r"(snapshot|changes)=([0-9]+)")
 
 
@@ -151,8 +153,11 @@ class KeyedTable:
 
     def _folders(self) -> list[tuple[int, str]]:
         """List version and kind, oldest first; a snapshot sorts after the changes that it folds."""
-        matches = map(_VERSION_FOLDER.fullmatch, filesystem.child_names(self.spark, self.path))
-        return sorted((int(match[2]), match[1]) for match in matches if match)
+        names = filesystem.child_names(self.spark, self.path)
+        matches = list(filter(None, map(_VERSION_FOLDER.fullmatch, names)))
+        if matches and _SETTINGS_FILE not in names:
+            raise MissingInputError(f"{self.path} has no {_SETTINGS_FILE}, and must be rebuilt")
+        return sorted((int(match[2]), match[1]) for match in matches)
 
     def _parts(self, kind: str, versions: list[int]) -> list[str]:
         """List the bucket folders of some versions, relative to the table."""
@@ -173,10 +178,10 @@ class KeyedTable:
         return f"{self.path}/_kept_by_{snapshot}.json"
 
     def _bucket(self) -> Column:
-        settings = filesystem.read_document(self.spark, f"{self.path}/_table.json")
+        settings = filesystem.read_document(self.spark, f"{self.path}/{_SETTINGS_FILE}")
         if settings is None:
             settings = {"buckets": int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))}
-            filesystem.write_document(self.spark, f"{self.path}/_table.json", settings)
+            filesystem.write_document(self.spark, f"{self.path}/{_SETTINGS_FILE}", settings)
         leading = F.col(self.keys[0]).cast(self.schema[self.keys[0]])
         return F.pmod(F.xxhash64(leading), settings["buckets"]).alias("bucket")
 

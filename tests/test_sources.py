@@ -172,6 +172,12 @@ def test_keyed_table_does_not_see_a_half_written_version(spark, table):
     assert_rows(table.read(), [(1, "a"), (2, "x")])
 
 
+def test_a_table_without_buckets_is_refused_rather_than_read_as_empty(spark, tmp_path):
+    frame(spark, PAIRS, [(1, "a")]).write.parquet(str(tmp_path / "snapshot=0"))
+    with pytest.raises(MissingInputError, match="must be rebuilt"):
+        KeyedTable(spark, str(tmp_path), {"key": "bigint", "value": "string"}, ["key"]).read()
+
+
 def test_keyed_table_withdraws_rows_and_compacts(spark, table):
     table.replace_rows(table.read(), frame(spark, PAIRS, [(2, "b"), (3, None)]), 1)
     assert spark.read.parquet(f"{table.path}/changes=1").count() == 2
