@@ -25,17 +25,33 @@ def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     return cut_by_size(pc.binary_length(texts).to_numpy() + 1, max_bytes)
 
 
+def release_memory() -> None:
+    """Give Arrow's free pages back, or a reused worker would keep its peak through later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_texts(
     function: Callable[[pa.Array], pa.Array], text: Column | str, spark_type: str, max_bytes: int
 ) -> Column:
     """Apply a function from texts to values to a column, in slices. Null texts are empty."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts, max_bytes)])
+        values = [function(texts[rows]) for rows in text_slices(texts, max_bytes)]
+        release_memory()
+        return pa.concat_arrays(values)
 
     return F.arrow_udf(apply, spark_type)(F.coalesce(text, F.lit("")))
 
 
+def sliced(
+    stream: Iterator[pa.RecordBatch], column: str, max_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut a task's batches into slices with about ``max_bytes`` in a non-null column."""
+    for batch in stream:
+        yield from (batch[rows] for rows in text_slices(batch[column], max_bytes))
+        release_memory()
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the bytes of non-null texts end to end, and the offsets of their borders."""
     texts = texts.cast(pa.large_binary())

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmart.llm.batches import MEGABYTE, text_slices
+from reelmart.llm.batches import MEGABYTE, sliced
 from reelmart.llm.benchmark_index import BenchmarkIndex, Matching
 from reelmart.llm.frames import filter_by_keys, row_key, texts_of
 from reelmart.operators.ranking import stack
@@ -104,8 +104,7 @@ def _blocks(items: DataFrame, limit: int, depth: int = 0) -> Iterator[tuple[pa.A
 def _search(
     index: BenchmarkIndex, item_ids: pa.Array, stream: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in stream:
-        for part in text_slices(batch["text"], 4 * MEGABYTE):
-            rows, items, edits = index.search(batch["text"][part]).T
-            keys = batch["key"][part].take(rows)
-            yield pa.record_batch({"key": keys, "item_id": item_ids.take(items), "edits": edits})
+    for batch in sliced(stream, "text", 4 * MEGABYTE):
+        rows, items, edits = index.search(batch["text"]).T
+        keys = batch["key"].take(rows)
+        yield pa.record_batch({"key": keys, "item_id": item_ids.take(items), "edits": edits})

@@ -127,7 +127,7 @@ def _log_count_ratios(examples: DataFrame, width: int) -> np.ndarray:
 
     def count(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(2 * width, np.int64)
-        for batch in stream:
+        for batch in batches.sliced(stream, "features", batches.MEGABYTE):
             features = batches.text_bytes(batch["features"])[0].view(np.int32)
             labels = np.repeat(batch["label"].to_numpy(), batch["size"].to_numpy())
             np.add.at(totals, labels * width + features, 1)

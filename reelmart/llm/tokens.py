@@ -14,7 +14,7 @@ from reelmart.llm.frames import texts_of
 from reelmart.llm.word_encoder import ID_TYPE, WordEncoder, encode_each
 
 # Distinct words are looked for within this much text, and ids are laid out for this much at a time.
-_ENCODED_BYTES = 32 * batches.MEGABYTE
+_ENCODED_BYTES = 8 * batches.MEGABYTE
 _LAID_OUT_BYTES = batches.MEGABYTE
 
 
@@ -46,9 +46,8 @@ def token_pieces(
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        for batch in stream:
-            for rows in batches.text_slices(batch["text"], _ENCODED_BYTES):
-                yield from cut_batch(tokenizer, batch[rows])
+        for batch in batches.sliced(stream, "text", _ENCODED_BYTES):
+            yield from cut_batch(tokenizer, batch)
 
     def cut_batch(tokenizer: Tokenizer, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         if encoder:
