@@ -22,19 +22,33 @@ from reelmart.llm.tables import read_table
 from reelmart.session import build_session
 from reelmart.sources.scratch import checkpoint_result
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time, unless the session says otherwise.
+
+    A batch is held outside the heap in both the executor and its worker, and Spark allows it 64 MB.
+    """
+    if _BATCH_BYTES_SETTING not in spark.conf.getAll:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents, and drop those that the classifier rejects."""
+    _use_small_batches(spark)
     return keep_quality(docs, fit_quality_model(docs, training_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of SimHash near duplicates."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote a benchmark item."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -45,6 +59,7 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each piece of each document with its token ids and its place in a sequence."""
+    _use_small_batches(spark)
     return pack(word_pieces(docs).withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH)
 
 
