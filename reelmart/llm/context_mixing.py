@@ -13,10 +13,10 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,8 @@ _INERTIA = 8.0
 # The last mixer learns after each run of this many bytes of a text.
 _ADAPT_BYTES = 512
 _ADAPT_RATE = np.float32(2e-4)
+# So many texts are read abreast; their current runs still fit the processor's cache.
+_TEXTS_ABREAST = 16
 _SCORE = "struct<n_bytes long, log10_probability double, bits_per_byte double>"
 _CELLS = "cell int, value double"
 
@@ -73,7 +75,7 @@ class MixingModel:
         events, offsets = bit.events_of(texts)
         events = pa.array(events).dictionary_encode()
         said, codes = self.opinions(events.dictionary.to_numpy()), events.indices.to_numpy()
-        bits = np.array([_code_length(said, codes[a:b]) for a, b in pairwise(offsets.tolist())])
+        bits = _code_lengths(said, codes, offsets)
         columns = [np.diff(offsets), -bits * math.log10(2), bits / np.diff(offsets)]
         return pa.StructArray.from_arrays(
             columns, ["n_bytes", "log10_probability", "bits_per_byte"]
@@ -112,27 +114,42 @@ def fit_mixing_model(docs: DataFrame, max_table_bits: int = 22) -> MixingModel:
     return MixingModel(counts, weights, corrections)
 
 
-def _code_length(said: np.ndarray, codes: np.ndarray) -> float:
-    """Return the bits that one text costs. Bytes are charged before they are learned from."""
-    weights, total = np.array([1, 0], np.float32), 0.0
-    for start in range(0, len(codes), _ADAPT_BYTES):
-        inputs = said.take(codes[start : start + _ADAPT_BYTES], axis=1).reshape(2, -1)
-        odds_against = np.exp(-weights @ inputs)
-        surprises = odds_against + 1
-        total += np.log2(surprises.reshape(8, -1).prod(axis=0, dtype=np.float64)).sum()
-        weights = (weights + _ADAPT_RATE * (inputs @ (odds_against / surprises))).clip(-0.5, 1.5)
-    return total
+def _code_lengths(said: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Return the bits that each text costs. Bytes are charged before they are learned from.
+
+    Texts of similar lengths are read abreast, run by run, each with mixer weights of its own.
+    """
+    sizes = np.diff(offsets)
+    runs = sliding_window_view(np.pad(codes, (0, _ADAPT_BYTES)), _ADAPT_BYTES)
+    longest_first, costs = np.argsort(-sizes), np.zeros(len(sizes))
+    for texts in np.split(longest_first, range(_TEXTS_ABREAST, len(sizes), _TEXTS_ABREAST)):
+        weights = np.tile(np.float32([1, 0]), (len(texts), 1, 1))
+        for done in range(0, sizes[texts].max(initial=0), _ADAPT_BYTES):
+            texts = texts[sizes[texts] > done]
+            weights, run = weights[: len(texts)], runs[offsets[texts] + done]
+            inputs = said.take(run, axis=1).reshape(2, len(texts), -1).swapaxes(0, 1)
+            odds_against = -weights @ inputs
+            np.exp(odds_against, out=odds_against)
+            # Whatever lies past the end of a text costs nothing.
+            past_end = np.arange(done, done + _ADAPT_BYTES) >= sizes[texts, None]
+            odds_against.reshape(*run.shape, 8)[past_end] = 0
+            surprises = odds_against + 1
+            errors = np.divide(odds_against, surprises, out=odds_against)
+            products = surprises.reshape(len(texts), 8, -1).prod(axis=1, dtype=np.float64)
+            costs[texts] += np.log2(products).sum(axis=1)
+            weights = (weights + _ADAPT_RATE * (inputs @ errors.mT).mT).clip(-0.5, 1.5)
+    return costs
 
 
 def _count_events(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in stream:
         parts = [
-            pa.array(bit.events_of(batch["text"][part])[0]).value_counts()
+            np.unique(bit.events_of(batch["text"][part])[0], return_counts=True)
             for part in batches.text_slices(batch["text"], _TEXT_BYTES)
         ]
-        events, times = pa.concat_arrays(parts).flatten()
-        events = events.dictionary_encode()
-        totals = np.bincount(events.indices.to_numpy(), times.to_numpy()).astype(np.int64)
+        events, times = map(np.concatenate, zip(*parts))
+        events = pa.array(events).dictionary_encode()
+        totals = np.bincount(events.indices.to_numpy(), times).astype(np.int64)
         yield pa.record_batch({"event": events.dictionary, "n": totals})
 
 

@@ -64,8 +64,7 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one(model, context):
     assert chances.sum() == pytest.approx(1, abs=1e-6)
 
 
-def test_scores_equal_a_bit_by_bit_reading(spark, model):
-    text = prose(1000, 150) + " unfamiliar words, too" * 30
+def read_bit_by_bit(model, text):
     said = model.opinions(bit_predictors.events_of(pa.array([text]))[0]).astype(float)
     weights, pending, log10_probability = np.array([1.0, 0.0]), np.zeros(2), 0.0
     for number, inputs in enumerate(said.reshape(2, -1).T, 1):
@@ -74,9 +73,17 @@ def test_scores_equal_a_bit_by_bit_reading(spark, model):
         pending += 2e-4 * (1 - chance) * inputs
         if number % (512 * 8) == 0:
             weights, pending = np.clip(weights + pending, -0.5, 1.5), np.zeros(2)
-    [score] = scores(spark, model, [text])
-    assert score.log10_probability == pytest.approx(log10_probability, rel=1e-5)
-    assert score.bits_per_byte * score.n_bytes == pytest.approx(-log10_probability / math.log10(2))
+    return log10_probability
+
+
+def test_scores_equal_a_bit_by_bit_reading(spark, model):
+    text = prose(1000, 150) + " unfamiliar words, too" * 30
+    # More texts than are read abreast, some of which end at or beside the border of a run.
+    texts = [text[:size] for size in (*range(0, 1400, 100), 510, 511, 512, 513, 1023, None)]
+    for each, score in zip(texts, scores(spark, model, texts), strict=True):
+        expected = read_bit_by_bit(model, each)
+        assert score.log10_probability == pytest.approx(expected, rel=1e-5)
+        assert score.bits_per_byte * score.n_bytes == pytest.approx(-expected / math.log10(2))
 
 
 def test_held_out_text_costs_little_more_than_its_entropy(spark, model):
