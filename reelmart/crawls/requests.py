@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.urls import (
     first_parameter,
     is_json_object,
+    json_members,
     json_string,
     url_endpoint,
     url_parameters,
@@ -100,11 +101,9 @@ def next_requests(
     The ``request_url`` is null for a crawl whose start URL is invalid.
     """
     crawls = with_settings(points.select("crawl_id", "next_page_no", "after_cursor"), runs)
-    variables = """to_json(map_concat(
-        map_filter(
-            from_json(variables_json, 'map<string, variant>'),
-            (name, value) -> name NOT IN ('first', 'after')),
-        map('first', page_size::variant, 'after', after_cursor::variant)))"""
+    paging = "to_json(map('first', page_size::variant, 'after', after_cursor::variant))"
+    search = "filter(members, member -> member.name NOT IN ('first', 'after')).text"
+    variables = f"'{{' || array_join(array_append({search}, substr({paging}, 2)), ',')"
     extensions = """to_json(named_struct(
         'persistedQuery', named_struct('sha256Hash', query_hash, 'version', 1)))"""
     url = f"""endpoint
@@ -112,4 +111,5 @@ def next_requests(
         || '&variables=' || url_encode({variables})
         || '&extensions=' || url_encode({extensions})"""
     requested = with_requests(crawls, endpoint)
+    requested = requested.withColumn("members", json_members("variables_json"))
     return requested.selectExpr("crawl_id", "next_page_no", f"{url} AS request_url")

@@ -19,6 +19,7 @@ _STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+"'
 _SCALAR = r"true|false|null|-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 # A container of nothing but marks: \x01 for a string and \x02 for any other value.
 _FLAT = r"\[(?:V(?:,V)*+)?\]|\{(?:\x01:V(?:,\x01:V)*+)?\}".replace("V", r"[\x01\x02]")
+_DEPTH_AFTER = "so_far.depth + int(token IN ('[', '{')) - int(token IN (']', '}'))"
 
 
 def url_endpoint(url: str) -> Column:
@@ -69,6 +70,21 @@ def json_string(column: str, path: str) -> Column:
     return F.nullif(F.when(is_string, member.cast("string")), F.lit(""))
 
 
+def json_members(column: str) -> Column:
+    """List the members of a valid JSON object of any depth, as ``name`` and unchanged ``text``."""
+    tokens = rf"""regexp_extract_all(
+        {quoted(column)}, r'{_STRING}|[\[\]{{}},]|[^"\[\]{{}},]++', 0)"""
+    # Valid JSON holds no control character but white space, so one can mark the members' borders.
+    is_border = f"least(so_far.depth, {_DEPTH_AFTER}) = 0 OR so_far.depth = 1 AND token = ','"
+    marked = _rewritten(tokens, f"IF({is_border}, chr(1), token)")
+    name = f"try_parse_json(regexp_extract(member, r'{_STRING}', 0))::string"
+    return F.expr(
+        f"""transform(
+            filter(split({marked}, chr(1)), member -> contains(member, ':')),
+            member -> named_struct('name', {name}, 'text', member))"""
+    )
+
+
 def _brackets(text: str) -> str:
     return rf"regexp_count({text}, r'[\[{{]')"
 
@@ -85,7 +101,10 @@ def _folds_to_one_value(text: str) -> str:
 def _emptied(text: str, depth: int) -> str:
     """Empty the containers of valid JSON that lie inside ``depth`` others."""
     tokens = rf"""regexp_extract_all({text}, r'{_STRING}|[\[\]{{}}]|[^"\[\]{{}}]++', 0)"""
-    after = "so_far.depth + int(token IN ('[', '{')) - int(token IN (']', '}'))"
-    kept = f"so_far.kept || IF(least(so_far.depth, {after}) <= {depth}, token, '')"
-    return f"""aggregate({tokens}, struct(0 AS depth, '' AS kept),
-        (so_far, token) -> struct({after} AS depth, {kept} AS kept)).kept"""
+    return _rewritten(tokens, f"IF(least(so_far.depth, {_DEPTH_AFTER}) <= {depth}, token, '')")
+
+
+def _rewritten(tokens: str, replacement: str) -> str:
+    """Join the replacements of JSON tokens, which may depend on ``token`` and ``so_far.depth``."""
+    step = f"struct({_DEPTH_AFTER} AS depth, so_far.kept || {replacement} AS kept)"
+    return f"aggregate({tokens}, struct(0 AS depth, '' AS kept), (so_far, token) -> {step}).kept"

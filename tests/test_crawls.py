@@ -150,6 +150,24 @@ def test_next_requests_keep_the_search_and_move_the_cursor(spark):
     }
 
 
+def test_next_requests_keep_a_search_of_any_depth_as_it_is_written(spark):
+    deep = '"a":' + '[{"after":' * 750 + '"},\\""' + "}]" * 750
+    kept_of = {
+        " { } ": "",
+        '{"\\u0061fter":[1,2],' + deep + ',"first":1}': deep + ",",
+        '{"n": 1.50e400,"first:":{}}': '"n": 1.50e400,"first:":{},',
+    }
+    settings = [
+        {"crawl_id": n, "start_url": "http://a.example/?" + urlencode({"variables": variables})}
+        for n, variables in enumerate(kept_of)
+    ]
+    columns = "crawl_id bigint, next_page_no bigint, after_cursor string"
+    points = frame(spark, columns, [(n, 2, "c") for n in range(len(kept_of))])
+    requests = sorted(next_requests(points, raw_frame(spark, "crawl_runs", settings)).collect())
+    sent = [dict(parse_qsl(row.request_url.partition("?")[2]))["variables"] for row in requests]
+    assert sent == ["{" + kept + '"first":50,"after":"c"}' for kept in kept_of.values()]
+
+
 def test_every_stop_rule(spark):
     first, later = search_page(["tt1", "tt2"]), search_page(["tt8", "tt9"])
     crawls = {
