@@ -1,6 +1,6 @@
 """Array helpers for the operators that work on Arrow batches inside their tasks."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -52,6 +52,18 @@ def sliced(
         release_memory()
 
 
+def tally_texts(
+    count: Callable[[pa.Array], Iterable[pa.Array]], texts: pa.Array, max_bytes: int
+) -> list[pa.Array]:
+    """Add up the distinct values and counts that ``count`` finds in slices of some texts."""
+    parts = (count(texts[rows]) for rows in text_slices(texts, max_bytes))
+    values, counts = map(pa.concat_arrays, zip(*parts))
+    values = values.dictionary_encode()
+    totals = np.bincount(values.indices.to_numpy(), counts.to_numpy()).astype(np.int64)
+    release_memory()
+    return [values.dictionary, pa.array(totals)]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the bytes of non-null texts end to end, and the offsets of their borders."""
     texts = texts.cast(pa.large_binary())

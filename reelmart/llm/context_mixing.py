@@ -26,7 +26,8 @@ from reelmart.llm import bit_predictors as bit
 from reelmart.llm.frames import sized_for, texts_of
 from reelmart.sources.scratch import checkpoint, checkpoint_scope
 
-_TEXT_BYTES = 6 * batches.MEGABYTE
+# An event takes eight times the memory of its byte, so texts are worked through in small slices.
+_TEXT_BYTES = 2 * batches.MEGABYTE
 _EVENTS_PER_STREAM = 131_072
 _EVENTS_PER_STEP = 2048
 _MIN_STEPS = 32
@@ -142,15 +143,12 @@ def _code_lengths(said: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> n
 
 
 def _count_events(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(texts: pa.Array) -> Iterator[pa.Array]:
+        return map(pa.array, np.unique(bit.events_of(texts)[0], return_counts=True))
+
     for batch in stream:
-        parts = [
-            np.unique(bit.events_of(batch["text"][part])[0], return_counts=True)
-            for part in batches.text_slices(batch["text"], _TEXT_BYTES)
-        ]
-        events, times = map(np.concatenate, zip(*parts))
-        events = pa.array(events).dictionary_encode()
-        totals = np.bincount(events.indices.to_numpy(), times).astype(np.int64)
-        yield pa.record_batch({"event": events.dictionary, "n": totals})
+        tallies = batches.tally_texts(count, batch["text"], _TEXT_BYTES)
+        yield pa.record_batch(tallies, ["event", "n"])
 
 
 def _count_bits(slot_count: int, stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,6 +25,7 @@ SMOOTHING = 0.5
 # No word is empty, so this cannot be mistaken for one.
 _END_TOKEN = ""
 _MAX_HEAD_TOKEN_BYTES = 32
+_TEXT_BYTES = 4 * batches.MEGABYTE
 _LOOKUP = "struct<n_tokens long, n_known long, log_counts double, tail array<string>>"
 
 
@@ -66,7 +67,7 @@ def score_unigrams(docs: DataFrame, model: UnigramModel, *carried: Column | str)
     looked_up = checkpoint(
         docs.select(
             F.struct(*carried).alias("carried"),
-            batches.map_texts(look_up, "text", _LOOKUP, 8 * batches.MEGABYTE).alias("head"),
+            batches.map_texts(look_up, "text", _LOOKUP, _TEXT_BYTES).alias("head"),
         ).selectExpr("monotonically_increasing_id() AS row", "carried", "head.*")
     )
     # Decimals add up to the same sum in any order.
@@ -89,11 +90,14 @@ def score_unigrams(docs: DataFrame, model: UnigramModel, *carried: Column | str)
 
 
 def _count(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(texts: pa.Array) -> list[pa.Array]:
+        return batches.split_words(pc.ascii_lower(texts))[0].value_counts().flatten()
+
     for batch in stream:
         yield pa.record_batch({"token": [_END_TOKEN], "count": [len(batch)]})
-        for part in batches.text_slices(batch["text"], 32 * batches.MEGABYTE):
-            counts = batches.split_words(pc.ascii_lower(batch["text"][part]))[0].value_counts()
-            yield pa.record_batch(counts.flatten(), ["token", "count"])
+        for part in batches.text_slices(batch["text"], 4 * _TEXT_BYTES):
+            tallies = batches.tally_texts(count, batch["text"][part], _TEXT_BYTES)
+            yield pa.record_batch(tallies, ["token", "count"])
 
 
 def _look_up(texts: pa.Array, head: Broadcast) -> pa.Array:
