@@ -9,7 +9,7 @@ from reelmart.functions.urls import json_string
 from reelmart.operators.forest import forest_depths
 from reelmart.operators.ranking import stack
 from reelmart.operators.skew import split_hot_keys
-from reelmart.sources.scratch import checkpoint
+from reelmart.sources.scratch import checkpoint, stores_result
 
 
 def cursor_links(pages: DataFrame) -> DataFrame:
@@ -27,6 +27,7 @@ def cursor_links(pages: DataFrame) -> DataFrame:
     return distinct_pages(links)
 
 
+@stores_result
 def chain_depths(links: DataFrame) -> DataFrame:
     """Count the pages on the shortest chain from a start to each page; null if there is none.
 
@@ -48,7 +49,7 @@ def chain_depths(links: DataFrame) -> DataFrame:
     while True:
         forest = stack([starts, followers.lookup(chosen, "inner").rows()])
         depths = forest_depths(forest.selectExpr("crawl_id AS scope", "page_no AS node", "parent"))
-        depths = checkpoint(depths.toDF(*PAGE_KEY, "chain_depth"))
+        depths = depths.toDF(*PAGE_KEY, "chain_depth")
         chosen = checkpoint(_shallowest_givers(givers, chosen, depths))
         if chosen.where("switched").isEmpty():
             break

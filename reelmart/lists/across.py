@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.lists.winners import flag_core_winners
 from reelmart.operators.ordered import OrderedGroups
 from reelmart.operators.skew import KeySplit, lookup_join, split_hot_keys
-from reelmart.sources.scratch import checkpoint
+from reelmart.sources.scratch import checkpoint, stores_result
 
 _PLACINGS = ("crawl_id", "tconst", "list_rank")
 
@@ -79,6 +79,7 @@ def title_presence(lists: DataFrame) -> DataFrame:
     return OrderedGroups.all_large(titles, [], order).row_number("overall_rank").rows()
 
 
+@stores_result
 def consensus_scores(lists: DataFrame, iterations: int = 10) -> DataFrame:
     """Score titles across all lists, allowing for how strong the competition in each list is.
 

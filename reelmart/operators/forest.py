@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.ranking import stack
 from reelmart.operators.skew import lookup_join
-from reelmart.sources.scratch import checkpoint
+from reelmart.sources.scratch import checkpoint, stores_result
 
 # Nodes are grouped in blocks of this many consecutive numbers, which bounds the window over them.
 BLOCK_SIZE = 4096
 
 
+@stores_result
 def forest_depths(nodes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Return ``scope, node, depth`` for every node that descends from a root, whose depth is 1.
 

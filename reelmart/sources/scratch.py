@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +65,16 @@ def checkpoint_result(
         return outside.run(checkpoint, step(spark, *arguments))
 
 
+def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an iterative operator on a frame store its result and remove its passes' checkpoints."""
+
+    @wraps(operator)
+    def stored(rows: DataFrame, /, *arguments: object, **options: object) -> DataFrame:
+        return checkpoint_result(lambda _: operator(rows, *arguments, **options), rows.sparkSession)
+
+    return stored
+
+
 @contextmanager
 def checkpoint_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the checkpoints made inside the block, for work that has written all its results."""

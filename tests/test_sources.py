@@ -125,6 +125,22 @@ def test_a_scope_removes_only_its_own_checkpoints(spark):
     assert outside.count() == 3
 
 
+def test_an_iterative_operator_leaves_only_its_result(spark):
+    files = []
+
+    @scratch.stores_result
+    def doubled(rows, times):
+        for _ in range(times):
+            rows = scratch.checkpoint(rows.selectExpr("2 * id AS id"))
+            files.extend(rows.inputFiles())
+        return rows
+
+    given = scratch.checkpoint(spark.range(3))
+    assert sorted(row.id for row in doubled(given, times=2).collect()) == [0, 4, 8]
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+    assert given.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ReelmartError, match="spark.checkpoint.dir"):
