@@ -21,6 +21,8 @@ from reelmart.sources.scratch import checkpoint
 PATTERN_SHAPES = ((2, 0), (3, 0), (1, 1), (0, 2))
 _CONTEXT_TOKEN = r"\p{L}+|[^\s\p{L}]+"
 _SPANS = "array<struct<kind string, start bigint, end bigint, confidence double>>"
+# Decimals add up to the same sum in any order.
+_TOTAL_CONFIDENCE = "zeroifnull(sum(confidence::decimal(10, 9)))"
 # Finding a code point costs its distance from the start, so masking cuts texts into chunks first.
 _CHUNK_CHARS = 1024
 
@@ -102,10 +104,9 @@ def discover_identifiers(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()
     )
     size = open_edges.count()
 
-    known, known_count = open_edges.selectExpr("value", "0D AS confidence").limit(0), 0
+    support = F.expr(f"max(seeds) + double({_TOTAL_CONFIDENCE})")
+    known, known_count, total = open_edges.selectExpr("value", "0D AS confidence").limit(0), 0, 0
     for _ in range(bootstrap.steps):
-        # Decimals add up to the same sum in any order.
-        support = F.expr("max(seeds) + double(zeroifnull(sum(confidence::decimal(10, 9))))")
         trusted = (
             attach(open_edges, known, "value", known_count, "left")
             .groupBy("pattern")
@@ -115,8 +116,10 @@ def discover_identifiers(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()
         enclosed = attach(open_edges, trusted, "pattern", size).groupBy("value")
         scored = enclosed.agg((F.max("trust") * bootstrap.decay).alias("confidence"))
         known = checkpoint(sized_for(scored, size))
-        count_before, known_count = known_count, known.count()
-        if known_count == count_before:
+        total_before = total
+        known_count, total = known.selectExpr("count(*)", _TOTAL_CONFIDENCE).first()
+        # Scores only rise. Even without a new string, a rise may make another pattern trusted.
+        if total == total_before:
             break
     return known
 

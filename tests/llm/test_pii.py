@@ -71,13 +71,15 @@ def test_trusted_patterns_discover_identifiers_step_by_step(spark):
     texts += ["Order code a@b.co shipped"] * 40 + ["Order code ZZ-123456 shipped"]
     docs = documents(spark, enumerate(texts))
 
-    def discovered(steps):
-        rows = find_personal_data(docs, Bootstrap(min_confidence=0.6, steps=steps)).collect()
+    def discovered(steps, min_confidence=0.6):
+        rows = find_personal_data(docs, Bootstrap(min_confidence, steps=steps)).collect()
         spans = ((row.doc_id, span) for row in rows for span in row.spans)
         return {texts[at][span.start : span.end] for at, span in spans if span.kind == "identifier"}
 
     assert discovered(1) == {f"AB-{7000 + n}" for n in range(12)}
     assert discovered(3) == {f"AB-{7000 + n}" for n in range(13)}
+    # Here the second step finds nothing new, and only raises the scores that the third needs.
+    assert discovered(3, min_confidence=0.7) == {f"AB-{7000 + n}" for n in range(13)}
 
 
 def test_masking_replaces_spans_and_nothing_else(spark):
