@@ -3,7 +3,8 @@
 A block is a paragraph, or a line that ends a sentence, so a notice that is wrapped over several
 lines stays whole. Blocks and templates are sets of tokens, and a token is two neighbouring words:
 single words would let "released under the BSD license" pass for the MIT notice. A block meets a
-template if it holds a given share of the template's tokens.
+template if it holds a given share of the template's tokens. Templates of several paragraphs, such
+as the full text of a licence, need larger blocks: pass another ``block_end``, or :data:`NO_END`.
 
 Tokens are ordered from rare to common over the whole corpus. Prefix, length and positional filters
 then leave few pairs to verify, and lose none. Texts are read once and never shuffled.
@@ -24,7 +25,9 @@ from reelmart.sources.scratch import checkpoint
 
 # Digits, a to z and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_BLOCK_END = r"[.!?\n][ \t\r]*+\n"
+# What ends a block: a blank line or a sentence's last line; or nothing, so a text is one block.
+PARAGRAPH_END = r"[.!?\n][ \t\r]*+\n"
+NO_END = "(?!)"
 _POSTING = {
     "token": "string",
     "template": "int",
@@ -37,7 +40,10 @@ _POSTING = {
 
 
 def match_blocks(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8
+    docs: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    threshold: float = 0.8,
+    block_end: str = PARAGRAPH_END,
 ) -> DataFrame:
     """Return ``doc_id, block, template, label, containment`` for every pair that meets.
 
@@ -45,7 +51,7 @@ def match_blocks(
     that the block holds, at least ``threshold``. Repeated rows are reported once.
     """
     wanted = _template_tokens(docs.sparkSession, templates)
-    scanned = checkpoint(_with_blocks(docs).select("key", _token_sets(wanted)))
+    scanned = checkpoint(_with_blocks(docs, block_end).select("key", _token_sets(wanted)))
     return _similarity_join(scanned, templates, wanted, threshold).selectExpr(
         "key.id AS doc_id", "block", "template", "label", "containment"
     )
@@ -56,6 +62,7 @@ def scan_licenses(
     templates: Sequence[Template] = TEMPLATES,
     phrases: Mapping[str, str] = PHRASES,
     threshold: float = 0.8,
+    block_end: str = PARAGRAPH_END,
 ) -> DataFrame:
     """Return one row for every document, with the licences that it announces.
 
@@ -72,7 +79,7 @@ def scan_licenses(
     places = [_places(words, label) for words, label in zip(phrase_words, phrases.values())]
     no_places = constant([], "array<struct<start int, label string>>")
     scanned = checkpoint(
-        _with_blocks(docs)
+        _with_blocks(docs, block_end)
         .withColumn("words", F.flatten("blocks"))
         .select(
             "key",
@@ -143,9 +150,9 @@ def _similarity_join(
     )
 
 
-def _with_blocks(docs: DataFrame) -> DataFrame:
+def _with_blocks(docs: DataFrame, block_end: str) -> DataFrame:
     """Return each row's ``key`` and its ``blocks``, which are arrays of words."""
-    blocks = F.transform(F.split(ascii_lower("text"), _BLOCK_END), _words)
+    blocks = F.transform(F.split(ascii_lower("text"), block_end), _words)
     return texts_of(docs).select(row_key().alias("key"), blocks.alias("blocks"))
 
 

@@ -7,8 +7,8 @@ from itertools import pairwise
 import pytest
 
 from reelmart.llm.license_notices import Template
-from reelmart.llm.licenses import match_blocks, scan_licenses
-from tests.llm.support import documents
+from reelmart.llm.licenses import NO_END, match_blocks, scan_licenses
+from tests.llm.support import documents, prose
 from tests.support import assert_rows
 
 
@@ -50,6 +50,14 @@ def test_notices_are_told_apart(spark):
     assert [row.score for row in rows] == [1, 1, 0, 1, 0, 0, 1, 0.8]
 
 
+def test_a_licence_of_several_paragraphs_is_met_by_a_whole_text(spark):
+    clauses = [prose(n, 30) for n in range(3)]
+    licence = Template("house-rules", "house", "\n\n".join(clauses))
+    docs = documents(spark, [(1, f"{prose(9)}\n\n{licence.text}"), (2, clauses[0]), (3, None)])
+    scanned = scan_licenses(docs, [licence], block_end=NO_END).orderBy("doc_id").collect()
+    assert [row.labels for row in scanned] == [["house-rules"], [], []]
+
+
 def test_a_template_without_a_token_is_refused(spark):
     with pytest.raises(ValueError, match="at least two words"):
         match_blocks(documents(spark, []), [Template("mit", "mit", "MIT!")])
