@@ -2,7 +2,8 @@
 
 Tokens are a text's words, split at ASCII white space with A to Z lower-cased, and then one end
 token. The vocabulary is a table of any size. Its most frequent tokens, the head, are looked up
-inside the scan; they would be the hot keys of a join. All other tokens are joined to the table.
+inside the scan; they would be the hot keys of a join. All other tokens are joined to the table,
+and any of them that is still hot, being too long for the head or unseen in training, is set apart.
 """
 
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm import batches
 from reelmart.llm.frames import texts_of
+from reelmart.operators.skew import lookup_join
 from reelmart.sources.scratch import checkpoint
 
 SMOOTHING = 0.5
@@ -72,9 +74,9 @@ def score_unigrams(docs: DataFrame, model: UnigramModel, *carried: Column | str)
     )
     # Decimals add up to the same sum in any order.
     gain = f"log10(count / {SMOOTHING}D + 1)::decimal(18, 14)"
+    missed = looked_up.selectExpr("row", "explode(tail) AS token")
     tails = (
-        looked_up.selectExpr("row", "explode(tail) AS token")
-        .join(model.vocabulary.where(f"NOT ({in_head})"), "token")
+        lookup_join(missed, model.vocabulary.where(f"NOT ({in_head})"), ["token"], "inner")
         .groupBy("row")
         .agg(F.count("*").alias("tail_known"), F.expr(f"double(sum({gain})) AS tail_gain"))
     )

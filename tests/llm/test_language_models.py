@@ -30,8 +30,8 @@ def tokens(text):
 
 
 @pytest.mark.parametrize("max_head_tokens", [0, 50, 1_000_000])
-def test_unigram_scores_are_exact_wherever_the_head_ends(spark, max_head_tokens):
-    rows = odd_documents()
+def test_unigram_scores_are_exact_wherever_the_head_ends(spark, hot_keys, max_head_tokens):
+    rows = odd_documents() + [(50, ("-" * 40 + " ") * 20)] * 2
     counts = Counter(token for _, text in rows[1::2] for token in tokens(text))
     scale = counts.total() + 0.5 * (len(counts) + 1)
     expected = [
