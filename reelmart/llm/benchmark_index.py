@@ -97,7 +97,7 @@ class BenchmarkIndex:
         return index
 
     def search(self, texts: pa.Array) -> np.ndarray:
-        """Return rows of text number, item number and the fewest edits, one for each copy found."""
+        """Return sorted rows of text number, item number and fewest edits, one for each copy."""
         words, offsets = plain_words(texts)
         ids = pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy() + 1
         pairs = _pair_hashes(ids)

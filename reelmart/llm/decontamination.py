@@ -3,21 +3,23 @@
 Texts are compared as lower-cased words without punctuation. Item-sized windows are embedded by CGK
 random walks, sampled signatures of the embeddings propose items, and exact edit distance decides.
 The benchmark is the stated query set: it is indexed in blocks of bounded size, and each block is
-checked against all documents where they lie. Documents are never shuffled for the search.
+checked against all documents where they lie. A benchmark of one block thus costs one pass and no
+shuffle, however many documents quote it. Each further block takes a pass of its own, so that a task
+holds one index at a time, and what it finds is joined to the documents.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from reelmart.llm.batches import MEGABYTE, sliced
+from reelmart.llm.batches import MEGABYTE, map_texts
 from reelmart.llm.benchmark_index import BenchmarkIndex, Matching
-from reelmart.llm.frames import filter_by_keys, row_key, texts_of
+from reelmart.llm.frames import filter_by_keys, row_key
 from reelmart.operators.ranking import stack
 from reelmart.sources.scratch import checkpoint
 
@@ -36,54 +38,62 @@ def find_leaks(
     empty and too short items match nothing, nor do null or empty documents. Repeated rows on either
     side are each reported. A block holds at most ``block_bytes`` of items, or else a single item.
     """
-    leaks = _leaks(docs, benchmark, matching, block_bytes)
-    return leaks.selectExpr("key.id AS doc_id", "item_id", "edits")
+    searches = _searches(benchmark, matching, block_bytes)
+    return stack(docs.select("doc_id", F.inline(copies)) for copies in searches)
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Return ``doc_id, contaminated, item_ids, fewest_edits`` for every row.
 
     ``item_ids`` is sorted and distinct, without nulls. A clean document has none, and null edits.
     """
-    found = (
-        _leaks(docs, benchmark, matching, BLOCK_BYTES)
-        .groupBy("key")
-        .agg(F.expr("sort_array(collect_set(item_id)) AS items"), F.min("edits").alias("edits"))
-    )
-    return (
-        docs.select(row_key().alias("key"))
-        .join(found, "key", "left")
-        .selectExpr(
-            "key.id AS doc_id",
-            "edits IS NOT NULL AS contaminated",
-            "coalesce(items, array()) AS item_ids",
-            "edits AS fewest_edits",
-        )
+    first, *others = _searches(benchmark, matching, block_bytes)
+    searched = docs.select("doc_id", row_key().alias("key"), first.alias("copies"))
+    if others:
+        gathered = F.expr("collect_set(struct(item_id, edits)) AS more")
+        joined = searched.join(_leaks(docs, others).groupBy("key").agg(gathered), "key", "left")
+        searched = joined.withColumn("copies", F.expr("copies || coalesce(more, array())"))
+    return searched.selectExpr(
+        "doc_id",
+        "size(copies) > 0 AS contaminated",
+        "sort_array(array_distinct(array_compact(copies.item_id))) AS item_ids",
+        "array_min(copies.edits) AS fewest_edits",
     )
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Keep the rows that hold no copy of any item."""
-    return filter_by_keys(docs, checkpoint(_leaks(docs, benchmark, matching, BLOCK_BYTES)), "anti")
+    first, *others = _searches(benchmark, matching, block_bytes)
+    clean = docs.where(F.size(first) == 0)
+    return filter_by_keys(clean, checkpoint(_leaks(docs, others)), "anti") if others else clean
 
 
-def _leaks(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching, block_bytes: int
-) -> DataFrame:
+def _searches(benchmark: DataFrame, matching: Matching, block_bytes: int) -> list[Column]:
+    """Return for each block an expression that lists the ``item_id, edits`` found in ``text``."""
     if not 0 <= matching.max_edit_share < 0.5:
         raise ValueError("a copy must keep more than half of an item's words")
-    texts = texts_of(docs).select(row_key().alias("key"), F.make_valid_utf8("text").alias("text"))
     items = benchmark.selectExpr("item_id", "make_valid_utf8(coalesce(text, '')) AS text")
-    schema = StructType([texts.schema["key"], items.schema["item_id"]]).add("edits", "long")
+    copies = f"array<struct<item_id {dict(items.dtypes)['item_id']}, edits long>>"
     searches = (
         partial(_search, BenchmarkIndex.build(item_texts, matching), item_ids)
         for item_ids, item_texts in _blocks(items, block_bytes)
     )
-    return stack(texts.mapInArrow(search, schema) for search in searches)
+    text = F.make_valid_utf8("text")
+    return [map_texts(search, text, copies, 4 * MEGABYTE) for search in searches]
+
+
+def _leaks(docs: DataFrame, searches: list[Column]) -> DataFrame:
+    return stack(docs.select(row_key().alias("key"), F.inline(copies)) for copies in searches)
 
 
 def _blocks(items: DataFrame, limit: int, depth: int = 0) -> Iterator[tuple[pa.Array, pa.Array]]:
@@ -101,10 +111,7 @@ def _blocks(items: DataFrame, limit: int, depth: int = 0) -> Iterator[tuple[pa.A
         yield block["item_id"].combine_chunks(), block["text"].combine_chunks()
 
 
-def _search(
-    index: BenchmarkIndex, item_ids: pa.Array, stream: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(stream, "text", 4 * MEGABYTE):
-        rows, items, edits = index.search(batch["text"]).T
-        keys = batch["key"].take(rows)
-        yield pa.record_batch({"key": keys, "item_id": item_ids.take(items), "edits": edits})
+def _search(index: BenchmarkIndex, item_ids: pa.Array, texts: pa.Array) -> pa.Array:
+    rows, items, edits = index.search(texts).T
+    copies = pa.StructArray.from_arrays([item_ids.take(items), edits], ["item_id", "edits"])
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), copies)

@@ -5,13 +5,15 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from reelmart.llm import queries
 from reelmart.llm.benchmark_index import BenchmarkIndex, Matching
 from reelmart.llm.cgk import edit_distances
-from reelmart.llm.decontamination import drop_contaminated, find_leaks
+from reelmart.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from reelmart.llm.tables import read_table
 from tests.llm.support import documents, odd_documents, prose, rows_of
 from tests.support import assert_rows, frame
 
@@ -89,6 +91,28 @@ def test_blocks_of_a_large_benchmark_find_the_same(spark):
     assert_rows(found, [(n, n, 0) for n, _ in items])
 
 
+def test_the_findings_of_all_blocks_take_effect(spark):
+    items = [(n, prose(n + 50, 20)) for n in range(4)]
+    everything = (None, " ".join(text for _, text in items))
+    docs = documents(spark, [*items, everything, everything, (9, prose(9)), (10, None)], 1)
+    flagged = flag_contaminated(docs, benchmark(spark, items), block_bytes=300)
+    assert_rows(
+        flagged.selectExpr("doc_id", "contaminated", "string(item_ids)", "fewest_edits"),
+        [(n, True, f"[{n}]", 0) for n, _ in items]
+        + [(None, True, "[0, 1, 2, 3]", 0)] * 2
+        + [(9, False, "[]", None), (10, False, "[]", None)],
+    )
+    kept = drop_contaminated(docs, benchmark(spark, items), block_bytes=300)
+    assert_rows(kept.select("doc_id"), [(9,), (10,)])
+
+
+@pytest.mark.parametrize("operator", [find_leaks, flag_contaminated, drop_contaminated])
+def test_one_block_costs_one_search_and_no_shuffle(spark, sample, capsys, operator):
+    operator(read_table(spark, sample, "documents"), benchmark(spark, [(1, prose(1, 9))])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == plan.count("apply(") == 1 and "Exchange" not in plan
+
+
 def test_odd_rows_on_both_sides(spark):
     item = "Où est la très grande bibliothèque de la ville aujourd hui"
     items = [(1, item), (1, item), (None, prose(99)), (2, None), (3, ""), (4, "one two")]
