@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from reelmart.operators.cleaning import coerce_numeric, filter_max_missing, require_columns
 from reelmart.operators.ordered import first_rows
 from reelmart.operators.ranking import first_per_key
-from reelmart.operators.skew import many_to_many_left_join
+from reelmart.operators.skew import many_to_many_join, many_to_many_left_join
 from reelmart.schemas import BASICS, CATALOG, DUMP_MISSING, DUMP_NULL, DUMP_ORDER, RATINGS, Schema
 
 JOIN_TYPES = ("left", "inner")
@@ -50,11 +50,8 @@ def merge_titles(basics: DataFrame, ratings: DataFrame, join_type: str = "left")
     """
     if join_type not in JOIN_TYPES:
         raise ValueError(f"the join type must be one of {', '.join(JOIN_TYPES)}")
-    if join_type == "left":
-        joined = many_to_many_left_join(basics, ratings, ["tconst"])
-    else:
-        joined = basics.join(ratings, "tconst")
-    return joined.selectExpr(*CATALOG, *DUMP_ORDER)
+    join = many_to_many_left_join if join_type == "left" else many_to_many_join
+    return join(basics, ratings, ["tconst"]).selectExpr(*CATALOG, *DUMP_ORDER)
 
 
 def build_catalog(basics: DataFrame, ratings: DataFrame, options: MergeOptions) -> DataFrame:

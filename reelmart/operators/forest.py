@@ -44,8 +44,8 @@ def _double_pointers(pointers: DataFrame) -> DataFrame:
     """Replace each ``ancestor`` by its own ancestor until no further node reaches a root.
 
     A null ancestor marks a node whose ``steps`` are its depth. Depths have no gaps, so a pass that
-    settles nothing proves that the remaining nodes never will. Each join reads two plain shuffles
-    of a checkpoint, so adaptive execution can split an ancestor that many nodes share.
+    settles nothing proves that the remaining nodes never will. Pointers converge as they jump, so
+    every pass looks anew for the ancestors that many nodes share.
     """
     settled_before = 0
     while True:
@@ -59,7 +59,8 @@ def _double_pointers(pointers: DataFrame) -> DataFrame:
         onward = pointers.selectExpr(
             "scope", "node AS ancestor", "ancestor AS next", "steps AS more"
         )
-        jumped = pointers.join(onward, ["scope", "ancestor"]).selectExpr(
+        unsettled = pointers.where("ancestor IS NOT NULL")
+        jumped = lookup_join(unsettled, onward, ["scope", "ancestor"], "inner").selectExpr(
             "scope", "node", "next AS ancestor", "steps + more AS steps"
         )
         pointers = settled.unionByName(jumped)

@@ -52,6 +52,28 @@ class KeySplit:
             hot=self.hot.join(F.broadcast(table.where(self.is_hot)), self.keys, how),
         )
 
+    def pair(self, partners: DataFrame) -> KeySplit:
+        """Inner-join to a table that may have any number of rows per key.
+
+        Hot rows are salted into as many slices as there are shuffle partitions, and their partners
+        are copied to each. Only the hot keys that have a partner are broadcast; rows of the others
+        are dropped where they lie. The salt is a hash of the row, so a retry deals it alike.
+        """
+        if self.hot is None:
+            return replace(self, ordinary=self.ordinary.join(partners, self.keys))
+        slices = int(partners.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hot_partners = partners.where(self.is_hot)
+        paired_keys = F.broadcast(hot_partners.select(*self.keys).distinct())
+        salted = self.hot.join(paired_keys, self.keys, "left_semi").withColumn(
+            "_slice", F.pmod(F.xxhash64("*"), slices)
+        )
+        copied = hot_partners.withColumn("_slice", F.expr(f"explode(sequence(0L, {slices - 1}L))"))
+        return replace(
+            self,
+            ordinary=self.ordinary.join(partners.where(~self.is_hot), self.keys),
+            hot=salted.join(copied, [*self.keys, "_slice"]).drop("_slice"),
+        )
+
     def rows(self) -> DataFrame:
         """Put the two parts back together."""
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
@@ -88,21 +110,28 @@ def lookup_join(
     return split_hot_keys(rows, keys).lookup(table, how).rows()
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join two frames in which keys may repeat, salting those that are hot on either side."""
+    lefts, rights = split_hot_keys(left, keys), split_hot_keys(right, keys)
+    rest = rights.pair(lefts.ordinary).rows()
+    joined = rest if lefts.hot is None else rest.unionByName(lefts.pair(right).hot)
+    return joined.select(*map(quoted, dict.fromkeys([*keys, *left.columns, *right.columns])))
+
+
 def many_to_many_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join two frames in which keys may repeat and may be hot on either side.
 
-    Adaptive execution can split both sides of an inner join but only the left side of a left join.
-    Keys that are hot on the right therefore go through an inner join.
+    Adaptive execution can split only the left side of a left join. Keys that are hot on the right
+    therefore go through a salted inner join.
     """
     split = split_hot_keys(right, keys)
     if split.hot is None:
         return left.join(right, split.keys, "left")
-    hot_left = left.where(split.is_hot)
     hot_keys = F.broadcast(split.hot.select(*keys).distinct())
     return stack(
         [
             left.where(~split.is_hot).join(split.ordinary, split.keys, "left"),
-            hot_left.join(split.hot, split.keys),
-            hot_left.join(hot_keys, split.keys, "left_anti"),
+            split.pair(left).hot,
+            left.where(split.is_hot).join(hot_keys, split.keys, "left_anti"),
         ]
     )

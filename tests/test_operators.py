@@ -154,6 +154,35 @@ def test_as_of_join(spark, hot_keys, records):
     assert_rows(joined, [(*event, *known(*event)) for event in events])
 
 
+def test_an_inner_join_with_hot_keys_on_either_side(spark, hot_keys):
+    sizes = {"left": (9, 2), "right": (1, 8), "both": (7, 6), "neither": (2, 2), "lone": (9, 0)}
+    lefts, rights = (
+        [(key, n // 2) for key, counts in sizes.items() for n in range(counts[side])]
+        + [(None, 0)] * 6
+        for side in (0, 1)
+    )
+    left = frame(spark, "key string, a bigint", lefts)
+    joined = skew.many_to_many_join(left, frame(spark, "key string, b bigint", rights), ["key"])
+    expected = [(key, a, b) for key, a in lefts for other, b in rights if key and key == other]
+    assert joined.columns == ["key", "a", "b"]
+    assert_rows(joined, expected)
+
+
+def test_a_salted_key_is_shared_by_several_tasks(spark, hot_keys):
+    rows = spark.range(200).selectExpr("'hot' AS key", "id")
+    partners = frame(spark, "key string, partner bigint", [("hot", 1), ("hot", 2)]).hint("merge")
+    paired = skew.split_hot_keys(rows, ["key"]).pair(partners).rows()
+    tasks = [task for (task,) in paired.selectExpr("spark_partition_id()").collect()]
+    assert len(tasks) == 400 and len(set(tasks)) > 1
+
+
+def test_forest_depths_below_a_hot_ancestor(spark, hot_keys):
+    leaves = range(10, 50, 2)
+    nodes = [(0, 1, None), (0, 3, 1), (0, 5, 3), *((0, leaf, 5) for leaf in leaves)]
+    found = forest_depths(frame(spark, "scope bigint, node bigint, parent bigint", nodes))
+    assert_rows(found, [(0, 1, 1), (0, 3, 2), (0, 5, 3), *((0, leaf, 4) for leaf in leaves)])
+
+
 def test_forest_depths(spark):
     shuffled = random.Random(2).sample(range(-20, 20), 40)
     parents = {
