@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators.skew import lookup_join
+from reelmart.operators.skew import lookup_join, split_hot_keys
 from reelmart.schemas import Schema, ddl
 
 # The most short rows that are ever broadcast: a few dozen megabytes as a hash table.
@@ -83,6 +83,13 @@ def attach(
     return lookup_join(rows, table, [key], how)
 
 
+def attach_all(rows: DataFrame, table: DataFrame, key: str, row_count: int) -> DataFrame:
+    """Do what :func:`attach` does, for an inner join to a table with any number of rows per key."""
+    if row_count <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key)
+    return split_hot_keys(rows, [key]).pair(table).rows()
+
+
 def filter_by_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Keep (``semi``) or drop (``anti``) the rows whose :func:`row_key` is a stored ``key``."""
     listed = broadcast_if_small(keys.select("key")).alias("listed")

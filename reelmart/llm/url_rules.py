@@ -2,7 +2,9 @@
 
 A rule is compiled to a regular expression and to the literal tokens that every URL it matches must
 contain. It is filed under the one of these that the fewest URLs have. A URL's own tokens then fetch
-a few candidate rules by an equi-join, and only those expressions run.
+a few candidate rules by an equi-join, and only those expressions run. If the index is too large to
+broadcast, tokens that very many URLs share, such as ``com``, are salted, or not shuffled at all if
+no rule is filed under them.
 
 Compiled rules have the columns ``rule, kind, verdict, priority, regex, tokens``, and several lists
 can be combined with ``unionByName``. They are matched against a URL's host, path and query.
@@ -11,7 +13,7 @@ can be combined with ``unionByName``. They are matched against a URL's host, pat
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.llm.frames import ascii_lower, attach, broadcast_if_small, row_key
+from reelmart.llm.frames import ascii_lower, attach, attach_all, broadcast_if_small, row_key
 from reelmart.sources.scratch import checkpoint
 
 SITE_RULE = {"verdict": "string", "host": "string", "path": "string"}
@@ -114,7 +116,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     )
     index = checkpoint(index_rules(rules, probes))
     index_bytes = index.selectExpr("sum(octet_length(rule || regex || token))").first()[0] or 0
-    candidates = probes.join(broadcast_if_small(index, index_bytes // _SHORT_ROW_BYTES), "token")
+    candidates = attach_all(probes, index, "token", index_bytes // _SHORT_ROW_BYTES)
     best = "min(struct(-priority, verdict != 'block', rule, kind, verdict)) AS best"
     winners = candidates.where("address RLIKE regex").groupBy("key").agg(F.expr(best))
     return urls.join(winners, "key", "left").select(
