@@ -1,7 +1,8 @@
 """A searchable block of benchmark items, small enough to be sent to every task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -9,15 +10,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelmart.llm import batches
-from reelmart.llm.cgk import UNKNOWN, Walks, edit_distances, with_random_edits
+from reelmart.llm.cgk import (
+    EDIT_KINDS,
+    UNKNOWN,
+    Walks,
+    edit_distances,
+    with_edited_ends,
+    with_random_edits,
+)
 
 # ASCII letters and digits, and all bytes of other characters, stay; any other byte is a space.
 _WORD_BYTES = np.array([n if n > 127 or chr(n).isalnum() else 32 for n in range(256)], np.uint8)
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
-_WIDTH_GROWTH = 1.25
+_LENGTH_GROWTH = 1.25
 _RECALL_TRIALS = 600
 _MAX_WALKS = 512
 _CELLS_AT_ONCE = 1 << 21
+# A copy is read forwards from its first word, and backwards from its last.
+_DIRECTIONS = (1, -1)
 
 
 @dataclass(frozen=True)
@@ -27,7 +37,9 @@ class Matching:
     A copy is a passage within ``max_edit_share`` of the item's words, rounded down, in word edits.
     Items below ``min_words`` are too short to prove anything. Each signature samples ``sampled``
     places, and walks are added until trial copies with the most edits allowed are found at the rate
-    ``target_recall``. Unedited copies are always found, and nothing is reported unverified.
+    ``target_recall`` in the worst of four patterns: scattered edits, and a run of words replaced,
+    put in or left out near both ends. Copies that are unedited, or whose edits form a single run,
+    are always found, and nothing is reported unverified.
     """
 
     max_edit_share: float = 0.2
@@ -58,9 +70,10 @@ class _Sieve:
 
 @dataclass(frozen=True)
 class _SizeClass:
-    """The items that are a little longer than one window width, filed by their signatures."""
+    """Items of similar lengths, filed by the signatures of a window at either end."""
 
     walks: Walks
+    shortest: int
     longest: int
     max_edits: int
     pairs: _Sieve
@@ -87,13 +100,13 @@ class BenchmarkIndex:
         ids, lengths = words.indices.to_numpy() + 1, np.diff(offsets)
         budgets = np.floor(lengths * matching.max_edit_share + 1e-9).astype(np.int64)
         index = cls(words.dictionary, ids, offsets, budgets, [])
-        width = max(matching.min_words, 2)
-        while width <= lengths.max(initial=0):
-            wider = max(int(width * _WIDTH_GROWTH), width + 1)
-            members = np.flatnonzero((lengths >= width) & (lengths < wider))
+        shortest = max(matching.min_words, 2)
+        while shortest <= lengths.max(initial=0):
+            longer = max(int(shortest * _LENGTH_GROWTH), shortest + 1)
+            members = np.flatnonzero((lengths >= shortest) & (lengths < longer))
             if len(members):
-                index.classes.append(index._size_class(members, width, matching))
-            width = wider
+                index.classes.append(index._size_class(members, shortest, matching))
+            shortest = longer
         return index
 
     def search(self, texts: pa.Array) -> np.ndarray:
@@ -103,22 +116,34 @@ class BenchmarkIndex:
         pairs = _pair_hashes(ids)
         found = [np.empty((0, 3), np.int64)]
         for size in self.classes:
-            for starts in _promising_starts(size, ids, offsets, pairs):
-                signatures = size.walks.signatures(_windows(ids, offsets, starts, size.walks.width))
-                window, table = np.nonzero(size.known.holds(signatures))
-                low, high = (
-                    np.searchsorted(size.signatures, signatures[window, table], side)
-                    for side in ("left", "right")
-                )
-                items = size.items[batches.ranges(low, high - low)]
-                proposed = np.repeat(starts[window], high - low) * len(self.budgets) + items
-                distinct = np.divmod(np.unique(proposed), len(self.budgets))
-                found += self._verify(ids, offsets, *distinct)
+            for direction, starts in _promising_starts(size, ids, offsets, pairs):
+                windows = _windows(ids, offsets, direction, starts, size.walks.width)
+                for window, items in self._proposals(size, windows):
+                    found += self._verify(ids, offsets, direction, starts[window], items)
         copies = np.unique(np.concatenate(found), axis=0)
         return copies[np.unique(copies[:, :2], axis=0, return_index=True)[1]]
 
+    def _proposals(self, size: _SizeClass, windows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Yield in portions the numbers of the windows and items that share a signature."""
+        signatures = size.walks.signatures(windows)
+        window, table = np.nonzero(size.known.holds(signatures))
+        low, high = (
+            np.searchsorted(size.signatures, signatures[window, table], side)
+            for side in ("left", "right")
+        )
+        counts = high - low
+        for some in batches.cut_by_size(counts, _CELLS_AT_ONCE):
+            items = size.items[batches.ranges(low[some], counts[some])]
+            proposed = np.repeat(window[some], counts[some]) * len(self.budgets) + items
+            yield np.divmod(np.unique(proposed), len(self.budgets))
+
     def _verify(
-        self, ids: np.ndarray, offsets: np.ndarray, starts: np.ndarray, items: np.ndarray
+        self,
+        ids: np.ndarray,
+        offsets: np.ndarray,
+        direction: int,
+        starts: np.ndarray,
+        items: np.ndarray,
     ) -> Iterator[np.ndarray]:
         """Align each proposed item with the words around its window, exactly."""
         lengths = self.offsets[items + 1] - self.offsets[items]
@@ -127,25 +152,36 @@ class BenchmarkIndex:
             budget = int(self.budgets[items[alike[0]]])
             for some in np.array_split(alike, len(alike) * length // _CELLS_AT_ONCE + 1):
                 wanted = self.words[self.offsets[items[some], None] + np.arange(length)]
-                passages = _windows(ids, offsets, starts[some], length + 2 * budget, 2 * budget)
-                edits = edit_distances(wanted, passages)
+                passages = _windows(
+                    ids, offsets, direction, starts[some], length + 2 * budget, 2 * budget
+                )
+                edits = edit_distances(wanted[:, ::direction], passages)
                 owners = np.searchsorted(offsets, starts[some], "right") - 1
                 yield np.column_stack([owners, items[some], edits])[edits <= budget]
 
-    def _size_class(self, members: np.ndarray, width: int, matching: Matching) -> _SizeClass:
-        """Index items of similar lengths with as many walks as the target recall needs."""
-        source = np.random.default_rng([matching.seed, width])
+    def _size_class(self, members: np.ndarray, shortest: int, matching: Matching) -> _SizeClass:
+        """Index items of similar lengths with as many walks as the target recall needs.
+
+        A walk seldom recovers from a run of edits. So a window is half of what the most edits leave
+        of an item: wherever a single run stands, the window at one end is untouched.
+        """
+        source = np.random.default_rng([matching.seed, shortest])
         items = [self.words[self.offsets[item] : self.offsets[item + 1]] for item in members]
-        windows = np.array([item[:width] for item in items])
+        budgets = self.budgets[members].tolist()
+        width = min(len(item) - budget + 1 for item, budget in zip(items, budgets)) // 2
+        windows = _end_windows(items, width)
         tried = source.integers(len(members), size=_RECALL_TRIALS)
-        edited = np.array(
-            [with_random_edits(items[n], self.budgets[members[n]], source)[:width] for n in tried]
-        )
+        in_runs = (partial(with_edited_ends, kind=kind, width=width) for kind in EDIT_KINDS)
+        trials = [
+            _end_windows((edit(items[n], budgets[n], source) for n in tried), width)
+            for edit in (with_random_edits, *in_runs)
+        ]
         count, sampled = 1, matching.sampled
         while True:
             walks = Walks.draw(width, count, sampled, source)
-            same = _signatures(walks, windows[tried]) == _signatures(walks, edited)
-            if same.any(axis=1).mean() >= matching.target_recall:
+            wanted = _signatures(walks, windows[tried])
+            recalls = ((_signatures(walks, each) == wanted).any(axis=1).mean() for each in trials)
+            if all(recall >= matching.target_recall for recall in recalls):
                 break
             if count < _MAX_WALKS:
                 count += -(-count // 2)
@@ -157,8 +193,9 @@ class BenchmarkIndex:
         order = np.argsort(signatures, axis=None, kind="stable")
         return _SizeClass(
             walks,
+            shortest,
             max(map(len, items)),
-            int(self.budgets[members].max()),
+            max(budgets),
             _Sieve.of(np.concatenate([_pair_hashes(item) for item in items])),
             _Sieve.of(signatures),
             signatures.ravel()[order],
@@ -175,41 +212,54 @@ def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _promising_starts(
     size: _SizeClass, ids: np.ndarray, offsets: np.ndarray, pairs: np.ndarray
-) -> Iterator[np.ndarray]:
-    """Yield in portions the starts of all windows that could begin a copy.
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Yield in portions a direction, and all places from which a copy could be read in it.
 
-    An edit breaks at most two pairs of neighbouring words, so a window with too few of the items'
-    pairs cannot, and need not be embedded. Nor need a passage that its text has just repeated.
+    An edit breaks at most two pairs of neighbouring words, so a stretch with too few of the items'
+    pairs neither begins nor ends a copy, and need not be embedded. Nor need a passage that its text
+    has just repeated. A stretch may reach past either end of a text, as a copy may be shorter.
     """
-    width = size.walks.width
-    known = np.zeros(len(ids) + width, np.int32)
-    known[1 : len(pairs) + 1] = size.pairs.holds(pairs)
+    reach = size.shortest - 1
+    known = np.zeros(len(ids) + 2 * reach, np.int32)
+    known[reach + 1 : reach + 1 + len(pairs)] = size.pairs.holds(pairs)
     np.cumsum(known, out=known)
-    held = known[width - 1 : -1] - known[: len(ids)]
-    starts = np.flatnonzero(held >= width - 1 - 2 * size.max_edits)
     margin = 2 * size.max_edits
+    lasts = np.flatnonzero(known[reach:] - known[:-reach] >= reach - margin)
+    ends = lasts[lasts >= reach] - reach, lasts[lasts < len(ids)]
     factors = batches.scramble(np.arange(size.longest + 2 * margin) + 1).view(np.int64)
-    for some in _portions(starts, size.walks):
-        passages = _windows(ids, offsets, some, size.longest + margin, margin)
-        identity = passages @ factors + np.searchsorted(offsets, some, "right")
-        yield some[np.unique(identity, return_index=True)[1]]
+    for direction, starts in zip(_DIRECTIONS, ends):
+        for some in _portions(starts, max(size.walks.coins.size, len(factors))):
+            passages = _windows(ids, offsets, direction, some, size.longest + margin, margin)
+            identity = passages @ factors + np.searchsorted(offsets, some, "right")
+            yield direction, some[np.unique(identity, return_index=True)[1]]
+
+
+def _end_windows(items: Iterable[Sequence[int]], width: int) -> np.ndarray:
+    return np.array([[item[::direction][:width] for direction in _DIRECTIONS] for item in items])
 
 
-def _signatures(walks: Walks, windows: np.ndarray) -> np.ndarray:
-    return np.concatenate([walks.signatures(some) for some in _portions(windows, walks)])
+def _signatures(walks: Walks, ends: np.ndarray) -> np.ndarray:
+    """Return for each item one row with the signatures of both its end windows."""
+    portions = _portions(ends.reshape(-1, walks.width), walks.coins.size)
+    return np.concatenate([walks.signatures(some) for some in portions]).reshape(len(ends), -1)
 
 
-def _portions(rows: np.ndarray, walks: Walks) -> Iterator[np.ndarray]:
-    step = max(_CELLS_AT_ONCE // walks.coins.size, 1)
+def _portions(rows: np.ndarray, cells_per_row: int) -> Iterator[np.ndarray]:
+    step = max(_CELLS_AT_ONCE // cells_per_row, 1)
     return (rows[start : start + step] for start in range(0, len(rows), step))
 
 
 def _windows(
-    ids: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ahead: int, behind: int = 0
+    ids: np.ndarray,
+    offsets: np.ndarray,
+    direction: int,
+    starts: np.ndarray,
+    ahead: int,
+    behind: int = 0,
 ) -> np.ndarray:
     """Return the words around each start, with padding beyond the borders of its own text."""
     owners = np.searchsorted(offsets, starts, "right")[:, None]
-    places = starts[:, None] + np.arange(-behind, ahead)
+    places = starts[:, None] + direction * np.arange(-behind, ahead)
     inside = (places >= offsets[owners - 1]) & (places < offsets[owners])
     return np.where(inside, ids.take(places, mode="clip"), UNKNOWN)
 

@@ -17,6 +17,8 @@ from reelmart.llm.batches import scramble
 # The id of every word outside the benchmark, and of the padding after a window's end.
 UNKNOWN = 0
 SAMPLES_PER_WALK = 8
+# How many words an edit takes out and puts in: a replacement, an insertion and a deletion.
+EDIT_KINDS = ((1, 1), (0, 1), (1, 0))
 
 
 @dataclass(frozen=True)
@@ -73,9 +75,22 @@ def edit_distances(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
     return costs.min(axis=1)
 
 
-def with_random_edits(item: np.ndarray, edits: int, source: np.random.Generator) -> np.ndarray:
-    """Return a copy of the same length after that many replacements, insertions and deletions."""
+def with_random_edits(item: np.ndarray, edits: int, source: np.random.Generator) -> list[int]:
+    """Return a copy with that many scattered replacements, insertions and deletions."""
     words = item.tolist()
     for place in sorted(source.choice(len(item), edits, replace=False).tolist(), reverse=True):
-        words[place : place + 1] = ([UNKNOWN], [UNKNOWN, words[place]], [])[source.integers(3)]
-    return np.array((words + [UNKNOWN] * edits)[: len(item)], item.dtype)
+        taken, put = EDIT_KINDS[source.integers(len(EDIT_KINDS))]
+        words[place : place + taken] = [UNKNOWN] * put
+    return words
+
+
+def with_edited_ends(
+    item: np.ndarray, edits: int, source: np.random.Generator, kind: tuple[int, int], width: int
+) -> list[int]:
+    """Return a copy whose edits stand in two runs, one within ``width`` words of either end."""
+    words, (taken, put) = item.tolist(), kind
+    for run in edits // 2, edits - edits // 2:
+        place = source.integers(max(width - run, 0) + 1)
+        words[place : place + taken * run] = [UNKNOWN] * (put * run)
+        words.reverse()
+    return words

@@ -71,6 +71,40 @@ def test_edited_copies_are_found_at_the_target_recall_and_nothing_else():
     assert len(found) >= 0.95 * len(truth) > 300
 
 
+@pytest.mark.parametrize("taken, put", [(1, 0), (0, 1), (1, 1)])
+def test_one_edited_run_is_found_wherever_it_stands(taken, put):
+    # Made-up items, deliberately corrupted; some copies are the whole of their text.
+    items = [prose(n, n).split() for n in (5, 9, 15, 21, 30, 41, 50, 59)]
+    texts, expected = [], set()
+    for number, item in enumerate(items):
+        run = len(item) // 5
+        for at in range(len(item) - taken * run + 1):
+            copy = " ".join(item[:at] + ["other"] * (put * run) + item[at + taken * run :])
+            for text in copy, f"{prose(at + 100, 20)} {copy} {prose(at + 200, 20)}":
+                expected.add((len(texts), number))
+                texts.append(text)
+    index = BenchmarkIndex.build(pa.array(map(" ".join, items)), Matching())
+    assert {(row, item) for row, item, _ in index.search(pa.array(texts)).tolist()} == expected
+
+
+@pytest.mark.parametrize("taken, put", [(1, 0), (0, 1), (1, 1)])
+def test_an_edited_run_in_each_half_is_found_at_the_target_recall(taken, put):
+    # Made-up items, deliberately corrupted.
+    source = random.Random(0)
+    items = [prose(n, source.randint(20, 59)).split() for n in range(300)]
+
+    def edited(half, run):
+        at = source.randrange(len(half) - run)
+        return half[:at] + ["other"] * (put * run) + half[at + taken * run :]
+
+    texts = []
+    for item in items:
+        middle, run = len(item) // 2, len(item) // 10
+        texts.append(" ".join(edited(item[:middle], run) + edited(item[middle:], run)))
+    index = BenchmarkIndex.build(pa.array(map(" ".join, items)), Matching())
+    assert sum(row == item for row, item, _ in index.search(pa.array(texts))) >= 0.95 * len(items)
+
+
 def test_the_sample_s_planted_passages_are_found(spark, sample):
     def plain(text):
         return " " + " ".join(re.findall(r"[^\W_]+", text.lower())) + " "
