@@ -8,6 +8,7 @@ forms that no rule describes, such as the account number after "you can reach me
 """
 
 from dataclasses import dataclass
+from itertools import islice, repeat
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,12 +35,15 @@ class Bootstrap:
     A pattern's confidence is the sum of its strings' scores over their number plus ``doubt``, so
     that a handful of strings cannot make it certain. Seeds score 1. A discovered string scores
     ``decay`` times its best pattern's confidence, so each step away from the seeds counts for less.
+    The steps go on until one raises the sum of all scores by no more than ``tolerance``, unless the
+    caller limits their number with ``steps``.
     """
 
     min_confidence: float = 0.75
     doubt: float = 2.0
     decay: float = 0.95
-    steps: int = 3
+    steps: int | None = None
+    tolerance: float = 1e-6
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -106,7 +110,7 @@ def discover_identifiers(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()
 
     support = F.expr(f"max(seeds) + double({_TOTAL_CONFIDENCE})")
     known, known_count, total = open_edges.selectExpr("value", "0D AS confidence").limit(0), 0, 0
-    for _ in range(bootstrap.steps):
+    for _ in islice(repeat(None), bootstrap.steps):
         trusted = (
             attach(open_edges, known, "value", known_count, "left")
             .groupBy("pattern")
@@ -119,7 +123,7 @@ def discover_identifiers(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()
         total_before = total
         known_count, total = known.selectExpr("count(*)", _TOTAL_CONFIDENCE).first()
         # Scores only rise. Even without a new string, a rise may make another pattern trusted.
-        if total == total_before:
+        if total - total_before <= bootstrap.tolerance:
             break
     return known
 

@@ -82,6 +82,15 @@ def test_trusted_patterns_discover_identifiers_step_by_step(spark):
     assert discovered(3, min_confidence=0.7) == {f"AB-{7000 + n}" for n in range(13)}
 
 
+def test_discovery_goes_on_while_scores_rise(spark):
+    # Made-up addresses and numbers. The second pattern is trusted only from the fourth step on.
+    texts = [f"Reach me at user{n}@example.org" for n in range(60)]
+    texts += [f"Reach me at AB-{7000 + n}" for n in range(15)]
+    texts += [f"Member number AB-{7000 + n}" for n in range(16)]
+    masked = mask_personal_data(documents(spark, enumerate(texts)))
+    assert_rows(masked.where("doc_id >= 75").select("text"), [("Member number [IDENTIFIER]",)] * 16)
+
+
 def test_masking_replaces_spans_and_nothing_else(spark):
     filler = "😀 é\n" * 700
     changed = {
