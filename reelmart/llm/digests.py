@@ -11,6 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -27,6 +28,9 @@ FILTER_FEATURES = 160
 BITS_PER_FEATURE = 5
 # One edit can take all the features of a text below this size.
 SHORT_TEXT_BYTES = 128
+# Runs of bytes are kept well beyond that size, so that a short text's near copies have them too.
+_RUNS_BELOW_BYTES = 2 * SHORT_TEXT_BYTES
+_FILTER_BYTES = FILTER_BITS // 8
 
 # A window's entropy is a constant minus the sum of c log c over its byte counts c. That sum, in
 # eighths, is its entropy class.
@@ -69,8 +73,9 @@ def entropy_ranks(docs: DataFrame) -> np.ndarray:
 def digest(text: Column | str, ranks: np.ndarray) -> Column:
     """Return the binary digest of a whole text: 256 bytes for every 160 distinct features.
 
-    In a short text, every run of four bytes is a feature as well. A text that has no other feature,
-    being tiny or uniform, is itself its only one. Null counts as empty.
+    A text that has no feature, being tiny or uniform, is itself its only one. A text of 4 to 255
+    bytes gets one more filter, of all its runs of four bytes, and a last byte that marks this. Null
+    counts as empty.
     """
     return batches.map_texts(partial(_digests, ranks=ranks), text, "binary", batches.MEGABYTE)
 
@@ -85,7 +90,8 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
     The overlap of two filters is normalised to the correlation of their bits, which discounts what
     they share by chance. Each filter of either digest takes its best match in the other, and the
-    result is the mean of these, weighted by the bits set.
+    result is the mean of these, weighted by the bits set. If both digests have a filter of runs,
+    these two are compared instead; otherwise such a filter is left aside.
     """
 
     def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
@@ -142,15 +148,16 @@ def _digests(texts: pa.Array, ranks: np.ndarray) -> pa.Array:
             hashes = batches.scramble(hashes + numbers[places + skip])
         return np.searchsorted(offsets, places, "right") - 1, hashes
 
-    sizes = np.diff(offsets)
-    runs = batches.ranges(offsets[:-1], np.maximum(sizes - 3, 0) * (sizes < SHORT_TEXT_BYTES))
-    found = [features_at(feature_places(data, offsets, ranks), WINDOW_BYTES), features_at(runs, 4)]
-    bare = np.setdiff1d(np.arange(len(texts)), np.concatenate([owners for owners, _ in found]))
+    owners, hashes = features_at(feature_places(data, offsets, ranks), WINDOW_BYTES)
+    bare = np.setdiff1d(np.arange(len(texts)), owners)
     whole = (xxh3_64_intdigest(data[offsets[row] : offsets[row + 1]]) for row in bare)
-    owners, hashes = map(np.concatenate, zip(*found, (bare, np.fromiter(whole, np.uint64))))
+    owners, hashes = np.append(owners, bare), np.append(hashes, np.fromiter(whole, np.uint64))
     firsts = np.sort(np.unique(hashes + owners.astype(np.uint64), return_index=True)[1])
     firsts = firsts[np.argsort(owners[firsts], kind="stable")]
-    return _chained_filters(owners[firsts], hashes[firsts])
+    sizes = np.diff(offsets)
+    runs = batches.ranges(offsets[:-1], np.maximum(sizes - 3, 0) * (sizes < _RUNS_BELOW_BYTES))
+    chains = _chained_filters(owners[firsts], hashes[firsts])
+    return pc.binary_join_element_wise(chains, _run_filters(*features_at(runs, 4), len(texts)), b"")
 
 
 def _chained_filters(owners: np.ndarray, hashes: np.ndarray) -> pa.Array:
@@ -158,17 +165,37 @@ def _chained_filters(owners: np.ndarray, hashes: np.ndarray) -> pa.Array:
     sizes = np.bincount(owners)
     chains = batches.offsets_of(-(-sizes // FILTER_FEATURES))
     filters = chains[owners] + batches.ranges(np.zeros_like(sizes), sizes) // FILTER_FEATURES
-    bits = np.zeros(chains[-1] * FILTER_BITS, bool)
+    return batches.binary_array(_filled(chains[-1], filters, hashes), chains * _FILTER_BYTES)
+
+
+def _run_filters(owners: np.ndarray, hashes: np.ndarray, count: int) -> pa.Array:
+    """Return a filter and its marking byte for each text that has runs, and nothing for others."""
+    before = batches.offsets_of(np.bincount(owners, minlength=count) > 0)
+    marked = np.pad(_filled(before[-1], before[owners], hashes), [(0, 0), (0, 1)])
+    return batches.binary_array(marked, before * (_FILTER_BYTES + 1))
+
+
+def _filled(count: int, filters: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Return a row of bytes for each of ``count`` filters, with every hash in its own filter."""
+    bits = np.zeros(count * FILTER_BITS, bool)
     for _ in range(BITS_PER_FEATURE):
         hashes, bit = np.divmod(hashes, np.uint64(FILTER_BITS))
         bits[filters * FILTER_BITS + bit.view(np.int64)] = True
-    return batches.binary_array(np.packbits(bits), chains * (FILTER_BITS // 8))
+    return np.packbits(bits).reshape(count, _FILTER_BYTES)
+
+
+def _comparable_filters(*pair: bytes) -> Iterator[np.ndarray]:
+    """Yield the filters of runs if both digests have one, and otherwise their chains."""
+    marked = [len(each) % _FILTER_BYTES for each in pair]
+    for each, has_runs in zip(pair, marked):
+        filters = np.frombuffer(each, np.uint64, len(each) // 8).reshape(-1, FILTER_BITS // 64)
+        yield filters[-1:] if all(marked) else filters[: len(filters) - has_runs]
 
 
 def _likeness(left: bytes, right: bytes) -> float:
     if left == right:
         return 1.0
-    a, b = (np.frombuffer(each, np.uint64).reshape(-1, FILTER_BITS // 64) for each in (left, right))
+    a, b = _comparable_filters(left, right)
     a_set, b_set = (np.bitwise_count(each).sum(axis=1) / FILTER_BITS for each in (a, b))
     a_best, b_best = np.zeros(len(a)), np.zeros(len(b))
     step = max(_FILTER_PAIRS_AT_ONCE // len(b), 1)

@@ -73,3 +73,11 @@ def test_a_short_text_resembles_its_edit(spark):
     alike = digests.likeness(digests.digest("a", ranks), digests.digest("b", ranks))
     (edited,), (unrelated,) = rows.select(alike).collect()
     assert edited > 0.5 and unrelated == 0
+
+
+def test_near_copies_resemble_each_other_on_both_sides_of_a_size_border(spark):
+    sizes = [(127, 128), (120, 135), (255, 256)]
+    pairs = [(prose(n, 99)[:one], prose(n, 99)[:other]) for n in range(10) for one, other in sizes]
+    ranks = digests.entropy_ranks(documents(spark, [(1, prose(1, 3_000))]))
+    alike = digests.likeness(digests.digest("a", ranks), digests.digest("b", ranks))
+    assert min(frame(spark, "a string, b string", pairs).select(alike).collect())[0] > 0.85
