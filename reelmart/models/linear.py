@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmart.lists.winners import flag_core_winners
 from reelmart.models.features import attribute_tokens, data_role, genre_tokens
-from reelmart.sources.scratch import checkpoint
+from reelmart.sources.scratch import checkpoint, write_scratch
 
 # Every token is hashed to one of this many features, so none is left out however many there are.
 _FEATURES = 1 << 15
@@ -81,6 +81,9 @@ def _fit_and_score(
     if cells.isEmpty():
         return described.withColumn("score", F.lit(None).cast("double"))
     vectorizer = HashingTF(numFeatures=_FEATURES, inputCol="tokens", outputCol="features")
-    model = estimator.fit(vectorizer.transform(cells))
+    fitted = estimator.fit(vectorizer.transform(cells))
+    # A fitted model's training summary holds the session, which cannot be sent to tasks once it
+    # has observed any metrics. A saved model has no summary.
+    model = type(fitted).load(write_scratch(cells.sparkSession, fitted.save))
     applied = model.transform(vectorizer.transform(described))
     return applied.withColumn("score", F.round(score, _DECIMALS))

@@ -37,6 +37,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/reelmart-{purpose}-{uuid.uuid4().hex}"
 
 
+def write_scratch(spark: SparkSession, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder that lasts as long as a checkpoint, and return the folder."""
+    folder = new_folder(spark, "checkpoint")
+    write(folder)
+    scope = _scoped_checkpoints.get()
+    if scope is None:
+        system, location = locate(spark, folder)
+        system.deleteOnExit(location)
+    else:
+        scope.append(folder)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them in the shared folder and return the stored copy.
 
@@ -45,14 +58,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     removed when the enclosing :func:`checkpoint_scope` ends, or else with the application.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "checkpoint")
-    rows.write.parquet(folder)
-    scope = _scoped_checkpoints.get()
-    if scope is None:
-        system, location = locate(spark, folder)
-        system.deleteOnExit(location)
-    else:
-        scope.append(folder)
+    folder = write_scratch(spark, rows.write.parquet)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

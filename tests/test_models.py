@@ -16,6 +16,7 @@ from reelmart.queries import models
 from reelmart.queries.definitions import with_dependencies
 from reelmart.queries.inputs import Inputs
 from reelmart.schemas import CATALOG
+from reelmart.sources.frames import observed
 from tests.support import assert_rows, data_dir, frame, run_sql
 
 
@@ -66,6 +67,14 @@ def test_win_probabilities_rank_and_are_calibrated(spark, folder):
     assert test.win_probability.mean() == pytest.approx(won.mean(), abs=0.04)
 
 
+def test_winners_are_predicted_in_a_session_that_has_observed_metrics(spark):
+    session = spark.newSession()
+    observed(lambda rows: rows.collect(), session.range(1), seen="count(*)")
+    titles = few_titles(session, ("tt1", "War", 9.0, 500), ("tt2", "Drama", 2.0, 5))
+    chances = dict(predict_core_winners(titles).select("tconst", "win_probability").collect())
+    assert chances["tt1"] > 0.5 > chances["tt2"]
+
+
 def test_suggested_genres_beat_the_commonest_genre(spark, folder):
     tags = dict(
         exact(folder, "SELECT tconst, coalesce($known_tags(genres), []) FROM unique_titles")
