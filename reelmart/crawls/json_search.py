@@ -8,11 +8,12 @@ import json
 import re
 import sys
 from collections.abc import Callable, Iterator
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -20,10 +21,25 @@ from pyspark.sql.types import DataType
 # The functions travel with each task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# Results take many times their Arrow size as Python objects, so only this many are held as such.
+_RESULTS_HELD = 64
 _BIGINT_LENGTH = len(str(-(2**63)))
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
+def in_small_batches(documents: DataFrame) -> DataFrame:
+    """Have the frame's session send Python 8 MB at a time, unless it has a limit of its own.
+
+    Spark allows a batch 64 MB, and a worker holds several copies of one while it reads the next.
+    """
+    settings = documents.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, "8m")
+    return documents
+
+
 def map_documents(
     text: Column | str, search: Callable[[dict | None], Any], result_type: str
 ) -> Column:
@@ -32,7 +48,9 @@ def map_documents(
     arrow_type = to_arrow_type(spark_type)
 
     def search_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([search(parse_object(item.as_py())) for item in texts], arrow_type)
+        results = (search(parse_object(item.as_py())) for item in texts)
+        parts = [pa.array(part, arrow_type) for part in batched(results, _RESULTS_HELD)]
+        return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return F.arrow_udf(search_batch, spark_type)(text)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.crawls import responses
+from reelmart.crawls.json_search import in_small_batches
 from reelmart.functions.numbers import seconds_to_minutes
 from reelmart.functions.text import join_genre_names
 from reelmart.operators.ranking import first_per_key
@@ -34,7 +35,8 @@ def parse_pages(pages: DataFrame, detail: responses.Detail = "fields") -> DataFr
     others = [name for name in pages.columns if name != "payload"]
     end_cursor = """IF(size(items) > 0,
         coalesce(stated_cursor, nullif(try_element_at(items, -1).item_cursor, '')), NULL)"""
-    read = pages.withColumn("response", responses.read_response("payload", detail))
+    response = responses.read_response("payload", detail)
+    read = in_small_batches(pages).withColumn("response", response)
     return read.selectExpr(*others, "response.*").withColumn("end_cursor", F.expr(end_cursor))
 
 
@@ -65,13 +67,15 @@ def page_items(parsed: DataFrame) -> DataFrame:
 def extract_title_fields(nodes: DataFrame, column: str) -> DataFrame:
     """Replace a column of title nodes, as JSON text, with the fields of :func:`page_items`."""
     others = [name for name in nodes.columns if name != column]
-    read = nodes.withColumn("_title", responses.read_title_node(column)).select(*others, "_title.*")
+    title = responses.read_title_node(column)
+    read = in_small_batches(nodes).withColumn("_title", title).select(*others, "_title.*")
     return _finish_title_fields(read).select(*others, *TITLE_FIELDS)
 
 
 def page_title_ids(pages: DataFrame) -> DataFrame:
     """List every title id anywhere in each page, numbered from 1 in document order."""
-    found = distinct_pages(pages.select(*PAGE_KEY, responses.find_ids("payload").alias("ids")))
+    ids = responses.find_ids("payload").alias("ids")
+    found = distinct_pages(in_small_batches(pages).select(*PAGE_KEY, ids))
     hits = found.selectExpr(*PAGE_KEY, "posexplode(ids) AS (place, tconst)")
     return hits.selectExpr(*PAGE_KEY, "place + 1L AS hit_no", "tconst")
 
@@ -83,7 +87,8 @@ def page_first_value(pages: DataFrame, keys: Collection[str] = ("message", "code
         # have neither, and need not be parsed.
         signs = [*keys, *(f"\\u00{digit}" for digit in "34567")]
         pages = pages.where(reduce(or_, (F.contains("payload", F.lit(sign)) for sign in signs)))
-    found = pages.select(*PAGE_KEY, responses.find_first_value("payload", keys).alias("found"))
+    value = responses.find_first_value("payload", keys).alias("found")
+    found = in_small_batches(pages).select(*PAGE_KEY, value)
     return distinct_pages(found).select(*PAGE_KEY, "found.*").where("found_path IS NOT NULL")
 
 
@@ -94,7 +99,7 @@ def page_key_paths(pages: DataFrame, max_items: int = 3) -> DataFrame:
     """
     paths = responses.node_key_paths("payload", max_items).alias("paths")
     return (
-        distinct_pages(pages.select(*PAGE_KEY, "fetched_at", paths))
+        distinct_pages(in_small_batches(pages).select(*PAGE_KEY, "fetched_at", paths))
         .selectExpr("fetched_at", "inline(paths)")
         .groupBy("key_path")
         .agg(
@@ -113,4 +118,4 @@ def first_pages(pages: DataFrame) -> DataFrame:
 def schema_hints(pages: DataFrame) -> DataFrame:
     """Give the sorted ``key_paths`` of each page's first item; a page without items has none."""
     paths = responses.node_key_paths("payload", first_only=True)["key_path"]
-    return pages.select(*PAGE_KEY, paths.alias("key_paths"))
+    return in_small_batches(pages).select(*PAGE_KEY, paths.alias("key_paths"))
