@@ -51,7 +51,14 @@ def list_members(staged: DataFrame) -> DataFrame:
     an id's rows in a list, the one with the best rank stays, or on a tie the lowest ``line_no``.
     Titles are stripped and never null.
     """
-    valid = filter_valid_ids(conform_columns(staged, RANKED_LIST | LINE_NO))
+    return _best_rows(_valid_rows(staged))
+
+
+def _valid_rows(staged: DataFrame) -> DataFrame:
+    return filter_valid_ids(conform_columns(staged, RANKED_LIST | LINE_NO))
+
+
+def _best_rows(valid: DataFrame) -> DataFrame:
     best = first_per_key(valid, ["crawl_id", "tconst"], [F.asc_nulls_last("list_rank"), "line_no"])
     return best.withColumn("title", normalize_text("title")).drop("line_no")
 
@@ -64,7 +71,8 @@ def rerank(lists: KeySplit) -> DataFrame:
 
 def clean_lists(staged: DataFrame) -> DataFrame:
     """Apply :func:`list_members` and renumber. Cleaning the result again changes nothing."""
-    return rerank(split_hot_keys(staged, ["crawl_id"]).transform(list_members))
+    valid = split_hot_keys(staged, ["crawl_id"]).transform(_valid_rows)
+    return rerank(valid.gather().transform(_best_rows))
 
 
 def clean_audit(staged: DataFrame, cleaned: DataFrame) -> DataFrame:

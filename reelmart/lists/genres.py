@@ -41,20 +41,15 @@ def genre_tallies(cohorts: DataFrame, *keys: str) -> DataFrame:
 
 def genre_structure(tallies: DataFrame) -> DataFrame:
     """Summarise each cohort's genres from its :func:`genre_tallies`, largest first."""
-    summary = with_means(add_up(tallies.repartition("crawl_id"), "crawl_id", "genre"))
+    summary = with_means(add_up(tallies, "crawl_id", "genre"))
     order = [F.desc("title_count"), "genre"]
     return with_position(summary.select("crawl_id", "genre", *MEASURES), order, ["crawl_id"])
 
 
 def decade_genre_cells(tallies: DataFrame) -> DataFrame:
-    """Give the title count and mean rating of :func:`genre_tallies` by decade.
-
-    A cohort's few cells are brought together, so that nothing below needs another shuffle.
-    """
+    """Give the title count and mean rating of :func:`genre_tallies` by decade."""
     cells = with_means(tallies.where("decade IS NOT NULL"))
-    return cells.select("crawl_id", "decade", "genre", "title_count", "mean_rating").repartition(
-        "crawl_id"
-    )
+    return cells.select("crawl_id", "decade", "genre", "title_count", "mean_rating")
 
 
 def decade_genre_hotspots(cells: DataFrame) -> DataFrame:

@@ -34,8 +34,7 @@ def period_tallies(cohorts: DataFrame, bands: Bands = COHORT_RUNTIME_BANDS) -> D
 
 def runtime_bins(tallies: DataFrame, bands: Bands = COHORT_RUNTIME_BANDS) -> DataFrame:
     """Summarise by runtime band each cohort that has a title with both a runtime and a rating."""
-    timed = tallies.where("timed").repartition("crawl_id")
-    summary = with_means(add_up(timed, "crawl_id", "sort_position"))
+    summary = with_means(add_up(tallies.where("timed"), "crawl_id", "sort_position"))
     return every_band(summary, bands, MEASURES, ["crawl_id"])
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.ranking import stack
 from reelmart.schemas import quoted
+from reelmart.sources.scratch import bucketed_checkpoint
 
 HOT_KEY_ROWS_SETTING = "spark.reelmart.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -38,6 +39,14 @@ class KeySplit:
         hot = None if self.hot is None else step(self.hot)
         return replace(self, ordinary=step(self.ordinary), hot=hot)
 
+    def gather(self) -> KeySplit:
+        """Shuffle the ordinary rows by key, once for all the groupings and windows that follow."""
+        return replace(self, ordinary=self.ordinary.repartition(*self.keys))
+
+    def bucketed(self) -> KeySplit:
+        """Like :meth:`gather`, but stored, so that one shuffle serves any number of results."""
+        return replace(self, ordinary=bucketed_checkpoint(self.ordinary, self.keys))
+
     def lookup(self, table: DataFrame, how: str = "left") -> KeySplit:
         """Join, ``left`` or ``inner``, to a table that has at most one row per key.
 

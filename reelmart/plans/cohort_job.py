@@ -9,9 +9,10 @@ from reelmart.catalog.merge import first_catalog_rows
 from reelmart.lists import genres, summaries, winners
 from reelmart.lists.cohorts import enrich_cohorts, prepare_cohorts
 from reelmart.lists.strategy import recommendations
-from reelmart.operators.skew import split_hot_keys
+from reelmart.operators.skew import KeySplit, split_hot_keys
 from reelmart.plans import layout
 from reelmart.plans.workspace import Dataset, Workspace
+from reelmart.sources.filesystem import COMPACT
 from reelmart.sources.frames import empty_frame, observed
 from reelmart.sources.scratch import checkpoint, checkpoint_scope
 
@@ -30,6 +31,8 @@ _OUTPUTS = {
     "recommendations": layout.RECOMMENDATIONS.folder,
     "cohort_audits": layout.COHORT_AUDITS,
 }
+# All that the marts need to know about a listed title.
+_MEASURED = ("start_year", "decade", "runtime_minutes", "genres", "average_rating", "num_votes")
 
 
 def analyze_cohorts(workspace: Workspace, enrich: bool = False) -> DataFrame:
@@ -44,13 +47,15 @@ def analyze_cohorts(workspace: Workspace, enrich: bool = False) -> DataFrame:
     workspace.require(sources.values())
     with checkpoint_scope(workspace.spark):
         if enrich:
-            lists, catalog = map(workspace.scan, sources.values())
-            cohorts = checkpoint(enrich_cohorts(lists, first_catalog_rows(catalog)))
-            penetration = genres.genre_penetration(cohorts, catalog)
+            cleaned, catalog = map(workspace.scan, sources.values())
+            cohorts = checkpoint(enrich_cohorts(cleaned, first_catalog_rows(catalog)), **COMPACT)
+            lists = _measures_by_list(cohorts)
+            penetration = genres.genre_penetration(lists.rows(), catalog)
         else:
             cohorts = prepare_cohorts(workspace.scan(layout.CLEANED_LISTS))
+            lists = _measures_by_list(cohorts)
             penetration = empty_frame(workspace.spark, layout.GENRE_PENETRATION.schema)
-        audit = _write_marts(workspace, cohorts, penetration, enrich)
+        audit = _write_marts(workspace, cohorts, lists, penetration, enrich)
         totals = observed(
             partial(workspace.write_records, layout.COHORT_AUDITS),
             audit,
@@ -63,20 +68,27 @@ def analyze_cohorts(workspace: Workspace, enrich: bool = False) -> DataFrame:
     return workspace.spark.read.json(workspace.path(layout.COHORT_AUDITS), audit.schema)
 
 
+def _measures_by_list(cohorts: DataFrame) -> KeySplit:
+    return split_hot_keys(cohorts.select("crawl_id", *_MEASURED), ["crawl_id"]).bucketed()
+
+
 def _write_marts(
-    workspace: Workspace, cohorts: DataFrame, penetration: DataFrame, enriched: bool
+    workspace: Workspace,
+    cohorts: DataFrame,
+    lists: KeySplit,
+    penetration: DataFrame,
+    enriched: bool,
 ) -> DataFrame:
     """Write every CSV output and return the audit.
 
-    Hot lists and thresholds are found once. Two stored tallies, one by period and one by genre,
-    stand in for the cohorts in five of the marts.
+    A short list has about as many tallies as titles. So ordinary ``lists`` are summarised inside
+    their buckets, and only the tallies of hot ones are shuffled.
     """
 
     def write_all(outputs: Sequence[tuple[Dataset, DataFrame]]) -> None:
         workspace.side_by_side(partial(workspace.write, *output) for output in outputs)
 
     def by_winners() -> DataFrame:
-        lists = split_hot_keys(cohorts, ["crawl_id"])
         facts = checkpoint(winners.cohort_facts(lists, enriched))
         profile = winners.core_profile(winners.flag_by_thresholds(lists, facts))
         write_all(
@@ -84,26 +96,20 @@ def _write_marts(
         )
         return winners.cohort_audit(facts)
 
-    def by_period() -> None:
-        tallies = checkpoint(summaries.period_tallies(cohorts))
-        decades, runtimes = summaries.decade_rating(tallies), summaries.runtime_bins(tallies)
-        write_all([(layout.DECADE_RATING, decades), (layout.RUNTIME_BINS, runtimes)])
-
-    def by_genre() -> None:
-        tallies = checkpoint(genres.genre_tallies(cohorts, "decade"))
-        cells = genres.decade_genre_cells(tallies)
-        write_all(
-            [
-                (layout.GENRE_STRUCTURE, genres.genre_structure(tallies)),
-                (layout.DECADE_GENRE_HOTSPOTS, genres.decade_genre_hotspots(cells)),
-                (layout.TOP_GENRE_TRENDS, genres.top_genre_trends(cells)),
-            ]
-        )
-
-    others = [(layout.GENRE_PENETRATION, penetration), (layout.COHORTS, cohorts)]
-    audit, *_ = workspace.side_by_side(
-        [by_winners, by_period, by_genre, partial(write_all, others)]
-    )
+    by_period = lists.transform(summaries.period_tallies)
+    by_genre = lists.transform(genres.genre_tallies)
+    by_decade_and_genre = lists.transform(lambda rows: genres.genre_tallies(rows, "decade"))
+    cells = by_decade_and_genre.transform(genres.decade_genre_cells)
+    others = [
+        (layout.DECADE_RATING, by_period.transform(summaries.decade_rating).rows()),
+        (layout.RUNTIME_BINS, by_period.transform(summaries.runtime_bins).rows()),
+        (layout.GENRE_STRUCTURE, by_genre.transform(genres.genre_structure).rows()),
+        (layout.DECADE_GENRE_HOTSPOTS, cells.transform(genres.decade_genre_hotspots).rows()),
+        (layout.TOP_GENRE_TRENDS, cells.transform(genres.top_genre_trends).rows()),
+        (layout.GENRE_PENETRATION, penetration),
+        (layout.COHORTS, cohorts),
+    ]
+    audit, _ = workspace.side_by_side([by_winners, partial(write_all, others)])
     profile = winners.core_profile_long(workspace.read(layout.CORE_PROFILE))
     stored_penetration = workspace.read(layout.GENRE_PENETRATION) if enriched else None
     advice = recommendations(audit, workspace.read(layout.RUNTIME_BINS), stored_penetration)

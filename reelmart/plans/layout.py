@@ -1,5 +1,7 @@
 """Where every input and output lives, relative to the root of a workspace."""
 
+from dataclasses import replace
+
 from reelmart.plans.workspace import Dataset
 from reelmart.schemas import CATALOG, COHORT, CRAWL_ID, DUMP_ORDER, LINE_NO, RANKED_LIST, Schema
 
@@ -75,7 +77,8 @@ ROBUSTNESS_SUMMARY = _catalog_output(
     },
 )
 
-COHORTS = _cohort_output("cohorts", COHORT)
+# The cohorts repeat every row of the cleaned lists, and no job reads them.
+COHORTS = replace(_cohort_output("cohorts", COHORT), compression="gzip")
 VOTES_BINS = _cohort_output(
     "votes_bins",
     {"votes_bin": "string"} | _RATED | {"median_rating": "double"} | _VOTED | _POSITION,

@@ -54,7 +54,8 @@ def trace_run(workspace: Workspace) -> list[FileUse]:
     def count_records(path: str) -> int:
         return scan_csv(spark, path).count()
 
-    tables = [path for path in {use.path for use in uses} if matches_any(spark, f"{path}/*.csv")]
+    paths = {use.path for use in uses}
+    tables = [path for path in paths if matches_any(spark, path + "/*.{csv,csv.gz}")]
     counts = dict(
         zip(tables, workspace.side_by_side(partial(count_records, path) for path in tables))
     )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.errors import MissingInputError
 from reelmart.schemas import Schema, ddl
 from reelmart.sources.filesystem import (
+    COMPACT,
     MARK_COMPLETE,
     absolute,
     folder_stamp,
@@ -39,6 +40,7 @@ class Dataset:
     folder: str
     schema: Schema
     made_by: str
+    compression: str = "none"
 
 
 class Workspace:
@@ -80,7 +82,8 @@ class Workspace:
 
     def write(self, dataset: Dataset, rows: DataFrame) -> int:
         """Replace a dataset, and return its number of rows."""
-        write = partial(write_csv, folder=self.path(dataset.folder), mode="overwrite")
+        folder = self.path(dataset.folder)
+        write = partial(write_csv, folder=folder, mode="overwrite", compression=dataset.compression)
         return observed(write, rows.selectExpr(*dataset.schema), written="count(*)")["written"]
 
     def store(self, dataset: Dataset, rows: DataFrame) -> int:
@@ -88,7 +91,7 @@ class Workspace:
         copy, stamp = self._columnar_paths(dataset)
         write_document(self.spark, stamp, {})
         typed = rows.selectExpr(*(f"{name}::{kind}" for name, kind in dataset.schema.items()))
-        typed.write.options(**MARK_COMPLETE).parquet(copy, "overwrite")
+        typed.write.options(**MARK_COMPLETE, **COMPACT).parquet(copy, "overwrite")
         row_count = self.write(dataset, self.spark.read.schema(typed.schema).parquet(copy))
         write_document(self.spark, stamp, self._stamp(dataset))
         return row_count

@@ -16,7 +16,9 @@ from reelmart.sources.scratch import checkpoint
 
 def _decade_genre_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     cohorts = Inputs(spark, data_dir).cohorts()
-    return genres.decade_genre_cells(genres.genre_tallies(cohorts, "decade"))
+    cells = genres.decade_genre_cells(genres.genre_tallies(cohorts, "decade"))
+    # A cohort's few cells are brought together, so that no summary of them needs another shuffle.
+    return cells.repartition("crawl_id")
 
 
 def _period_tallies(spark: SparkSession, data_dir: str) -> DataFrame:

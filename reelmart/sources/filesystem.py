@@ -11,6 +11,8 @@ from reelmart.errors import MissingInputError
 
 # Writer options that leave the mark that :func:`is_complete` looks for, whatever the cluster sets.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Writer options for Parquet files that are large enough for their size to matter more than speed.
+COMPACT = {"compression": "zstd"}
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

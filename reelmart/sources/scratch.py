@@ -2,18 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.errors import ReelmartError
-from reelmart.sources.filesystem import locate
+from reelmart.sources.filesystem import COMPACT, absolute, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ROWS_PER_BUCKET = 250_000
+
 _scoped_checkpoints: ContextVar[list[str] | None] = ContextVar("scoped_checkpoints", default=None)
 
 
@@ -50,7 +52,7 @@ def write_scratch(spark: SparkSession, write: Callable[[str], None]) -> str:
     return folder
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, **writer_options: str) -> DataFrame:
     """Compute the rows once, store them in the shared folder and return the stored copy.
 
     The copy survives lost executors. It is Parquet rather than ``DataFrame.checkpoint``, so later
@@ -58,10 +60,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     removed when the enclosing :func:`checkpoint_scope` ends, or else with the application.
     """
     spark = rows.sparkSession
-    folder = write_scratch(spark, rows.write.parquet)
+    folder = write_scratch(spark, rows.write.options(**writer_options).parquet)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def bucketed_checkpoint(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`checkpoint`, but groupings, windows and joins on ``keys`` then need no shuffle.
+
+    A key's rows go to one task, so set hot keys apart first. The rows are counted beforehand.
+    """
+    spark = rows.sparkSession
+    buckets = max(rows.count() // _ROWS_PER_BUCKET + 1, spark.sparkContext.defaultParallelism)
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    table = f"reelmart_checkpoint_{uuid.uuid4().hex}"
+    save = partial(writer.saveAsTable, table, "parquet", **COMPACT)
+    write_scratch(spark, lambda folder: save(path=absolute(spark, folder)))
+    # Only a table can have buckets. The frame remembers them, and the files outlast the name.
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
 def checkpoint_result(
     step: Callable[..., DataFrame], spark: SparkSession, *arguments: object
 ) -> DataFrame:

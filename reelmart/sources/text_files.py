@@ -24,12 +24,12 @@ _TASK_ROW_MASK = 2**33 - 1
 _SCHEME = "^[^:/]+:/*"
 
 
-def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists", **options: str) -> None:
     """Write a folder of CSV files with headers. Null and empty text both become an empty field.
 
     The files of a sorted frame hold its rows in the order of their names.
     """
-    writer = rows.write.options(**MARK_COMPLETE)
+    writer = rows.write.options(**MARK_COMPLETE, **options)
     writer.csv(folder, mode=mode, emptyValue="", lineSep="\n", **CSV_DIALECT)
 
 
@@ -62,6 +62,6 @@ def with_line_numbers(scan: DataFrame) -> DataFrame:
     return numbered.drop("_file", "_start", "_place")
 
 
-def write_json(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+def write_json(rows: DataFrame, folder: str, mode: str = "errorifexists", **options: str) -> None:
     """Write a folder of JSON Lines files that keep null fields and non-ASCII text."""
-    rows.write.options(**MARK_COMPLETE).json(folder, mode=mode, ignoreNullFields=False)
+    rows.write.options(**MARK_COMPLETE, **options).json(folder, mode=mode, ignoreNullFields=False)
