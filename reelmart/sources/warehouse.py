@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.errors import MissingInputError, OutputExistsError
 from reelmart.schemas import quoted
-from reelmart.sources.filesystem import MARK_COMPLETE, absolute, is_complete
+from reelmart.sources.filesystem import COMPACT, MARK_COMPLETE, absolute, is_complete
 from reelmart.sources.frames import observed
 
 SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
@@ -65,7 +65,7 @@ class Warehouse:
         mode = SAVE_MODES[if_exists if present else "replace"]
 
         def write(counted: DataFrame) -> None:
-            writer = counted.write.options(path=self._folder(name), **MARK_COMPLETE)
+            writer = counted.write.options(path=self._folder(name), **MARK_COMPLETE, **COMPACT)
             writer.saveAsTable(self.full_name(name), "parquet", mode)
 
         return observed(write, laid_out, stored="count(*)")["stored"]

@@ -63,3 +63,9 @@ def test_cohorts_are_gzipped_csv_that_a_trace_counts(analyzed):
     assert lines[0].decode().split(",") == list(layout.COHORTS.schema)
     assert analyzed.read(layout.COHORTS).count() == 6
     assert {use.dataset: use.row_count for use in trace_run(analyzed)}["cohort_enrich"] == 6
+
+
+def test_published_tables_are_stored_compactly(spark, tmp_path):
+    Workspace(spark, str(tmp_path)).warehouse().save(spark.range(0, 9, 1, 1), "numbers")
+    [part] = tmp_path.glob("warehouse/numbers/*.parquet")
+    assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
