@@ -12,6 +12,7 @@ from reelmart.operators.profiling import repeated_keys
 from reelmart.plans import layout
 from reelmart.plans.workspace import Dataset, Workspace
 from reelmart.schemas import DUMP_ORDER
+from reelmart.sources.filesystem import COMPACT
 from reelmart.sources.scratch import checkpoint, checkpoint_scope
 from reelmart.sources.warehouse import SAVE_MODES, Warehouse
 
@@ -85,7 +86,7 @@ def load(
         made_unique = table is TITLES and not strict_ids
         rows = first_catalog_rows(rows) if made_unique else rows.drop(*DUMP_ORDER)
         if table.key and (appending or not made_unique):
-            rows = checkpoint(rows)
+            rows = checkpoint(rows, **COMPACT)
             check_unique(warehouse, table, rows, appending)
         return rows
 

@@ -8,7 +8,7 @@ import pytest
 
 from reelmart.crawls import collect
 from reelmart.lists.cleaning import clean_lists
-from reelmart.plans import layout
+from reelmart.plans import layout, load
 from reelmart.plans.cohort_job import analyze_cohorts
 from reelmart.plans.manifest import trace_run
 from reelmart.plans.workspace import Workspace
@@ -69,3 +69,15 @@ def test_published_tables_are_stored_compactly(spark, tmp_path):
     Workspace(spark, str(tmp_path)).warehouse().save(spark.range(0, 9, 1, 1), "numbers")
     [part] = tmp_path.glob("warehouse/numbers/*.parquet")
     assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_the_copy_for_the_key_check_is_stored_compactly(analyzed, monkeypatch):
+    files, check_unique = [], load.check_unique
+
+    def note_files(warehouse, table, rows, appending):
+        files.extend(rows.inputFiles())
+        check_unique(warehouse, table, rows, appending)
+
+    monkeypatch.setattr(load, "check_unique", note_files)
+    assert load.load(analyzed, "stage2", with_marts=False) == {"stage2_top1000": 6}
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
