@@ -63,3 +63,10 @@ def test_a_batch_size_that_the_caller_chose_is_kept(session):
     session.conf.set(BATCH_BYTES_SETTING, "32m")
     pages.parse_pages(support.raw_frame(session, "api_pages", one_page()))
     assert largest_batch(session) > SMALL_BATCH_BYTES
+
+
+def test_resume_points_are_found_in_small_batches(session, tmp_path):
+    folder = support.write_raw_tables(tmp_path, api_pages=one_page())
+    [point] = crawls.crawl_resume_points(session, folder).collect()
+    assert (point.next_page_no, point.after_cursor, point.rows_missing) == (2, "next", 998)
+    assert largest_batch(session) < SMALL_BATCH_BYTES
