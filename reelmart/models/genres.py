@@ -1,7 +1,7 @@
 """Suggest a genre for the titles that have none, and so drop out of every genre mart.
 
 The model is naive Bayes, held as a table with one row per token. It learns from every genre and
-every token, and no part of it is collected.
+every token, and only the genres' names and sizes are collected.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import known_genre_tags
 from reelmart.lists.genres import split_genres
 from reelmart.models.features import attribute_tokens, data_role, word_tokens
+from reelmart.operators.ranking import head_rows, stack, with_position
 from reelmart.operators.skew import lookup_join
 from reelmart.sources.scratch import checkpoint
 
@@ -17,6 +18,8 @@ from reelmart.sources.scratch import checkpoint
 _ATTRIBUTES = ("type", "adult")
 # Logarithms are kept in whole millionths, which add up to the same sum in any order.
 _SCALE = "1e6"
+# So many gains, of 8 bytes each, are broadcast at most. The number never changes a prediction.
+_BROADCAST_GAINS = 1 << 21
 
 
 def impute_genres(titles: DataFrame, smoothing: float = 20.0) -> DataFrame:
@@ -35,33 +38,62 @@ def impute_genres(titles: DataFrame, smoothing: float = 20.0) -> DataFrame:
         )
     )
     examples = split_genres(described.where("data_role = 'train'"))
-    genres = checkpoint(examples.groupBy("genre").agg(F.expr("count(*) AS examples")))
-    total, commonest = genres.selectExpr("sum(examples)", "min(struct(-examples, genre))").first()
-    if total is None:
+    counted = examples.groupBy("genre").agg(F.expr("count(*) AS examples"))
+    genres = checkpoint(with_position(counted, ["genre"], name="genre_no"))
+    prior = f"bigint({_SCALE} * ln(examples)) AS prior"
+    in_order = sorted(genres.selectExpr("genre_no", "genre", "examples", prior).collect())
+    if not in_order:
         return described.selectExpr("tconst", "data_role", "string(NULL) AS predicted_genre")
+    _, names, sizes, priors = zip(*in_order)
 
     pairs = examples.selectExpr("genre", "explode(tokens) AS token").groupBy("genre", "token")
-    gain = f"bigint({_SCALE} * ln(1 + count / ({smoothing}D * examples / {total})))"
-    evidence = (
+    gain = f"bigint({_SCALE} * ln(1 + count / ({smoothing}D * examples / {sum(sizes)})))"
+    evidence = checkpoint(
         lookup_join(checkpoint(pairs.count()), genres, ["genre"])
         .groupBy("token")
-        .agg(F.expr(f"collect_list(struct(genre, examples, {gain} AS gain)) AS evidence"))
+        .agg(
+            F.expr("sum(count) AS uses"),
+            F.expr(f"map_from_entries(collect_list(struct(genre_no, {gain}))) AS evidence"),
+        )
     )
     # A genre that none of a title's tokens speaks for can win only by being the commonest.
-    default = F.struct(
-        F.lit(commonest[1]).alias("genre"),
-        F.expr(f"{-commonest[0]}L AS examples"),
-        F.expr("0L AS gain"),
+    scores = f"""transform(gains, (gain, place) -> IF(
+        gain != 0 OR place = {sizes.index(max(sizes))},
+        gain + array({", ".join(f"{each}L" for each in priors)})[place],
+        NULL))"""
+    best = F.get(F.lit(list(names)), F.expr("int(array_position(scores, array_max(scores))) - 1"))
+    scored = _total_gains(described, evidence, len(names)).withColumn("scores", F.expr(scores))
+    return scored.select("tconst", "data_role", best.alias("predicted_genre"))
+
+
+def _total_gains(described: DataFrame, evidence: DataFrame, genre_count: int) -> DataFrame:
+    """Add up the evidence of each title's tokens as ``gains``, an array in the order of the genres.
+
+    A common token speaks for nearly every genre and stands in many titles. Its evidence is
+    therefore broadcast, and joins a title only after the last shuffle and sort. The evidence of all
+    other tokens comes through an ordinary join.
+    """
+    gains = f"transform(sequence(1L, {genre_count}L), genre_no -> nvl(evidence[genre_no], 0L))"
+    commonest = head_rows(evidence, [F.desc("uses"), "token"], _BROADCAST_GAINS // genre_count)
+    common = checkpoint(commonest.selectExpr("token", f"{gains} AS gains"))
+
+    tokens = described.selectExpr("tconst", "explode(tokens) AS token")
+    others = tokens.join(F.broadcast(common.select("token")), "token", "left_anti")
+    rare = lookup_join(others, evidence, ["token"], "inner").select("tconst", "evidence")
+    # The first window sorts the rows while they are narrow, and the second one reuses that order.
+    own_rows_first = "row_number() OVER (PARTITION BY tconst ORDER BY data_role NULLS LAST)"
+    weighed = (
+        stack([described.select("tconst", "data_role", "tokens"), rare])
+        .repartition("tconst")
+        .selectExpr("tconst", "data_role", "evidence", "explode_outer(tokens) AS token")
+        .withColumn("place", F.expr(own_rows_first))
+        .join(F.broadcast(common), "token", "left")
+        .withColumn("gains", F.expr(f"IF(evidence IS NULL, gains, {gains})"))
     )
-    tokens = described.selectExpr("tconst", "data_role", "explode(tokens) AS token")
+    total = f"""aggregate(gains, array_repeat(0L, {genre_count}),
+        (sums, more) -> zip_with(sums, more, (so_far, gain) -> so_far + gain))"""
     return (
-        lookup_join(tokens, evidence, ["token"])
-        .repartition("tconst")
-        .select(
-            "tconst", "data_role", F.inline(F.array_append(F.nvl("evidence", F.array()), default))
-        )
-        .groupBy("tconst", "data_role", "genre")
-        .agg(F.expr(f"sum(gain) + bigint({_SCALE} * ln(max(examples))) AS score"))
-        .groupBy("tconst", "data_role")
-        .agg(F.expr("min(struct(-score, genre)).genre AS predicted_genre"))
+        weighed.withColumn("gains", F.expr("collect_list(gains) OVER (PARTITION BY tconst)"))
+        .where("place = 1")
+        .selectExpr("tconst", "data_role", f"{total} AS gains")
     )

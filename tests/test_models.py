@@ -1,6 +1,7 @@
 """The models, judged on held-out titles."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -105,6 +106,26 @@ def test_the_rarest_of_many_genres_is_learned(spark):
     assert_rows(predicted, [row[:2] for row in rows])
 
 
+@pytest.mark.parametrize("broadcast_gains", [0, 9, 1000])
+def test_broadcast_evidence_is_never_shuffled_and_changes_no_genre(
+    spark, monkeypatch, capsys, broadcast_gains
+):
+    monkeypatch.setattr("reelmart.models.genres._BROADCAST_GAINS", broadcast_gains)
+    words = {"War": "guns", "Drama": "tears", "Comedy": "jokes"}
+    rows = [
+        (f"tt{n}{last}", genre, f"The {word}")
+        for n, (genre, word) in enumerate(words.items())
+        for last in (0, 1, 2)
+    ]
+    columns = "tconst string, genres string, primary_title string"
+    titles = frame(spark, columns, [*rows, ("tt91", None, "Unheard"), ("tt92", None, "guns tears")])
+    predicted = impute_genres(conform_columns(titles, CATALOG)).select("tconst", "predicted_genre")
+    predicted.explain("formatted")
+    moved = re.findall(r"\) (?:Exchange|Sort)\nInput.*", capsys.readouterr().out)
+    assert moved and not any("gains" in step for step in moved)
+    assert_rows(predicted, [row[:2] for row in rows] + [("tt91", "Comedy"), ("tt92", "Drama")])
+
+
 def test_segments_are_compact_ordered_by_size_and_repeatable(spark, folder):
     rows = models.winner_segments(spark, folder).toPandas()
     sizes = rows.segment.value_counts().sort_index()
