@@ -9,6 +9,8 @@ from reelmart.sources.text_files import write_json
 
 SAVED_PAGE = {"crawl_id": "bigint", "page_no": "bigint", "payload": "string"}
 
+# Gzip cannot be split, so small archives are what spreads the pages over many tasks.
+_ARCHIVE_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "1000"}
 _PAGE_FILE = r"([0-9]+)/[^/0-9]*([0-9]+)\.json\z"
 
 
@@ -19,8 +21,8 @@ def read_page_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_page_archives(pages: DataFrame, folder: str) -> None:
-    """Write pages as the files that :func:`read_page_archives` reads."""
-    write_json(pages.select(*SAVED_PAGE), folder)
+    """Write pages as the gzipped files that :func:`read_page_archives` reads."""
+    write_json(pages.select(*SAVED_PAGE), folder, **_ARCHIVE_OPTIONS)
 
 
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:

@@ -81,3 +81,13 @@ def test_the_copy_for_the_key_check_is_stored_compactly(analyzed, monkeypatch):
     monkeypatch.setattr(load, "check_unique", note_files)
     assert load.load(analyzed, "stage2", with_marts=False) == {"stage2_top1000": 6}
     assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_page_archives_are_compressed_and_come_in_parts(spark, tmp_path):
+    payload = support.search_page(f"tt{n}" for n in range(20))
+    rows = [(1, page_no, payload) for page_no in range(2500)]
+    pages = support.frame(spark, "crawl_id bigint, page_no bigint, payload string", rows)
+    saved_pages.write_page_archives(pages.coalesce(1), str(tmp_path / "pages"))
+    sizes = [part.stat().st_size for part in tmp_path.glob("pages/part-*")]
+    assert len(sizes) == 3 and sum(sizes) < len(rows) * len(payload) / 5
+    support.assert_rows(saved_pages.read_page_archives(spark, str(tmp_path / "pages")), rows)
