@@ -52,13 +52,10 @@ def crawl_ends(parsed: DataFrame, runs: DataFrame) -> DataFrame:
 def collect_lists(parsed: DataFrame, ends: DataFrame) -> DataFrame:
     """Build each crawl's ranked list, with the ``page_no`` on which each title was first seen."""
     bounds = ends.select("crawl_id", "last_page", "row_limit")
-
-    def first_sightings(items: DataFrame) -> DataFrame:
-        used = items.where("page_no <= last_page")
-        return first_per_key(used, ["crawl_id", "tconst"], _ITEM_ORDER)
-
     crawls = split_hot_keys(page_items(parsed), ["crawl_id"]).lookup(bounds, "inner")
-    ordered = OrderedGroups.of(crawls.transform(first_sightings), _ITEM_ORDER)
+    used = crawls.transform(lambda items: items.where("page_no <= last_page")).gather()
+    firsts = used.transform(lambda items: first_per_key(items, ["crawl_id", "tconst"], _ITEM_ORDER))
+    ordered = OrderedGroups.of(firsts, _ITEM_ORDER)
     kept = ordered.row_number("list_rank").rows().where("list_rank <= row_limit")
     return kept.withColumn("title_url", title_url("tconst")).selectExpr(*RANKED_LIST, "page_no")
 

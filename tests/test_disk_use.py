@@ -91,3 +91,12 @@ def test_page_archives_are_compressed_and_come_in_parts(spark, tmp_path):
     sizes = [part.stat().st_size for part in tmp_path.glob("pages/part-*")]
     assert len(sizes) == 3 and sum(sizes) < len(rows) * len(payload) / 5
     support.assert_rows(saved_pages.read_page_archives(spark, str(tmp_path / "pages")), rows)
+
+
+def test_collecting_shuffles_the_items_of_ordinary_crawls_once(spark):
+    page = (1, 1, support.moment(1), None, support.search_page(["tt2", "tt1", "tt2"]))
+    parsed = collect.stored_pages(support.raw_frame(spark, "api_pages", [page]))
+    ends = support.frame(spark, "crawl_id bigint, last_page bigint, row_limit bigint", [(1, 1, 9)])
+    lists = collect.collect_lists(parsed, ends.hint("broadcast"))
+    assert shuffles(lists) == 1
+    support.assert_rows(lists.select("list_rank", "tconst"), [(1, "tt2"), (2, "tt1")])
