@@ -65,8 +65,34 @@ def test_a_batch_size_that_the_caller_chose_is_kept(session):
     assert largest_batch(session) > SMALL_BATCH_BYTES
 
 
+def test_schema_hints_are_read_in_small_batches(session):
+    hints = pages.schema_hints(support.raw_frame(session, "api_pages", one_page()))
+    assert hints.first().key_paths == ["id"]
+    assert largest_batch(session) < SMALL_BATCH_BYTES
+
+
+def test_a_stream_of_pages_starts_with_small_batches(session, tmp_path):
+    job = CrawlCollector(session, str(tmp_path), support.raw_frame(session, "crawl_runs", []))
+    prepared = job.prepare(stream_raw_table(session, str(tmp_path), job.raw_table))
+    assert largest_batch(prepared.sparkSession) < SMALL_BATCH_BYTES
+
+
+@pytest.mark.parametrize(
+    "search", [pages.page_title_ids, pages.page_first_value, pages.page_key_paths]
+)
+def test_pages_are_searched_in_small_batches(session, search):
+    search(support.raw_frame(session, "api_pages", one_page()))
+    assert largest_batch(session) < SMALL_BATCH_BYTES
+
+
 def test_resume_points_are_found_in_small_batches(session, tmp_path):
     folder = support.write_raw_tables(tmp_path, api_pages=one_page())
     [point] = crawls.crawl_resume_points(session, folder).collect()
     assert (point.next_page_no, point.after_cursor, point.rows_missing) == (2, "next", 998)
     assert largest_batch(session) < SMALL_BATCH_BYTES
+
+
+def test_next_requests_are_built_in_small_batches(session, tmp_path):
+    folder = support.write_raw_tables(tmp_path, api_pages=one_page())
+    assert [row.crawl_id for row in crawls.crawl_next_requests(session, folder).collect()] == [1]
+    assert largest_batch(session) < SMALL_BATCH_BYTES
